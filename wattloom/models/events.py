@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattloom.functions.cleaning import any_null, is_negative, normalize_status, null_if_negative
 from wattloom.functions.identifiers import key_text, surrogate_key
 from wattloom.functions.times import date_of
-from wattloom.operators.ranking import first_per_key
+from wattloom.operators.filters import having
+from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key
 
 # What identifies an event, among raw readings and among events. Nulls count as equal.
 READING_KEY = ("event_id", "device_id", "timestamp")
@@ -17,16 +18,17 @@ EVENT_KEY = ("event_id", "device_id", "event_timestamp")
 # How long incremental jobs wait for late readings and corrections.
 LOOKBACK = timedelta(days=2)
 
-
-def copy_precedence() -> list[Column]:
-    """Which copy of an event wins: the one loaded last.
-
-    Copies in one file share their load time, so the other columns settle ties. That makes the
-    choice independent of the order in which rows are read.
-    """
-    greatest_first = ("ingested_at", "energy_consumption", "temperature")
-    smallest_first = ("status", "ingestion_batch_id", "source_file", "building_id")
-    return [*map(F.desc_nulls_last, greatest_first), *map(F.asc_nulls_last, smallest_first)]
+# Which copy of an event wins: the one loaded last. Copies in one file share their load time, so the
+# other columns settle ties, which makes the choice independent of the order in which rows are read.
+WINNING_COPY = {
+    "ingested_at": GREATEST,
+    "energy_consumption": GREATEST,
+    "temperature": GREATEST,
+    "status": SMALLEST,
+    "ingestion_batch_id": SMALLEST,
+    "source_file": SMALLEST,
+    "building_id": SMALLEST,
+}
 
 
 def event_sk() -> Column:
@@ -36,7 +38,7 @@ def event_sk() -> Column:
 
 def winning_copies(readings: DataFrame) -> DataFrame:
     """One raw reading per event."""
-    return first_per_key(readings, READING_KEY, copy_precedence())
+    return first_per_key(readings, READING_KEY, WINNING_COPY)
 
 
 def as_events(readings: DataFrame, *extra_columns: Column) -> DataFrame:
@@ -68,9 +70,8 @@ def clean_events(readings: DataFrame) -> DataFrame:
 
 def events_by_id(readings: DataFrame) -> DataFrame:
     """One event per non-null ``event_id``: the one loaded last, then the latest, then of the smallest device."""
-    order = [F.desc_nulls_last("ingested_at"), F.desc_nulls_last("timestamp"), F.asc_nulls_last("device_id")]
-    identified = readings.where(F.col("event_id").isNotNull())
-    return as_events(first_per_key(identified, ["event_id"], [*order, *copy_precedence()]))
+    precedence = {"ingested_at": GREATEST, "timestamp": GREATEST, "device_id": SMALLEST, **WINNING_COPY}
+    return as_events(first_per_key(having(readings, "event_id"), ["event_id"], precedence))
 
 
 def event_keys(readings: DataFrame) -> DataFrame:

@@ -4,16 +4,17 @@ Both can be taken straight from raw readings: ranking copies together with event
 row as removing copies first, and saves a shuffle of the whole table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.models.events import as_events, copy_precedence
+from wattloom.models.events import WINNING_COPY, as_events
 from wattloom.operators.filters import having
-from wattloom.operators.ranking import first_per_key
+from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key
 
+_AMONG_SIMULTANEOUS = {"ingested_at": GREATEST, "event_id": SMALLEST}
 
-def _among_simultaneous() -> list[Column]:
-    return [F.desc_nulls_last("ingested_at"), F.asc_nulls_last("event_id")]
+# The winning copy of a device's latest event, among its raw readings.
+LATEST_READING = {"timestamp": GREATEST, **_AMONG_SIMULTANEOUS, **WINNING_COPY}
 
 
 def as_states(events: DataFrame, *extra_columns: str) -> DataFrame:
@@ -24,20 +25,15 @@ def as_states(events: DataFrame, *extra_columns: str) -> DataFrame:
 
 def latest_states(events: DataFrame) -> DataFrame:
     """The state shown by each device's latest event."""
-    return as_states(first_per_key(events, ["device_id"], [F.desc_nulls_last("event_timestamp"), *_among_simultaneous()]))
-
-
-def latest_reading_precedence() -> list[Column]:
-    """The order of raw readings that puts the winning copy of the latest event first."""
-    return [F.desc_nulls_last("timestamp"), *_among_simultaneous(), *copy_precedence()]
+    return as_states(first_per_key(events, ["device_id"], {"event_timestamp": GREATEST, **_AMONG_SIMULTANEOUS}))
 
 
 def latest_states_of_readings(readings: DataFrame) -> DataFrame:
     """:func:`latest_states` of the events in raw ``readings``."""
-    return as_states(as_events(first_per_key(readings, ["device_id"], latest_reading_precedence())))
+    return as_states(as_events(first_per_key(readings, ["device_id"], LATEST_READING)))
 
 
 def device_timelines(readings: DataFrame) -> DataFrame:
     """One event per known device and timestamp: the one loaded last, then that with the smallest id."""
     moment = ["device_id", "timestamp"]
-    return as_events(first_per_key(having(readings, *moment), moment, [*_among_simultaneous(), *copy_precedence()]))
+    return as_events(first_per_key(having(readings, *moment), moment, _AMONG_SIMULTANEOUS | WINNING_COPY))

@@ -4,18 +4,45 @@ Spark plans a filtered ``row_number`` with a limit on both sides of the shuffle,
 sends at most ``count`` rows per group, however many rows the group has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from wattloom.functions.times import EPOCH, at
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each group by ``order``, numbered from 1 in the column ``rank``."""
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+GREATEST, SMALLEST = "greatest", "smallest"
+
+# Columns in order of importance, each with the value that wins. A null always loses.
+Precedence = Mapping[str, str]
+
+
+def best_first(precedence: Precedence) -> list[Column]:
+    """``precedence`` as sort orders."""
+    return [(F.desc_nulls_last if wins == GREATEST else F.asc_nulls_last)(name) for name, wins in precedence.items()]
+
+
+def least_for_best(rows: DataFrame, precedence: Precedence) -> Column:
+    """``precedence`` as one value that is least for the best row, for streams, which can aggregate but not rank.
+
+    Columns whose greatest value wins must be numbers or times.
+    """
+
+    def ascending(name: str) -> Column:
+        if precedence[name] == SMALLEST:
+            return F.col(name)
+        return at(EPOCH) - F.col(name) if rows.schema[name].dataType == TimestampNTZType() else -F.col(name)
+
+    return F.struct(*[F.struct(F.isnull(name), ascending(name)).alias(name) for name in precedence])
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], precedence: Precedence, count: int, rank: str) -> DataFrame:
+    """The best ``count`` rows of each group, numbered from 1 in the column ``rank``."""
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first(precedence))))
     return ranked.where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each group by ``order``. Null keys form groups of their own."""
-    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+def first_per_key(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
+    """The best row of each group. Null keys form groups of their own."""
+    return top_per_key(rows, keys, precedence, 1, "_rank").drop("_rank")

@@ -162,6 +162,19 @@ def with_running_total(
     )
 
 
+def with_trailing_count(
+    rows: DataFrame, keys: Sequence[str], time: str, period: timedelta, name: str, span: timedelta = DEFAULT_SPAN
+) -> DataFrame:
+    """``rows`` with the column ``name``: the key's rows in the ``period`` ending with this one, its start excluded.
+
+    Each row adds one at its own time and takes it back ``period`` later, so no frame has to slide.
+    """
+    steps = rows.withColumn("_step", F.explode(F.lit([1, -1])))
+    enters = F.col("_step") == 1
+    steps = steps.withColumn(time, F.when(enters, F.col(time)).otherwise(F.col(time) + period))
+    return with_running_total(steps, keys, time, F.col("_step"), name, span).where(enters).drop("_step")
+
+
 def streak_number(keys: Sequence[str], time: str, step: timedelta) -> Column:
     """A number shared by a key's rows that follow each other exactly ``step`` apart.
 

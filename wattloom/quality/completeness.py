@@ -15,6 +15,7 @@ from wattloom.functions.times import (
     MINUTE,
     SLOT,
     SLOTS_PER_DAY,
+    TICK,
     at,
     date_of,
     period_number,
@@ -25,14 +26,13 @@ from wattloom.quality.suite import MAX_EVENT_AGE
 from wattloom.sources.dataset import loaded_by
 
 _HALF_DAY = SLOTS_PER_DAY // 2
-_TICK = timedelta(microseconds=1)
 
 
 def _service_days(registry: DataFrame, last_slot: datetime, slot_count: int) -> DataFrame:
     """One row per device and ``day`` in service, with the numbers of its ``first_slot`` and ``last_slot``."""
     end = period_number(at(last_slot), SLOT)
-    first = F.greatest(end - (slot_count - 1), period_number(F.col("installed_at") - _TICK, SLOT) + 1)
-    last = F.least(end, period_number(F.col("retired_at") - _TICK, SLOT))
+    first = F.greatest(end - (slot_count - 1), period_number(F.col("installed_at") - TICK, SLOT) + 1)
+    last = F.least(end, period_number(F.col("retired_at") - TICK, SLOT))
     days = F.sequence(F.floor(first / SLOTS_PER_DAY), F.floor(last / SLOTS_PER_DAY))
     day_start = F.col("day") * SLOTS_PER_DAY
     return (

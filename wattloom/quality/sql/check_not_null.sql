@@ -1,4 +1,4 @@
-WITH staged AS MATERIALIZED ${stage_events},
+WITH staged AS MATERIALIZED (SELECT * FROM ${stage_events}),
      flagged AS (
          SELECT 'events' AS model, building_id, device_id, event_id, event_timestamp AS row_time,
                 unnest(['event_sk', 'device_id', 'building_id', 'event_timestamp']) AS column_name,

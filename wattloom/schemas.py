@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, NUMBER, COUNT, TIME = StringType(), DoubleType(), LongType(), TimestampNTZType()
+TEXT, NUMBER, COUNT, DATE, TIME = StringType(), DoubleType(), LongType(), DateType(), TimestampNTZType()
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -21,19 +21,21 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-READING = schema_of(
-    ingestion_batch_id=TEXT,
-    event_id=TEXT,
-    device_id=TEXT,
-    building_id=TEXT,
-    timestamp=TIME,
-    energy_consumption=NUMBER,
-    temperature=NUMBER,
-    status=TEXT,
-    ingested_at=TIME,
-    source_file=TEXT,
-)
-READING_COLUMNS = tuple(READING.fieldNames())
+# The ten fields of a reading, in landing files and in the raw table.
+READING_TYPES = {
+    "ingestion_batch_id": TEXT,
+    "event_id": TEXT,
+    "device_id": TEXT,
+    "building_id": TEXT,
+    "timestamp": TIME,
+    "energy_consumption": NUMBER,
+    "temperature": NUMBER,
+    "status": TEXT,
+    "ingested_at": TIME,
+    "source_file": TEXT,
+}
+READING = schema_of(**READING_TYPES)
+READING_COLUMNS = tuple(READING_TYPES)
 
 DATASET_TABLES = {
     "meter_readings": READING,
@@ -55,5 +57,5 @@ DATASET_TABLES = {
     "fault_reviews": schema_of(
         review_id=COUNT, device_id=TEXT, event_hour=TIME, is_fault=BooleanType(), reviewed_at=TIME
     ),
-    "scheduled_runs": schema_of(run_id=COUNT, execution_date=DateType(), attempt=IntegerType(), started_at=TIME),
+    "scheduled_runs": schema_of(run_id=COUNT, execution_date=DATE, attempt=IntegerType(), started_at=TIME),
 }

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.identifiers import batch_year_and_month
-from wattloom.functions.times import EPOCH, at
-from wattloom.schemas import READING, READING_COLUMNS, TEXT, schema_of
+from wattloom.functions.times import EPOCH, TICK, at
+from wattloom.schemas import READING_COLUMNS, READING_TYPES, TEXT, schema_of
 from wattloom.sources import files
 from wattloom.sources.jsonl import WRITE_OPTIONS, is_bad, parse_lines
 from wattloom.sources.scratch import materialized
@@ -21,6 +21,9 @@ from wattloom.sources.scratch import materialized
 # What identifies an upload: a name can be uploaded again with new content.
 UPLOAD = ("file_name", "uploaded_at")
 
+# By default a file stream passes over files that are a week older than the newest one it has seen.
+WATCH_OPTIONS = {"maxFileAge": "36500d"}
+
 _PART_FOLDER = r"/upload=([^/@]*)@(-?[0-9]+)/[^/]+\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -52,7 +55,7 @@ def read_landed_readings(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     The first unreadable line fails the job. Files from elsewhere go through :func:`parsed_uploads`.
     """
-    schema = schema_of(**{field.name: field.dataType for field in READING}, year=TEXT, month=TEXT, batch=TEXT)
+    schema = schema_of(**READING_TYPES, year=TEXT, month=TEXT, batch=TEXT)
     landed = spark.read.schema(schema).json(files.escape_glob(landing_dir), mode="FAILFAST")
     return landed.select(
         *READING_COLUMNS,
@@ -92,7 +95,7 @@ def _file_columns(spark: SparkSession, landing_dir: str) -> list[Column]:
     plain_name = F.url_decode(F.replace(within_root, F.lit("+"), F.lit("%2B")))
     first_line = F.regexp_extract(uri, _PART_FOLDER, 2).try_cast("long")
     part_name = _from_folder_name(F.regexp_extract(uri, _PART_FOLDER, 1))
-    since_epoch = F.expr("interval 1 microsecond") * F.unix_micros("_metadata.file_modification_time")
+    since_epoch = F.lit(TICK) * F.unix_micros("_metadata.file_modification_time")
     return [
         F.when(first_line.isNull(), plain_name).otherwise(part_name).alias("file_name"),
         F.coalesce(first_line, F.lit(1)).alias("first_line"),
@@ -125,8 +128,7 @@ def scan_lines(spark: SparkSession, landing_dir: str, paths: Sequence[str]) -> D
 
 def watch_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of the files that appear in ``landing_dir``, as a stream of batches for :func:`parsed_uploads`."""
-    # By default Spark passes over files that are a week older than the newest one it has seen.
-    reader = spark.readStream.options(maxFileAge="36500d", **_TEXT_OPTIONS)
+    reader = spark.readStream.options(**WATCH_OPTIONS, **_TEXT_OPTIONS)
     return _located(reader.text(landing_dir), landing_dir)
 
 

@@ -163,6 +163,12 @@ class Table:
             self.rewrite(upsert(self.read(touched), incoming, keys), touched)
         return touched
 
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        """Overwrite ``partitions`` with no rows."""
+        no_rows = self.read([]).drop(self.partition_by)
+        for partition in self.partitions().intersection(partitions):
+            no_rows.write.mode("overwrite").parquet(self._folder(partition))
+
     def note(self, name: str):
         """A small JSON value kept with the table, or ``None``."""
         return files.read_note(self.spark, f"{self._meta}/{name}.json")

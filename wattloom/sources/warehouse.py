@@ -1,7 +1,11 @@
 """Where each table lives under a warehouse folder, and how it is partitioned and ordered."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattloom.functions.times import at, date_of, naive_utc
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.table import Table
 
@@ -37,6 +41,19 @@ class Warehouse:
         self.run_log = self.table("operations/run_log", "run_date")
         self.alerts = self.table("operations/alerts", "run_date")
 
+        self.live_status = self.table("live/device_status", "status_normalized", "device_id")
+        self.fixed_baselines = self.table("live/fixed_baselines", "valid_from", *_DEVICE_ORDER)
+        self.watched_events = self.table("live/watched_events", "event_date", *_DEVICE_ORDER)
+        self.anomaly_alerts = self.table("live/anomaly_alerts", "event_date", *_DEVICE_ORDER, "event_hour")
+        self.null_counts = self.table("live/null_counts", "period_date", "device_id", "period_start")
+        self.null_ratio_alerts = self.table("live/null_ratio_alerts", "period_date", "device_id", "period_start")
+        self.sessions = self.table("live/reporting_sessions", "end_week", "device_id", "session_start")
+        self.presence = self.table("live/presence", "end_week", "device_id", "session_start")
+        self.silence_alerts = self.table("live/silence_alerts", "alert_state", "device_id", "silent_since")
+        self.open_readings = self.table("live/open_readings", "event_date", "timestamp")
+        self.late_readings = self.table("live/late_readings", "stream_batch", "device_id", "timestamp")
+        self.closed_hours = self.table("live/closed_hours", "event_date", *_DEVICE_ORDER, "event_hour")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts until the application ends."""
@@ -49,3 +66,13 @@ class Warehouse:
     def table(self, name: str, partition_by: str, *order_by: str) -> Table:
         """The table at ``name``, given as ``layer/table``."""
         return Table(self.spark, self.folder(name), partition_by, order_by)
+
+
+def stamped(rows: DataFrame, run_at: datetime) -> DataFrame:
+    """``rows`` with the columns ``run_at`` and ``run_date`` of the tables that log a run's work."""
+    return rows.withColumns({"run_at": at(run_at), "run_date": date_of(at(run_at))})
+
+
+def of_run(table: Table, run_at: datetime) -> DataFrame:
+    """The rows that the run at ``run_at`` logged in ``table``."""
+    return table.read([naive_utc(run_at).date().isoformat()]).where(F.col("run_at") == at(run_at))
