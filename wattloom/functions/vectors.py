@@ -1,5 +1,6 @@
 """Arithmetic on arrays of doubles."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -30,3 +31,28 @@ def describe(values: Column) -> Column:
         return F.struct(values.alias("values"), mean.alias("mean"), stddev.alias("stddev"))
 
     return let(mean_of(values), around)
+
+
+def difference(left: Column, right: Column) -> Column:
+    """``left`` minus ``right``, element by element."""
+    return F.zip_with(left, right, lambda a, b: a - b)
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The dot product of two vectors."""
+    return total(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def squared_distance(left: Column, right: Column) -> Column:
+    """The squared Euclidean distance between two vectors."""
+    return total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
+
+
+def mean_vector(vector: Column, length: int) -> Column:
+    """An aggregate: the mean of a group's vectors."""
+    return F.array(*[F.avg(vector[index]) for index in range(length)])
+
+
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists or dicts, such as a fitted model's numbers, as a single literal of ``data_type``."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

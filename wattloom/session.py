@@ -8,11 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine. On a cluster, use the session that spark-submit configures."""
     defaults = {
+        "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         # Readings compress to a few bytes each, so even a small file is worth splitting.

@@ -11,6 +11,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return name in _FILES
+
+
 def sql_text(name: str, **relations: str) -> str:
     """The self-contained statement ``name``, reading ``relations`` in place of the parts they name."""
 
