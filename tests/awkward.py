@@ -4,11 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
-from tests.builders import arrow_table, json_line, reading
-from wattloom.schemas import DATASET_TABLES
+from tests.builders import json_line, reading, write_dataset
 
 _DEVICES = ["BLD-007-DEV-001", "BLD-007-DEV-002", "BLD-007-DEV-0003", "BLD-1000-DEV-004", "bld-7 é\n", "", "😀", None]
 _BUILDINGS = ["BLD-007"] * 12 + ["BLD-007\n", "", None]
@@ -123,7 +119,4 @@ def awkward_rows(seed: int = 1) -> dict[str, list]:
 
 def write_awkward_dataset(source: Path, target: Path, seed: int = 1) -> None:
     """Write the dataset in ``source`` to ``target`` with the awkward rows added."""
-    for name, rows in awkward_rows(seed).items():
-        added = arrow_table(rows, DATASET_TABLES[name])
-        original = pq.read_table(source / f"{name}.parquet").cast(added.schema)
-        pq.write_table(pa.concat_tables([original, added]), target / f"{name}.parquet")
+    write_dataset(source, target, awkward_rows(seed))

@@ -3,13 +3,15 @@
 import json
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.schemas import READING
+from wattloom.schemas import DATASET_TABLES, READING
 
 DEVICE_ID = "BLD-001-DEV-001"
 
@@ -45,6 +47,14 @@ def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
+def write_dataset(source: Path, target: Path, added: dict[str, list], rows_per_group: int | None = None) -> None:
+    """Write the dataset in ``source`` to ``target`` with rows ``added`` to some of its tables."""
+    for name, schema in DATASET_TABLES.items():
+        extra = arrow_table(added.get(name, []), schema)
+        original = pq.read_table(source / f"{name}.parquet").cast(extra.schema)
+        pq.write_table(pa.concat_tables([original, extra]), target / f"{name}.parquet", rows_per_group)
+
+
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)

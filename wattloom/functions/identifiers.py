@@ -29,10 +29,10 @@ def surrogate_key(*parts: Column) -> Column:
 
 def key_text(time: Column) -> Column:
     """``time`` as part of a key: ``2025-12-15 07:45:00+00``, with 0, 3 or 6 decimals as needed."""
-    microseconds = F.date_part(F.lit("second"), time) * 1_000_000
-    fraction = microseconds.cast("int") % 1_000_000
-    width = F.when(fraction == 0, 19).when(fraction % 1000 == 0, 23).otherwise(26)
-    return F.concat(F.rpad(time.cast("string"), width, "0"), F.lit("+00"))
+    shortest = time.cast("string")
+    length = F.length(shortest)
+    width = F.when(length <= 19, 19).when(length <= 23, 23).otherwise(26)
+    return F.concat(F.rpad(shortest, width, "0"), F.lit("+00"))
 
 
 def event_id_for(device_id: Column, slot_time: Column) -> Column:

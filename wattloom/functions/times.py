@@ -85,9 +85,11 @@ def to_digits(time: Column, digits: int) -> Column:
 
 
 def from_digits(text: Column) -> Column:
-    """The time that 12 or 14 bare digits spell, or null if there is no such time."""
-    iso = F.regexp_replace(F.rpad(text, 14, "0"), r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6")
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{12}([0-9]{2})?\z"), iso.try_cast("timestamp_ntz"))
+    """The time that 12 or 14 ASCII digits spell, or null if there is no such time."""
+    digits = F.rpad(text, 14, "0")
+    year = F.nullif(F.substring(digits, 1, 4), F.lit("0000"))
+    rest = [F.concat(F.lit(mark), F.substring(digits, 5 + 2 * place, 2)) for place, mark in enumerate("--T::")]
+    return F.concat(year, *rest).try_cast("timestamp_ntz")
 
 
 def from_iso(text: Column) -> Column:

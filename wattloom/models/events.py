@@ -10,6 +10,7 @@ from wattloom.functions.identifiers import key_text, surrogate_key
 from wattloom.functions.times import date_of
 from wattloom.operators.filters import having
 from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key
+from wattloom.schemas import READING_COLUMNS
 
 # What identifies an event, among raw readings and among events. Nulls count as equal.
 READING_KEY = ("event_id", "device_id", "timestamp")
@@ -30,6 +31,10 @@ WINNING_COPY = {
     "building_id": SMALLEST,
 }
 
+# The event table also keeps the two reported values that cleaning changes. With them a stored event
+# can compete with a copy that arrives later, without a look into the raw table.
+AS_REPORTED = ("reported_negative_energy", "reported_status")
+
 
 def event_sk() -> Column:
     """The surrogate key of a raw reading's event."""
@@ -68,6 +73,24 @@ def clean_events(readings: DataFrame) -> DataFrame:
     return as_events(winning_copies(readings))
 
 
+def events_to_store(readings: DataFrame) -> DataFrame:
+    """:func:`clean_events` with the columns :data:`AS_REPORTED`, as the event table holds them."""
+    energy = F.col("energy_consumption")
+    reported = (F.when(energy < 0, energy), F.col("status"))
+    return as_events(winning_copies(readings), *[value.alias(name) for name, value in zip(AS_REPORTED, reported)])
+
+
+def as_readings(stored_events: DataFrame) -> DataFrame:
+    """The raw readings from which :func:`events_to_store` made ``stored_events``."""
+    originals = {
+        "timestamp": F.col("event_timestamp"),
+        "energy_consumption": F.coalesce("energy_consumption_kwh", "reported_negative_energy"),
+        "temperature": F.col("temperature_celsius"),
+        "status": F.col("reported_status"),
+    }
+    return stored_events.withColumns(originals).select(*READING_COLUMNS)
+
+
 def events_by_id(readings: DataFrame) -> DataFrame:
     """One event per non-null ``event_id``: the one loaded last, then the latest, then of the smallest device."""
     precedence = {"ingested_at": GREATEST, "timestamp": GREATEST, "device_id": SMALLEST, **WINNING_COPY}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.models.anomalies import device_baselines, hourly_anomalies
-from wattloom.models.events import clean_events, event_keys
+from wattloom.models.events import AS_REPORTED, clean_events, event_keys, events_to_store
 from wattloom.models.rollups import building_kpis, building_quality, daily_quality, hourly_energy
 from wattloom.models.status import latest_states_of_readings
 from wattloom.models.views import publish_quality_view
@@ -29,7 +29,8 @@ def _published(table: Table, rows: DataFrame) -> DataFrame:
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully refreshed event table."""
-    return _published(Warehouse.temporary(spark).events, events_of(spark, data_dir))
+    events = events_to_store(read_readings(spark, data_dir))
+    return _published(Warehouse.temporary(spark).events, events).drop(*AS_REPORTED)
 
 
 def event_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def device_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of daily data quality per device, over a stored event table."""
     events = Warehouse.temporary(spark).events
-    events.replace(events_of(spark, data_dir))
+    events.replace(events_to_store(read_readings(spark, data_dir)))
     return publish_quality_view(events)
 
 

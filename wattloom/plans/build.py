@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import date_of
 from wattloom.models.anomalies import hourly_anomalies
-from wattloom.models.events import clean_events
+from wattloom.models.events import AS_REPORTED, events_to_store
 from wattloom.models.rollups import building_kpis, daily_quality, hourly_energy
 from wattloom.models.views import publish_quality_view
 from wattloom.operators.merge import stack
@@ -35,6 +35,16 @@ def reading_date(raw: DataFrame) -> Column:
     return F.col("event_date") if "event_date" in raw.columns else date_of(F.col("timestamp"))
 
 
+def rebuild_events(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Fully refresh the event table from ``raw``."""
+    warehouse.events.replace(events_to_store(raw))
+
+
+def read_events(warehouse: Warehouse) -> DataFrame:
+    """The stored events, without the columns that only serve merges."""
+    return warehouse.events.read().drop(*AS_REPORTED)
+
+
 def refresh(table: Table, derive: Callable[[Dates], DataFrame], dates: Dates) -> None:
     """Replace ``dates`` of a derived table by what ``derive`` gives for them. An absent table is built whole."""
     if dates is None or not table.exists():
@@ -73,14 +83,14 @@ def refresh_models(warehouse: Warehouse, dates: Dates = None) -> None:
 
 def build_models(warehouse: Warehouse, raw: DataFrame) -> None:
     """Fully refresh all five models from ``raw``, leaving nothing of an earlier build."""
-    warehouse.events.replace(clean_events(raw))
+    rebuild_events(warehouse, raw)
     refresh_models(warehouse)
 
 
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five models as they are stored, by the names in :data:`MODELS`."""
     return {
-        "events": warehouse.events.read(),
+        "events": read_events(warehouse),
         "hourly": warehouse.hourly.read(),
         "quality": publish_quality_view(warehouse.events),
         "kpis": warehouse.kpis.read(),
@@ -112,7 +122,7 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first_date: date, last_date:
     if first_date > last_date:
         raise ValueError(f"the range {first_date} to {last_date} is empty")
     dates = [(first_date + timedelta(days)).isoformat() for days in range((last_date - first_date).days + 1)]
-    warehouse.events.replace_partitions(clean_events(raw.where(in_partitions(reading_date(raw), dates))), dates)
+    warehouse.events.replace_partitions(events_to_store(raw.where(in_partitions(reading_date(raw), dates))), dates)
     publish_quality_view(warehouse.events)
     refresh_hourly(warehouse, dates)
     refresh_kpis(warehouse, dates)
@@ -121,4 +131,4 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first_date: date, last_date:
 def replay_landing(warehouse: Warehouse, landing_dir: str, run_at: datetime) -> None:
     """Rebuild lost raw and event tables in a new ``warehouse`` from every good line in ``landing_dir``."""
     load_files(warehouse, landing_dir, run_at, whole_files=False)
-    warehouse.events.replace(clean_events(warehouse.raw.read()))
+    rebuild_events(warehouse, warehouse.raw.read())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattloom import defaults
 from wattloom.plans.attempts import FAILED, Attempts
+from wattloom.plans.build import read_events
 from wattloom.plans.incremental import merge_events
 from wattloom.plans.loading import append_readings, load_files
 from wattloom.plans.nightly import run_nightly
@@ -79,7 +80,7 @@ def stage_merge_restart(spark: SparkSession, data_dir: str, *, cut_off: datetime
 
     restarted = Warehouse(spark, failing.root)
     merge_events(restarted, readings)
-    return restarted.events.read()
+    return read_events(restarted)
 
 
 def load_raw_resume(spark: SparkSession, data_dir: str, *, run_at: datetime = defaults.NIGHTLY_RUN_AT) -> DataFrame:

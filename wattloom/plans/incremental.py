@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import EPOCH, at, date_of
-from wattloom.models.events import EVENT_KEY, LOOKBACK, clean_events, events_by_id
+from wattloom.models.events import AS_REPORTED, EVENT_KEY, LOOKBACK, events_by_id, events_to_store
 from wattloom.operators.merge import differences, upsert
 from wattloom.plans.build import Dates, reading_date
 from wattloom.sources.scratch import materialized
 from wattloom.sources.table import Partition, Table, partition_values
-from wattloom.sources.warehouse import Warehouse, stamped
+from wattloom.sources.warehouse import Warehouse, log_for_run
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def merge_events(
     raw: DataFrame,
     *,
     lookback: timedelta = LOOKBACK,
-    model: EventModel = clean_events,
+    model: EventModel = events_to_store,
     then: Refresh | None = None,
 ) -> None:
     """Merge the readings from ``lookback`` before the newest stored event on into the event table.
@@ -90,22 +90,29 @@ def merge_events(
         events.set_note("stale", None)
 
 
-def merge_with_change_feed(warehouse: Warehouse, raw: DataFrame, run_at: datetime, lookback: timedelta = LOOKBACK) -> None:
+def _change_feed(changes: DataFrame) -> DataFrame:
+    old, new = (F.col(side).dropFields(*AS_REPORTED) for side in ("old", "new"))
+    shown = {"energy_kwh": "energy_consumption_kwh", "status": "status_normalized", "ingested_at": "ingested_at"}
+    return changes.where(~new.eqNullSafe(old)).select(
+        *[f"new.{name}" for name in EVENT_KEY],
+        F.when(F.isnull("old"), "insert").otherwise("update").alias("change_type"),
+        *[F.col(side)[column].alias(f"{side}_{name}") for name, column in shown.items() for side in ("old", "new")],
+    )
+
+
+def merge_with_change_feed(
+    warehouse: Warehouse, raw: DataFrame, run_at: datetime, lookback: timedelta = LOOKBACK
+) -> None:
     """Do a merge run on an existing event table, and log the events it inserts or updates in the change table.
 
     Changes are logged before they are applied, so a failure can't hide any from downstream readers.
     """
     events = warehouse.events
     events.recover()
-    merge = _stage(events, raw, lookback, clean_events)
+    merge = _stage(events, raw, lookback, events_to_store)
     with materialized(differences(events.read(merge.dates), merge.staged, EVENT_KEY)) as changes:
-        reported = {"energy_kwh": "energy_consumption_kwh", "status": "status_normalized", "ingested_at": "ingested_at"}
-        feed = changes.select(
-            *[F.col("new")[name].alias(name) for name in EVENT_KEY],
-            F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change_type"),
-            *[F.col(side)[column].alias(f"{side}_{name}") for name, column in reported.items() for side in ("old", "new")],
-        ).transform(stamped, run_at)
-        warehouse.event_changes.append_missing(feed, feed.columns)
+        feed = _change_feed(changes)
+        log_for_run(warehouse.event_changes, feed, run_at, feed.columns)
         _apply(events, _Merge(changes.select("new.*"), merge.dates))
 
 

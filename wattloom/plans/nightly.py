@@ -17,15 +17,15 @@ from wattloom.quality.rules import FAIL, evaluate
 from wattloom.quality.suite import declared_checks
 from wattloom.session import concurrently
 from wattloom.sources.jsonl import LOADED
-from wattloom.sources.warehouse import Warehouse, of_run, stamped
+from wattloom.sources.warehouse import Warehouse, log_for_run, of_run
 
-_CHECK_KEY = ("run_at", "check_name", "model", "column_name")
+_CHECK_KEY = ("check_name", "model", "column_name")
 
 
 def run_checks(warehouse: Warehouse, run_at: datetime) -> DataFrame:
     """Run the declared checks on the published models as of ``run_at``; log and return their outcomes."""
     results = evaluate(declared_checks(run_at), published_models(warehouse))
-    warehouse.check_results.append_missing(stamped(results, run_at), _CHECK_KEY)
+    log_for_run(warehouse.check_results, results, run_at, _CHECK_KEY)
     return of_run(warehouse.check_results, run_at)
 
 
@@ -59,12 +59,11 @@ def _run_metrics(warehouse: Warehouse, run_at: datetime) -> DataFrame:
 
 def report_run(warehouse: Warehouse, run_at: datetime) -> None:
     """Append the run's metrics to the run log, and an alert record for every check that failed."""
-    metrics = stamped(_run_metrics(warehouse, run_at), run_at)
     failures = of_run(warehouse.check_results, run_at).where(F.col("status") == FAIL).drop("status")
     concurrently(
         warehouse.spark,
-        lambda: warehouse.run_log.append_missing(metrics, ["run_at"]),
-        lambda: warehouse.alerts.append_missing(failures, _CHECK_KEY),
+        lambda: log_for_run(warehouse.run_log, _run_metrics(warehouse, run_at), run_at),
+        lambda: log_for_run(warehouse.alerts, failures, run_at, _CHECK_KEY),
     )
 
 

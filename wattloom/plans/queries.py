@@ -38,7 +38,7 @@ def evening_state_of(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str
     warehouse, readings = Warehouse.temporary(spark), read_readings(spark, data_dir)
     *_, landing_dir = concurrently(
         spark,
-        lambda: warehouse.events.replace(clean_events(readings)),
+        lambda: build.rebuild_events(warehouse, readings),
         lambda: loading.append_readings(warehouse, readings),
         lambda: snapshots.store_history(warehouse.status_history, read_table(spark, data_dir, "status_history")),
         lambda: waiting_files_of(spark, data_dir),
@@ -108,7 +108,7 @@ def replay_landing_files(spark: SparkSession, data_dir: str, *, run_at: datetime
     warehouse, landing_dir = Warehouse.temporary(spark), waiting_files_of(spark, data_dir)
     landing.land_readings(read_readings(spark, data_dir), landing_dir)
     build.replay_landing(warehouse, landing_dir, run_at)
-    return warehouse.events.read()
+    return build.read_events(warehouse)
 
 
 def raw_table_compaction(
@@ -142,7 +142,7 @@ def stage_events_incremental(
     spark: SparkSession, data_dir: str, *, cut_offs: Sequence[datetime] = defaults.EARLIER_RUNS
 ) -> DataFrame:
     """The event table as incremental runs leave it."""
-    return _after_merge_runs(spark, data_dir, cut_offs).events.read()
+    return build.read_events(_after_merge_runs(spark, data_dir, cut_offs))
 
 
 def incremental_drift(

@@ -7,12 +7,13 @@ itself lays a file out, since it can't choose file names and shouldn't write a h
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.identifiers import batch_year_and_month
-from wattloom.functions.times import EPOCH, TICK, at
+from wattloom.functions.times import EPOCH, TICK, at, date_of
 from wattloom.schemas import READING_COLUMNS, READING_TYPES, TEXT, schema_of
 from wattloom.sources import files
 from wattloom.sources.jsonl import WRITE_OPTIONS, is_bad, parse_lines
@@ -24,6 +25,7 @@ UPLOAD = ("file_name", "uploaded_at")
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 WATCH_OPTIONS = {"maxFileAge": "36500d"}
 
+_BLOCK = ["file_name", "first_line", "modified_at", "block_start"]
 _PART_FOLDER = r"/upload=([^/@]*)@(-?[0-9]+)/[^/]+\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -132,35 +134,49 @@ def watch_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _located(reader.text(landing_dir), landing_dir)
 
 
-@contextmanager
-def parsed_uploads(lines: DataFrame) -> Iterator[DataFrame]:
-    """Parse freshly scanned ``lines`` once and number them, for use within the block.
+@dataclass(frozen=True)
+class ParsedUploads:
+    """Uploads after parsing. Both frames have ``file_name``, ``uploaded_at`` and the upload's count of ``bad_lines``.
 
-    Yields ``file_name``, ``uploaded_at``, ``line_no``, the upload's count of ``bad_lines`` and the
-    columns of :func:`~wattloom.sources.jsonl.parse_lines`. A large file is read in blocks by many
-    tasks; a line's number is its position in its block plus the sizes of the blocks before.
+    ``lines`` has one row per line, with ``line_no`` and the columns of :func:`~wattloom.sources.jsonl.parse_lines`.
+    ``blocks`` has one row per stretch of a file that was read in one go, with its count of
+    ``good_lines`` and their ``event_dates``, and answers questions about whole files cheaply.
     """
-    block = ["file_name", "first_line", "modified_at", "block_start"]
-    with materialized(parse_lines(lines.withColumn("position", F.monotonically_increasing_id()))) as parsed:
-        upload = Window.partitionBy("file_name")
-        part_so_far = Window.partitionBy("file_name", "first_line").orderBy("block_start")
-        lines_before = F.sum("lines").over(part_so_far) - F.col("lines")
-        blocks = (
-            parsed.groupBy(*block)
-            .agg(F.min("position").alias("start"), F.count("*").alias("lines"), F.count_if(is_bad()).alias("bad"))
-            .select(
-                *block,
-                (F.col("first_line") + lines_before - F.col("start")).alias("shift"),
-                F.max("modified_at").over(upload).alias("uploaded_at"),
-                F.sum("bad").over(upload).alias("bad_lines"),
-            )
+
+    lines: DataFrame
+    blocks: DataFrame
+
+
+def _block_summaries(parsed: DataFrame) -> DataFrame:
+    upload = Window.partitionBy("file_name")
+    part_so_far = Window.partitionBy("file_name", "first_line").orderBy("block_start")
+    lines_before = F.sum("lines").over(part_so_far) - F.col("lines")
+    return (
+        parsed.groupBy(*_BLOCK)
+        .agg(
+            F.min("position").alias("start"),
+            F.count("*").alias("lines"),
+            F.count_if(is_loaded()).alias("good_lines"),
+            F.count_if(is_bad()).alias("bad"),
+            F.collect_set(date_of(F.col("timestamp"))).alias("event_dates"),
         )
-        with materialized(blocks) as blocks:
-            yield parsed.join(blocks, block).select(
-                *UPLOAD,
-                (F.col("position") + F.col("shift")).alias("line_no"),
-                "bad_lines",
-                "outcome",
-                *READING_COLUMNS,
-                "rejected_text",
-            )
+        .withColumns({"uploaded_at": F.max("modified_at").over(upload), "bad_lines": F.sum("bad").over(upload)})
+        .withColumn("shift", F.col("first_line") + lines_before - F.col("start"))
+        .drop("start", "lines", "bad")
+    )
+
+
+@contextmanager
+def parsed_uploads(scanned: DataFrame) -> Iterator[ParsedUploads]:
+    """Parse freshly ``scanned`` lines once and number them, for use within the ``with`` statement.
+
+    A large file is read in blocks by many tasks; a line's number is its position in its block plus
+    the sizes of the blocks before.
+    """
+    with (
+        materialized(parse_lines(scanned.withColumn("position", F.monotonically_increasing_id()))) as parsed,
+        materialized(_block_summaries(parsed)) as blocks,
+    ):
+        line_no = (F.col("position") + F.col("shift")).alias("line_no")
+        columns = [*UPLOAD, line_no, "bad_lines", "outcome", *READING_COLUMNS, "rejected_text"]
+        yield ParsedUploads(parsed.join(blocks, _BLOCK).select(*columns), blocks)

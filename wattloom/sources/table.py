@@ -68,9 +68,10 @@ class Table:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only ``partitions``, in which case no other folder is even listed."""
         schema = self.schema()
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        folders = [self.path] if wanted and wanted == stored else sorted(map(self._folder, wanted))
+        if partitions is None:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            folders = sorted(map(self._folder, self.partitions().intersection(partitions)))
         reader = self.spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", self.path)
@@ -96,16 +97,17 @@ class Table:
         self.create_if_absent(rows.schema)
         self._write(self._arranged(rows), "append", "static")
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
+    def append_missing(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[Partition] | None, among: Column
+    ) -> None:
         """Add the ``rows`` whose key isn't stored yet, so that a repeated or half-done append is harmless.
 
-        ``among`` narrows the stored rows that can have such a key, which lets the scan skip the rest.
+        Such keys are looked for only in ``partitions``, in the stored rows for which ``among`` holds.
+        Unless an earlier attempt failed there are no such rows, and the append needs no join.
         """
-        self.recover()
-        if self.exists():
-            stored = self.read(self.partitions_of(rows))
-            rows = without_keys_of(rows, stored if among is None else stored.where(among), keys)
-        self.append(rows)
+        self.create_if_absent(rows.schema)
+        earlier = self.read(partitions).where(among)
+        self.append(rows if earlier.isEmpty() else without_keys_of(rows, earlier, keys))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the content of ``partitions``, leaving those for which it has none empty.

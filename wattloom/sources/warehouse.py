@@ -1,5 +1,6 @@
 """Where each table lives under a warehouse folder, and how it is partitioned and ordered."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import at, date_of, naive_utc
 from wattloom.sources.scratch import scratch_folder
-from wattloom.sources.table import Table
+from wattloom.sources.table import Partition, Table
 
 _DEVICE_ORDER = ("building_id", "device_id")
 
@@ -68,11 +69,16 @@ class Warehouse:
         return Table(self.spark, self.folder(name), partition_by, order_by)
 
 
-def stamped(rows: DataFrame, run_at: datetime) -> DataFrame:
-    """``rows`` with the columns ``run_at`` and ``run_date`` of the tables that log a run's work."""
-    return rows.withColumns({"run_at": at(run_at), "run_date": date_of(at(run_at))})
+def _run_partition(run_at: datetime) -> list[Partition]:
+    return [naive_utc(run_at).date().isoformat()]
+
+
+def log_for_run(table: Table, rows: DataFrame, run_at: datetime, keys: Sequence[str] = ()) -> None:
+    """Append ``rows`` to a log table with ``run_at`` and ``run_date``. A run logs each key once, even if retried."""
+    stamped = rows.withColumns({"run_at": at(run_at), "run_date": date_of(at(run_at))})
+    table.append_missing(stamped, ["run_at", *keys], _run_partition(run_at), F.col("run_at") == at(run_at))
 
 
 def of_run(table: Table, run_at: datetime) -> DataFrame:
     """The rows that the run at ``run_at`` logged in ``table``."""
-    return table.read([naive_utc(run_at).date().isoformat()]).where(F.col("run_at") == at(run_at))
+    return table.read(_run_partition(run_at)).where(F.col("run_at") == at(run_at))

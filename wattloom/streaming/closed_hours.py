@@ -52,7 +52,7 @@ def close_hours(warehouse: Warehouse, readings: DataFrame, batch_id: int, allowa
             & (F.col("event_date") <= date_of(at(open_from)))
         )
         with materialized(hourly_energy(clean_events(closing))) as hours:
-            closed.append_missing(hours, DEVICE_HOUR, among=F.col("event_hour") >= closing_from)
+            closed.append_missing(hours, DEVICE_HOUR, waiting.partitions(), F.col("event_hour") >= closing_from)
         closed.set_note("progress", {"batch_id": batch_id, "open_from": open_from.isoformat()})
     waiting.clear({day for day in waiting.partitions() if day < open_from.date().isoformat()})
 

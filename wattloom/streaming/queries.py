@@ -16,6 +16,7 @@ from wattloom.functions.times import at
 from wattloom.models.events import clean_events
 from wattloom.models.rollups import hourly_energy
 from wattloom.operators.merge import stack
+from wattloom.plans.build import read_events
 from wattloom.sources.dataset import instalments, read_readings, read_table
 from wattloom.sources.landing import land_lines
 from wattloom.sources.scratch import scratch_folder
@@ -72,8 +73,7 @@ def stream_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table as a stream of readings leaves it."""
-    warehouse = _stream_readings(Warehouse.temporary(spark), data_dir, models.keep_events_current)
-    return warehouse.events.read().drop(*models.AS_REPORTED)
+    return read_events(_stream_readings(Warehouse.temporary(spark), data_dir, models.keep_events_current))
 
 
 def stream_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
