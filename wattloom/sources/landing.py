@@ -16,7 +16,7 @@ from wattloom.functions.identifiers import batch_year_and_month
 from wattloom.functions.times import EPOCH, TICK, at, date_of
 from wattloom.schemas import READING_COLUMNS, READING_TYPES, TEXT, schema_of
 from wattloom.sources import files
-from wattloom.sources.jsonl import WRITE_OPTIONS, is_bad, parse_lines
+from wattloom.sources.jsonl import WRITE_OPTIONS, is_bad, is_loaded, parse_lines
 from wattloom.sources.scratch import materialized
 
 # What identifies an upload: a name can be uploaded again with new content.
