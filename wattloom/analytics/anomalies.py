@@ -114,6 +114,13 @@ def episodes(anomalies: DataFrame) -> DataFrame:
         )
         .join(at_once, ["building_id", "direction", "episode_start"])
         .select(
-            *DEVICE, "episode_start", "episode_end", "direction", "hour_count", "peak_abs_z", "excess_kwh", "concurrent_devices"
+            *DEVICE,
+            "episode_start",
+            "episode_end",
+            "direction",
+            "hour_count",
+            "peak_abs_z",
+            "excess_kwh",
+            "concurrent_devices",
         )
     )

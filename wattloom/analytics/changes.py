@@ -20,7 +20,8 @@ def _split_segments(days: DataFrame, min_days: int, max_cost_share: float, min_s
     so_far = segment.orderBy("event_date")
     size, left_days, mean = F.col("size"), F.col("left_days"), F.col("mean")
     deviation = F.col("energy") - mean
-    candidates = days.withColumns({"size": F.count("*").over(segment), "mean": F.avg("energy").over(segment)}).withColumns(
+    described = days.withColumns({"size": F.count("*").over(segment), "mean": F.avg("energy").over(segment)})
+    candidates = described.withColumns(
         {
             "cost": F.sum(deviation * deviation).over(segment),
             "left_days": F.count("*").over(so_far),
@@ -33,9 +34,8 @@ def _split_segments(days: DataFrame, min_days: int, max_cost_share: float, min_s
     left_move = F.col("left_excess") / left_days
     right_move = F.try_divide(-F.col("left_excess"), size - left_days)
     cost_after = F.col("cost") - left_days * left_move**2 - (size - left_days) * right_move**2
-    split = F.struct(
-        "shift_date", "cost_after", (mean + left_move).alias("mean_before_kwh"), (mean + right_move).alias("mean_after_kwh")
-    )
+    means = [(mean + left_move).alias("mean_before_kwh"), (mean + right_move).alias("mean_after_kwh")]
+    split = F.struct("shift_date", "cost_after", *means)
     is_best = F.col("cost_after") <= F.min("cost_after").over(segment) + NEGLIGIBLE
     step = F.abs(F.col("split.mean_after_kwh") - F.col("split.mean_before_kwh"))
     return (

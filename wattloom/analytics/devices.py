@@ -70,3 +70,16 @@ def stuck_meters(timelines: DataFrame, min_events: int = 8) -> DataFrame:
     return runs.select(
         "device_id", "run_start", "run_end", F.col("run_length").alias("events"), F.col(energy).alias("energy_kwh")
     )
+
+
+def moves(timelines: DataFrame) -> DataFrame:
+    """Every time that a device reported from another building than before. Events without one are passed over."""
+    building, following = F.col("building_id"), F.col("next")
+    placed = having(timelines, "building_id")
+    return with_next(placed, _DEVICE, _TIME, [_TIME, "building_id"], keep=following.building_id != building).select(
+        "device_id",
+        following[_TIME].alias("moved_at"),
+        building.alias("from_building_id"),
+        following.building_id.alias("to_building_id"),
+        F.col(_TIME).alias("last_seen_before"),
+    )

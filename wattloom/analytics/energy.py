@@ -121,7 +121,8 @@ def regular_series(events: DataFrame, max_gap_slots: int = 8) -> DataFrame:
         .groupBy("device_id", _slot_time())
         .agg(F.avg(_ENERGY).alias("energy"))
     )
-    paired = with_next_within(measured, ["device_id"], "slot_time", ["slot_time", "energy"], SLOT * (max_gap_slots + 1), WEEK)
+    reach = SLOT * (max_gap_slots + 1)
+    paired = with_next_within(measured, ["device_id"], "slot_time", ["slot_time", "energy"], reach, WEEK)
     start, step, energy = F.col("slot_time"), F.col("step"), F.col("energy")
     on_line = energy + (F.col("next.energy") - energy) * step / F.col("steps")
     return (

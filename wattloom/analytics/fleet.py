@@ -13,12 +13,13 @@ from wattloom.operators.filters import having
 from wattloom.operators.intervals import with_marks_passed
 from wattloom.operators.ranking import GREATEST, first_per_key
 from wattloom.operators.sequences import streak_number
+from wattloom.sources.scratch import materialize
 
 
 def outages(events: DataFrame, min_devices: int = 2, min_share: float = 0.5) -> DataFrame:
     """Unbroken runs of slots in which at least ``min_devices``, and ``min_share`` of those reporting, were offline."""
     building_slot = ["building_id", "slot"]
-    reports = (
+    reports = materialize(
         having(events, *DEVICE, "event_timestamp")
         .groupBy(*DEVICE, floor_time(F.col("event_timestamp"), SLOT).alias("slot"))
         .agg(F.bool_or(F.col("status_normalized") == OFFLINE).alias("is_offline"))

@@ -39,6 +39,11 @@ def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.stuck_meters(_timelines(spark, data_dir))
 
 
+def device_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves of devices between buildings, which neither the registry nor the status history records."""
+    return devices.moves(_timelines(spark, data_dir))
+
+
 def building_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which much of a building was offline at once."""
     return fleet.outages(events_of(spark, data_dir))

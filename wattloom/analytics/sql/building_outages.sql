@@ -7,5 +7,6 @@ WITH down_slots AS (
     HAVING len(offline) >= 2 AND 2 * len(offline) >= count(DISTINCT device_id))
 SELECT building_id, min(slot) AS outage_start, max(slot) + INTERVAL 15 MINUTE AS outage_end,
        max(len(offline)) AS peak_offline_devices, len(list_distinct(flatten(list(offline)))) AS affected_devices
-FROM (SELECT *, slot - to_minutes(15 * row_number() OVER (PARTITION BY building_id ORDER BY slot)) AS run FROM down_slots)
+FROM (SELECT *, slot - to_minutes(15 * row_number() OVER (PARTITION BY building_id ORDER BY slot)) AS run
+      FROM down_slots)
 GROUP BY building_id, run

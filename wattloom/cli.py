@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.catalog import named_queries
 from wattloom.functions.times import naive_utc
-from wattloom.models.status import latest_states
-from wattloom.plans import build, incremental, loading, nightly, snapshots
+from wattloom.models.views import publish_views
+from wattloom.plans import build, loading, nightly, snapshots
 from wattloom.plans.compaction import compact
-from wattloom.quality.suite import run_suite
+from wattloom.quality.schedule import freshness_at
+from wattloom.quality.suite import MAX_EVENT_AGE, run_suite
 from wattloom.schemas import READING
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming.models import keep_kpis_current
@@ -24,6 +25,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=60)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load, merge, build, snapshot, check and report. Give the same --run-at again to resume."""
     metrics = nightly.run_nightly(Warehouse(spark, args.warehouse), args.landing, args.run_at)
@@ -49,7 +57,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.full_refresh:
         build.build_models(warehouse, raw)
     else:
-        incremental.merge_events(warehouse, raw, then=build.refresh_models)
+        nightly.update_models(warehouse, raw)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,25 +69,32 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record each device's current status in the history."""
-    warehouse = Warehouse(spark, args.warehouse)
-    snapshots.take_snapshot(warehouse, latest_states(warehouse.events.read()), args.run_at)
+    snapshots.snapshot_events(Warehouse(spark, args.warehouse), args.run_at)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared data checks on the published models."""
-    report = run_suite(build.published_models(Warehouse(spark, args.warehouse)), args.run_at)
+    report = run_suite(build.published_models(Warehouse(spark, args.warehouse)), args.run_at, args.max_age_hours)
     _show(report.results)
     return 0 if report.passed else _CHECK_FAILED
 
 
+def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rate the time since the raw table was last loaded as pass, warn or error."""
+    rating = freshness_at(Warehouse(spark, args.warehouse).raw.read(), args.run_at).first()
+    print(f"{rating.status}: last loaded at {rating.max_loaded_at}")
+    return _CHECK_FAILED if rating.status == "error" else 0
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the raw and event tables in a new warehouse from the landing files."""
     build.replay_landing(Warehouse(spark, args.warehouse), args.landing, args.run_at)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the raw table into few, ordered files per day."""
-    compact(Warehouse(spark, args.warehouse).raw, args.dates and [day.isoformat() for day in args.dates])
+    """Rewrite a table into few files per day, each with its own range of buildings."""
+    table = Warehouse(spark, args.warehouse).stored_tables()[args.table]
+    compact(table, args.dates and [day.isoformat() for day in args.dates])
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,13 +103,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     keep_kpis_current(args.landing, Warehouse(spark, args.warehouse), every).awaitTermination()
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on the warehouse, whose tables are named like mart_building_energy_kpis."""
+    publish_views(Warehouse(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a dataset."""
-    rows = named_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    _deliver(named_queries()[args.name](spark, args.data), args.output)
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
 
 
 def _moment(text: str) -> datetime:
@@ -112,8 +133,11 @@ def _parser() -> argparse.ArgumentParser:
         "--full-refresh": {"action": "store_true", "help": "rebuild everything instead of merging"},
         "--first-date": {"type": date.fromisoformat, "required": True},
         "--last-date": {"type": date.fromisoformat, "required": True},
+        "--max-age-hours": {"type": _hours, "default": MAX_EVENT_AGE, "help": "allowed age of the newest event"},
+        "--table": {"default": "raw_readings", "help": "default %(default)s"},
         "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "default all"},
         "--every-seconds": {"type": float, "help": "keep running at this interval; default stop when caught up"},
+        "statement": {"help": "a SELECT statement"},
         "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "--data": {"required": True, "help": "folder of the dataset"},
         "--output": {"help": "new folder for the whole result; default print its first rows"},
@@ -125,16 +149,19 @@ def _parser() -> argparse.ArgumentParser:
         _build: ["--warehouse", "--raw", "--full-refresh"],
         _backfill: ["--warehouse", "--raw", "--first-date", "--last-date"],
         _snapshot: ["--warehouse", "--run-at"],
-        _check: ["--warehouse", "--run-at"],
+        _check: ["--warehouse", "--run-at", "--max-age-hours"],
+        _freshness: ["--warehouse", "--run-at"],
         _replay: ["--warehouse", "--landing", "--run-at"],
-        _compact: ["--warehouse", "--dates"],
+        _compact: ["--warehouse", "--table", "--dates"],
         _stream: ["--warehouse", "--landing", "--every-seconds"],
+        _sql: ["statement", "--warehouse", "--output"],
         _query: ["name", "--data", "--output"],
     }
     parser = argparse.ArgumentParser(prog="wattloom", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     for command, names in commands.items():
-        subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for name in names:
             subparser.add_argument(name, **arguments[name])

@@ -35,6 +35,11 @@ def key_text(time: Column) -> Column:
     return F.concat(F.rpad(shortest, width, "0"), F.lit("+00"))
 
 
+def event_key(time: str) -> Column:
+    """The surrogate key of the event that ``event_id``, ``device_id`` and the column ``time`` identify."""
+    return surrogate_key(F.col("event_id"), F.col("device_id"), key_text(F.col(time)))
+
+
 def event_id_for(device_id: Column, slot_time: Column) -> Column:
     """The id that a device gives its reading of ``slot_time``."""
     return F.concat(device_id, F.lit("_"), to_digits(slot_time, _EVENT_DIGITS))
@@ -51,7 +56,12 @@ def device_in_event_id(event_id: Column) -> Column:
 
 def time_in_event_id(event_id: Column) -> Column:
     """The time that ``event_id`` ends with; null if it doesn't end with a real one."""
-    return F.when(_ends_in_time(event_id), from_digits(F.right(event_id, F.lit(_EVENT_DIGITS))))
+    return F.when(_ends_in_time(event_id), from_digits(F.right(event_id, F.lit(_EVENT_DIGITS)), _EVENT_DIGITS))
+
+
+def names_minute_of(event_id: Column, time: Column) -> Column:
+    """Whether ``event_id`` ends with the minute of ``time``. Much cheaper than parsing the id."""
+    return event_id.endswith(event_id_for(F.lit(""), time))
 
 
 def batch_id_for(batch_time: Column) -> Column:
@@ -71,7 +81,7 @@ def is_batch_file(file_name: Column) -> Column:
 
 def batch_time_in_file_name(file_name: Column) -> Column:
     """The batch time that follows the prefix of ``file_name``, or null."""
-    return from_digits(F.regexp_extract(file_name, rf"\A{FILE_PREFIX}([0-9]{{{_BATCH_DIGITS}}})", 1))
+    return from_digits(F.regexp_extract(file_name, rf"\A{FILE_PREFIX}([0-9]{{{_BATCH_DIGITS}}})", 1), _BATCH_DIGITS)
 
 
 def batch_year_and_month(file_name: Column) -> tuple[Column, Column]:

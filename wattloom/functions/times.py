@@ -69,6 +69,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def as_instant(time: Column) -> Column:
+    """``time`` as a timestamp with a zone, which watermarks require."""
+    return F.timestamp_seconds(seconds_between(at(EPOCH), time))
+
+
 def whole_units_between(start: Column, end: Column, unit: timedelta) -> Column:
     """The time from ``start`` to ``end`` in whole units, rounded down also when it is negative."""
     return F.floor(F.floor(seconds_between(start, end)).cast("long") / unit.total_seconds())
@@ -81,15 +86,18 @@ def is_weekend(time: Column) -> Column:
 
 def to_digits(time: Column, digits: int) -> Column:
     """``time`` as bare digits from the year on: 12 reach the minute, 14 the second."""
-    return F.substring(F.translate(time.cast("string"), "- :", ""), 1, digits)
-
-
-def from_digits(text: Column) -> Column:
-    """The time that 12 or 14 ASCII digits spell, or null if there is no such time."""
-    digits = F.rpad(text, 14, "0")
-    year = F.nullif(F.substring(digits, 1, 4), F.lit("0000"))
-    rest = [F.concat(F.lit(mark), F.substring(digits, 5 + 2 * place, 2)) for place, mark in enumerate("--T::")]
-    return F.concat(year, *rest).try_cast("timestamp_ntz")
+    number = F.year(time).cast("long")
+    for part in (F.month, F.day, F.hour, F.minute, F.second)[: (digits - 4) // 2]:
+        number = number * 100 + part(time)
+    return F.lpad(number.cast("string"), digits, "0")
+
+
+def from_digits(text: Column, digits: int) -> Column:
+    """The time that :func:`to_digits` writes as the ASCII digits ``text``, or null if there is no such time."""
+    year = F.substring(text, 1, 4).try_cast("int")
+    month, day, hour, minute, *rest = [F.substring(text, place, 2).try_cast("int") for place in range(5, digits, 2)]
+    second = rest[0] if rest else F.lit(0)
+    return F.when((year > 0) & (second < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def from_iso(text: Column) -> Column:

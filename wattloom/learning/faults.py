@@ -32,8 +32,10 @@ def with_evidence(hours: DataFrame, events: DataFrame) -> DataFrame:
     """Add to device-hours the array ``evidence`` that the classifier reads; zeros for an hour without events."""
     in_time = Window.partitionBy("device_id").orderBy(period_number(F.col("event_hour"), HOUR))
     around = in_time.rangeBetween(-_CONTEXT_HOURS, _CONTEXT_HOURS)
-    lasting = {f"lasting_{name}": F.avg(name).over(around) for name in ("energy_change", "temperature_change", "frozen_meter")}
-    features = own_features(events).withColumns(lasting).withColumn("usually_frozen", F.avg("frozen_meter").over(Window.partitionBy("device_id")))
+    symptoms = ("energy_change", "temperature_change", "frozen_meter")
+    context = {f"lasting_{name}": F.avg(name).over(around) for name in symptoms}
+    context["usually_frozen"] = F.avg("frozen_meter").over(Window.partitionBy("device_id"))
+    features = own_features(events).withColumns(context)
 
     def rise_and_fall(name: str) -> list[Column]:
         bounded = F.tanh(2 * F.col(name))
@@ -54,7 +56,8 @@ def fit_fault_probability(training: DataFrame) -> Column:
     faults, hours = training.agg(F.count_if("is_fault"), F.count("*")).first()
     if faults in (0, hours):
         return F.lit((faults + 1) / (hours + 2))
-    examples = training.select(array_to_vector("evidence").alias("features"), F.col("is_fault").cast("double").alias("label"))
+    label = F.col("is_fault").cast("double").alias("label")
+    examples = training.select(array_to_vector("evidence").alias("features"), label)
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(examples)
     weights = constant(model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist(), "array<double>")
     log_odds = dot(F.col("evidence"), weights) + round(model.intercept, _WEIGHT_DECIMALS)

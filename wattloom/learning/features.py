@@ -64,7 +64,8 @@ def with_neighbour_features(own: DataFrame) -> DataFrame:
     They come from the building's totals less the device's own part, so no devices are paired.
     """
     own, building_hour = materialize(own), ["building_id", "event_hour"]
-    totals = own.groupBy(*building_hour).agg(F.count("*").alias("devices"), *[F.sum(name).alias(f"all_{name}") for name in _SHARED])
+    sums = [F.sum(name).alias(f"all_{name}") for name in _SHARED]
+    totals = own.groupBy(*building_hour).agg(F.count("*").alias("devices"), *sums)
     others = {
         feature: F.coalesce(F.try_divide(F.col(f"all_{name}") - F.col(name), F.col("devices") - 1), F.lit(0.0))
         for name, feature in zip(_SHARED, NEIGHBOUR_FEATURES)

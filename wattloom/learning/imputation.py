@@ -33,7 +33,7 @@ def _slot_estimates(events: DataFrame, min_events: int, reach: timedelta) -> Dat
         }
     ).withColumn("hour_of_day", F.floor(slot % SLOTS_PER_DAY / SLOTS_PER_HOUR))
 
-    before, after = (F.when(F.abs(F.col(side).slot - slot) <= reach // SLOT, F.col(side)) for side in ("before", "after"))
+    before, after = (F.when(F.abs(side.slot - slot) <= reach // SLOT, side) for side in map(F.col, ("before", "after")))
     on_line = before.kwh + (after.kwh - before.kwh) * F.try_divide(slot - before.slot, after.slot - before.slot)
     usual = mean_over(Window.partitionBy("device_id", "hour_of_day"))
     estimate = F.coalesce(on_line, before.kwh, after.kwh, usual, "baseline_kwh")
@@ -44,7 +44,9 @@ def _slot_estimates(events: DataFrame, min_events: int, reach: timedelta) -> Dat
     )
 
 
-def estimate_energy(events: DataFrame, held_out: Column, min_events: int = 96, reach: timedelta = 2 * HOUR) -> DataFrame:
+def estimate_energy(
+    events: DataFrame, held_out: Column, min_events: int = 96, reach: timedelta = 2 * HOUR
+) -> DataFrame:
     """Estimate the energy of events that lack it or are ``held_out``, for devices with ``min_events`` other events.
 
     The estimate lies on the line between the device's nearest measured slots within ``reach``.

@@ -46,4 +46,5 @@ def predict_kinds(events: DataFrame, registry: DataFrame, min_events: int = 192)
         return F.struct(distance.alias("distance"), kind.kind.alias("kind"))
 
     model = constant([kind.asDict() for kind in kinds], "array<struct<kind:string,devices:long,centre:array<double>>>")
-    return devices.select("device_id", registered, F.array_min(F.transform(model, candidate)).kind.alias("predicted_kind"))
+    nearest = F.array_min(F.transform(model, candidate))
+    return devices.select("device_id", registered, nearest.kind.alias("predicted_kind"))

@@ -53,7 +53,9 @@ def missing_energy_estimates(spark: SparkSession, data_dir: str, *, held_out_hou
     return estimates.drop("baseline_kwh").withMetadata("estimated_kwh", asdict(error))
 
 
-def fault_classifier(spark: SparkSession, data_dir: str, *, training_end: datetime = defaults.TRAINING_END) -> DataFrame:
+def fault_classifier(
+    spark: SparkSession, data_dir: str, *, training_end: datetime = defaults.TRAINING_END
+) -> DataFrame:
     """The fault probability of each labelled hour from ``training_end`` on, learned from earlier labels."""
     return score_reviewed_hours(events_of(spark, data_dir), read_table(spark, data_dir, "fault_reviews"), training_end)
 

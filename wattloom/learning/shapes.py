@@ -20,7 +20,8 @@ def mean_by_hour(time: str, value: str) -> Column:
 
 def relative_to_mean(levels: Column) -> Column:
     """``levels`` divided by the mean of those that aren't null; all null if that is zero."""
-    return let(mean_of(F.array_compact(levels)), lambda mean: F.transform(levels, lambda level: F.try_divide(level, mean)))
+    known = F.array_compact(levels)
+    return let(mean_of(known), lambda mean: F.transform(levels, lambda level: F.try_divide(level, mean)))
 
 
 def load_shapes(hourly: DataFrame) -> DataFrame:
@@ -45,4 +46,5 @@ def shape_families(hourly: DataFrame, families: int = 5) -> DataFrame:
 
 def similar_devices(hourly: DataFrame, peers: int = 5) -> DataFrame:
     """For each device, the ``peers`` devices of the whole fleet with about the most similar load shape."""
-    return nearest_neighbours(load_shapes(hourly), "device_id", "shape", peers).withColumnRenamed("peer", "peer_device_id")
+    nearest = nearest_neighbours(load_shapes(hourly), "device_id", "shape", peers)
+    return nearest.withColumnRenamed("peer", "peer_device_id")

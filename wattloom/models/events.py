@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.cleaning import any_null, is_negative, normalize_status, null_if_negative
-from wattloom.functions.identifiers import key_text, surrogate_key
+from wattloom.functions.identifiers import event_key
 from wattloom.functions.times import date_of
 from wattloom.operators.filters import having
 from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key
@@ -36,11 +36,6 @@ WINNING_COPY = {
 AS_REPORTED = ("reported_negative_energy", "reported_status")
 
 
-def event_sk() -> Column:
-    """The surrogate key of a raw reading's event."""
-    return surrogate_key(F.col("event_id"), F.col("device_id"), key_text(F.col("timestamp")))
-
-
 def winning_copies(readings: DataFrame) -> DataFrame:
     """One raw reading per event."""
     return first_per_key(readings, READING_KEY, WINNING_COPY)
@@ -50,7 +45,7 @@ def as_events(readings: DataFrame, *extra_columns: Column) -> DataFrame:
     """Give readings the event model's columns, row by row, without removing copies."""
     energy = F.col("energy_consumption")
     return readings.select(
-        event_sk().alias("event_sk"),
+        event_key("timestamp").alias("event_sk"),
         "ingestion_batch_id",
         "event_id",
         "device_id",
@@ -99,5 +94,5 @@ def events_by_id(readings: DataFrame) -> DataFrame:
 
 def event_keys(readings: DataFrame) -> DataFrame:
     """The distinct events of ``readings`` with their surrogate keys."""
-    keyed = readings.select(*READING_KEY).distinct().withColumn("event_sk", event_sk())
+    keyed = readings.select(*READING_KEY).distinct().withColumn("event_sk", event_key("timestamp"))
     return keyed.withColumnRenamed("timestamp", "event_timestamp")

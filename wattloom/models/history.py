@@ -24,8 +24,9 @@ def replayed_snapshots(readings: DataFrame, runs: DataFrame) -> DataFrame:
     states = as_states(as_events(leading, F.col("run_no")), "run_no").join(numbered_runs(runs), "run_no")
 
     in_order = Window.partitionBy("device_id").orderBy("run_no")
+    status = F.col("status_normalized")
     return (
-        states.withColumn("is_change", ~F.col("status_normalized").eqNullSafe(F.lag("status_normalized").over(in_order)))
+        states.withColumn("is_change", ~status.eqNullSafe(F.lag(status).over(in_order)))
         .where("is_change")
         .select(
             "device_id",

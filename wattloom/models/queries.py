@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.models.anomalies import device_baselines, hourly_anomalies
 from wattloom.models.events import AS_REPORTED, clean_events, event_keys, events_to_store
-from wattloom.models.rollups import building_kpis, building_quality, daily_quality, hourly_energy
+from wattloom.models.rollups import building_energy, building_kpis, building_quality, daily_quality, hourly_energy
 from wattloom.models.status import latest_states_of_readings
 from wattloom.models.views import publish_quality_view
 from wattloom.sources.dataset import read_readings
@@ -56,6 +56,11 @@ def building_energy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(Warehouse.temporary(spark).kpis, building_kpis(hourly_energy(events), daily_quality(events)))
 
 
+def building_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy half of the building KPIs, which needs only the hourly model."""
+    return building_energy(hourly_of(spark, data_dir))
+
+
 def building_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data quality per building, also for days without usable energy."""
     return building_quality(events_of(spark, data_dir))

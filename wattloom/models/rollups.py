@@ -6,20 +6,21 @@ A null building, device or time forms a group of its own, so no event drops out
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.cleaning import OFFLINE
+from wattloom.functions.cleaning import OFFLINE, any_null
 from wattloom.functions.times import HOUR, floor_time
 from wattloom.operators.filters import having
+from wattloom.operators.merge import stack
 
 DEVICE = ("building_id", "device_id")
 DEVICE_HOUR = (*DEVICE, "event_hour")
 BUILDING_DAY = ("building_id", "event_date")
 
 
-def hourly_energy(events: DataFrame) -> DataFrame:
+def hourly_energy(events: DataFrame, *extra_keys: str) -> DataFrame:
     """Mean and peak energy and mean temperature per device and hour, over the events with usable energy."""
     return (
         having(events, "energy_consumption_kwh")
-        .groupBy(*DEVICE, floor_time(F.col("event_timestamp"), HOUR).alias("event_hour"), "event_date")
+        .groupBy(*DEVICE, floor_time(F.col("event_timestamp"), HOUR).alias("event_hour"), "event_date", *extra_keys)
         .agg(
             F.avg("energy_consumption_kwh").alias("avg_energy_kwh"),
             F.max("energy_consumption_kwh").alias("peak_energy_kwh"),
@@ -44,32 +45,38 @@ def daily_quality(events: DataFrame, *extra_figures: Column) -> DataFrame:
     )
 
 
-def building_energy(hourly: DataFrame) -> DataFrame:
-    """The energy KPIs per building and day. Each device-hour weighs the same, whatever its number of events."""
-    return hourly.groupBy(*BUILDING_DAY).agg(
+def _energy_figures() -> list[Column]:
+    return [
         F.avg("avg_energy_kwh").alias("building_avg_energy_kwh"),
         F.max("peak_energy_kwh").alias("building_peak_energy_kwh"),
         F.avg("avg_temperature_celsius").alias("building_avg_temperature_celsius"),
         F.sum("events_in_hour").alias("total_events"),
-    )
+    ]
 
 
-def _quality_totals() -> list[Column]:
-    return [
-        F.sum("invalid_negative_energy_events").alias("invalid_negative_energy_events"),
-        F.sum("null_metric_events").alias("null_metric_events"),
-        F.avg("null_ratio").alias("avg_null_ratio"),
-        F.sum("offline_events").alias("offline_events"),
-    ]
+def _quality_figures() -> dict[str, Column]:
+    return {
+        "invalid_negative_energy_events": F.sum("invalid_negative_energy_events"),
+        "null_metric_events": F.sum("null_metric_events"),
+        "avg_null_ratio": F.avg("null_ratio"),
+        "offline_events": F.sum("offline_events"),
+    }
+
+
+def building_energy(hourly: DataFrame) -> DataFrame:
+    """The energy KPIs per building and day. Each device-hour weighs the same, whatever its number of events."""
+    return hourly.groupBy(*BUILDING_DAY).agg(*_energy_figures())
 
 
 def building_kpis(hourly: DataFrame, quality: DataFrame) -> DataFrame:
     """Energy and quality KPIs of every building-day with usable energy.
 
-    The quality figures are null where the building or the date is.
+    The quality figures are null where the building or the date is. Aggregates skip nulls, so one
+    aggregation over the rows of both models does the work of two and a join.
     """
-    faults = quality.groupBy(*BUILDING_DAY).agg(*_quality_totals())
-    return building_energy(hourly).join(faults, list(BUILDING_DAY), "left")
+    is_known = ~any_null(*map(F.col, BUILDING_DAY))
+    faults = [F.when(is_known, figure).alias(name) for name, figure in _quality_figures().items()]
+    return having(stack([hourly, quality]).groupBy(*BUILDING_DAY).agg(*_energy_figures(), *faults), "total_events")
 
 
 def building_quality(events: DataFrame) -> DataFrame:
@@ -80,7 +87,7 @@ def building_quality(events: DataFrame) -> DataFrame:
         .agg(
             F.count("device_id").alias("devices"),
             F.sum("events_received").alias("events_received"),
-            *_quality_totals(),
+            *[figure.alias(name) for name, figure in _quality_figures().items()],
             (F.sum("usable_events") > 0).alias("has_usable_energy"),
         )
         .select(

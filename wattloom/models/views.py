@@ -1,11 +1,12 @@
-"""Models that are published as views instead of tables."""
+"""Publishing models under names that SQL can use."""
 
 from pyspark.sql import DataFrame
 
 from wattloom.models.rollups import daily_quality
 from wattloom.sources.table import Table
+from wattloom.sources.warehouse import Warehouse
 
-QUALITY_VIEW = "device_daily_quality"
+QUALITY_VIEW = "intermediate_device_daily_quality"
 
 
 def publish_quality_view(events: Table, name: str = QUALITY_VIEW) -> DataFrame:
@@ -13,6 +14,16 @@ def publish_quality_view(events: Table, name: str = QUALITY_VIEW) -> DataFrame:
 
     The view reads the files that the table has now, so every job that changes them publishes it again.
     """
-    quality = daily_quality(events.read())
-    quality.createOrReplaceTempView(name)
-    return quality
+    daily_quality(events.read()).createOrReplaceTempView(name)
+    return events.spark.table(name)
+
+
+def publish_views(warehouse: Warehouse) -> list[str]:
+    """Give every stored table a view named ``<layer>_<table>``, beside the quality view. Returns all the names."""
+    tables = warehouse.stored_tables()
+    for name, table in tables.items():
+        table.read().createOrReplaceTempView(name)
+    if not warehouse.events.exists():
+        return list(tables)
+    publish_quality_view(warehouse.events)
+    return [*tables, QUALITY_VIEW]

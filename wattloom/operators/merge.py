@@ -32,7 +32,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 
     The result has the columns of ``incoming``: stored rows lose those it lacks and get nulls for new ones.
     """
-    return stack([incoming, without_keys_of(stored, incoming, keys)]).select(*incoming.columns)
+    # Spark sizes a join's sides by their files, in which readings are thirty times smaller than in memory.
+    kept = without_keys_of(stored, incoming.hint("merge"), keys)
+    return stack([incoming, kept]).select(*incoming.columns)
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,7 +25,8 @@ def with_trailing_moments(rows: DataFrame, keys: Sequence[str], step: Column, va
     }
     for name, (values, frame) in parts.items():
         figures = {"n": F.count(values), "mean": F.avg(values), "variance": F.var_pop(values)}
-        shown = shown.withColumn(name, F.struct(*[F.zeroifnull(agg.over(frame)).alias(key) for key, agg in figures.items()]))
+        running = [F.zeroifnull(figure.over(frame)).alias(key) for key, figure in figures.items()]
+        shown = shown.withColumn(name, F.struct(*running))
 
     head, tail = F.col("_head"), F.col("_tail")
     count = head.n + tail.n

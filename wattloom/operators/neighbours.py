@@ -36,7 +36,8 @@ def _split(placed: DataFrame, parts: int) -> DataFrame:
     chance = F.xxhash64("cell", "id")
     direction = difference(F.min_by("vector", chance), F.max_by("vector", chance))
     lines = materialize(placed.groupBy("cell").agg(direction.alias("direction")))
-    projected = placed.join(lines, "cell").withColumn("position", dot(F.col("vector"), F.col("direction")) + chance * _NUDGE)
+    position = dot(F.col("vector"), F.col("direction")) + chance * _NUDGE
+    projected = placed.join(lines, "cell").withColumn("position", position)
     quantiles = F.percentile_approx("position", [part / parts for part in range(1, parts)])
     cuts = materialize(projected.groupBy("cell").agg(quantiles.alias("cuts")))
     part = F.size(F.filter("cuts", lambda cut: cut < F.col("position")))

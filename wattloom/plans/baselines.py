@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from wattloom.models.rollups import DEVICE, hourly_energy
 from wattloom.operators.filters import having
-from wattloom.plans.build import Dates, refresh
+from wattloom.plans.refresh import Dates, refresh
 from wattloom.sources.warehouse import Warehouse
 
 
-def refresh_baselines(warehouse: Warehouse, dates: Dates = None) -> None:
-    """Summarise the events of ``dates`` anew."""
+def refresh_baselines(warehouse: Warehouse) -> None:
+    """Summarise anew the dates whose events changed, reading no other events."""
 
     def summaries(dates: Dates) -> DataFrame:
         hourly = having(hourly_energy(warehouse.events.read(dates)), *DEVICE)
@@ -24,7 +24,7 @@ def refresh_baselines(warehouse: Warehouse, dates: Dates = None) -> None:
             (F.var_pop("avg_energy_kwh") * F.count("*")).alias("squares"),
         )
 
-    refresh(warehouse.daily_moments, summaries, dates)
+    refresh(warehouse.daily_moments, [warehouse.events], summaries)
 
 
 def stored_baselines(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,5 @@
 """Building the models: in full, for some dates only, or anew from the landing folder."""
 
-from collections.abc import Callable, Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +12,9 @@ from wattloom.models.rollups import building_kpis, daily_quality, hourly_energy
 from wattloom.models.views import publish_quality_view
 from wattloom.operators.merge import stack
 from wattloom.plans.loading import load_files
+from wattloom.plans.refresh import Dates, changed_dates, refresh
 from wattloom.session import concurrently
-from wattloom.sources.table import Partition, Table, in_partitions
+from wattloom.sources.table import in_partitions
 from wattloom.sources.warehouse import Warehouse
 
 # The layer of each model and how it is kept.
@@ -26,9 +26,6 @@ MODELS = {
     "anomalies": ("mart", "table"),
 }
 
-# Some event dates, or None for all of them.
-Dates = Collection[Partition] | None
-
 
 def reading_date(raw: DataFrame) -> Column:
     """The event date of raw rows: the partition column if ``raw`` has one, so that filters skip whole folders."""
@@ -40,45 +37,37 @@ def rebuild_events(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.events.replace(events_to_store(raw))
 
 
-def read_events(warehouse: Warehouse) -> DataFrame:
+def read_events(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
     """The stored events, without the columns that only serve merges."""
-    return warehouse.events.read().drop(*AS_REPORTED)
-
-
-def refresh(table: Table, derive: Callable[[Dates], DataFrame], dates: Dates) -> None:
-    """Replace ``dates`` of a derived table by what ``derive`` gives for them. An absent table is built whole."""
-    if dates is None or not table.exists():
-        table.replace(derive(None))
-    else:
-        table.replace_partitions(derive(dates), dates)
+    return warehouse.events.read(dates).drop(*AS_REPORTED)
 
 
-def refresh_hourly(warehouse: Warehouse, dates: Dates = None) -> None:
-    """Rebuild ``dates`` of the hourly table from the event table."""
-    refresh(warehouse.hourly, lambda dates: hourly_energy(warehouse.events.read(dates)), dates)
+def refresh_hourly(warehouse: Warehouse) -> None:
+    """Rebuild the dates of the hourly table whose events changed."""
+    refresh(warehouse.hourly, [warehouse.events], lambda dates: hourly_energy(warehouse.events.read(dates)))
 
 
-def refresh_kpis(warehouse: Warehouse, dates: Dates = None) -> None:
-    """Rebuild ``dates`` of the KPI table from the hourly and event tables."""
+def refresh_kpis(warehouse: Warehouse) -> None:
+    """Rebuild the dates of the KPI table whose events or hourly rows changed."""
 
     def kpis(dates: Dates) -> DataFrame:
         return building_kpis(warehouse.hourly.read(dates), daily_quality(warehouse.events.read(dates)))
 
-    refresh(warehouse.kpis, kpis, dates)
+    refresh(warehouse.kpis, [warehouse.events, warehouse.hourly], kpis)
 
 
-def refresh_models(warehouse: Warehouse, dates: Dates = None) -> None:
-    """Bring everything built on the event table up to date after its ``dates`` changed.
+def refresh_anomalies(warehouse: Warehouse) -> None:
+    """Rebuild the whole anomaly table if any hourly row changed: one new hour moves a device's all-time baseline."""
+    with changed_dates(warehouse.anomalies, [warehouse.hourly]) as dates:
+        if dates is None or dates:
+            warehouse.anomalies.replace(hourly_anomalies(warehouse.hourly.read()))
 
-    Anomalies are always rebuilt whole, from the hourly table: one new hour moves a device's baseline for all time.
-    """
+
+def refresh_models(warehouse: Warehouse) -> None:
+    """Bring the four models that are built on the event table up to date."""
     publish_quality_view(warehouse.events)
-    refresh_hourly(warehouse, dates)
-    concurrently(
-        warehouse.spark,
-        lambda: refresh_kpis(warehouse, dates),
-        lambda: warehouse.anomalies.replace(hourly_anomalies(warehouse.hourly.read())),
-    )
+    refresh_hourly(warehouse)
+    concurrently(warehouse.spark, lambda: refresh_kpis(warehouse), lambda: refresh_anomalies(warehouse))
 
 
 def build_models(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -124,8 +113,8 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first_date: date, last_date:
     dates = [(first_date + timedelta(days)).isoformat() for days in range((last_date - first_date).days + 1)]
     warehouse.events.replace_partitions(events_to_store(raw.where(in_partitions(reading_date(raw), dates))), dates)
     publish_quality_view(warehouse.events)
-    refresh_hourly(warehouse, dates)
-    refresh_kpis(warehouse, dates)
+    refresh_hourly(warehouse)
+    refresh_kpis(warehouse)
 
 
 def replay_landing(warehouse: Warehouse, landing_dir: str, run_at: datetime) -> None:

@@ -87,7 +87,9 @@ def load_raw_resume(spark: SparkSession, data_dir: str, *, run_at: datetime = de
     """Each waiting file's verdict and raw rows after a load that died, was restarted, and then ran once more."""
     failing = Warehouse.temporary(spark)
     landing_dir, _ = concurrently(
-        spark, lambda: waiting_files_of(spark, data_dir), lambda: append_readings(failing, read_readings(spark, data_dir))
+        spark,
+        lambda: waiting_files_of(spark, data_dir),
+        lambda: append_readings(failing, read_readings(spark, data_dir)),
     )
     failing.raw = StopsAfterSomeFiles(**vars(failing.raw))
     with suppress(Interruption):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import EPOCH, at, date_of
 from wattloom.models.events import AS_REPORTED, EVENT_KEY, LOOKBACK, events_by_id, events_to_store
 from wattloom.operators.merge import differences, upsert
-from wattloom.plans.build import Dates, reading_date
+from wattloom.plans.build import reading_date
 from wattloom.sources.scratch import materialized
 from wattloom.sources.table import Partition, Table, partition_values
 from wattloom.sources.warehouse import Warehouse, log_for_run
@@ -19,7 +19,6 @@ from wattloom.sources.warehouse import Warehouse, log_for_run
 log = logging.getLogger(__name__)
 
 EventModel = Callable[[DataFrame], DataFrame]
-Refresh = Callable[[Warehouse, Dates], None]
 
 
 @dataclass(frozen=True)
@@ -44,14 +43,7 @@ def _stage(events: Table, raw: DataFrame, lookback: timedelta, model: EventModel
     return _Merge(model(recent), partition_values(recent, reading_date(raw)))
 
 
-def _note_stale(events: Table, dates: Dates) -> None:
-    """Remember that the tables built on ``events`` need a refresh of ``dates``, besides any noted before."""
-    earlier = (events.note("stale") or {"dates": []})["dates"]
-    events.set_note("stale", {"dates": None if dates is None or earlier is None else list({*earlier, *dates})})
-
-
 def _apply(events: Table, merge: _Merge) -> None:
-    _note_stale(events, merge.dates)
     stored_columns, model_columns = set(events.schema().fieldNames()), set(merge.staged.columns)
     dates = merge.dates
     if stored_columns != model_columns:
@@ -62,12 +54,7 @@ def _apply(events: Table, merge: _Merge) -> None:
 
 
 def merge_events(
-    warehouse: Warehouse,
-    raw: DataFrame,
-    *,
-    lookback: timedelta = LOOKBACK,
-    model: EventModel = events_to_store,
-    then: Refresh | None = None,
+    warehouse: Warehouse, raw: DataFrame, *, lookback: timedelta = LOOKBACK, model: EventModel = events_to_store
 ) -> None:
     """Merge the readings from ``lookback`` before the newest stored event on into the event table.
 
@@ -75,19 +62,14 @@ def merge_events(
     and those without a timestamp need a backfill or full refresh. If ``model`` has other columns
     than the table, the whole table takes them on once, with nulls in new columns of old rows.
 
-    ``then`` refreshes the dependent tables. It gets every date merged since it last succeeded,
-    because a run that follows a failure has a later lookback bound and wouldn't touch them all again.
+    A merge that died while replacing its dates is completed first, so half-written output never moves the bound.
     """
     events = warehouse.events
     events.recover()
     if events.exists():
         _apply(events, _stage(events, raw, lookback, model))
     else:
-        _note_stale(events, None)
         events.replace(model(raw))
-    if then:
-        then(warehouse, events.note("stale")["dates"])
-        events.set_note("stale", None)
 
 
 def _change_feed(changes: DataFrame) -> DataFrame:

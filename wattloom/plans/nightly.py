@@ -1,44 +1,60 @@
-"""The nightly job: load, build, snapshot, check, report."""
+"""The nightly job: load, build, snapshot, check, report.
+
+Every task reads only the event dates that the night changed. The anomaly table alone is rebuilt for
+all time, from the much smaller hourly table.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import at
-from wattloom.models.status import latest_states
+from wattloom.models.rollups import daily_quality
 from wattloom.operators.merge import stack
 from wattloom.plans.attempts import Attempts
-from wattloom.plans.build import MODELS, published_models, refresh_models
+from wattloom.plans.build import MODELS, read_events, refresh_models
 from wattloom.plans.incremental import merge_events
 from wattloom.plans.loading import REJECTED, load_files
-from wattloom.plans.snapshots import take_snapshot
-from wattloom.quality.rules import FAIL, evaluate
+from wattloom.plans.refresh import Dates, refresh
+from wattloom.plans.snapshots import snapshot_events
+from wattloom.quality.rules import CHECK_KEY, FAIL, findings, outcomes
 from wattloom.quality.suite import declared_checks
 from wattloom.session import concurrently
 from wattloom.sources.jsonl import LOADED
 from wattloom.sources.warehouse import Warehouse, log_for_run, of_run
 
-_CHECK_KEY = ("check_name", "model", "column_name")
 
+def run_checks(warehouse: Warehouse, run_at: datetime) -> None:
+    """Log the outcomes of the declared checks on the published models as of ``run_at``.
+
+    They cover all dates, but only changed ones are read: the findings of the others are stored.
+    After a change to the checks themselves, a full refresh has every date checked anew.
+    """
+    checks = declared_checks(run_at)
+
+    def findings_of(dates: Dates) -> DataFrame:
+        events, hourly, kpis = read_events(warehouse, dates), warehouse.hourly.read(dates), warehouse.kpis.read(dates)
+        models = {"events": events, "hourly": hourly, "quality": daily_quality(events), "kpis": kpis}
+        return findings(checks, models, ["event_date"])
 
-def run_checks(warehouse: Warehouse, run_at: datetime) -> DataFrame:
-    """Run the declared checks on the published models as of ``run_at``; log and return their outcomes."""
-    results = evaluate(declared_checks(run_at), published_models(warehouse))
-    log_for_run(warehouse.check_results, results, run_at, _CHECK_KEY)
-    return of_run(warehouse.check_results, run_at)
+    refresh(warehouse.check_findings, [warehouse.events, warehouse.hourly, warehouse.kpis], findings_of)
+    log_for_run(warehouse.check_results, outcomes(checks, warehouse.check_findings.read()), run_at, CHECK_KEY)
 
 
 def _run_metrics(warehouse: Warehouse, run_at: datetime) -> DataFrame:
-    models = published_models(warehouse)
-    counted = {
-        "event_rows": models["events"],
-        "hourly_rows": models["hourly"],
-        "quality_rows": models["quality"],
-        "kpi_rows": models["kpis"],
-        "anomaly_rows": models["anomalies"],
-        "history_rows": warehouse.status_history.read(),
-    }
+    # The models were counted date by date when they were checked.
+    checked = warehouse.check_findings.read().groupBy("model", "event_date").agg(F.max("checked_rows").alias("rows"))
+
+    def rows_of(model: str, name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("model") == model, F.col("rows")))).alias(name)
+
+    counted = {"events": "event_rows", "hourly": "hourly_rows", "quality": "quality_rows", "kpis": "kpi_rows"}
+    row_counts = [
+        checked.agg(*[rows_of(model, name) for model, name in counted.items()]),
+        warehouse.anomalies.read().agg(F.count("*").alias("anomaly_rows")),
+        warehouse.status_history.read().agg(F.count("*").alias("history_rows")),
+    ]
     load = of_run(warehouse.finished_files, run_at).agg(
         F.count_if(F.col("outcome") == LOADED).alias("files_loaded"),
         F.count_if(F.col("outcome") == REJECTED).alias("files_rejected"),
@@ -49,7 +65,7 @@ def _run_metrics(warehouse: Warehouse, run_at: datetime) -> DataFrame:
         F.count("*").alias("checks_executed"),
         F.count_if(F.col("status") == FAIL).alias("checks_failed"),
     )
-    figures = stack([load, *(rows.agg(F.count("*").alias(name)) for name, rows in counted.items()), checks])
+    figures = stack([load, *row_counts, checks])
     return figures.agg(
         at(run_at).alias("run_at"),
         F.when(F.max("checks_failed") == 0, "success").otherwise("failed").alias("run_status"),
@@ -63,11 +79,19 @@ def report_run(warehouse: Warehouse, run_at: datetime) -> None:
     concurrently(
         warehouse.spark,
         lambda: log_for_run(warehouse.run_log, _run_metrics(warehouse, run_at), run_at),
-        lambda: log_for_run(warehouse.alerts, failures, run_at, _CHECK_KEY),
+        lambda: log_for_run(warehouse.alerts, failures, run_at, CHECK_KEY),
     )
 
 
-def run_nightly(warehouse: Warehouse, landing_dir: str, run_at: datetime, attempts: Attempts | None = None) -> DataFrame:
+def update_models(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Merge the recent rows of ``raw`` into the event table, and refresh the models built on it."""
+    merge_events(warehouse, raw)
+    refresh_models(warehouse)
+
+
+def run_nightly(
+    warehouse: Warehouse, landing_dir: str, run_at: datetime, attempts: Attempts | None = None
+) -> DataFrame:
     """Run the nightly job and return its row of the run log.
 
     The tasks run in order, each with retries. Calling this again for the same ``run_at`` does only
@@ -75,8 +99,8 @@ def run_nightly(warehouse: Warehouse, landing_dir: str, run_at: datetime, attemp
     """
     attempts = attempts or Attempts(warehouse, run_at)
     attempts.finish("load", lambda: load_files(warehouse, landing_dir, run_at))
-    attempts.finish("models", lambda: merge_events(warehouse, warehouse.raw.read(), then=refresh_models))
-    attempts.finish("snapshot", lambda: take_snapshot(warehouse, latest_states(warehouse.events.read()), run_at))
+    attempts.finish("models", lambda: update_models(warehouse, warehouse.raw.read()))
+    attempts.finish("snapshot", lambda: snapshot_events(warehouse, run_at))
     attempts.finish("checks", lambda: run_checks(warehouse, run_at))
     attempts.finish("metrics", lambda: report_run(warehouse, run_at))
     return of_run(warehouse.run_log, run_at).drop("run_date")

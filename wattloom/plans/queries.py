@@ -1,6 +1,6 @@
 """The batch jobs, each run from start to end on a dataset in a temporary warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +47,14 @@ def evening_state_of(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str
 
 
 def _after_merge_runs(
-    spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime], then: incremental.Refresh | None = None
+    spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime], then: Callable[[Warehouse], None] | None = None
 ) -> Warehouse:
     """A warehouse after one incremental run at each cut-off and a last one that sees every reading."""
     warehouse, readings = Warehouse.temporary(spark), read_readings(spark, data_dir)
     for seen in [*(loaded_by(readings, cut_off) for cut_off in cut_offs), readings]:
-        incremental.merge_events(warehouse, seen, then=then)
+        incremental.merge_events(warehouse, seen)
+        if then:
+            then(warehouse)
     return warehouse
 
 
@@ -103,7 +105,9 @@ def load_raw_with_quarantine(
     return lines.select("file_name", "line_no", "outcome", *READING_COLUMNS, "rejected_text")
 
 
-def replay_landing_files(spark: SparkSession, data_dir: str, *, run_at: datetime = defaults.NIGHTLY_RUN_AT) -> DataFrame:
+def replay_landing_files(
+    spark: SparkSession, data_dir: str, *, run_at: datetime = defaults.NIGHTLY_RUN_AT
+) -> DataFrame:
     """The event table as rebuilt from a landing folder that holds the loaded and the waiting files."""
     warehouse, landing_dir = Warehouse.temporary(spark), waiting_files_of(spark, data_dir)
     landing.land_readings(read_readings(spark, data_dir), landing_dir)

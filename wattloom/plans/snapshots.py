@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import date_of, naive_utc
+from wattloom.models.status import latest_states
 from wattloom.operators.history import apply_snapshot
+from wattloom.plans.refresh import Dates, changed_dates
 from wattloom.schemas import DATASET_TABLES
 from wattloom.sources.scratch import materialized
 from wattloom.sources.table import Table
@@ -40,3 +42,20 @@ def take_snapshot(warehouse: Warehouse, states: DataFrame, run_at: datetime) ->
     with materialized(states) as current:
         versions = apply_snapshot(history.read(touched), current, "device_id", ["status_normalized"], run_at)
         history.rewrite(_by_closing_month(versions), touched)
+
+
+def _from_oldest_on(events: Table, dates: Dates) -> Dates:
+    if dates is None or None in dates:
+        return None
+    return {day for day in events.partitions() - {None} if dates and day >= min(dates)}
+
+
+def snapshot_events(warehouse: Warehouse, run_at: datetime) -> None:
+    """Take a snapshot of the states that the event table shows.
+
+    Only the dates from the oldest that changed since the last snapshot are read. A device with no
+    event there is in the state that is on record already.
+    """
+    events = warehouse.events
+    with changed_dates(warehouse.status_history, [events]) as dates:
+        take_snapshot(warehouse, latest_states(events.read(_from_oldest_on(events, dates))), run_at)

@@ -1,7 +1,8 @@
 -- DuckDB's parser also admits NaN, Infinity and trailing commas, which are looked for outside strings.
 WITH lines AS (
     SELECT *, if(json_valid(line_text) AND regexp_matches(line_text, '^[ \t\r\n]*\{')
-                 AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[}\]]'),
+                 AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '0', 'g'),
+                                        '(?i)nan|inf|,\s*[}\]]'),
                  line_text, NULL)::JSON AS doc
     FROM landing_lines
     WHERE NOT regexp_full_match(line_text, '[ \t\r\n]*')),

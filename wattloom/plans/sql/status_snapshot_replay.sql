@@ -7,4 +7,5 @@ WITH states AS (
              temperature DESC NULLS LAST, status NULLS LAST, ingestion_batch_id, source_file, building_id NULLS LAST)
 SELECT *, lead(valid_from) OVER (PARTITION BY device_id ORDER BY valid_from) AS valid_to
 FROM (SELECT * FROM states
-      QUALIFY status_normalized IS DISTINCT FROM lag(status_normalized) OVER (PARTITION BY device_id ORDER BY valid_from))
+      QUALIFY status_normalized
+          IS DISTINCT FROM lag(status_normalized) OVER (PARTITION BY device_id ORDER BY valid_from))

@@ -54,7 +54,9 @@ def _with_coverage(service_days: DataFrame, readings: DataFrame, device: Column,
     of_day = F.col("slot") % SLOTS_PER_DAY
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (of_day % _HALF_DAY).cast("int"))
     halves = [F.zeroifnull(F.bit_or(F.when(half, bit))) for half in (of_day < _HALF_DAY, of_day >= _HALF_DAY)]
-    covered = slots.groupBy("device_id", F.floor(F.col("slot") / SLOTS_PER_DAY).alias("day")).agg(
+    # Readings without a device or time go to a day that nobody owes. A null check would compute both twice.
+    day = F.coalesce(F.when(F.isnotnull("device_id"), F.floor(F.col("slot") / SLOTS_PER_DAY)), F.lit(-1))
+    covered = slots.groupBy(F.coalesce("device_id", F.lit("")).alias("device_id"), day.alias("day")).agg(
         F.concat(*[F.reverse(F.lpad(F.bin(bits), _HALF_DAY, "0")) for bits in halves]).alias("whole_day")
     )
     whole_day = F.coalesce("whole_day", F.lit("0" * SLOTS_PER_DAY))
@@ -69,6 +71,8 @@ def reading_grid(readings: DataFrame, registry: DataFrame, last_slot: datetime,
     on_grid = readings.where(F.substring(event_id, -2, 2).try_cast("int") % (SLOT // MINUTE) == 0)
     days = _service_days(registry, last_slot, slot_count)
     days = _with_coverage(days, on_grid, device_in_event_id(event_id), time_in_event_id(event_id))
+    # Each row is about to become a day's worth, so tasks can't be sized by what they read.
+    days = days.repartition(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "device_id", "day")
     slot_time = period_start(F.col("slot"), SLOT)
     position = (F.col("slot") - F.col("first_slot") + 1).cast("int")
     return days.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot"))).select(

@@ -1,16 +1,28 @@
 """Audits of the raw feed: where rows came from, how late they were and where they contradict each other."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.cleaning import normalize_status, null_if_negative
-from wattloom.functions.identifiers import batch_time_in_file_name, is_batch_file, time_in_event_id
-from wattloom.functions.times import DAY, EPOCH, MINUTE, at, whole_units_between
+from wattloom.functions.cleaning import OFFLINE, any_null, normalize_status, null_if_negative
+from wattloom.functions.identifiers import (
+    batch_time_in_file_name,
+    batch_year_and_month,
+    is_batch_file,
+    names_minute_of,
+    time_in_event_id,
+)
+from wattloom.functions.times import DAY, EPOCH, MINUTE, at, date_of, whole_units_between
 from wattloom.models.events import READING_KEY
 from wattloom.operators.filters import having
 from wattloom.operators.merge import stack
+from wattloom.operators.repeats import possibly_repeated
 from wattloom.operators.sequences import with_running_total
 
+# How long landing files stay in standard storage.
+ARCHIVE_AGE = timedelta(days=90)
+
 _LOAD = ["source_file", "ingested_at"]
 
 
@@ -65,7 +77,8 @@ def disagreeing_copies(readings: DataFrame) -> DataFrame:
     content = F.struct("energy_consumption", "temperature", normalize_status(F.col("status")).alias("status"))
     age = at(EPOCH) - F.col("ingested_at")
     audited = (
-        readings.withColumn("content", content)
+        possibly_repeated(readings, READING_KEY)
+        .withColumn("content", content)
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -114,18 +127,17 @@ def arrival_lags(readings: DataFrame) -> DataFrame:
 
 def clock_shifts(readings: DataFrame) -> DataFrame:
     """Per device, the whole minutes by which timestamps differ from the time in their event ids."""
-    timed = (
-        having(readings.select(*READING_KEY), *READING_KEY)
+    timed, reading = having(readings, *READING_KEY), ["device_id", "event_id"]
+    is_on_time = names_minute_of(F.col("event_id"), F.col("timestamp"))
+    shifted = (
+        timed.where(~is_on_time)
         .withColumn("nominal_at", time_in_event_id(F.col("event_id")))
         .withColumn("shift_minutes", whole_units_between(F.col("nominal_at"), F.col("timestamp"), MINUTE))
-    )
-    reading = ["device_id", "event_id"]
-    shifted = (
-        timed.where(F.col("shift_minutes") != 0)
+        .where(F.col("shift_minutes") != 0)
         .groupBy(*reading, "nominal_at", "shift_minutes")
         .agg(F.count_distinct("timestamp").alias("events"))
     )
-    on_time = timed.where(F.col("shift_minutes") == 0).select(*reading, F.lit(1).alias("has_twin")).distinct()
+    on_time = timed.where(is_on_time).groupBy(*reading).agg(F.lit(1).alias("has_twin")).hint("merge")
     return (
         shifted.join(on_time, reading, "left")
         .groupBy("device_id", "shift_minutes")
@@ -136,3 +148,46 @@ def clock_shifts(readings: DataFrame) -> DataFrame:
             F.sum(F.col("events") * F.zeroifnull("has_twin")).alias("also_unshifted"),
         )
     )
+
+
+def fault_rates(readings: DataFrame) -> DataFrame:
+    """Per batch, the share of its raw rows with each of the faults that gateways are known for.
+
+    A row is resent if the batch has another copy of its event; one of the copies isn't counted.
+    It is mistimed if it has both an event id and a timestamp, and the id doesn't name that minute.
+    """
+    energy = F.col("energy_consumption")
+    faults = {
+        "null_metric_share": any_null(energy, F.col("temperature")),
+        "negative_energy_share": energy < 0,
+        "mistimed_share": ~names_minute_of(F.col("event_id"), F.col("timestamp")),
+        "offline_share": normalize_status(F.col("status")) == OFFLINE,
+    }
+    return (
+        readings.groupBy("ingestion_batch_id", *READING_KEY)
+        .agg(F.count("*").alias("copies"), *[F.count_if(holds).alias(name) for name, holds in faults.items()])
+        .groupBy("ingestion_batch_id")
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            (1 - F.count("*") / F.sum("copies")).alias("resent_share"),
+            *[(F.sum(name) / F.sum("copies")).alias(name) for name in faults],
+        )
+    )
+
+
+def archive_plan(states: DataFrame, listing: DataFrame, age: timedelta = ARCHIVE_AGE) -> DataFrame:
+    """The files and bytes of each month's landing folder that reach ``age`` on each date, and so go to cold storage.
+
+    ``states`` are the :func:`landing_states`. ``unloaded_files`` counts those that should be loaded first.
+    """
+    year, month = batch_year_and_month(F.col("file_name"))
+    archive_date = date_of(F.col("uploaded_at") + age)
+    return (
+        listing.join(states.select("file_name", "state"), "file_name")
+        .groupBy(archive_date.alias("archive_date"), year.alias("batch_year"), month.alias("batch_month"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.count_if(F.col("state").isin("waiting", "never_loaded")).alias("unloaded_files"),
+        )
+    )

@@ -36,10 +36,12 @@ def registry_problems(events: DataFrame, registry: DataFrame) -> DataFrame:
         "after_retirement": time >= F.col("retired_at"),
     }
     matched = having(events, "device_id").join(registry.withColumnRenamed("building_id", "home"), "device_id", "left")
+    # Grouped by the bare join key, the counts would rely on the join's partitions, and Spark couldn't split a hot one.
     return (
         one_row_per_problem(matched, problems)
-        .groupBy("device_id", "problem")
+        .groupBy(F.struct("device_id", "problem").alias("finding"))
         .agg(F.count("*").alias("events"), F.min(time).alias("first_event_at"), F.max(time).alias("last_event_at"))
+        .select("finding.*", "events", "first_event_at", "last_event_at")
     )
 
 
@@ -80,7 +82,8 @@ def layer_totals(readings: DataFrame, models: Mapping[str, DataFrame]) -> DataFr
     model_totals = ("events", "negative_events", "no_energy_events", "quality_events", "hourly_events", "kpi_events")
     events = F.col("events")
     usable = events - F.col("negative_events") - F.col("no_energy_events")
-    balanced = (F.col("quality_events") == events) & (F.col("hourly_events") == usable) & (F.col("kpi_events") == usable)
+    energy_adds_up = (F.col("hourly_events") == usable) & (F.col("kpi_events") == usable)
+    balanced = (F.col("quality_events") == events) & energy_adds_up
     return (
         contributions.groupBy("event_date")
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("raw_rows", *model_totals)])

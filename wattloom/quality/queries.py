@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import defaults
+from wattloom.models.events import as_events, winning_copies
 from wattloom.models.queries import events_of
 from wattloom.models.rollups import building_kpis, daily_quality, hourly_energy
-from wattloom.quality import completeness, feed, integrity, restatements, rules, schedule, suite, violations
+from wattloom.quality import completeness, feed, integrity, repairs, restatements, rules, schedule, suite, violations
 from wattloom.sources.dataset import read_readings, read_table
 from wattloom.sources.scratch import materialize
 
@@ -16,8 +17,8 @@ log = logging.getLogger(__name__)
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The checked models by name. The events, which all others read, are computed once."""
-    events = materialize(events_of(spark, data_dir))
+    """The checked models by name. Copies, on whose removal they all depend, are removed once."""
+    events = as_events(materialize(winning_copies(read_readings(spark, data_dir))))
     hourly, quality = hourly_energy(events), daily_quality(events)
     return {"events": events, "hourly": hourly, "quality": quality, "kpis": building_kpis(hourly, quality)}
 
@@ -29,6 +30,11 @@ def quality_check_suite(spark: SparkSession, data_dir: str, *, as_of: datetime =
     return report.results.withMetadata("status", {"all_passed": report.passed})
 
 
+def check_failures_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event dates on which each declared check fails."""
+    return suite.failures_by_date(_models(spark, data_dir))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of any model that lack a required value."""
     return violations.missing_values(_models(spark, data_dir))
@@ -79,11 +85,21 @@ def check_registry_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.registry_problems(events_of(spark, data_dir), read_table(spark, data_dir, "device_registry"))
 
 
+def misspelled_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported device ids that are misspellings of a registered one."""
+    return repairs.device_aliases(read_readings(spark, data_dir), read_table(spark, data_dir, "device_registry"))
+
+
 def check_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flawed versions of the stored status history."""
     return integrity.history_problems(read_table(spark, data_dir, "status_history"))
 
 
+def repaired_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored status history with its flaws mended."""
+    return repairs.sound_history(read_table(spark, data_dir, "status_history"))
+
+
 def check_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's row counts in every layer, and whether they add up."""
     return integrity.layer_totals(read_readings(spark, data_dir), _models(spark, data_dir))
@@ -100,6 +116,16 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.landing_states(read_readings(spark, data_dir), listing, lines)
 
 
+def landing_archive_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the landing files go to cold storage, and how many of them haven't been loaded."""
+    return feed.archive_plan(landing_reconciliation(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+
+
+def feed_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each batch is resent, incomplete, negative, mistimed or offline."""
+    return feed.fault_rates(read_readings(spark, data_dir))
+
+
 def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose retransmitted copies disagree."""
     return feed.disagreeing_copies(read_readings(spark, data_dir))
@@ -137,6 +163,8 @@ def stale_devices(spark: SparkSession, data_dir: str, *, as_of: datetime = defau
     return completeness.silent_devices(read_readings(spark, data_dir), registry, as_of)
 
 
-def kpi_restatements(spark: SparkSession, data_dir: str, *, published_at: datetime = defaults.PREVIOUS_RUN) -> DataFrame:
+def kpi_restatements(
+    spark: SparkSession, data_dir: str, *, published_at: datetime = defaults.PREVIOUS_RUN
+) -> DataFrame:
     """The published building KPIs that late rows and corrections have changed."""
     return restatements.restated_kpis(read_readings(spark, data_dir), published_at)

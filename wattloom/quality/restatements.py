@@ -52,5 +52,5 @@ def restated_kpis(readings: DataFrame, published_at: datetime) -> DataFrame:
         .when((old_events != new_events) | (F.abs(new_energy - old_energy) > NEGLIGIBLE), "revised")
     )
     both = figures(loaded_by(affected, published_at), "old").join(figures(affected, "new"), list(BUILDING_DAY), "full")
-    compared = both.select(*BUILDING_DAY, change_type.alias("change_type"), old_events, new_events, old_energy, new_energy)
-    return having(compared, "change_type")
+    changed = having(both.withColumn("change_type", change_type), "change_type")
+    return changed.select(*BUILDING_DAY, "change_type", old_events, new_events, old_energy, new_energy)

@@ -1,6 +1,11 @@
-"""Declarative data checks. A check names what is wrong with a model; no violations means a pass."""
+"""Declarative data checks. A check names what is wrong with a model; no violations means a pass.
 
-from collections.abc import Callable, Mapping, Sequence
+Checks are evaluated in two steps. :func:`findings` condenses each part of a model, such as a date, to
+a few rows, and :func:`outcomes` adds those up. The findings of parts that didn't change can be kept.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -15,66 +20,114 @@ from wattloom.operators.merge import stack
 
 PASS, FAIL = "pass", "fail"
 
+CHECK_KEY = ("check_name", "model", "column_name")
 
-@dataclass(frozen=True, eq=False)
-class Check:
-    """A rule about one column of a model.
 
-    ``is_broken`` tells the violations among the model's rows, or among the rows that ``summarize``
-    makes of it if the rule isn't about single rows.
-    """
+@dataclass(frozen=True, eq=False)
+class Check(ABC):
+    """A rule about one column of a model."""
 
     name: str
     model: str
     column: str
+
+    @abstractmethod
+    def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+        """What breaks the rule in the model's ``rows``, or in each group of the columns ``parts``."""
+
+    def findings(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """What :meth:`failing_rows` needs to know of each part."""
+        return self.violations(rows, parts).groupBy(*parts).agg(F.count("*").alias("violations"))
+
+    def failing_rows(self) -> Column:
+        """An aggregate over the findings of all checks: how often this one is broken."""
+        return F.zeroifnull(F.sum(self._own("violations")))
+
+    def labels(self) -> list[Column]:
+        """The columns :data:`CHECK_KEY`."""
+        return [F.lit(label).alias(name) for name, label in zip(CHECK_KEY, (self.name, self.model, self.column))]
+
+    def _own(self, finding: str) -> Column:
+        return F.when(F.struct(*CHECK_KEY) == F.struct(*self.labels()), F.col(finding))
+
+
+@dataclass(frozen=True, eq=False)
+class RowRule(Check):
+    """A rule that each row keeps or breaks on its own."""
+
     is_broken: Column
-    summarize: Callable[[DataFrame], DataFrame] | None = None
 
-    def violations(self, rows: DataFrame) -> DataFrame:
-        """What breaks the rule in the model's ``rows``."""
-        return (self.summarize(rows) if self.summarize else rows).where(self.is_broken)
+    def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+        return rows.where(self.is_broken)
+
+
+class _Unique(Check):
+    def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+        counted = having(rows, self.column).groupBy(*parts, self.column).agg(F.count("*").alias("occurrences"))
+        return counted.where(F.col("occurrences") > 1)
+
+
+@dataclass(frozen=True, eq=False)
+class _AcceptedValues(Check):
+    values: Sequence[str]
+    figures: Sequence[Column]
+
+    def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+        offending = rows.where(~F.col(self.column).isin(*self.values))
+        return offending.groupBy(*parts, self.column).agg(F.count("*").alias("occurrences"), *self.figures)
+
+    def findings(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        return self.violations(rows, parts).select(*parts, F.col(self.column).cast("string").alias("offending_value"))
 
+    def failing_rows(self) -> Column:
+        return F.count_distinct(self._own("offending_value"))
 
-def not_null(model: str, column: str) -> Check:
+
+@dataclass(frozen=True, eq=False)
+class _RecentData(Check):
+    oldest_allowed: datetime
+
+    def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+        return self.findings(rows, parts).where(F.col("newest_time") < at(self.oldest_allowed))
+
+    def findings(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*parts).agg(F.max(self.column).alias("newest_time"))
+
+    def failing_rows(self) -> Column:
+        return F.zeroifnull((F.max(self._own("newest_time")) < at(self.oldest_allowed)).cast("long"))
+
+
+def not_null(model: str, column: str) -> RowRule:
     """Broken by every row with a null."""
-    return Check("not_null", model, column, F.col(column).isNull())
+    return RowRule("not_null", model, column, F.col(column).isNull())
 
 
-def non_negative(model: str, column: str) -> Check:
+def non_negative(model: str, column: str) -> RowRule:
     """Broken by every row with a value below zero."""
-    return Check("non_negative", model, column, F.col(column) < 0)
+    return RowRule("non_negative", model, column, F.col(column) < 0)
 
 
-def null_ratio(model: str, column: str, limit: float) -> Check:
+def null_ratio(model: str, column: str, limit: float) -> RowRule:
     """Broken by every row whose ratio is above ``limit``."""
-    return Check("null_ratio", model, column, F.col(column) > limit)
+    return RowRule("null_ratio", model, column, F.col(column) > limit)
 
 
 def unique(model: str, column: str) -> Check:
-    """Broken by every non-null value that occurs more than once; violations count its ``occurrences``."""
-
-    def count_values(rows: DataFrame) -> DataFrame:
-        return having(rows, column).groupBy(column).agg(F.count("*").alias("occurrences"))
+    """Broken by every non-null value that occurs more than once; violations count its ``occurrences``.
 
-    return Check("unique", model, column, F.col("occurrences") > 1, count_values)
+    Where a model is checked in parts, equal values must lie in the same part.
+    """
+    return _Unique("unique", model, column)
 
 
 def accepted_values(model: str, column: str, values: Sequence[str], *figures: Column) -> Check:
     """Broken by every other non-null value; violations carry its ``occurrences`` and the aggregate ``figures``."""
-
-    def count_values(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(column).agg(F.count("*").alias("occurrences"), *figures)
-
-    return Check("accepted_values", model, column, ~F.col(column).isin(*values), count_values)
+    return _AcceptedValues("accepted_values", model, column, values, figures)
 
 
 def recent_data(model: str, column: str, as_of: datetime, max_age: timedelta) -> Check:
     """Broken once if the newest time is more than ``max_age`` before ``as_of``. An empty model passes."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.max(column).alias(column))
-
-    return Check("recent_data", model, column, F.col(column) < at(as_of - max_age), newest)
+    return _RecentData("recent_data", model, column, as_of - max_age)
 
 
 def has_problem(problems: Mapping[str, Column]) -> Column:
@@ -88,32 +141,45 @@ def one_row_per_problem(rows: DataFrame, problems: Mapping[str, Column], name: s
     return rows.where(has_problem(problems)).withColumn(name, F.explode(found))
 
 
-def _outcomes(rows: DataFrame, counts: Sequence[tuple[Check, Column]]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.model).alias("model"),
-            F.lit(check.column).alias("column_name"),
-            count.alias("failing_rows"),
-        )
-        for check, count in counts
+def _row_findings(rows: DataFrame, row_rules: Sequence[RowRule], parts: Sequence[str]) -> DataFrame:
+    counts = [
+        F.struct(*rule.labels(), F.count_if(rule.is_broken).alias("violations"), F.count("*").alias("checked_rows"))
+        for rule in row_rules
     ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return rows.groupBy(*parts).agg(F.array(*counts).alias("counts")).select(*parts, F.inline("counts"))
 
 
-def evaluate(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check with its ``failing_rows`` and ``status``. A model's row rules share one scan."""
-    outcomes = []
-    row_rules: dict[str, list[tuple[Check, Column]]] = {}
+def findings(checks: Sequence[Check], models: Mapping[str, DataFrame], parts: Sequence[str] = ()) -> DataFrame:
+    """What ``checks`` find in each group of the columns ``parts``.
+
+    A model's row rules share one scan, and their findings also give the number of ``checked_rows``.
+    """
+    found = []
+    row_rules: dict[str, list[RowRule]] = {}
     for check in checks:
-        if check.summarize:
-            outcomes.append(_outcomes(check.violations(models[check.model]), [(check, F.count("*"))]))
+        if isinstance(check, RowRule):
+            row_rules.setdefault(check.model, []).append(check)
         else:
-            row_rules.setdefault(check.model, []).append((check, F.count_if(check.is_broken)))
-    outcomes += [_outcomes(models[model], counts) for model, counts in row_rules.items()]
-    return stack(outcomes).withColumn("status", F.when(F.col("failing_rows") == 0, PASS).otherwise(FAIL))
+            found.append(check.findings(models[check.model], parts).select(*check.labels(), "*"))
+    return stack([*found, *(_row_findings(models[model], own, parts) for model, own in row_rules.items())])
+
+
+def outcomes(checks: Sequence[Check], found: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+    """Each check's ``failing_rows`` and ``status`` from its :func:`findings`, over all or per group of ``parts``."""
+    results = [F.struct(*check.labels(), check.failing_rows().alias("failing_rows")) for check in checks]
+    return (
+        found.groupBy(*parts)
+        .agg(F.array(*results).alias("results"))
+        .select(*parts, F.inline("results"))
+        .withColumn("status", F.when(F.col("failing_rows") == 0, PASS).otherwise(FAIL))
+    )
+
+
+def evaluate(checks: Sequence[Check], models: Mapping[str, DataFrame], parts: Sequence[str] = ()) -> DataFrame:
+    """The :func:`outcomes` of ``checks`` on whole ``models``, or on each group of ``parts``."""
+    return outcomes(checks, findings(checks, models, parts), parts)
 
 
 def all_passed(results: DataFrame) -> bool:
-    """The overall verdict on the results of :func:`evaluate`."""
+    """The overall verdict on :func:`outcomes`."""
     return results.where(F.col("status") == FAIL).isEmpty()

@@ -4,9 +4,9 @@ No reading is ever paired with every run. Each is assigned to the first run that
 totals over the short list of runs do the rest.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import EPOCH, SECOND, at, whole_units_between
@@ -14,6 +14,7 @@ from wattloom.models.events import LOOKBACK
 from wattloom.models.runs import numbered_runs, with_first_run
 from wattloom.operators.intervals import with_marks_passed
 from wattloom.quality.suite import MAX_EVENT_AGE
+from wattloom.sources.dataset import loaded_by
 from wattloom.sources.scratch import materialize
 
 WARN_AFTER = timedelta(hours=6)
@@ -28,19 +29,29 @@ def _greatest_seen(readings: DataFrame, runs: DataFrame, column: str) -> DataFra
     return numbered_runs(runs).join(per_run, "run_no", "left").withColumn("greatest", so_far)
 
 
+def _freshness(loaded_at: Column, now: Column, warn_after: timedelta, error_after: timedelta) -> list[Column]:
+    age = now - loaded_at
+    return [
+        loaded_at.alias("max_loaded_at"),
+        whole_units_between(loaded_at, now, SECOND).alias("age_seconds"),
+        F.when(age <= warn_after, "pass").when(age <= error_after, "warn").otherwise("error").alias("status"),
+    ]
+
+
+def freshness_at(
+    readings: DataFrame, as_of: datetime, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
+) -> DataFrame:
+    """One row that rates the time since the last load as pass, warn or error. No load at all is an error."""
+    return loaded_by(readings, as_of).agg(*_freshness(F.max("ingested_at"), at(as_of), warn_after, error_after))
+
+
 def load_freshness(
     readings: DataFrame, runs: DataFrame, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
 ) -> DataFrame:
-    """Rate the time since the last load at every run as pass, warn or error. No load at all is an error."""
-    loaded_at, started_at = F.col("greatest"), F.col("started_at")
-    age = started_at - loaded_at
-    return runs.join(_greatest_seen(readings, runs, "ingested_at"), "started_at").select(
-        "run_id",
-        "started_at",
-        loaded_at.alias("max_loaded_at"),
-        whole_units_between(loaded_at, started_at, SECOND).alias("age_seconds"),
-        F.when(age <= warn_after, "pass").when(age <= error_after, "warn").otherwise("error").alias("status"),
-    )
+    """:func:`freshness_at` the start of every run."""
+    rating = _freshness(F.col("greatest"), F.col("started_at"), warn_after, error_after)
+    last_loads = _greatest_seen(readings, runs, "ingested_at")
+    return runs.join(last_loads, "started_at").select("run_id", "started_at", *rating)
 
 
 def event_recency(readings: DataFrame, runs: DataFrame, max_age: timedelta = MAX_EVENT_AGE) -> DataFrame:

@@ -16,7 +16,8 @@ FROM (VALUES
     ('accepted_values', 'events', 'status_normalized',
         (SELECT count(DISTINCT status_normalized) FROM staged
          WHERE status_normalized NOT IN ('online', 'offline', 'unknown'))),
-    ('non_negative', 'events', 'energy_consumption_kwh', (SELECT count(*) FROM staged WHERE energy_consumption_kwh < 0)),
+    ('non_negative', 'events', 'energy_consumption_kwh',
+        (SELECT count(*) FROM staged WHERE energy_consumption_kwh < 0)),
     ('null_ratio', 'quality', 'null_ratio', (SELECT count(*) FROM ${check_null_ratio stage_events=staged})),
     ('recent_data', 'events', 'event_timestamp',
         (SELECT if(max(event_timestamp) + INTERVAL 6 HOUR < (FROM run), 1, 0) FROM staged))

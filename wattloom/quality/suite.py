@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.functions.cleaning import STATUSES
 from wattloom.quality import rules
-from wattloom.quality.rules import Check
+from wattloom.quality.rules import Check, RowRule
 from wattloom.sources.scratch import materialize
 
 MAX_NULL_RATIO = 0.15
@@ -21,23 +22,27 @@ REQUIRED_COLUMNS = {
 }
 
 
-def not_null_checks() -> list[Check]:
+def not_null_checks() -> list[RowRule]:
     """One check for each required column."""
     return [rules.not_null(model, column) for model, columns in REQUIRED_COLUMNS.items() for column in columns]
 
 
-def declared_checks(as_of: datetime) -> list[Check]:
-    """All checks on the models ``events``, ``hourly``, ``quality`` and ``kpis``."""
+def content_checks() -> list[Check]:
+    """The checks that don't depend on the time of the run. An event's key includes its time, so they hold by date."""
     return [
         *not_null_checks(),
         rules.unique("events", "event_sk"),
         rules.accepted_values("events", "status_normalized", STATUSES),
         rules.non_negative("events", "energy_consumption_kwh"),
         rules.null_ratio("quality", "null_ratio", MAX_NULL_RATIO),
-        rules.recent_data("events", "event_timestamp", as_of, MAX_EVENT_AGE),
     ]
 
 
+def declared_checks(as_of: datetime, max_event_age: timedelta = MAX_EVENT_AGE) -> list[Check]:
+    """All checks on the models ``events``, ``hourly``, ``quality`` and ``kpis``."""
+    return [*content_checks(), rules.recent_data("events", "event_timestamp", as_of, max_event_age)]
+
+
 @dataclass(frozen=True)
 class SuiteReport:
     """The outcome of each check, and whether all of them passed."""
@@ -46,7 +51,15 @@ class SuiteReport:
     passed: bool
 
 
-def run_suite(models: Mapping[str, DataFrame], as_of: datetime) -> SuiteReport:
+def run_suite(
+    models: Mapping[str, DataFrame], as_of: datetime, max_event_age: timedelta = MAX_EVENT_AGE
+) -> SuiteReport:
     """Evaluate every declared check, whatever the others find."""
-    results = materialize(rules.evaluate(declared_checks(as_of), models))
+    results = materialize(rules.evaluate(declared_checks(as_of, max_event_age), models))
     return SuiteReport(results, rules.all_passed(results))
+
+
+def failures_by_date(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The dates on which each of the :func:`content_checks` fails, to show where a repair or backfill is due."""
+    results = rules.evaluate(content_checks(), models, ["event_date"])
+    return results.where(F.col("status") == rules.FAIL).drop("status")

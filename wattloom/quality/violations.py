@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.cleaning import STATUSES, normalize_status
+from wattloom.functions.identifiers import event_key
 from wattloom.functions.times import midnight
-from wattloom.models.events import event_sk
 from wattloom.operators.merge import stack
 from wattloom.quality import rules
 from wattloom.quality.suite import not_null_checks
@@ -46,7 +46,8 @@ def missing_values(models: Mapping[str, DataFrame]) -> DataFrame:
 
 def repeated_keys(readings: DataFrame, events: DataFrame) -> DataFrame:
     """The event keys that occur more than once in a layer."""
-    return _in_both_layers(rules.unique("events", "event_sk"), readings.withColumn("event_sk", event_sk()), events)
+    keyed = readings.withColumn("event_sk", event_key("timestamp"))
+    return _in_both_layers(rules.unique("events", "event_sk"), keyed, events)
 
 
 def unaccepted_statuses(readings: DataFrame, events: DataFrame) -> DataFrame:
@@ -67,4 +68,6 @@ def negative_energy(readings: DataFrame, events: DataFrame) -> DataFrame:
         readings.withColumnsRenamed({"timestamp": "event_timestamp", "energy_consumption": "energy_kwh"}),
         events.withColumnRenamed("energy_consumption_kwh", "energy_kwh"),
     )
-    return offending.select("layer", "event_id", "device_id", "building_id", "event_timestamp", "source_file", "energy_kwh")
+    return offending.select(
+        "layer", "event_id", "device_id", "building_id", "event_timestamp", "source_file", "energy_kwh"
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.sources.files import OwnFolder
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. Only a local session without one falls back on a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -22,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    folder = OwnFolder(spark, _shared_folder(spark), label)
+    folder = OwnFolder(spark, shared_folder(spark), label)
     folder.delete_on_exit()
     return folder.path
 
@@ -41,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the space is given back at the end of the block."""
-    folder = OwnFolder(rows.sparkSession, _shared_folder(rows.sparkSession), "rows")
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rows")
     try:
         yield written_to(rows, folder.path)
     finally:

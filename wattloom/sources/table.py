@@ -1,12 +1,13 @@
 """Partitioned Parquet tables, with writes that are safe to repeat after a failure.
 
 A table is an ordinary partitioned Parquet folder that any Spark job can read. Beside it, the folder
-``<table>.meta`` holds its schema, so that an empty table can be read too, and the rows of a rewrite
-that is under way. Each table has one writer at a time.
+``<table>.meta`` holds its schema, so that an empty table can be read too, a stamp of the last write to
+each partition, and the rows of a rewrite that is under way. Each table has one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,19 @@ from wattloom.sources.scratch import materialized, written_to
 # A partition is named by its value as text, such as "2026-01-05", or by None for the null value.
 Partition = str | None
 
+# The last write to each partition, by the value in its folder's name.
+Stamps = dict[str, str]
+
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = "*"
+
+
+def _to_folder_value(partition: Partition) -> str:
+    return _NULL_FOLDER_VALUE if partition is None else partition
+
+
+def _from_folder_value(value: str) -> Partition:
+    return None if value == _NULL_FOLDER_VALUE else value
 
 
 def partition_values(rows: DataFrame, value: Column) -> set[Partition]:
@@ -33,17 +46,27 @@ def in_partitions(value: Column, partitions: Collection[Partition]) -> Column:
     return named | value.isNull() if None in partitions else named
 
 
-@dataclass(frozen=True)
+def written_between(earlier: Stamps | None, later: Stamps | None) -> set[Partition] | None:
+    """The partitions that were written between two readings of a table's stamps; ``None`` if any may have been."""
+    if not earlier or not later or earlier[_WHOLE_TABLE] != later[_WHOLE_TABLE]:
+        return None
+    return {_from_folder_value(value) for value, stamp in later.items() if earlier.get(value) != stamp}
+
+
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table stored in one folder per value of ``partition_by``, its files sorted by ``order_by``.
 
     Partition values are dates, numbers or plain words, which need no escaping in a folder name.
+    ``generated`` columns are computed from the others only as the files are written. A hash key is
+    larger than the compressed rest of its row, and this keeps it out of the shuffles.
     """
 
     spark: SparkSession
     path: str
     partition_by: str = "event_date"
     order_by: tuple[str, ...] = ()
+    generated: Mapping[str, Column] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table was written. It doesn't exist while a full replacement is unfinished."""
@@ -58,8 +81,12 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. Some may hold no rows."""
-        values = (name.split("=", 1)[1] for name in files.names_in(self.spark, self.path, f"{self.partition_by}=*"))
-        return {None if value == _NULL_FOLDER_VALUE else value for value in values}
+        names = files.names_in(self.spark, self.path, f"{self.partition_by}=*")
+        return {_from_folder_value(name.split("=", 1)[1]) for name in names}
+
+    def stamps(self) -> Stamps | None:
+        """The table's present state, to be compared with a later one by :func:`written_between`."""
+        return self.note("stamps")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -90,12 +117,14 @@ class Table:
         self.set_note("schema", None)
         self.set_note("rewrite", None)
         self._write(self._arranged(rows), "overwrite", "static")
+        self._stamp(None)
         self.set_note("schema", rows.schema.toNullable().jsonValue())
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if need be."""
         self.create_if_absent(rows.schema)
         self._write(self._arranged(rows), "append", "static")
+        self._stamp(None)
 
     def append_missing(
         self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[Partition] | None, among: Column
@@ -106,8 +135,10 @@ class Table:
         Unless an earlier attempt failed there are no such rows, and the append needs no join.
         """
         self.create_if_absent(rows.schema)
-        earlier = self.read(partitions).where(among)
-        self.append(rows if earlier.isEmpty() else without_keys_of(rows, earlier, keys))
+        stored = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        if stored and not (earlier := self.read(stored).where(among)).isEmpty():
+            rows = without_keys_of(rows, earlier, keys)
+        self.append(rows)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the content of ``partitions``, leaving those for which it has none empty.
@@ -129,14 +160,14 @@ class Table:
         if not partitions:
             return
         aside = files.OwnFolder(self.spark, self._meta, "rows")
-        written_to(rows, aside.path)
+        written = written_to(rows.drop(*self.generated), aside.path)
         self.set_note(
             "rewrite",
             {
                 "folder": aside.path.rsplit("/", 1)[1],
                 "schema": rows.schema.toNullable().jsonValue(),
                 "partitions": list(partitions),
-                "rows_per_file": rows_per_file,
+                "ranges": rows_per_file and max(written.count() // rows_per_file + 1, len(partitions)),
             },
         )
         self.recover()
@@ -149,9 +180,8 @@ class Table:
             return
         reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
         rows = reader.parquet(files.escape_glob(f"{self._meta}/{pending['folder']}"))
-        self._overwrite(self._arranged(rows, pending["rows_per_file"]), pending["partitions"])
-        if self.note("schema") != pending["schema"]:
-            self.set_note("schema", pending["schema"])
+        self._overwrite(self._arranged(rows, pending["ranges"]), pending["partitions"])
+        self.set_note("schema", pending["schema"])
         self.set_note("rewrite", None)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[Partition]:
@@ -160,45 +190,49 @@ class Table:
         Only partitions that gain or lose a row are rewritten; they are returned.
         """
         self.create_if_absent(rows.schema)
-        with materialized(rows) as incoming:
+        with materialized(rows.drop(*self.generated)) as given:
+            incoming = given.withColumns(dict(self.generated)).select(*rows.columns)
             touched = self.partitions_of(incoming.unionByName(with_keys_of(self.read(), incoming, keys)))
             self.rewrite(upsert(self.read(touched), incoming, keys), touched)
         return touched
 
-    def clear(self, partitions: Iterable[Partition]) -> None:
-        """Overwrite ``partitions`` with no rows."""
-        no_rows = self.read([]).drop(self.partition_by)
-        for partition in self.partitions().intersection(partitions):
-            no_rows.write.mode("overwrite").parquet(self._folder(partition))
-
     def note(self, name: str):
         """A small JSON value kept with the table, or ``None``."""
         return files.read_note(self.spark, f"{self._meta}/{name}.json")
 
     def set_note(self, name: str, content) -> None:
         """Keep a small JSON value with the table."""
-        files.write_note(self.spark, f"{self._meta}/{name}.json", content)
+        if self.note(name) != content:
+            files.write_note(self.spark, f"{self._meta}/{name}.json", content)
 
     @property
     def _meta(self) -> str:
         return f"{self.path}.meta"
 
     def _folder(self, partition: Partition) -> str:
-        return f"{self.path}/{self.partition_by}={_NULL_FOLDER_VALUE if partition is None else partition}"
+        return f"{self.path}/{self.partition_by}={_to_folder_value(partition)}"
+
+    def _stamp(self, partitions: Collection[Partition] | None) -> None:
+        stamp, stamps = uuid4().hex, self.stamps()
+        if partitions is None or stamps is None:
+            self.set_note("stamps", {_WHOLE_TABLE: stamp})
+        else:
+            self.set_note("stamps", stamps | dict.fromkeys(map(_to_folder_value, partitions), stamp))
 
     def _require_own_folder(self) -> None:
         if not files.exists(self.spark, self._meta) and files.names_in(self.spark, self.path, limit=1):
             raise FileExistsError(f"{self.path} holds files that don't belong to a table of this library")
 
-    def _arranged(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
-        order = [self.partition_by, *self.order_by]
-        if rows_per_file is None:
+    def _arranged(self, rows: DataFrame, ranges: int | None = None) -> DataFrame:
+        order, given = [self.partition_by, *self.order_by], rows.drop(*self.generated)
+        if ranges is None:
             # Adaptive execution splits a large partition over many tasks and packs small ones together.
-            return rows.hint("rebalance", self.partition_by).sortWithinPartitions(*order)
-        # The row's number comes last so that even a crowd of identical rows can be divided.
-        numbered = rows.withColumn("_row", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        ranges = rows.count() // rows_per_file + 1
-        return numbered.repartitionByRange(ranges, *order, "_row").drop("_row").sortWithinPartitions(*order)
+            placed = given.hint("rebalance", self.partition_by)
+        else:
+            # The row's number comes last so that even a crowd of identical rows can be divided.
+            numbered = given.withColumn("_row", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+            placed = numbered.repartitionByRange(ranges, *order, "_row")
+        return placed.sortWithinPartitions(*order).withColumns(dict(self.generated)).select(*rows.columns)
 
     def _write(self, arranged: DataFrame, mode: str, overwrite_mode: str) -> None:
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
@@ -219,3 +253,4 @@ class Table:
         for folder, name in old_files:
             if files.exists(self.spark, f"{folder}/{name}"):
                 no_rows.write.mode("overwrite").parquet(folder)
+        self._stamp(partitions)

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.identifiers import event_key
 from wattloom.functions.times import at, date_of, naive_utc
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.table import Partition, Table
 
 _DEVICE_ORDER = ("building_id", "device_id")
+_EVENT_ORDER = (*_DEVICE_ORDER, "status_normalized")
 
 
 class Warehouse:
@@ -24,9 +26,10 @@ class Warehouse:
         self.quarantine = self.table("raw/quarantine", "upload_date", "file_name", "line_no")
         self.finished_files = self.table("raw/finished_files", "run_date", "file_name")
 
-        self.events = self.table("staging/events", "event_date", *_DEVICE_ORDER, "status_normalized")
+        key = event_key("event_timestamp")
+        self.events = self.table("staging/events", "event_date", *_EVENT_ORDER, event_sk=key)
         self.event_changes = self.table("staging/event_changes", "run_date", "device_id", "event_timestamp")
-        self.events_by_id = self.table("staging/events_by_id", "event_date", *_DEVICE_ORDER, "status_normalized")
+        self.events_by_id = self.table("staging/events_by_id", "event_date", *_EVENT_ORDER, event_sk=key)
 
         self.hourly = self.table("intermediate/device_hourly_energy", "event_date", *_DEVICE_ORDER, "event_hour")
         self.daily_moments = self.table("intermediate/device_daily_moments", "event_date", *_DEVICE_ORDER)
@@ -38,6 +41,7 @@ class Warehouse:
         self.status_history = self.table("snapshots/device_status", "closed_month", "device_id", "valid_from")
         self.status_changes = self.table("snapshots/device_status_changes", "closed_month", "device_id", "valid_from")
 
+        self.check_findings = self.table("operations/check_findings", "event_date")
         self.check_results = self.table("operations/check_results", "run_date")
         self.run_log = self.table("operations/run_log", "run_date")
         self.alerts = self.table("operations/alerts", "run_date")
@@ -51,7 +55,6 @@ class Warehouse:
         self.sessions = self.table("live/reporting_sessions", "end_week", "device_id", "session_start")
         self.presence = self.table("live/presence", "end_week", "device_id", "session_start")
         self.silence_alerts = self.table("live/silence_alerts", "alert_state", "device_id", "silent_since")
-        self.open_readings = self.table("live/open_readings", "event_date", "timestamp")
         self.late_readings = self.table("live/late_readings", "stream_batch", "device_id", "timestamp")
         self.closed_hours = self.table("live/closed_hours", "event_date", *_DEVICE_ORDER, "event_hour")
 
@@ -64,9 +67,14 @@ class Warehouse:
         """The path of ``name`` in the warehouse."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partition_by: str, *order_by: str) -> Table:
+    def table(self, name: str, partition_by: str, *order_by: str, **generated: Column) -> Table:
         """The table at ``name``, given as ``layer/table``."""
-        return Table(self.spark, self.folder(name), partition_by, order_by)
+        return Table(self.spark, self.folder(name), partition_by, order_by, generated)
+
+    def stored_tables(self) -> dict[str, Table]:
+        """The tables that have been written, by names like ``mart_energy_anomalies``."""
+        tables = [table for table in vars(self).values() if isinstance(table, Table) and table.exists()]
+        return {table.path.removeprefix(f"{self.root}/").replace("/", "_"): table for table in tables}
 
 
 def _run_partition(run_at: datetime) -> list[Partition]:

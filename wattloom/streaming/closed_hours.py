@@ -1,68 +1,92 @@
 """Final device-hours for readers that can't take revisions.
 
-An hour closes when load time has passed its end by the lateness allowance, and is then written
-once. A watermark on event time would drop later rows without a trace, and a single device with a
-clock far ahead would close everyone's hours. So the readings of open hours wait in a table, which
-holds little more than the allowance, and rows that come too late are kept aside.
+Two chained aggregations keep the winning copy of each event, and then the hour, in Spark's state.
+When the watermark, which trails the newest reading by the lateness allowance, passes the end of an
+hour, the hour is emitted and its state released. Spark drops later rows without a trace, so the
+readings also travel to the sink as they are, and those that didn't count are set aside there.
+
+A reading that was loaded after its hour's allowance is late even if the watermark lags behind. So
+as long as loads arrive in order, the result doesn't depend on how they are cut into batches.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.times import HOUR, at, date_of, floor_time
-from wattloom.models.events import LOOKBACK, clean_events
+from wattloom.functions.times import EPOCH, HOUR, SLOT, as_instant, at, floor_time
+from wattloom.models.events import LOOKBACK, READING_KEY, WINNING_COPY, as_events
 from wattloom.models.rollups import DEVICE_HOUR, hourly_energy
+from wattloom.operators.filters import having
+from wattloom.operators.merge import stack
+from wattloom.operators.ranking import least_for_best
+from wattloom.schemas import READING_COLUMNS
 from wattloom.session import concurrently
 from wattloom.sources.scratch import materialized
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming.runner import start
 
+# A reading dated further than this after its own load comes from a wrong clock, and must not close anyone's hours.
+MAX_CLOCK_LEAD = SLOT
+
 
-def _admit(warehouse: Warehouse, readings: DataFrame, batch_id: int, open_from: datetime, allowance: timedelta) -> None:
-    """Put each reading with those of the open hours, or aside with the reason."""
+def _time_flaw(allowance: timedelta) -> Column:
+    """Why a reading can't count, as far as its own times tell; otherwise null."""
     time, loaded_at = F.col("timestamp"), F.col("ingested_at")
-    reason = (
+    return (
         F.when(time.isNull(), "no_timestamp")
-        .when(time < F.greatest(at(open_from), floor_time(loaded_at - allowance, HOUR)), "late")
-        .when(time > loaded_at + allowance, "future")
+        .when(time < floor_time(loaded_at - allowance, HOUR), "late")
+        .when(time > loaded_at + MAX_CLOCK_LEAD, "future")
     )
-    set_aside = readings.withColumns({"reason": reason, "stream_batch": F.lit(batch_id)}).where(reason.isNotNull())
-    # Should the batch come again, its open readings are appended twice and count as copies.
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.open_readings.append(readings.where(reason.isNull()).withColumn("event_date", date_of(time))),
-        lambda: warehouse.late_readings.replace_partitions(set_aside, [str(batch_id)]),
+
+
+def final_hours(readings: DataFrame, allowance: timedelta = LOOKBACK) -> DataFrame:
+    """The hourly energy of a stream of readings, for append mode: each hour once, ``allowance`` after its end."""
+    winner = F.min_by(F.struct(*WINNING_COPY), least_for_best(readings, WINNING_COPY))
+    winning_copies = (
+        readings.where(_time_flaw(allowance).isNull())
+        .withColumn("instant", as_instant(F.col("timestamp")))
+        .withWatermark("instant", f"{(allowance + MAX_CLOCK_LEAD).total_seconds()} seconds")
+        .groupBy(F.window("instant", "1 hour"), *READING_KEY)
+        .agg(winner.alias("winner"))
+        .select("window", *READING_KEY, "winner.*")
     )
+    return hourly_energy(as_events(winning_copies, F.col("window")), "window").drop("window")
+
+
+def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int, allowance: timedelta) -> None:
+    closed, flaw = warehouse.closed_hours, _time_flaw(allowance)
 
+    # The newest time seen up to each of the last batches. What one batch sees moves the watermark
+    # of the next, which closes hours; from the batch after that, their readings are late.
+    noted = closed.note("newest_times") or {}
+    newest = {str(number): noted.get(str(number), EPOCH.isoformat()) for number in (batch_id - 2, batch_id - 1)}
+    closed_by, newest_before = (at(datetime.fromisoformat(time)) for time in newest.values())
+    open_from = floor_time(closed_by - (allowance + MAX_CLOCK_LEAD), HOUR)
+    reason = F.coalesce(flaw, F.when(F.col("timestamp") < open_from, "late"))
+    labels = {"reason": reason, "stream_batch": F.lit(batch_id)}
 
-def close_hours(warehouse: Warehouse, readings: DataFrame, batch_id: int, allowance: timedelta = LOOKBACK) -> None:
-    """Take in a batch, append the hours that its load times close, and release their readings."""
-    waiting, closed = warehouse.open_readings, warehouse.closed_hours
-    progress = closed.note("progress") or {"batch_id": -1, "open_from": datetime.min.isoformat()}
-    open_from = datetime.fromisoformat(progress["open_from"])
-    if batch_id > progress["batch_id"]:
-        _admit(warehouse, readings, batch_id, open_from, allowance)
-        horizon = F.greatest(at(open_from), floor_time(F.max("ingested_at") - allowance, HOUR))
-        closing_from, open_from = at(open_from), readings.agg(horizon).first()[0]
-        closing = waiting.read().where(
-            (F.col("timestamp") >= closing_from) & (F.col("timestamp") < at(open_from))
-            & (F.col("event_date") <= date_of(at(open_from)))
+    with materialized(batch) as rows:
+        hours, readings = (having(rows, kind).select(f"{kind}.*") for kind in ("hour", "reading"))
+        uncounted, just_closed = having(readings.withColumns(labels), "reason"), F.col("event_hour") >= open_from
+        newest_now, *_ = concurrently(
+            warehouse.spark,
+            lambda: readings.where(flaw.isNull()).agg(F.greatest(F.max("timestamp"), newest_before)).first()[0],
+            lambda: warehouse.late_readings.replace_partitions(uncounted, [str(batch_id)]),
+            lambda: closed.append_missing(hours, DEVICE_HOUR, closed.partitions_of(hours), just_closed),
         )
-        with materialized(hourly_energy(clean_events(closing))) as hours:
-            closed.append_missing(hours, DEVICE_HOUR, waiting.partitions(), F.col("event_hour") >= closing_from)
-        closed.set_note("progress", {"batch_id": batch_id, "open_from": open_from.isoformat()})
-    waiting.clear({day for day in waiting.partitions() if day < open_from.date().isoformat()})
+    closed.set_note("newest_times", newest | {str(batch_id): newest_now.isoformat()})
 
 
 def keep_closing_hours(
     readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None, *, allowance: timedelta = LOOKBACK
 ) -> StreamingQuery:
-    """Append each device-hour of a stream to the table of closed hours, once."""
+    """Append each device-hour of a stream to the table of closed hours, once, and keep uncounted readings aside."""
+    hours = final_hours(readings, allowance).select(F.struct("*").alias("hour"))
+    both = stack([hours, readings.select(F.struct(*READING_COLUMNS).alias("reading"))])
 
-    def close(batch: DataFrame, batch_id: int) -> None:
-        close_hours(warehouse, batch, batch_id, allowance)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _store(warehouse, batch, batch_id, allowance)
 
-    return start("closed_hours", readings, warehouse, close, every)
+    return start("closed_hours", both, warehouse, store, every)
