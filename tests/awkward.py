@@ -6,9 +6,11 @@ from pathlib import Path
 
 from tests.builders import json_line, reading, write_dataset
 
-_DEVICES = ["BLD-007-DEV-001", "BLD-007-DEV-002", "BLD-007-DEV-0003", "BLD-1000-DEV-004", "bld-7 é\n", "", "😀", None]
+_ODD_DEVICES = ["bld-7 é\n", "", "😀", None]
+_DEVICES = ["BLD-007-DEV-001", "BLD-007-DEV-002", "BLD-007-DEV-0003", "BLD-1000-DEV-004", *_ODD_DEVICES]
 _BUILDINGS = ["BLD-007"] * 12 + ["BLD-007\n", "", None]
-_STATUSES = ["online", "OFFLINE", "1", "0", "TRUE", "False", "offline", " online", "", "ｏｎｌｉｎｅ", 'a"\\\n ', None]
+_JUNK_STATUSES = [" online", "", "ｏｎｌｉｎｅ", 'a"\\\n ', None]
+_STATUSES = ["online", "OFFLINE", "1", "0", "TRUE", "False", "offline", *_JUNK_STATUSES]
 _FILES = [
     "iot_energy_20251224000000_000900.jsonl",
     "iot_energy_20251332000000.jsonl",
@@ -68,9 +70,15 @@ def _constant_devices() -> list[dict]:
     ]
 
 
+def _look_alikes() -> list[dict]:
+    same_key_text = [reading(event_id="a-b", device_id="c"), reading(event_id="a", device_id="b-c")]
+    return [*same_key_text, reading(device_id=" bld007-dev-001")]
+
+
 def _lines(chance: random.Random) -> list[tuple]:
     good = [json_line(row) for row in _readings(chance, 40)]
-    bad = ['{"status": 1}', '{"Status": null}', "{} {}", "null", '{"timestamp": "2026-02-30T00:00:00"}', '{"temperature": 1e999}']
+    bad_values = ['{"timestamp": "2026-02-30T00:00:00"}', '{"temperature": 1e999}']
+    bad = ['{"status": 1}', '{"Status": null}', "{} {}", "null", *bad_values]
     return [
         *[(_FILES[-2], 3 * number + 2, text) for number, text in enumerate([*good, "{}", " \t"])],
         *[("", 99_998 + number, text) for number, text in enumerate([*good[:5], *bad])],
@@ -85,7 +93,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list]:
     events = _readings(chance, 1500)
     noon = datetime(2025, 11, 1, 12)
     return {
-        "meter_readings": [*events, *events[:1] * 500, *_constant_devices()],
+        "meter_readings": [*events, *events[:1] * 500, *_constant_devices(), *_look_alikes()],
         "landing_lines": _lines(chance),
         "landing_files": [(name, noon, 0) for name in _FILES[1:5]],
         "device_registry": [

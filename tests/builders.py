@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattloom.schemas import DATASET_TABLES, READING
+from wattloom.sources.table import Table
 
 DEVICE_ID = "BLD-001-DEV-001"
 
@@ -69,3 +70,14 @@ def values(rows: DataFrame, *columns: str) -> list:
     found = [tuple(row) for row in rows.select(*columns).collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def upload(landing_dir: Path, name: str, *lines: dict | str) -> None:
+    """Put a file into the landing folder as a gateway would."""
+    path = landing_dir / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line if isinstance(line, str) else json_line(line)}\n" for line in lines), "utf-8")
+
+
+def data_files(table: Table, partition: str = "*") -> set[Path]:
+    return set(Path(table.path).glob(f"{table.partition_by}={partition}/*.parquet"))

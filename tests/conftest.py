@@ -36,6 +36,11 @@ def awkward_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["awkward_dir", "fleet_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
