@@ -48,6 +48,13 @@ def test_only_new_uploads_are_loaded(warehouse, landing_dir):
     assert values(warehouse.raw.read(), "energy_consumption") == [1.0, 2.0, 3.0, 4.0]
 
 
+def test_unfinished_uploads_and_other_folders_are_passed_over(warehouse, landing_dir):
+    for name in ("year=2025/month=12/a.jsonl", "year=2026/month=01/b.jsonl", "year=2026/month=01/c.jsonl.tmp"):
+        upload(landing_dir, name, reading())
+    verdicts = load_files(warehouse, str(landing_dir), RUN_AT, folders="year=2026/month={01,02}")
+    assert values(verdicts, "file_name") == ["year=2026/month=01/b.jsonl"]
+
+
 def test_a_restarted_load_stores_every_line_once_in_any_waves(spark, warehouse, landing_dir):
     for number in range(5):
         upload(landing_dir, f"{number}.jsonl", reading(energy=number), reading(energy=number), reading(None, number))

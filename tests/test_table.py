@@ -94,6 +94,15 @@ def test_compaction_divides_even_a_crowd_of_equal_rows_into_ranges(table, rows):
     assert [key for keys in files for key in keys] == sorted([*range(300), *[150] * 300])
 
 
+def test_a_large_rewrite_is_divided_into_ranges_unasked(table, rows, monkeypatch):
+    monkeypatch.setattr("wattloom.sources.table._LARGE_PARTITION_BYTES", 100)
+    monkeypatch.setattr("wattloom.sources.table.ROWS_PER_FILE", 100)
+    table.upsert(rows(*[(MONDAY, key * 7 % 300) for key in range(300)]), ["key"])
+    files = sorted(pq.read_table(path)["key"].to_pylist() for path in data_files(table))
+    assert len(files) == 4
+    assert [key for keys in files for key in keys] == list(range(300))
+
+
 def test_event_files_are_ordered_by_building_device_and_status(spark, warehouse, awkward_dir):
     rebuild_events(warehouse, read_readings(spark, awkward_dir))
     assert len(data_files(warehouse.events)) > 20

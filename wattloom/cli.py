@@ -34,7 +34,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load, merge, build, snapshot, check and report. Give the same --run-at again to resume."""
-    metrics = nightly.run_nightly(Warehouse(spark, args.warehouse), args.landing, args.run_at)
+    metrics = nightly.run_nightly(Warehouse(spark, args.warehouse), args.landing, args.run_at, folders=args.folders)
     metrics.show(vertical=True)
     return 0 if metrics.first().checks_failed == 0 else _CHECK_FAILED
 
@@ -47,7 +47,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the waiting landing files into the raw table."""
-    _show(loading.load_files(Warehouse(spark, args.warehouse), args.landing, args.run_at, whole_files=not args.by_line))
+    warehouse = Warehouse(spark, args.warehouse)
+    _show(loading.load_files(warehouse, args.landing, args.run_at, folders=args.folders, whole_files=not args.by_line))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
         "--landing": {"required": True, "help": "folder of the JSON-lines files"},
+        "--folders": {"default": "", "help": "glob of the landing folders to look in, such as year=2026; default all"},
         "--run-at": {"type": _moment, "default": naive_utc(datetime.now(UTC)), "help": "ISO time in UTC; default now"},
         "--feed": {"required": True, "help": "Parquet readings to ingest"},
         "--raw": {"help": "Parquet readings to use instead of the warehouse's raw table"},
@@ -143,9 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "new folder for the whole result; default print its first rows"},
     }
     commands: dict[Callable, Sequence[str]] = {
-        _nightly: ["--warehouse", "--landing", "--run-at"],
+        _nightly: ["--warehouse", "--landing", "--folders", "--run-at"],
         _ingest: ["--warehouse", "--landing", "--run-at", "--feed"],
-        _load: ["--warehouse", "--landing", "--run-at", "--by-line"],
+        _load: ["--warehouse", "--landing", "--folders", "--run-at", "--by-line"],
         _build: ["--warehouse", "--raw", "--full-refresh"],
         _backfill: ["--warehouse", "--raw", "--first-date", "--last-date"],
         _snapshot: ["--warehouse", "--run-at"],

@@ -40,6 +40,16 @@ def event_key(time: str) -> Column:
     return surrogate_key(F.col("event_id"), F.col("device_id"), key_text(F.col(time)))
 
 
+def building_id_for(number: Column) -> Column:
+    """The id of the building with ``number``."""
+    return F.format_string("BLD-%03d", number)
+
+
+def device_id_for(building_id: Column, number: Column) -> Column:
+    """The id of a building's device with ``number``."""
+    return F.format_string("%s-DEV-%03d", building_id, number)
+
+
 def event_id_for(device_id: Column, slot_time: Column) -> Column:
     """The id that a device gives its reading of ``slot_time``."""
     return F.concat(device_id, F.lit("_"), to_digits(slot_time, _EVENT_DIGITS))

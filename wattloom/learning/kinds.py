@@ -42,8 +42,8 @@ def predict_kinds(events: DataFrame, registry: DataFrame, min_events: int = 192)
     def candidate(kind: Column) -> Column:
         # Without one of its n members, a mean lies n / (n - 1) times as far from that member.
         stretch = F.when(kind.kind == registered, F.try_divide(kind.devices, kind.devices - 1)).otherwise(1.0)
-        distance = F.coalesce(F.sqrt(squared_distance(shape, kind.centre)) * stretch, F.lit(float("inf")))
-        return F.struct(distance.alias("distance"), kind.kind.alias("kind"))
+        distance = F.sqrt(squared_distance(shape, kind.centre)) * stretch
+        return F.when(stretch.isNotNull(), F.struct(distance.alias("distance"), kind.kind.alias("kind")))
 
     model = constant([kind.asDict() for kind in kinds], "array<struct<kind:string,devices:long,centre:array<double>>>")
     nearest = F.array_min(F.transform(model, candidate))

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable
 
-from wattloom.sources.table import Partition, Table
+from wattloom.sources.table import ROWS_PER_FILE, Partition, Table
 
 
 def compact(
     table: Table,
     partitions: Iterable[Partition] | None = None,
-    rows_per_file: int = 8_000_000,
+    rows_per_file: int = ROWS_PER_FILE,
     partitions_per_step: int = 31,
 ) -> None:
     """Rewrite ``partitions``, by default all, so that each file covers its own range of the table's order.

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import EPOCH, at, date_of
+from wattloom.functions.times import EPOCH, at
 from wattloom.models.events import AS_REPORTED, EVENT_KEY, LOOKBACK, events_by_id, events_to_store
 from wattloom.operators.merge import differences, upsert
 from wattloom.plans.build import reading_date
@@ -37,9 +37,11 @@ def newest_event_time(events: Table) -> datetime:
     return EPOCH
 
 
-def _stage(events: Table, raw: DataFrame, lookback: timedelta, model: EventModel) -> _Merge:
-    bound = at(newest_event_time(events)) - lookback
-    recent = raw.where((F.col("timestamp") >= bound) & (reading_date(raw) >= date_of(bound)))
+def _stage(events: Table, raw: DataFrame | Table, lookback: timedelta, model: EventModel) -> _Merge:
+    bound = newest_event_time(events) - lookback
+    if isinstance(raw, Table):
+        raw = raw.read(raw.partitions_from(bound.date().isoformat()))
+    recent = raw.where((F.col("timestamp") >= at(bound)) & (reading_date(raw) >= bound.date()))
     return _Merge(model(recent), partition_values(recent, reading_date(raw)))
 
 
@@ -54,7 +56,7 @@ def _apply(events: Table, merge: _Merge) -> None:
 
 
 def merge_events(
-    warehouse: Warehouse, raw: DataFrame, *, lookback: timedelta = LOOKBACK, model: EventModel = events_to_store
+    warehouse: Warehouse, raw: DataFrame | Table, *, lookback: timedelta = LOOKBACK, model: EventModel = events_to_store
 ) -> None:
     """Merge the readings from ``lookback`` before the newest stored event on into the event table.
 
@@ -69,7 +71,7 @@ def merge_events(
     if events.exists():
         _apply(events, _stage(events, raw, lookback, model))
     else:
-        events.replace(model(raw))
+        events.replace(model(raw.read() if isinstance(raw, Table) else raw))
 
 
 def _change_feed(changes: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def _change_feed(changes: DataFrame) -> DataFrame:
 
 
 def merge_with_change_feed(
-    warehouse: Warehouse, raw: DataFrame, run_at: datetime, lookback: timedelta = LOOKBACK
+    warehouse: Warehouse, raw: DataFrame | Table, run_at: datetime, lookback: timedelta = LOOKBACK
 ) -> None:
     """Do a merge run on an existing event table, and log the events it inserts or updates in the change table.
 

@@ -22,6 +22,7 @@ from wattloom.quality.rules import CHECK_KEY, FAIL, findings, outcomes
 from wattloom.quality.suite import declared_checks
 from wattloom.session import concurrently
 from wattloom.sources.jsonl import LOADED
+from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse, log_for_run, of_run
 
 
@@ -83,14 +84,14 @@ def report_run(warehouse: Warehouse, run_at: datetime) -> None:
     )
 
 
-def update_models(warehouse: Warehouse, raw: DataFrame) -> None:
+def update_models(warehouse: Warehouse, raw: DataFrame | Table) -> None:
     """Merge the recent rows of ``raw`` into the event table, and refresh the models built on it."""
     merge_events(warehouse, raw)
     refresh_models(warehouse)
 
 
 def run_nightly(
-    warehouse: Warehouse, landing_dir: str, run_at: datetime, attempts: Attempts | None = None
+    warehouse: Warehouse, landing_dir: str, run_at: datetime, attempts: Attempts | None = None, *, folders: str = ""
 ) -> DataFrame:
     """Run the nightly job and return its row of the run log.
 
@@ -98,8 +99,8 @@ def run_nightly(
     the unfinished ones. Checks come after publishing: a failed check raises an alert but undoes nothing.
     """
     attempts = attempts or Attempts(warehouse, run_at)
-    attempts.finish("load", lambda: load_files(warehouse, landing_dir, run_at))
-    attempts.finish("models", lambda: update_models(warehouse, warehouse.raw.read()))
+    attempts.finish("load", lambda: load_files(warehouse, landing_dir, run_at, folders=folders))
+    attempts.finish("models", lambda: update_models(warehouse, warehouse.raw))
     attempts.finish("snapshot", lambda: snapshot_events(warehouse, run_at))
     attempts.finish("checks", lambda: run_checks(warehouse, run_at))
     attempts.finish("metrics", lambda: report_run(warehouse, run_at))

@@ -47,7 +47,7 @@ def take_snapshot(warehouse: Warehouse, states: DataFrame, run_at: datetime) ->
 def _from_oldest_on(events: Table, dates: Dates) -> Dates:
     if dates is None or None in dates:
         return None
-    return {day for day in events.partitions() - {None} if dates and day >= min(dates)}
+    return events.partitions_from(min(dates)) if dates else []
 
 
 def snapshot_events(warehouse: Warehouse, run_at: datetime) -> None:

@@ -6,10 +6,16 @@ carries a row per device-day instead of one per reading.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.identifiers import device_in_event_id, event_id_for, time_in_event_id
+from wattloom.functions.identifiers import (
+    building_id_for,
+    device_id_for,
+    device_in_event_id,
+    event_id_for,
+    time_in_event_id,
+)
 from wattloom.functions.times import (
     DAY,
     MINUTE,
@@ -28,6 +34,16 @@ from wattloom.sources.dataset import loaded_by
 _HALF_DAY = SLOTS_PER_DAY // 2
 
 
+def uniform_registry(spark: SparkSession, buildings: int, devices_per_building: int) -> DataFrame:
+    """A registry for a fleet that keeps none, because every building has the same devices, always in service."""
+    building_id = building_id_for(F.floor(F.col("id") / devices_per_building) + 1)
+    return spark.range(buildings * devices_per_building).select(
+        device_id_for(building_id, F.col("id") % devices_per_building + 1).alias("device_id"),
+        building_id.alias("building_id"),
+        *[F.lit(None).cast("timestamp_ntz").alias(name) for name in ("installed_at", "retired_at")],
+    )
+
+
 def _service_days(registry: DataFrame, last_slot: datetime, slot_count: int) -> DataFrame:
     """One row per device and ``day`` in service, with the numbers of its ``first_slot`` and ``last_slot``."""
     end = period_number(at(last_slot), SLOT)
@@ -72,7 +88,7 @@ def reading_grid(readings: DataFrame, registry: DataFrame, last_slot: datetime,
     days = _service_days(registry, last_slot, slot_count)
     days = _with_coverage(days, on_grid, device_in_event_id(event_id), time_in_event_id(event_id))
     # Each row is about to become a day's worth, so tasks can't be sized by what they read.
-    days = days.repartition(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "device_id", "day")
+    days = days.repartition(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     slot_time = period_start(F.col("slot"), SLOT)
     position = (F.col("slot") - F.col("first_slot") + 1).cast("int")
     return days.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot"))).select(

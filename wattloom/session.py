@@ -12,11 +12,15 @@ def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] |
     """A session sized for one machine. On a cluster, use the session that spark-submit configures."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # The jobs run many plans with the same parts, whose compiled code is worth keeping and sharing.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Readings compress to a few bytes each, so even a small file is worth splitting.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

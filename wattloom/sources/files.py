@@ -27,6 +27,12 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*", limit: int |
     return [entries[index].getPath().getName() for index in range(count)]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def escape_glob(path: str) -> str:
     """``path`` in a form that Spark's readers take literally instead of as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -55,7 +61,9 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()) or b"null")
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
     finally:
         stream.close()
 

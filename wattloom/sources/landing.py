@@ -3,6 +3,7 @@
 An upload is normally one file, named by its path within the landing folder. It can also come in
 parts, as folders ``upload=<name>@<number of its first line>`` with one file each. That is how Spark
 itself lays a file out, since it can't choose file names and shouldn't write a huge file in one task.
+Files named ``*.tmp`` are still being uploaded and are passed over, like those starting with ``.`` or ``_``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -105,18 +106,27 @@ def _file_columns(spark: SparkSession, landing_dir: str) -> list[Column]:
     ]
 
 
-def list_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per upload: ``file_name``, ``uploaded_at`` and the ``paths`` of its parts. No file is opened."""
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup="true").load(files.escape_glob(landing_dir))
+def _is_complete() -> Column:
+    return ~F.col("_metadata.file_name").endswith(".tmp")
+
+
+def list_uploads(spark: SparkSession, landing_dir: str, folders: str = "") -> DataFrame:
+    """One row per upload: ``file_name``, ``uploaded_at`` and the ``paths`` of its parts. No file is opened.
+
+    ``folders`` is a glob such as ``year=2026/month={01,02}`` that keeps the listing from growing with the years.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true")
     return (
-        listing.select("path", *_file_columns(spark, landing_dir))
+        reader.load(f"{files.escape_glob(landing_dir)}/{folders}")
+        .where(_is_complete())
+        .select("path", *_file_columns(spark, landing_dir))
         .groupBy("file_name")
         .agg(F.max("modified_at").alias("uploaded_at"), F.collect_list("path").alias("paths"))
     )
 
 
 def _located(text: DataFrame, landing_dir: str) -> DataFrame:
-    return text.select(
+    return text.where(_is_complete()).select(
         *_file_columns(text.sparkSession, landing_dir),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),

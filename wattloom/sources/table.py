@@ -23,6 +23,12 @@ Partition = str | None
 # The last write to each partition, by the value in its folder's name.
 Stamps = dict[str, str]
 
+# A file of this many events takes about 200 MB.
+ROWS_PER_FILE = 4_000_000
+
+# Partitions from this size on are written by several tasks each.
+_LARGE_PARTITION_BYTES = 32 * 2**20
+
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "*"
 
@@ -84,6 +90,10 @@ class Table:
         names = files.names_in(self.spark, self.path, f"{self.partition_by}=*")
         return {_from_folder_value(name.split("=", 1)[1]) for name in names}
 
+    def partitions_from(self, first_date: str) -> set[Partition]:
+        """The date partitions from ``first_date`` on."""
+        return {day for day in self.partitions() if day is not None and day >= first_date}
+
     def stamps(self) -> Stamps | None:
         """The table's present state, to be compared with a later one by :func:`written_between`."""
         return self.note("stamps")
@@ -155,12 +165,15 @@ class Table:
         copy of such rows. So they are written aside in full first. From then on the rewrite counts as
         done, and :meth:`recover` can complete it at any time. Call that before reading the rows.
 
-        With ``rows_per_file``, the files of a partition cover separate ranges of ``order_by``.
+        If partitions are large, or ``rows_per_file`` is given, their files cover separate ranges of
+        ``order_by``. A device's rows then stay together, and aggregate before they are shuffled.
         """
         if not partitions:
             return
         aside = files.OwnFolder(self.spark, self._meta, "rows")
         written = written_to(rows.drop(*self.generated), aside.path)
+        if files.size_of(self.spark, aside.path) > _LARGE_PARTITION_BYTES * len(partitions):
+            rows_per_file = rows_per_file or ROWS_PER_FILE
         self.set_note(
             "rewrite",
             {

@@ -55,15 +55,22 @@ def final_hours(readings: DataFrame, allowance: timedelta = LOOKBACK) -> DataFra
     return hourly_energy(as_events(winning_copies, F.col("window")), "window").drop("window")
 
 
+def _newest_time_note(batch_id: int) -> str:
+    """Three notes take turns, so a batch that comes again still finds those of the two before it."""
+    return f"newest_time_{batch_id % 3}"
+
+
 def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int, allowance: timedelta) -> None:
     closed, flaw = warehouse.closed_hours, _time_flaw(allowance)
 
-    # The newest time seen up to each of the last batches. What one batch sees moves the watermark
-    # of the next, which closes hours; from the batch after that, their readings are late.
-    noted = closed.note("newest_times") or {}
-    newest = {str(number): noted.get(str(number), EPOCH.isoformat()) for number in (batch_id - 2, batch_id - 1)}
-    closed_by, newest_before = (at(datetime.fromisoformat(time)) for time in newest.values())
-    open_from = floor_time(closed_by - (allowance + MAX_CLOCK_LEAD), HOUR)
+    def newest_up_to(earlier_batch: int) -> Column:
+        noted = closed.note(_newest_time_note(earlier_batch))
+        return at(datetime.fromisoformat(noted) if noted else EPOCH)
+
+    # What one batch sees moves the watermark of the next, which closes hours. From the batch after
+    # that, Spark drops their readings.
+    open_from = floor_time(newest_up_to(batch_id - 2) - (allowance + MAX_CLOCK_LEAD), HOUR)
+    newest = F.greatest(F.max("timestamp"), newest_up_to(batch_id - 1))
     reason = F.coalesce(flaw, F.when(F.col("timestamp") < open_from, "late"))
     labels = {"reason": reason, "stream_batch": F.lit(batch_id)}
 
@@ -72,11 +79,11 @@ def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int, allowance: tim
         uncounted, just_closed = having(readings.withColumns(labels), "reason"), F.col("event_hour") >= open_from
         newest_now, *_ = concurrently(
             warehouse.spark,
-            lambda: readings.where(flaw.isNull()).agg(F.greatest(F.max("timestamp"), newest_before)).first()[0],
+            lambda: readings.where(flaw.isNull()).agg(newest).first()[0],
             lambda: warehouse.late_readings.replace_partitions(uncounted, [str(batch_id)]),
             lambda: closed.append_missing(hours, DEVICE_HOUR, closed.partitions_of(hours), just_closed),
         )
-    closed.set_note("newest_times", newest | {str(batch_id): newest_now.isoformat()})
+    closed.set_note(_newest_time_note(batch_id), newest_now.isoformat())
 
 
 def keep_closing_hours(

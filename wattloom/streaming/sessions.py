@@ -38,7 +38,7 @@ def extend_sessions(sessions: Table, readings: DataFrame, batch_id: int, max_gap
         first_week = spans.agg(date_of(floor_time(F.min("session_start") - max_gap, WEEK)).cast("string")).first()[0]
         if first_week is None:
             return
-        weeks = {week for week in sessions.partitions() if week >= first_week} | sessions.partitions_of(spans)
+        weeks = sessions.partitions_from(first_week) | sessions.partitions_of(spans)
         stored = sessions.read(weeks)
         if stored.where(F.col("stream_batch") == batch_id).isEmpty():
             sessions.rewrite(for_storage(unite_spans(stored.unionByName(spans), ["device_id"], max_gap)), weeks)
