@@ -72,7 +72,7 @@ def _constant_devices() -> list[dict]:
 
 def _look_alikes() -> list[dict]:
     same_key_text = [reading(event_id="a-b", device_id="c"), reading(event_id="a", device_id="b-c")]
-    return [*same_key_text, reading(device_id=" bld007-dev-001")]
+    return [*same_key_text, reading(device_id=" bld007-dev-001", ingestion_batch_id="é" * 300)]
 
 
 def _lines(chance: random.Random) -> list[tuple]:
@@ -83,6 +83,7 @@ def _lines(chance: random.Random) -> list[tuple]:
         *[(_FILES[-2], 3 * number + 2, text) for number, text in enumerate([*good, "{}", " \t"])],
         *[("", 99_998 + number, text) for number, text in enumerate([*good[:5], *bad])],
         ("only blanks.jsonl", 1, ""),
+        *[("far apart.tmp", number, good[0]) for number in (-7, 0, 10**15 + 99_999)],
         (".marked", 1, "﻿{}"),
     ]
 

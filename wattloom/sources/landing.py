@@ -27,6 +27,7 @@ UPLOAD = ("file_name", "uploaded_at")
 WATCH_OPTIONS = {"maxFileAge": "36500d"}
 
 _BLOCK = ["file_name", "first_line", "modified_at", "block_start"]
+_LONGEST_FOLDER_NAME = 200
 _PART_FOLDER = r"/upload=([^/@]*)@(-?[0-9]+)/[^/]+\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -47,7 +48,9 @@ def _month_folders(file_name: Column) -> dict[str, Column]:
 
 def land_readings(readings: DataFrame, landing_dir: str) -> None:
     """Write ``readings`` as JSON lines, one folder per batch. Landing a batch again replaces only its files."""
-    folders = {**_month_folders(F.col("source_file")), "batch": _to_folder_name(F.col("ingestion_batch_id"))}
+    batch = _to_folder_name(F.col("ingestion_batch_id"))
+    short_enough = F.when(F.length(batch) <= _LONGEST_FOLDER_NAME, batch).otherwise(F.md5(batch))
+    folders = {**_month_folders(F.col("source_file")), "batch": short_enough}
     placed = readings.select(*READING_COLUMNS).withColumns(folders).hint("rebalance", *folders)
     writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
     writer.partitionBy(*folders).json(landing_dir)
@@ -70,18 +73,20 @@ def read_landed_readings(spark: SparkSession, landing_dir: str) -> DataFrame:
 def land_lines(lines: DataFrame, landing_dir: str, lines_per_part: int = 100_000) -> None:
     """Lay rows of ``file_name``, ``line_no`` and ``line_text`` out as uploads in parts.
 
-    Line numbers that don't occur become blank lines, so that every line keeps its number.
+    Line numbers that don't occur become blank lines, so that every line keeps its number. Each part
+    also starts with one, because readers would strip a byte-order mark from a file's first line.
     """
     line_no = F.col("line_no")
-    parts = lines.withColumn("first_line", line_no - F.pmod(line_no, F.lit(lines_per_part)))
+    in_part = Window.partitionBy("file_name", "part").orderBy(line_no)
+    first_line = F.first(line_no).over(in_part) - 1
     folders = {
         **_month_folders(F.col("file_name")),
         "upload": F.concat_ws("@", _to_folder_name(F.col("file_name")), "first_line"),
     }
-    after_previous = F.lag(line_no).over(Window.partitionBy(*folders).orderBy(line_no)) + 1
     padded = (
-        parts.withColumns(folders)
-        .withColumn("gap_start", F.coalesce(after_previous, "first_line"))
+        lines.withColumn("part", line_no - F.pmod(line_no, F.lit(lines_per_part)))
+        .withColumns({"first_line": first_line, "gap_start": F.coalesce(F.lag(line_no).over(in_part) + 1, first_line)})
+        .withColumns(folders)
         .withColumn("position", F.explode(F.sequence("gap_start", line_no)))
         .sortWithinPartitions(*folders, "position")
         .select(*folders, F.when(F.col("position") == line_no, F.col("line_text")).otherwise("").alias("value"))

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.sources.files import OwnFolder
+from wattloom.session import is_local
+from wattloom.sources.files import OwnFolder, escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
     return context.getCheckpointDir()
@@ -28,10 +29,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def written_to(rows: DataFrame, folder: str) -> DataFrame:
-    """``rows`` as read back after writing them into the empty ``folder``."""
+def written_to(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
+    """``rows`` as read back, by their own session or by ``reader``, after writing them into the empty ``folder``."""
     rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,10 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the space is given back at the end of the block."""
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the space is given back at the end of the block.
+
+    Batches of a stateful stream belong to a session without adaptive execution, and need another ``reader``.
+    """
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rows")
     try:
-        yield written_to(rows, folder.path)
+        yield written_to(rows, folder.path, reader)
     finally:
         folder.delete()

@@ -203,7 +203,7 @@ class Table:
         Only partitions that gain or lose a row are rewritten; they are returned.
         """
         self.create_if_absent(rows.schema)
-        with materialized(rows.drop(*self.generated)) as given:
+        with materialized(rows.drop(*self.generated), self.spark) as given:
             incoming = given.withColumns(dict(self.generated)).select(*rows.columns)
             touched = self.partitions_of(incoming.unionByName(with_keys_of(self.read(), incoming, keys)))
             self.rewrite(upsert(self.read(touched), incoming, keys), touched)

@@ -1,9 +1,9 @@
 """Final device-hours for readers that can't take revisions.
 
-Two chained aggregations keep the winning copy of each event, and then the hour, in Spark's state.
-When the watermark, which trails the newest reading by the lateness allowance, passes the end of an
-hour, the hour is emitted and its state released. Spark drops later rows without a trace, so the
-readings also travel to the sink as they are, and those that didn't count are set aside there.
+Spark's state holds the winning copy of each event. When the watermark, which trails the newest
+reading by the lateness allowance, passes the end of an hour, all its events are released at once and
+rolled up. Spark drops later rows without a trace, so the readings also travel to the sink as they
+arrive, and those that don't count are set aside there.
 
 A reading that was loaded after its hour's allowance is late even if the watermark lags behind. So
 as long as loads arrive in order, the result doesn't depend on how they are cut into batches.
@@ -19,7 +19,6 @@ from wattloom.functions.times import EPOCH, HOUR, SLOT, as_instant, at, floor_ti
 from wattloom.models.events import LOOKBACK, READING_KEY, WINNING_COPY, as_events
 from wattloom.models.rollups import DEVICE_HOUR, hourly_energy
 from wattloom.operators.filters import having
-from wattloom.operators.merge import stack
 from wattloom.operators.ranking import least_for_best
 from wattloom.schemas import READING_COLUMNS
 from wattloom.session import concurrently
@@ -41,18 +40,17 @@ def _time_flaw(allowance: timedelta) -> Column:
     )
 
 
-def final_hours(readings: DataFrame, allowance: timedelta = LOOKBACK) -> DataFrame:
-    """The hourly energy of a stream of readings, for append mode: each hour once, ``allowance`` after its end."""
+def final_copies(readings: DataFrame, allowance: timedelta = LOOKBACK) -> DataFrame:
+    """The winning copy of each event of a stream, for append mode: once, ``allowance`` after its hour has ended."""
     winner = F.min_by(F.struct(*WINNING_COPY), least_for_best(readings, WINNING_COPY))
-    winning_copies = (
+    return (
         readings.where(_time_flaw(allowance).isNull())
         .withColumn("instant", as_instant(F.col("timestamp")))
         .withWatermark("instant", f"{(allowance + MAX_CLOCK_LEAD).total_seconds()} seconds")
         .groupBy(F.window("instant", "1 hour"), *READING_KEY)
         .agg(winner.alias("winner"))
-        .select("window", *READING_KEY, "winner.*")
+        .select(*READING_KEY, "winner.*")
     )
-    return hourly_energy(as_events(winning_copies, F.col("window")), "window").drop("window")
 
 
 def _newest_time_note(batch_id: int) -> str:
@@ -74,8 +72,9 @@ def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int, allowance: tim
     reason = F.coalesce(flaw, F.when(F.col("timestamp") < open_from, "late"))
     labels = {"reason": reason, "stream_batch": F.lit(batch_id)}
 
-    with materialized(batch) as rows:
-        hours, readings = (having(rows, kind).select(f"{kind}.*") for kind in ("hour", "reading"))
+    with materialized(batch, warehouse.spark) as rows:
+        hours = hourly_energy(as_events(rows.where("is_final")))
+        readings = rows.where(~F.col("is_final")).drop("is_final")
         uncounted, just_closed = having(readings.withColumns(labels), "reason"), F.col("event_hour") >= open_from
         newest_now, *_ = concurrently(
             warehouse.spark,
@@ -90,8 +89,8 @@ def keep_closing_hours(
     readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None, *, allowance: timedelta = LOOKBACK
 ) -> StreamingQuery:
     """Append each device-hour of a stream to the table of closed hours, once, and keep uncounted readings aside."""
-    hours = final_hours(readings, allowance).select(F.struct("*").alias("hour"))
-    both = stack([hours, readings.select(F.struct(*READING_COLUMNS).alias("reading"))])
+    final = final_copies(readings, allowance).withColumn("is_final", F.lit(True))
+    both = readings.select(*READING_COLUMNS).withColumn("is_final", F.lit(False)).unionByName(final)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _store(warehouse, batch, batch_id, allowance)

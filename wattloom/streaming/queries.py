@@ -34,13 +34,13 @@ PARTS = 3
 def _stream_readings(
     warehouse: Warehouse, data_dir: str, job: Callable[[DataFrame, Warehouse], StreamingQuery], in_order: bool = False
 ) -> Warehouse:
-    """Run ``job`` on all readings, cut into equally long stretches of load time."""
+    """Run ``job`` on all readings, cut by load time into parts of about equal size."""
     spark = warehouse.spark
     readings, folder = read_readings(spark, data_dir), scratch_folder(spark, "feed")
-    first, last = readings.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-    parts = instalments(readings, [first + (last - first) * n / PARTS for n in range(1, PARTS)] if first else [])
+    cut_offs = readings.agg(F.percentile_approx("ingested_at", [n / PARTS for n in range(1, PARTS)], 100)).first()[0]
+    parts = instalments(readings, cut_offs or [])
     for part in parts if in_order else [*parts[1:], parts[0]]:
-        part.write.mode("append").parquet(folder)
+        part.hint("rebalance", "source_file").write.mode("append").parquet(folder)
         job(watch_readings(spark, folder), warehouse).awaitTermination()
     return warehouse
 
