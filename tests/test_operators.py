@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, values
 from wattloom.operators import intervals, merge, sequences
-from wattloom.operators.filters import possibly_repeated
 from wattloom.operators.history import apply_snapshot
 from wattloom.operators.moments import with_trailing_moments
 from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key, least_for_best
+from wattloom.operators.repeats import possibly_repeated
 from wattloom.schemas import DATASET_TABLES
 
 START = datetime(2025, 3, 8, 20)
@@ -46,6 +46,13 @@ def neighbours() -> list[tuple]:
     ]
 
 
+def test_the_span_shrinks_with_the_densest_key(spark):
+    times = [("hot", START + timedelta(seconds=second)) for second in range(600)] + [("quiet", START), ("hot", None)]
+    dense = frame(spark, times, "key string, time timestamp_ntz")
+    spans = [sequences.span_for(dense, ["key"], "time", rows_per_slice) for rows_per_slice in (600, 100, 1)]
+    assert spans == [6 * HOUR, HOUR, timedelta(seconds=36)]
+
+
 @any_span
 def test_with_next(rows, span):
     keep = ~F.col("next.value").eqNullSafe(F.col("value"))

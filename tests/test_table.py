@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -51,6 +52,16 @@ def test_a_folder_with_other_files_is_never_overwritten(table, rows):
     assert Path(table.path, "notes.txt").exists()
 
 
+def test_an_append_does_not_publish_what_a_killed_writer_left_behind(table, rows):
+    table.append(rows((MONDAY, 1)))
+    # Made up: the output of a finished task whose job was killed before its commit.
+    left_behind = Path(table.path, "_temporary/0/task_202601050100000_0001_m_000000", f"event_date={MONDAY}")
+    left_behind.mkdir(parents=True)
+    shutil.copy(data_files(table).pop(), left_behind / "part-00000-killed.parquet")
+    table.append(rows((MONDAY, 2)))
+    assert values(table.read(), "key") == [1, 2]
+
+
 def test_replaced_partitions_without_new_rows_become_empty(table, rows):
     table.replace(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)))
     untouched = data_files(table, MONDAY)

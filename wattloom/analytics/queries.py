@@ -10,12 +10,12 @@ from wattloom.models.anomalies import hourly_anomalies
 from wattloom.models.history import replayed_snapshots
 from wattloom.models.queries import events_of, hourly_of
 from wattloom.models.rollups import building_energy
-from wattloom.models.status import device_timelines
+from wattloom.models.status import Timelines, device_timelines
 from wattloom.sources.dataset import read_readings, read_table
 from wattloom.sources.warehouse import Warehouse
 
 
-def _timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _timelines(spark: SparkSession, data_dir: str) -> Timelines:
     return device_timelines(read_readings(spark, data_dir))
 
 

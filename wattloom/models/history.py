@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.models.events import as_events
 from wattloom.models.runs import numbered_runs, with_first_run
-from wattloom.models.status import LATEST_READING, as_states
+from wattloom.models.status import LATEST_READING, Timelines, as_states
 from wattloom.operators.filters import having
 from wattloom.operators.ranking import best_first, first_per_key
 from wattloom.operators.sequences import equal_value_runs
@@ -39,9 +39,11 @@ def replayed_snapshots(readings: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(timelines: DataFrame) -> DataFrame:
+def status_changes(timelines: Timelines) -> DataFrame:
     """One version per run of equal status in event time, including those that end between two snapshots."""
-    runs = equal_value_runs(timelines, ["device_id"], "event_timestamp", "status_normalized", ["building_id"])
+    runs = equal_value_runs(
+        timelines.events, ["device_id"], "event_timestamp", "status_normalized", ["building_id"], span=timelines.span
+    )
     return runs.select(
         "device_id",
         F.col("run_start").alias("valid_from"),

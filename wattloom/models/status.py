@@ -4,12 +4,16 @@ Both can be taken straight from raw readings: ranking copies together with event
 row as removing copies first, and saves a shuffle of the whole table.
 """
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.models.events import WINNING_COPY, as_events
 from wattloom.operators.filters import having
 from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key
+from wattloom.operators.sequences import span_for
 
 _AMONG_SIMULTANEOUS = {"ingested_at": GREATEST, "event_id": SMALLEST}
 
@@ -33,7 +37,16 @@ def latest_states_of_readings(readings: DataFrame) -> DataFrame:
     return as_states(as_events(first_per_key(readings, ["device_id"], LATEST_READING)))
 
 
-def device_timelines(readings: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Timelines:
+    """The devices' ``events``, and the ``span`` of time in which even the busiest device has few enough for a task."""
+
+    events: DataFrame
+    span: timedelta
+
+
+def device_timelines(readings: DataFrame) -> Timelines:
     """One event per known device and timestamp: the one loaded last, then that with the smallest id."""
     moment = ["device_id", "timestamp"]
-    return as_events(first_per_key(having(readings, *moment), moment, _AMONG_SIMULTANEOUS | WINNING_COPY))
+    events = as_events(first_per_key(having(readings, *moment), moment, _AMONG_SIMULTANEOUS | WINNING_COPY))
+    return Timelines(events, span_for(readings, ["device_id"], "timestamp"))

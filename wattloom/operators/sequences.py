@@ -3,9 +3,11 @@
 A window partitioned by key alone sorts a hot key in a single task. These operators cut every key's
 time line into slices of length ``span``, work inside the slices in parallel, and then settle what
 crosses slice boundaries from at most two rows per slice. Results don't depend on ``span``: a
-shorter one spreads a hot key further, a longer one leaves fewer rows for the second step.
+shorter one spreads a hot key further, a longer one leaves fewer rows for the second step, and
+:func:`span_for` picks one from the data.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -13,11 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from wattloom.functions.times import period_number
+from wattloom.functions.times import SECOND, period_number
+from wattloom.operators.filters import having
 
 DEFAULT_SPAN = timedelta(hours=6)
 
 
+def span_for(rows: DataFrame, keys: Sequence[str], time: str, rows_per_slice: int = 250_000) -> timedelta:
+    """The default span, shortened until the densest key has about ``rows_per_slice`` in a slice, or to one second."""
+    slices = having(rows, *keys, time).groupBy(*keys, period_number(F.col(time), DEFAULT_SPAN)).count()
+    densest = slices.agg(F.max("count")).first()[0] or 1
+    return SECOND * max(DEFAULT_SPAN // SECOND // math.ceil(densest / rows_per_slice), 1)
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> tuple[DataFrame, WindowSpec]:
     sliced = rows.withColumn("_slice", period_number(F.col(time), span))
     return sliced, Window.partitionBy("_slice", *keys).orderBy(time)
@@ -63,9 +73,12 @@ def with_next_within(
 ) -> DataFrame:
     """All rows, with ``next`` as in :func:`with_next`, but null if that row is more than ``reach`` later.
 
-    Takes a single shuffle: rows near the start of a slice are also shown to the slice before.
+    If ``span`` is at least ``reach`` this takes a single shuffle: rows near the start of a slice
+    are also shown to the slice before. ``columns`` must include ``time``.
     """
-    span = max(span, reach)
+    if span < reach:
+        near_next = F.when(F.col("next")[time] <= F.col(time) + reach, F.col("next"))
+        return with_next(rows, keys, time, columns, F.lit(True), span).withColumn("next", near_next)
     home = period_number(F.col(time), span)
     visible_in = F.sequence(period_number(F.col(time) - reach, span), home)
     in_slice = Window.partitionBy("_slice", *keys).orderBy(time)

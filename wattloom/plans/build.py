@@ -14,7 +14,7 @@ from wattloom.operators.merge import stack
 from wattloom.plans.loading import load_files
 from wattloom.plans.refresh import Dates, changed_dates, refresh
 from wattloom.session import concurrently
-from wattloom.sources.table import in_partitions
+from wattloom.sources.partitions import in_partitions
 from wattloom.sources.warehouse import Warehouse
 
 # The layer of each model and how it is kept.

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from wattloom.sources.table import ROWS_PER_FILE, Partition, Table
+from wattloom.sources.partitions import Partition
+from wattloom.sources.table import ROWS_PER_FILE, Table
 
 
 def compact(

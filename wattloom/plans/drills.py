@@ -21,7 +21,8 @@ from wattloom.plans.queries import evening_state_of, waiting_files_of
 from wattloom.plans.snapshots import read_history
 from wattloom.session import concurrently
 from wattloom.sources.dataset import loaded_by, read_readings
-from wattloom.sources.table import Partition, Table, in_partitions
+from wattloom.sources.partitions import Partition, in_partitions
+from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
 
 

@@ -12,8 +12,9 @@ from wattloom.functions.times import EPOCH, at
 from wattloom.models.events import AS_REPORTED, EVENT_KEY, LOOKBACK, events_by_id, events_to_store
 from wattloom.operators.merge import differences, upsert
 from wattloom.plans.build import reading_date
+from wattloom.sources.partitions import Partition, partition_values
 from wattloom.sources.scratch import materialized
-from wattloom.sources.table import Partition, Table, partition_values
+from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse, log_for_run
 
 log = logging.getLogger(__name__)

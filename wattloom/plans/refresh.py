@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from wattloom.sources.table import Partition, Table, written_between
+from wattloom.sources.partitions import Partition, written_between
+from wattloom.sources.table import Table
 
 # Some event dates, or None for all of them.
 Dates = Collection[Partition] | None

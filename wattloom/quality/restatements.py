@@ -12,7 +12,7 @@ from wattloom.models.rollups import BUILDING_DAY, building_energy, hourly_energy
 from wattloom.operators.filters import having
 from wattloom.operators.merge import differences
 from wattloom.sources.dataset import loaded_after, loaded_by
-from wattloom.sources.table import in_partitions, partition_values
+from wattloom.sources.partitions import in_partitions, partition_values
 
 
 def event_drift(stored: DataFrame, refreshed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ each partition, and the rows of a rewrite that is under way. Each table has one
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from uuid import uuid4
+from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,49 +15,15 @@ from pyspark.sql.types import StructType
 
 from wattloom.operators.merge import upsert, with_keys_of, without_keys_of
 from wattloom.sources import files
+from wattloom.sources.partitions import Partition, Stamps, from_folder_value, partition_values, stamped, to_folder_value
 from wattloom.sources.scratch import materialized, written_to
 
-# A partition is named by its value as text, such as "2026-01-05", or by None for the null value.
-Partition = str | None
-
-# The last write to each partition, by the value in its folder's name.
-Stamps = dict[str, str]
-
 # A file of this many events takes about 200 MB.
 ROWS_PER_FILE = 4_000_000
 
 # Partitions from this size on are written by several tasks each.
 _LARGE_PARTITION_BYTES = 32 * 2**20
 
-_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE = "*"
-
-
-def _to_folder_value(partition: Partition) -> str:
-    return _NULL_FOLDER_VALUE if partition is None else partition
-
-
-def _from_folder_value(value: str) -> Partition:
-    return None if value == _NULL_FOLDER_VALUE else value
-
-
-def partition_values(rows: DataFrame, value: Column) -> set[Partition]:
-    """The distinct values of a partition column. There are as many as a table has folders, not rows."""
-    return {row[0] for row in rows.select(value.alias("v")).distinct().select(F.col("v").cast("string")).collect()}
-
-
-def in_partitions(value: Column, partitions: Collection[Partition]) -> Column:
-    """Whether ``value`` belongs to one of ``partitions``."""
-    named = value.isin(sorted(partition for partition in partitions if partition is not None))
-    return named | value.isNull() if None in partitions else named
-
-
-def written_between(earlier: Stamps | None, later: Stamps | None) -> set[Partition] | None:
-    """The partitions that were written between two readings of a table's stamps; ``None`` if any may have been."""
-    if not earlier or not later or earlier[_WHOLE_TABLE] != later[_WHOLE_TABLE]:
-        return None
-    return {_from_folder_value(value) for value, stamp in later.items() if earlier.get(value) != stamp}
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -88,14 +54,14 @@ class Table:
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. Some may hold no rows."""
         names = files.names_in(self.spark, self.path, f"{self.partition_by}=*")
-        return {_from_folder_value(name.split("=", 1)[1]) for name in names}
+        return {from_folder_value(name.split("=", 1)[1]) for name in names}
 
     def partitions_from(self, first_date: str) -> set[Partition]:
         """The date partitions from ``first_date`` on."""
         return {day for day in self.partitions() if day is not None and day >= first_date}
 
     def stamps(self) -> Stamps | None:
-        """The table's present state, to be compared with a later one by :func:`written_between`."""
+        """The table's present state, to be compared with a later one by ``written_between``."""
         return self.note("stamps")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -223,14 +189,10 @@ class Table:
         return f"{self.path}.meta"
 
     def _folder(self, partition: Partition) -> str:
-        return f"{self.path}/{self.partition_by}={_to_folder_value(partition)}"
+        return f"{self.path}/{self.partition_by}={to_folder_value(partition)}"
 
     def _stamp(self, partitions: Collection[Partition] | None) -> None:
-        stamp, stamps = uuid4().hex, self.stamps()
-        if partitions is None or stamps is None:
-            self.set_note("stamps", {_WHOLE_TABLE: stamp})
-        else:
-            self.set_note("stamps", stamps | dict.fromkeys(map(_to_folder_value, partitions), stamp))
+        self.set_note("stamps", stamped(self.stamps(), partitions))
 
     def _require_own_folder(self) -> None:
         if not files.exists(self.spark, self._meta) and files.names_in(self.spark, self.path, limit=1):
@@ -248,8 +210,9 @@ class Table:
         return placed.sortWithinPartitions(*order).withColumns(dict(self.generated)).select(*rows.columns)
 
     def _write(self, arranged: DataFrame, mode: str, overwrite_mode: str) -> None:
-        writer = arranged.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partition_by).parquet(self.path)
+        # A commit publishes all finished tasks with its attempt number, by default also those of a killed writer.
+        options = {"partitionOverwriteMode": overwrite_mode, "mapreduce.job.application.attempt.id": randbelow(2**31)}
+        arranged.write.mode(mode).options(**options).partitionBy(self.partition_by).parquet(self.path)
 
     def _overwrite(self, arranged: DataFrame, partitions: Collection[Partition]) -> None:
         if not partitions:

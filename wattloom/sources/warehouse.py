@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.identifiers import event_key
 from wattloom.functions.times import at, date_of, naive_utc
+from wattloom.sources.partitions import Partition
 from wattloom.sources.scratch import scratch_folder
-from wattloom.sources.table import Partition, Table
+from wattloom.sources.table import Table
 
 _DEVICE_ORDER = ("building_id", "device_id")
 _EVENT_ORDER = (*_DEVICE_ORDER, "status_normalized")
