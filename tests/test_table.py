@@ -72,7 +72,9 @@ def test_replaced_partitions_without_new_rows_become_empty(table, rows):
 
 def test_an_upsert_moves_a_row_to_its_new_partition(table, rows):
     table.upsert(rows((MONDAY, 1), (None, 2)), ["key"])
-    assert table.upsert(rows((TUESDAY, 2)), ["key"]) == {None, TUESDAY}
+    untouched = data_files(table, MONDAY)
+    table.upsert(rows((TUESDAY, 2)), ["key"])
+    assert data_files(table, MONDAY) == untouched
     assert values(table.read(), "event_date", "key") == [(date(2026, 1, 5), 1), (date(2026, 1, 6), 2)]
 
 

@@ -26,7 +26,8 @@ UPLOAD = ("file_name", "uploaded_at")
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 WATCH_OPTIONS = {"maxFileAge": "36500d"}
 
-_BLOCK = ["file_name", "first_line", "modified_at", "block_start"]
+# The fields of Spark's file metadata that identify a stretch of a file.
+_BLOCK = ["file_path", "file_modification_time", "file_block_start"]
 _LONGEST_FOLDER_NAME = 200
 _PART_FOLDER = r"/upload=([^/@]*)@(-?[0-9]+)/[^/]+\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -96,14 +97,14 @@ def land_lines(lines: DataFrame, landing_dir: str, lines_per_part: int = 100_000
 
 
 def _file_columns(spark: SparkSession, landing_dir: str) -> list[Column]:
-    """``file_name``, ``first_line`` and ``modified_at`` of the file that a scanned row comes from."""
-    uri = F.col("_metadata.file_path")
+    """``file_name``, ``first_line`` and ``modified_at`` from the fields of Spark's file metadata."""
+    uri = F.col("file_path")
     root = files.absolute_uri_path(spark, landing_dir).rstrip("/") + "/"
     within_root = F.substr(uri, F.instr(uri, root) + len(root))
     plain_name = F.url_decode(F.replace(within_root, F.lit("+"), F.lit("%2B")))
     first_line = F.regexp_extract(uri, _PART_FOLDER, 2).try_cast("long")
     part_name = _from_folder_name(F.regexp_extract(uri, _PART_FOLDER, 1))
-    since_epoch = F.lit(TICK) * F.unix_micros("_metadata.file_modification_time")
+    since_epoch = F.lit(TICK) * F.unix_micros("file_modification_time")
     return [
         F.when(first_line.isNull(), plain_name).otherwise(part_name).alias("file_name"),
         F.coalesce(first_line, F.lit(1)).alias("first_line"),
@@ -124,29 +125,27 @@ def list_uploads(spark: SparkSession, landing_dir: str, folders: str = "") -> Da
     return (
         reader.load(f"{files.escape_glob(landing_dir)}/{folders}")
         .where(_is_complete())
+        .select("path", "_metadata.file_path", "_metadata.file_modification_time")
         .select("path", *_file_columns(spark, landing_dir))
         .groupBy("file_name")
         .agg(F.max("modified_at").alias("uploaded_at"), F.collect_list("path").alias("paths"))
     )
 
 
-def _located(text: DataFrame, landing_dir: str) -> DataFrame:
-    return text.where(_is_complete()).select(
-        *_file_columns(text.sparkSession, landing_dir),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+def _located(text: DataFrame) -> DataFrame:
+    block = [f"_metadata.{name}" for name in _BLOCK]
+    return text.where(_is_complete()).select(*block, F.col("value").alias("line_text"))
 
 
-def scan_lines(spark: SparkSession, landing_dir: str, paths: Sequence[str]) -> DataFrame:
-    """The lines of the files at ``paths`` in ``landing_dir``, for :func:`parsed_uploads`."""
-    return _located(spark.read.options(**_TEXT_OPTIONS).text([files.escape_glob(path) for path in paths]), landing_dir)
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of the files at ``paths``, for :func:`parsed_uploads`."""
+    return _located(spark.read.options(**_TEXT_OPTIONS).text([files.escape_glob(path) for path in paths]))
 
 
 def watch_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of the files that appear in ``landing_dir``, as a stream of batches for :func:`parsed_uploads`."""
     reader = spark.readStream.options(**WATCH_OPTIONS, **_TEXT_OPTIONS)
-    return _located(reader.text(landing_dir), landing_dir)
+    return _located(reader.text(landing_dir))
 
 
 @dataclass(frozen=True)
@@ -162,9 +161,9 @@ class ParsedUploads:
     blocks: DataFrame
 
 
-def _block_summaries(parsed: DataFrame) -> DataFrame:
+def _block_summaries(parsed: DataFrame, landing_dir: str) -> DataFrame:
     upload = Window.partitionBy("file_name")
-    part_so_far = Window.partitionBy("file_name", "first_line").orderBy("block_start")
+    part_so_far = Window.partitionBy("file_name", "first_line").orderBy("file_block_start")
     lines_before = F.sum("lines").over(part_so_far) - F.col("lines")
     return (
         parsed.groupBy(*_BLOCK)
@@ -175,6 +174,7 @@ def _block_summaries(parsed: DataFrame) -> DataFrame:
             F.count_if(is_bad()).alias("bad"),
             F.collect_set(date_of(F.col("timestamp"))).alias("event_dates"),
         )
+        .select("*", *_file_columns(parsed.sparkSession, landing_dir))
         .withColumns({"uploaded_at": F.max("modified_at").over(upload), "bad_lines": F.sum("bad").over(upload)})
         .withColumn("shift", F.col("first_line") + lines_before - F.col("start"))
         .drop("start", "lines", "bad")
@@ -182,7 +182,7 @@ def _block_summaries(parsed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def parsed_uploads(scanned: DataFrame) -> Iterator[ParsedUploads]:
+def parsed_uploads(scanned: DataFrame, landing_dir: str) -> Iterator[ParsedUploads]:
     """Parse freshly ``scanned`` lines once and number them, for use within the ``with`` statement.
 
     A large file is read in blocks by many tasks; a line's number is its position in its block plus
@@ -190,7 +190,7 @@ def parsed_uploads(scanned: DataFrame) -> Iterator[ParsedUploads]:
     """
     with (
         materialized(parse_lines(scanned.withColumn("position", F.monotonically_increasing_id()))) as parsed,
-        materialized(_block_summaries(parsed)) as blocks,
+        materialized(_block_summaries(parsed, landing_dir)) as blocks,
     ):
         line_no = (F.col("position") + F.col("shift")).alias("line_no")
         columns = [*UPLOAD, line_no, "bad_lines", "outcome", *READING_COLUMNS, "rejected_text"]

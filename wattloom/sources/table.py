@@ -163,17 +163,16 @@ class Table:
         self.set_note("schema", pending["schema"])
         self.set_note("rewrite", None)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[Partition]:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add each of ``rows`` in place of the stored row with its key, whichever partition that is in.
 
-        Only partitions that gain or lose a row are rewritten; they are returned.
+        Only partitions that gain or lose a row are rewritten.
         """
         self.create_if_absent(rows.schema)
         with materialized(rows.drop(*self.generated), self.spark) as given:
             incoming = given.withColumns(dict(self.generated)).select(*rows.columns)
             touched = self.partitions_of(incoming.unionByName(with_keys_of(self.read(), incoming, keys)))
             self.rewrite(upsert(self.read(touched), incoming, keys), touched)
-        return touched
 
     def note(self, name: str):
         """A small JSON value kept with the table, or ``None``."""
