@@ -1,6 +1,7 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -153,3 +154,10 @@ def test_intermediate_results_go_to_the_shared_folder_and_are_given_back(spark,
         assert path.is_relative_to(shared_folder(spark).removeprefix("file:"))
         assert path.exists()
     assert not path.exists()
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
