@@ -12,7 +12,6 @@ def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] |
     """A session sized for one machine. On a cluster, use the session that spark-submit configures."""
     defaults = {
         "spark.driver.memory": memory,
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
