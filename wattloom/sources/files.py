@@ -44,6 +44,12 @@ def absolute_uri_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with scheme and host, which means the same to every process."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON value at ``path``, in place of any earlier one."""
     file_system, location = _resolve(spark, path)
