@@ -6,13 +6,18 @@ html), ``benchmark`` (item_id, text) or ``labels`` (doc_id, toxic), each as ``<n
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.decontamination import benchmark_overlap
 from wattloom.llm.documents import is_held_out, read_corpus_table
 from wattloom.llm.language import fit_languages, identify_language
+from wattloom.llm.licenses import scan_licenses
+from wattloom.llm.mixing import mix
+from wattloom.llm.recipes import BALANCED, domain_language_source
+from wattloom.llm.secrets import RULES, find_secrets, infer_formats, label_tokens
 from wattloom.llm.simhash import near_duplicate_groups
+from wattloom.llm.toxicity import fit_toxicity, score_toxicity
 from wattloom.llm.warc import read_records, write_archive
 from wattloom.sources.scratch import materialize, scratch_folder
 
@@ -64,3 +69,44 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents mixed to the balanced recipe, each once for every epoch that takes it."""
+    return mix(read_corpus_table(spark, data_dir, "documents"), domain_language_source(), BALANCED)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a digest of those that the fixed rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scanned = docs.select("doc_id", find_secrets("text", infer_formats(label_tokens(docs))).alias("found"))
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common licences that each document states, with the passages that state them."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic and its toxic passages, learned without the held-out labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~is_held_out()))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages",
+    )
