@@ -8,7 +8,7 @@ formed within buckets that agree on one of ``radius + 1`` bands of bits, as any
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +71,7 @@ def near_duplicate_groups(
         raise ValueError("radius must be from 0 to 63")
     printed = materialize(docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words).alias("node")))
     distinct = materialize(printed.groupBy("node").agg(F.min("id").alias("first_id")))
-    tile_pairs = pair_tiles(distinct.select(F.col("node").alias("fingerprint")), radius, tile_size)
-    links = tile_pairs.mapInArrow(partial(_compare_tiles, radius), "a long, b long")
-
-    linked = connected_components(links)
+    linked = connected_components(link_fingerprints(distinct.selectExpr("node AS fingerprint"), radius, tile_size))
     names = linked.join(distinct, "node").groupBy("component").agg(F.min("first_id").alias("linked_id"))
     named = distinct.join(linked.join(names, "component"), "node", "left")
     groups = materialize(named.select("node", F.coalesce("linked_id", "first_id").alias("component_id")))
@@ -99,14 +96,19 @@ def drop_near_duplicates(
     return keyed.withColumn("copy", copy).where("copy = 1").join(staying, "key", "left_semi").select("row.*")
 
 
+def link_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Links (a, b) that connect the distinct ``fingerprints`` exactly as all pairs within ``radius`` bits would."""
+    return pair_tiles(fingerprints, radius, tile_size).mapInArrow(partial(_compare_tiles, radius), "a long, b long")
+
+
 def pair_tiles(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """The pairs of tiles (left, right) that may hold a link between two of the distinct ``fingerprints``.
 
     A bucket larger than ``tile_size`` is dealt into shards, and each pair of shards has a join key of its own, so
     the comparisons of a crowded bucket are spread over the cluster.
     """
-    edges = [64 * band // (radius + 1) for band in range(radius + 2)]
-    bands = [F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low) for low, high in zip(edges, edges[1:])]
+    edges = pairwise(64 * band // (radius + 1) for band in range(radius + 2))
+    bands = [F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low) for low, high in edges]
     bucket = ["band", "bits"]
     members = fingerprints.select("fingerprint", F.posexplode(F.array(*bands)).alias(*bucket))
     sizes = members.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
