@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, values
 from tests.comparison import assert_same_rows, run_sql
 from wattloom.defaults import TRAINING_END
 from wattloom.functions.times import at
@@ -167,3 +167,26 @@ def test_joint_scores_find_the_reviewed_faults_without_labels(spark, fleet_dir):
     reviewed = scores.merge(run_sql(LABELS, fleet_dir).to_pandas())
     assert chance_that_faults_rank_higher(reviewed.anomaly_score, reviewed.is_fault) >= 0.8
     assert 0 < scores.is_anomaly.mean() < 0.1
+
+
+def test_similar_devices_are_also_found_in_cells_much_smaller_than_the_fleet(spark, fleet_dir):
+    found = queries.approx_similar_devices(spark, fleet_dir, cell_size=32).toPandas()
+    assert_near_neighbours(found, shapes_of(fleet_dir))
+
+
+def test_a_rare_family_among_many_points_gets_its_own_cluster(spark):
+    place = F.when(F.col("id") == 0, 1000.0).otherwise(F.col("id") % 2 + F.col("id") / 1e6)
+    points = spark.range(20_000).withColumn("vector", F.array(F.col("id") % 2.0, place))
+    assert values(k_means(points, "id", "vector", 3).groupBy("cluster_id").count(), "count") == [1, 9999, 10_000]
+
+
+def test_any_number_of_kinds_is_classified(spark):
+    kinds = 10_001
+    devices = spark.range(2 * kinds).selectExpr("string(id) AS device_id", f"string(id % {kinds}) AS device_kind")
+    events = devices.withColumn("hour", F.explode(F.lit([0, 6, 12, 18]))).selectExpr(
+        "device_id",
+        "make_timestamp_ntz(2026, 1, 1, hour, 0, 0) AS event_timestamp",
+        "2 + xxhash64(device_kind, hour) / 1e19 + hash(device_id, hour) / 1e15 AS energy_consumption_kwh",
+    )
+    found = predict_kinds(events, devices, min_events=4, cell_size=10)
+    assert found.agg(F.count_if(F.col("predicted_kind") == F.col("registered_kind"))).first()[0] == 2 * kinds

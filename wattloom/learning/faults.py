@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import HOUR, at, period_number
 from wattloom.functions.vectors import constant, dot
 from wattloom.learning.accuracy import PREDICTION_DECIMALS
-from wattloom.learning.features import HOUR_KEY, own_features
+from wattloom.learning.features import HOUR_KEY, MAX_TEMPERATURE_CHANGE, own_features
 from wattloom.operators.filters import having
 from wattloom.operators.ranking import GREATEST, first_per_key
 from wattloom.sources.scratch import materialize
@@ -28,14 +28,14 @@ def fault_labels(reviews: DataFrame) -> DataFrame:
     return newest.select(*HOUR_KEY, "is_fault")
 
 
-def with_evidence(hours: DataFrame, events: DataFrame) -> DataFrame:
-    """Add to device-hours the array ``evidence`` that the classifier reads; zeros for an hour without events."""
+def with_evidence(hours: DataFrame, own: DataFrame) -> DataFrame:
+    """Add to device-hours the array ``evidence`` from their ``own`` features; zeros for an hour without events."""
     in_time = Window.partitionBy("device_id").orderBy(period_number(F.col("event_hour"), HOUR))
     around = in_time.rangeBetween(-_CONTEXT_HOURS, _CONTEXT_HOURS)
     symptoms = ("energy_change", "temperature_change", "frozen_meter")
     context = {f"lasting_{name}": F.avg(name).over(around) for name in symptoms}
     context["usually_frozen"] = F.avg("frozen_meter").over(Window.partitionBy("device_id"))
-    features = own_features(events).withColumns(context)
+    features = own.withColumns(context)
 
     def rise_and_fall(name: str) -> list[Column]:
         bounded = F.tanh(2 * F.col(name))
@@ -64,9 +64,14 @@ def fit_fault_probability(training: DataFrame) -> Column:
     return F.round(1 / (1 + F.exp(-log_odds)), PREDICTION_DECIMALS)
 
 
-def score_reviewed_hours(events: DataFrame, reviews: DataFrame, training_end: datetime) -> DataFrame:
+def score_reviewed_hours(
+    events: DataFrame,
+    reviews: DataFrame,
+    training_end: datetime,
+    max_temperature_change: float = MAX_TEMPERATURE_CHANGE,
+) -> DataFrame:
     """Train on the labelled hours before ``training_end``, and score those from then on beside their labels."""
-    labelled = materialize(with_evidence(fault_labels(reviews), events))
+    labelled = materialize(with_evidence(fault_labels(reviews), own_features(events, max_temperature_change)))
     is_training = F.col("event_hour") < at(training_end)
     probability = fit_fault_probability(labelled.where(is_training))
     return labelled.where(~is_training).select(*HOUR_KEY, "is_fault", probability.alias("fault_probability"))

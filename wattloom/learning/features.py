@@ -21,15 +21,17 @@ NEIGHBOUR_FEATURES = tuple(f"neighbours_{name}" for name in _SHARED)
 # Added to energy before taking ratios, so that an idle device has a finite one.
 _ENERGY_FLOOR_KWH = 0.01
 
-# Broken sensors report extreme temperatures, which shouldn't outweigh everything else.
-_MAX_TEMPERATURE_CHANGE = 15.0
+MAX_TEMPERATURE_CHANGE = 15.0
 
 
-def own_features(events: DataFrame) -> DataFrame:
+def own_features(events: DataFrame, max_temperature_change: float = MAX_TEMPERATURE_CHANGE) -> DataFrame:
     """One row per device and hour with its ``building_id`` and the :data:`OWN_FEATURES`.
 
     ``energy_change`` is a log ratio and ``temperature_change`` a difference, both to the device's
     median for that hour of day and day type. ``frozen_meter`` is 1 if several readings are all equal.
+
+    A change of temperature counts as ``max_temperature_change`` degrees at most, so that a broken
+    sensor doesn't outweigh everything else. Infinity leaves it as it is.
     """
     energy, hour = F.col("energy_consumption_kwh"), F.col("event_hour")
     hours = (
@@ -50,7 +52,7 @@ def own_features(events: DataFrame) -> DataFrame:
         usual = F.median(name).over(Window.partitionBy("hour_of_day", "is_weekend", "device_id"))
         return F.coalesce(F.col(name) - usual, F.lit(0.0))
 
-    limit = F.lit(_MAX_TEMPERATURE_CHANGE)
+    limit = F.lit(max_temperature_change)
     changes = {
         "energy_change": change("energy"),
         "temperature_change": F.greatest(-limit, F.least(limit, change("temperature"))),

@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.vectors import constant, mean_vector, squared_distance
+from wattloom.functions.vectors import mean_vector, squared_distance
 from wattloom.learning.shapes import HOURS_PER_DAY, mean_by_hour, relative_to_mean
 from wattloom.operators.filters import having
+from wattloom.operators.merge import stack
+from wattloom.operators.neighbours import in_cells
 from wattloom.sources.scratch import materialize
 
-# The model holds one shape per kind and is sent to every task.
-MAX_KINDS = 10_000
 
-
-def predict_kinds(events: DataFrame, registry: DataFrame, min_events: int = 192) -> DataFrame:
+def predict_kinds(events: DataFrame, registry: DataFrame, min_events: int = 192, cell_size: int = 32) -> DataFrame:
     """The registered and the predicted kind of every device with at least ``min_events`` usable events.
 
     A device gets the kind whose mean shape is nearest. Its own shape is taken out of its registered
     kind's mean first, so every prediction is a leave-one-out one and can be used to audit that label.
+
+    Kinds are typed by hand, so there may be any number of them. A device is compared with those in its
+    cells of a forest grown on the kinds' means: with all of them, if there are at most ``cell_size``.
     """
     energy, shape, registered = "energy_consumption_kwh", F.col("shape"), F.col("registered_kind")
     # An hour in which the device never reported is taken to be an average one.
@@ -32,19 +34,23 @@ def predict_kinds(events: DataFrame, registry: DataFrame, min_events: int = 192)
     )
     kinds = (
         having(devices, "registered_kind")
-        .groupBy(registered.alias("kind"))
-        .agg(F.count("*").alias("devices"), mean_vector(shape, HOURS_PER_DAY).alias("centre"))
-        .take(MAX_KINDS + 1)
+        .groupBy(registered.alias("id"))
+        .agg(mean_vector(shape, HOURS_PER_DAY).alias("vector"), F.count("*").alias("devices"))
     )
-    if len(kinds) > MAX_KINDS:
-        raise ValueError(f"the registry has more than {MAX_KINDS} device kinds, so they can't be class labels")
+    guests = devices.select(F.col("device_id").alias("id"), shape.alias("vector"), registered)
+    placed = in_cells(stack([materialize(kinds), guests]).withColumn("is_member", F.isnotnull("devices")), cell_size)
+    listed = F.collect_list(F.struct("id", "vector", "devices")).alias("kinds")
+    cells = materialize(placed.where("is_member").groupBy("cell").agg(listed))
 
     def candidate(kind: Column) -> Column:
         # Without one of its n members, a mean lies n / (n - 1) times as far from that member.
-        stretch = F.when(kind.kind == registered, F.try_divide(kind.devices, kind.devices - 1)).otherwise(1.0)
-        distance = F.sqrt(squared_distance(shape, kind.centre)) * stretch
-        return F.when(stretch.isNotNull(), F.struct(distance.alias("distance"), kind.kind.alias("kind")))
-
-    model = constant([kind.asDict() for kind in kinds], "array<struct<kind:string,devices:long,centre:array<double>>>")
-    nearest = F.array_min(F.transform(model, candidate))
-    return devices.select("device_id", registered, nearest.kind.alias("predicted_kind"))
+        stretch = F.when(kind.id == registered, F.try_divide(kind.devices, kind.devices - 1)).otherwise(1.0)
+        distance = F.sqrt(squared_distance(F.col("vector"), kind.vector)) * stretch
+        return F.when(stretch.isNotNull(), F.struct(distance.alias("distance"), kind.id.alias("kind")))
+
+    return (
+        placed.where("NOT is_member")
+        .join(cells, "cell", "left")
+        .groupBy(F.col("id").alias("device_id"), registered)
+        .agg(F.min(F.array_min(F.transform("kinds", candidate))).kind.alias("predicted_kind"))
+    )

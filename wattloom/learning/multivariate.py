@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.learning.accuracy import PREDICTION_DECIMALS
-from wattloom.learning.features import HOUR_KEY, NEIGHBOUR_FEATURES, OWN_FEATURES, own_features, with_neighbour_features
+from wattloom.learning.features import (
+    HOUR_KEY,
+    MAX_TEMPERATURE_CHANGE,
+    NEIGHBOUR_FEATURES,
+    OWN_FEATURES,
+    own_features,
+    with_neighbour_features,
+)
 from wattloom.sources.scratch import materialize
 
 FEATURES = (*OWN_FEATURES, *NEIGHBOUR_FEATURES)
@@ -58,12 +65,14 @@ class NormalBehaviour:
         )
 
 
-def joint_anomalies(events: DataFrame, threshold: float = 6.0, refits: int = 2) -> DataFrame:
+def joint_anomalies(
+    events: DataFrame, threshold: float = 6.0, refits: int = 2, max_temperature_change: float = MAX_TEMPERATURE_CHANGE
+) -> DataFrame:
     """Score every device-hour, and flag those at least ``threshold`` away from normal.
 
     The model is refitted without the hours it flags, so that anomalies don't widen what counts as normal.
     """
-    hours = materialize(with_neighbour_features(own_features(events)))
+    hours = materialize(with_neighbour_features(own_features(events, max_temperature_change)))
     score = F.col("anomaly_score")
     normal = NormalBehaviour.fit(hours)
     for _ in range(refits):

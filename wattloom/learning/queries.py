@@ -17,6 +17,7 @@ from wattloom.learning.multivariate import joint_anomalies
 from wattloom.learning.shapes import shape_families, similar_devices
 from wattloom.learning.temperature import temperature_lines
 from wattloom.models.queries import events_of, hourly_of
+from wattloom.operators.neighbours import CELL_SIZE
 from wattloom.sources.dataset import read_table
 
 log = logging.getLogger(__name__)
@@ -32,9 +33,9 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_families(hourly_of(spark, data_dir))
 
 
-def approx_similar_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_devices(spark: SparkSession, data_dir: str, *, cell_size: int = CELL_SIZE) -> DataFrame:
     """Five peers with a similar load shape for each device, to benchmark it against."""
-    return similar_devices(hourly_of(spark, data_dir))
+    return similar_devices(hourly_of(spark, data_dir), cell_size=cell_size)
 
 
 def hourly_energy_forecast(spark: SparkSession, data_dir: str, *, start: datetime = defaults.TRAINING_END) -> DataFrame:

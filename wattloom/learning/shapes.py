@@ -7,7 +7,7 @@ from wattloom.functions.vectors import let, mean_of
 from wattloom.models.rollups import DEVICE_HOUR
 from wattloom.operators.clustering import k_means
 from wattloom.operators.filters import having
-from wattloom.operators.neighbours import nearest_neighbours
+from wattloom.operators.neighbours import CELL_SIZE, nearest_neighbours
 
 HOURS_PER_DAY = 24
 _NOON = 12
@@ -44,7 +44,10 @@ def shape_families(hourly: DataFrame, families: int = 5) -> DataFrame:
     return k_means(load_shapes(hourly), "device_id", "shape", families, axis=_NOON)
 
 
-def similar_devices(hourly: DataFrame, peers: int = 5) -> DataFrame:
-    """For each device, the ``peers`` devices of the whole fleet with about the most similar load shape."""
-    nearest = nearest_neighbours(load_shapes(hourly), "device_id", "shape", peers)
+def similar_devices(hourly: DataFrame, peers: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
+    """For each device, the ``peers`` devices of the whole fleet with about the most similar load shape.
+
+    Devices are compared exactly within overlapping cells of ``cell_size``; larger ones are slower and more accurate.
+    """
+    nearest = nearest_neighbours(load_shapes(hourly), "device_id", "shape", peers, cell_size)
     return nearest.withColumnRenamed("peer", "peer_device_id")

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.vectors import constant, mean_vector, squared_distance
 from wattloom.sources.scratch import materialize
 
-_SEED_POINTS = 256
 _SEEDED_STARTS = 3
-_MAX_STEPS = 200
 _SETTLED = 1e-4
 
 Centres = list[list[float]]
@@ -44,13 +42,22 @@ def _nearest(vector: Column, centres: Column) -> Column:
     return F.array_min(F.transform(centres, candidate))
 
 
-def _spread_out(seeds: np.ndarray, clusters: int, random: np.random.Generator) -> Centres:
-    """The k-means++ choice: each further centre is drawn in proportion to its squared distance from the others."""
-    chosen = [seeds[random.integers(len(seeds))]]
-    while len(chosen) < clusters:
-        squared = np.min([((seeds - centre) ** 2).sum(axis=1) for centre in chosen], axis=0)
-        chosen.append(seeds[np.argmax(squared / random.exponential(size=len(seeds)))])
-    return np.array(chosen).tolist()
+def _per_start(points: DataFrame, vector: Column, starts: list[Centres]) -> DataFrame:
+    """Every point once for each ``start``, with its ``nearest`` centre there."""
+    listed = F.posexplode(constant(starts, "array<array<array<double>>>")).alias("start", "centres")
+    return points.select("*", listed).withColumn("nearest", _nearest(vector, F.col("centres")))
+
+
+def _spread_out(points: DataFrame, key: str, vector: Column, clusters: int) -> list[Centres]:
+    """Starts by k-means++: each centre is drawn from all points, by its squared distance from the earlier ones."""
+    starts: list[Centres] = [[] for _ in range(_SEEDED_STARTS)]
+    for draw in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, "start", F.lit(draw)), 12) + 0.5) / 2.0**52
+        chance = F.struct(F.coalesce("nearest.squared", F.lit(1.0)) / -F.log(uniform), key)
+        drawn = _per_start(points, vector, starts).groupBy("start").agg(F.max_by(vector, chance))
+        for start, centre in drawn.collect():
+            starts[start].append(centre)
+    return [centres for centres in starts if centres]
 
 
 def _equal_shares(points: DataFrame, vector: Column, length: int, axis: int, clusters: int) -> Centres:
@@ -64,8 +71,7 @@ def _equal_shares(points: DataFrame, vector: Column, length: int, axis: int, clu
 def _advance(points: DataFrame, vector: Column, starts: list[Centres]) -> list[_Step]:
     """One step of Lloyd's algorithm for each of ``starts``."""
     totals = (
-        points.select(vector, F.posexplode(constant(starts, "array<array<array<double>>>")).alias("start", "centres"))
-        .withColumn("nearest", _nearest(vector, F.col("centres")))
+        _per_start(points, vector, starts)
         .groupBy("start", "nearest.cluster")
         .agg(mean_vector(vector, len(starts[0][0])).alias("mean"), F.sum("nearest.squared").alias("cost"))
         .collect()
@@ -82,20 +88,17 @@ def k_means(points: DataFrame, key: str, vector: str, clusters: int, axis: int =
     """``key``, ``cluster_id`` and the ``distance`` of each point from its cluster's mean.
 
     One start cuts the points into equal groups along ``axis``, so the result is never worse than that.
+    Every start is improved until it has settled, as it must: each step lowers its cost.
     """
     points, position = materialize(points.select(key, vector)), F.col(vector)
-    seeds = np.array([row[vector] for row in points.orderBy(F.xxhash64(key), key).limit(_SEED_POINTS).collect()])
     best = _Step([], [], 0.0)
-    if len(seeds):
-        moving = [_spread_out(seeds, clusters, np.random.default_rng(seed)) for seed in range(_SEEDED_STARTS)]
-        moving.append(_equal_shares(points, position, seeds.shape[1], axis, clusters))
+    if moving := _spread_out(points, key, position, clusters):
+        moving.append(_equal_shares(points, position, len(moving[0][0]), axis, clusters))
         finished: list[_Step] = []
-        for steps_left in reversed(range(_MAX_STEPS)):
+        while moving:
             steps = _advance(points, position, moving)
-            finished += [step for step in steps if step.settled or not steps_left]
+            finished += [step for step in steps if step.settled]
             moving = [step.means for step in steps if not step.settled]
-            if not moving:
-                break
         least_cost = min(step.cost for step in finished)
         best = next(step for step in finished if step.cost <= least_cost * (1 + 1e-9))
 

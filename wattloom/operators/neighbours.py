@@ -17,6 +17,7 @@ from wattloom.functions.vectors import difference, dot
 from wattloom.operators.ranking import SMALLEST, top_per_key
 from wattloom.sources.scratch import materialize
 
+CELL_SIZE = 512
 _MAX_CUTS = 4
 
 # Scales a 64-bit hash to a nudge that parts equal points and no others.
@@ -35,30 +36,39 @@ def _split_plan(points: int, cell_size: int) -> list[int]:
 def _split(placed: DataFrame, parts: int) -> DataFrame:
     chance = F.xxhash64("cell", "id")
     direction = difference(F.min_by("vector", chance), F.max_by("vector", chance))
-    lines = materialize(placed.groupBy("cell").agg(direction.alias("direction")))
+    lines = materialize(placed.where("is_member").groupBy("cell").agg(direction.alias("direction")))
     position = dot(F.col("vector"), F.col("direction")) + chance * _NUDGE
     projected = placed.join(lines, "cell").withColumn("position", position)
     quantiles = F.percentile_approx("position", [part / parts for part in range(1, parts)])
-    cuts = materialize(projected.groupBy("cell").agg(quantiles.alias("cuts")))
-    part = F.size(F.filter("cuts", lambda cut: cut < F.col("position")))
-    return materialize(projected.join(cuts, "cell").select("id", "vector", F.xxhash64("cell", part).alias("cell")))
+    cuts = materialize(projected.where("is_member").groupBy("cell").agg(quantiles.alias("cuts")))
+    child = F.xxhash64("cell", F.size(F.filter("cuts", lambda cut: cut < F.col("position"))))
+    return materialize(projected.join(cuts, "cell").withColumn("cell", child).select(*placed.columns))
 
 
-def nearest_neighbours(points: DataFrame, key: str, vector: str, count: int, cell_size: int = 512) -> DataFrame:
-    """``count`` other points near each point: ``key``, ``peer_rank``, ``peer`` and their true ``distance``.
+def in_cells(points: DataFrame, cell_size: int) -> DataFrame:
+    """Each of the stored ``points`` (id, vector, is_member) once for every tree, with its ``cell`` there.
 
-    The result is exact for up to ``cell_size`` points.
+    The trees are grown on the members, of which a cell has about ``cell_size`` at most. Other points are only led to
+    their cells, where the members nearest to them are likely to be.
     """
-    if cell_size < 4 * (count + 1):
-        raise ValueError(f"cells of {cell_size} points are too small to find {count} neighbours in")
-    points = materialize(points.select(F.col(key).alias("id"), F.col(vector).alias("vector")))
-    plan = _split_plan(points.count(), cell_size)
-
+    plan = _split_plan(points.where("is_member").count(), cell_size)
     # Every level can part true neighbours, so deeper forests get more trees.
     trees = 3 + 2 * len(plan) if plan else 1
     placed = points.withColumn("cell", F.explode(F.sequence(F.lit(1), F.lit(trees))))
     for parts in plan:
         placed = _split(placed, parts)
+    return placed
+
+
+def nearest_neighbours(points: DataFrame, key: str, vector: str, count: int, cell_size: int = CELL_SIZE) -> DataFrame:
+    """``count`` other points near each point: ``key``, ``peer_rank``, ``peer`` and their true ``distance``.
+
+    The result is exact for up to ``cell_size`` points.
+    """
+    if cell_size < 4 * (count + 1):
+        raise ValueError(f"cells of {cell_size} points are too small to find {count} neighbours in")
+    members = points.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.lit(True).alias("is_member"))
+    placed = in_cells(materialize(members), cell_size)
 
     def nearest_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
         ids, vectors = cell["id"].to_numpy(), np.stack(cell["vector"])
@@ -71,7 +81,7 @@ def nearest_neighbours(points: DataFrame, key: str, vector: str, count: int, cel
         distances = np.linalg.norm(vectors[own] - vectors[peers], axis=1)
         return pd.DataFrame({"id": ids[own], "peer": ids[peers], "distance": distances})
 
-    id_type = points.schema["id"].dataType.simpleString()
+    id_type = members.schema["id"].dataType.simpleString()
     found = placed.groupBy("cell").applyInPandas(nearest_in_cell, f"id {id_type}, peer {id_type}, distance double")
     candidates = found.repartition("id").groupBy("id", "peer").agg(F.min("distance").alias("distance"))
     nearest = top_per_key(candidates, ["id"], {"distance": SMALLEST, "peer": SMALLEST}, count, "peer_rank")
