@@ -19,7 +19,7 @@ from wattloom.schemas import DATASET_TABLES
 START = datetime(2025, 3, 8, 20)
 HOUR = timedelta(hours=1)
 
-any_span = pytest.mark.parametrize("span", [timedelta(minutes=7), 6 * HOUR, timedelta(days=3650)])
+any_span = pytest.mark.parametrize("span", [timedelta(minutes=7), 6 * HOUR, timedelta(days=3650), sequences.OWN_SPAN])
 
 
 def _series(seed: int, length: int) -> list[tuple]:
@@ -35,7 +35,8 @@ SERIES = {"hot": _series(1, 400), "other": _series(2, 30), "single": _series(3,
 def rows(spark):
     flat = [(key, *row) for key, series in SERIES.items() for row in series]
     random.Random(4).shuffle(flat)
-    return frame(spark, flat, "key string, time timestamp_ntz, value string")
+    given = frame(spark, flat, "key string, time timestamp_ntz, value string")
+    return sequences.with_spans(given, given, ["key"], "time", rows_per_slice=3)
 
 
 def neighbours() -> list[tuple]:
@@ -46,11 +47,12 @@ def neighbours() -> list[tuple]:
     ]
 
 
-def test_the_span_shrinks_with_the_densest_key(spark):
+def test_only_a_crowded_key_gets_a_shorter_span(spark):
     times = [("hot", START + timedelta(seconds=second)) for second in range(600)] + [("quiet", START), ("hot", None)]
     dense = frame(spark, times, "key string, time timestamp_ntz")
-    spans = [sequences.span_for(dense, ["key"], "time", rows_per_slice) for rows_per_slice in (600, 100, 1)]
-    assert spans == [6 * HOUR, HOUR, timedelta(seconds=36)]
+    sized = [sequences.with_spans(dense, dense, ["key"], "time", rows_per_slice) for rows_per_slice in (600, 100, 1)]
+    spans = [dict(values(each, "key", sequences.OWN_SPAN)) for each in sized]
+    assert spans == [{"hot": seconds, "quiet": 21_600} for seconds in (21_600, 100, 1)]
 
 
 @any_span

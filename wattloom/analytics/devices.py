@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.cleaning import STATUSES, UNKNOWN
 from wattloom.functions.times import HOUR, MINUTE, SLOT, seconds_between, whole_units_between
-from wattloom.models.status import Timelines
 from wattloom.operators.filters import having
-from wattloom.operators.sequences import equal_value_runs, with_next, with_next_within, with_trailing_count
+from wattloom.operators.sequences import OWN_SPAN, equal_value_runs, with_next, with_next_within, with_trailing_count
 
 _DEVICE, _TIME, _STATUS = ["device_id"], "event_timestamp", "status_normalized"
 
 
-def daily_availability(timelines: Timelines, max_duration: timedelta = SLOT) -> DataFrame:
+def daily_availability(timelines: DataFrame, max_duration: timedelta = SLOT) -> DataFrame:
     """Seconds in each status per device and day, and the online share of those in a known status.
 
     A status lasts until the next event but ``max_duration`` at most, so silence counts nowhere.
@@ -26,7 +25,7 @@ def daily_availability(timelines: Timelines, max_duration: timedelta = SLOT) ->
         for status in STATUSES
     ]
     return (
-        with_next_within(timelines.events, _DEVICE, _TIME, [_TIME], max_duration, timelines.span)
+        with_next_within(timelines, _DEVICE, _TIME, [_TIME], max_duration, OWN_SPAN)
         .withColumn("seconds", duration)
         .groupBy("device_id", "event_date")
         .agg(*totals)
@@ -34,13 +33,13 @@ def daily_availability(timelines: Timelines, max_duration: timedelta = SLOT) ->
     )
 
 
-def flapping(timelines: Timelines, period: timedelta = 6 * HOUR, min_burst: int = 8) -> DataFrame:
+def flapping(timelines: DataFrame, period: timedelta = 6 * HOUR, min_burst: int = 8) -> DataFrame:
     """The devices that switched between online and offline at least ``min_burst`` times within ``period``."""
-    known, flips_next = timelines.events.where(F.col(_STATUS) != UNKNOWN), F.col("next")[_STATUS] != F.col(_STATUS)
-    before_flips = with_next(known, _DEVICE, _TIME, [_TIME, _STATUS], flips_next, timelines.span)
-    flips = before_flips.select("device_id", F.col("next")[_TIME].alias("flipped_at"))
+    known, flips_next = timelines.where(F.col(_STATUS) != UNKNOWN), F.col("next")[_STATUS] != F.col(_STATUS)
+    before_flips = with_next(known, _DEVICE, _TIME, [_TIME, _STATUS], flips_next, OWN_SPAN)
+    flips = before_flips.select("device_id", OWN_SPAN, F.col("next")[_TIME].alias("flipped_at"))
     return (
-        with_trailing_count(flips, _DEVICE, "flipped_at", period, "burst", timelines.span)
+        with_trailing_count(flips, _DEVICE, "flipped_at", period, "burst", OWN_SPAN)
         .groupBy("device_id")
         .agg(
             F.max("burst").alias("max_burst"),
@@ -51,11 +50,11 @@ def flapping(timelines: Timelines, period: timedelta = 6 * HOUR, min_burst: int
     )
 
 
-def silences(timelines: Timelines, longer_than: timedelta = HOUR) -> DataFrame:
+def silences(timelines: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     """The stretches between consecutive events of a device, with its status on either side."""
     start, end = F.col(_TIME), F.col("next")[_TIME]
     is_gap = end - start > longer_than
-    return with_next(timelines.events, _DEVICE, _TIME, [_TIME, _STATUS], is_gap, timelines.span).select(
+    return with_next(timelines, _DEVICE, _TIME, [_TIME, _STATUS], is_gap, OWN_SPAN).select(
         "device_id",
         start.alias("gap_start"),
         end.alias("gap_end"),
@@ -65,21 +64,21 @@ def silences(timelines: Timelines, longer_than: timedelta = HOUR) -> DataFrame:
     )
 
 
-def stuck_meters(timelines: Timelines, min_events: int = 8) -> DataFrame:
+def stuck_meters(timelines: DataFrame, min_events: int = 8) -> DataFrame:
     """The runs in which a device repeats exactly one energy value. Events without energy don't end a run."""
     energy = "energy_consumption_kwh"
-    metered = having(timelines.events, energy)
-    runs = equal_value_runs(metered, _DEVICE, _TIME, energy, min_length=min_events, span=timelines.span)
+    metered = having(timelines, energy)
+    runs = equal_value_runs(metered, _DEVICE, _TIME, energy, min_length=min_events, span=OWN_SPAN)
     return runs.select(
         "device_id", "run_start", "run_end", F.col("run_length").alias("events"), F.col(energy).alias("energy_kwh")
     )
 
 
-def moves(timelines: Timelines) -> DataFrame:
+def moves(timelines: DataFrame) -> DataFrame:
     """Every time that a device reported from another building than before. Events without one are passed over."""
     building, following = F.col("building_id"), F.col("next")
-    placed, moves_next = having(timelines.events, "building_id"), following.building_id != building
-    return with_next(placed, _DEVICE, _TIME, [_TIME, "building_id"], moves_next, timelines.span).select(
+    placed, moves_next = having(timelines, "building_id"), following.building_id != building
+    return with_next(placed, _DEVICE, _TIME, [_TIME, "building_id"], moves_next, OWN_SPAN).select(
         "device_id",
         following[_TIME].alias("moved_at"),
         building.alias("from_building_id"),

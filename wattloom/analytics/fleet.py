@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.cleaning import OFFLINE
 from wattloom.functions.times import HOUR, SLOT, TICK, date_of, floor_time
 from wattloom.models.rollups import DEVICE
-from wattloom.models.runs import numbered_runs, start_times
+from wattloom.models.runs import run_count, start_times
 from wattloom.operators.filters import having
 from wattloom.operators.intervals import with_marks_passed
 from wattloom.operators.ranking import GREATEST, first_per_key
@@ -61,10 +61,10 @@ def daily_status_counts(
     )
 
 
-def energy_by_status_on_record(events: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+def energy_by_status_on_record(events: DataFrame, changes: DataFrame, runs: DataFrame) -> DataFrame:
     """Events and energy per building, by the status on record at the event's time and the status it reported.
 
-    ``versions`` can change only at the starts in ``runs``. Events are therefore summed per device and
+    The record ``changes`` only at the starts in ``runs``. Events are therefore summed per device and
     run first, and the as-of lookup becomes an equi-join of those sums.
     """
     figures = [F.sum("events").alias("events"), F.sum("energy_kwh").alias("energy_kwh")]
@@ -74,15 +74,10 @@ def energy_by_status_on_record(events: DataFrame, versions: DataFrame, runs: Dat
         .agg(F.count("*").alias("events"), F.sum("energy_consumption_kwh").alias("energy_kwh"))
     )
     next_run = F.lead("run_no").over(Window.partitionBy("device_id").orderBy("run_no"))
-    last_run = F.coalesce(next_run - 1, start_times(runs).agg(F.count("*")).scalar())
-    on_record = (
-        versions.join(numbered_runs(runs), F.col("valid_from") == F.col("started_at"))
-        .withColumn("last_run", last_run)
-        .select(
-            "device_id",
-            F.explode(F.sequence("run_no", "last_run")).alias("run_no"),
-            F.col("status_normalized").alias("recorded_status"),
-        )
+    on_record = changes.withColumn("last_run", F.coalesce(next_run - 1, run_count(runs))).select(
+        "device_id",
+        F.explode(F.sequence("run_no", "last_run")).alias("run_no"),
+        F.col("status_normalized").alias("recorded_status"),
     )
     matched = per_run.join(on_record, ["device_id", "run_no"], "left")
     return matched.groupBy("building_id", "recorded_status", "reported_status").agg(*figures)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom import defaults
 from wattloom.analytics import anomalies, changes, devices, energy, fleet, sketches
 from wattloom.models.anomalies import hourly_anomalies
-from wattloom.models.history import replayed_snapshots
+from wattloom.models.history import recorded_changes
 from wattloom.models.queries import events_of, hourly_of
 from wattloom.models.rollups import building_energy
-from wattloom.models.status import Timelines, device_timelines
+from wattloom.models.status import device_timelines
 from wattloom.sources.dataset import read_readings, read_table
 from wattloom.sources.warehouse import Warehouse
 
 
-def _timelines(spark: SparkSession, data_dir: str) -> Timelines:
+def _timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_timelines(read_readings(spark, data_dir))
 
 
@@ -59,8 +59,8 @@ def fleet_status_by_day(
 def energy_by_recorded_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and energy by the status that the scheduled snapshots had on record, and the status reported."""
     runs = read_table(spark, data_dir, "scheduled_runs")
-    versions = replayed_snapshots(read_readings(spark, data_dir), runs)
-    return fleet.energy_by_status_on_record(events_of(spark, data_dir), versions, runs)
+    changes = recorded_changes(read_readings(spark, data_dir), runs)
+    return fleet.energy_by_status_on_record(events_of(spark, data_dir), changes, runs)
 
 
 def energy_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,51 +4,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.models.events import as_events
-from wattloom.models.runs import numbered_runs, with_first_run
-from wattloom.models.status import LATEST_READING, Timelines, as_states
+from wattloom.models.runs import numbered_runs, run_count, with_first_run
+from wattloom.models.status import LATEST_READING, as_states
 from wattloom.operators.filters import having
 from wattloom.operators.ranking import best_first, first_per_key
-from wattloom.operators.sequences import equal_value_runs
+from wattloom.operators.sequences import OWN_SPAN, equal_value_runs
 
 
-def replayed_snapshots(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """The versions that a snapshot at every start in ``runs`` would have recorded, from an empty history.
+def recorded_changes(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The changes of state that a snapshot at every start in ``runs`` would have recorded, each with its ``run_no``.
 
     Instead of one pass per run, the readings are reduced once to each device's best new reading per
     run. Such a reading becomes the device's state only if it beats those of all earlier runs.
     """
-    arrivals = with_first_run(having(readings, "device_id"), runs)
+    arrivals = with_first_run(having(readings, "device_id"), runs).where(F.col("run_no") <= run_count(runs))
     best_new = first_per_key(arrivals, ["device_id", "run_no"], LATEST_READING)
     no_worse = Window.partitionBy("device_id").orderBy(*best_first(LATEST_READING))
     leading = best_new.withColumn("is_state", F.col("run_no") == F.min("run_no").over(no_worse)).where("is_state")
-    states = as_states(as_events(leading, F.col("run_no")), "run_no").join(numbered_runs(runs), "run_no")
-
-    in_order = Window.partitionBy("device_id").orderBy("run_no")
-    status = F.col("status_normalized")
-    return (
-        states.withColumn("is_change", ~status.eqNullSafe(F.lag(status).over(in_order)))
-        .where("is_change")
-        .select(
-            "device_id",
-            "building_id",
-            "status_normalized",
-            "observed_at",
-            F.col("started_at").alias("valid_from"),
-            F.lead("started_at").over(in_order).alias("valid_to"),
-        )
+    states, status = as_states(as_events(leading, F.col("run_no")), "run_no"), F.col("status_normalized")
+    is_change = ~status.eqNullSafe(F.lag(status).over(Window.partitionBy("device_id").orderBy("run_no")))
+    return states.withColumn("is_change", is_change).where("is_change").drop("is_change")
+
+
+def replayed_snapshots(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The :func:`recorded_changes` as the versions of a history that was empty before."""
+    next_start = F.lead("started_at").over(Window.partitionBy("device_id").orderBy("run_no"))
+    changes = recorded_changes(readings, runs).join(numbered_runs(runs), "run_no")
+    return changes.select(
+        "device_id",
+        "building_id",
+        "status_normalized",
+        "observed_at",
+        F.col("started_at").alias("valid_from"),
+        next_start.alias("valid_to"),
     )
 
 
-def status_changes(timelines: Timelines) -> DataFrame:
+def status_changes(timelines: DataFrame) -> DataFrame:
     """One version per run of equal status in event time, including those that end between two snapshots."""
-    runs = equal_value_runs(
-        timelines.events, ["device_id"], "event_timestamp", "status_normalized", ["building_id"], span=timelines.span
-    )
+    status = "status_normalized"
+    runs = equal_value_runs(timelines, ["device_id"], "event_timestamp", status, ["building_id"], span=OWN_SPAN)
     return runs.select(
         "device_id",
         F.col("run_start").alias("valid_from"),
         F.col("next_start").alias("valid_to"),
-        "status_normalized",
+        status,
         "building_id",
         F.col("run_length").alias("events"),
     )

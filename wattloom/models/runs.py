@@ -3,15 +3,20 @@
 The list of runs grows by a few rows a night whatever the size of the fleet, so it may be sorted in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.operators.intervals import with_marks_passed
 
 
 def start_times(runs: DataFrame) -> DataFrame:
-    """The distinct values of ``started_at``."""
-    return runs.select("started_at").distinct()
+    """The distinct values of ``started_at``, in one partition, so that no work on them needs a shuffle."""
+    return runs.select("started_at").coalesce(1).distinct()
+
+
+def run_count(runs: DataFrame) -> Column:
+    """The number of distinct start times."""
+    return start_times(runs).agg(F.count("*")).scalar()
 
 
 def numbered_runs(runs: DataFrame) -> DataFrame:

@@ -4,16 +4,13 @@ Both can be taken straight from raw readings: ranking copies together with event
 row as removing copies first, and saves a shuffle of the whole table.
 """
 
-from dataclasses import dataclass
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.models.events import WINNING_COPY, as_events
 from wattloom.operators.filters import having
 from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key
-from wattloom.operators.sequences import span_for
+from wattloom.operators.sequences import with_spans
 
 _AMONG_SIMULTANEOUS = {"ingested_at": GREATEST, "event_id": SMALLEST}
 
@@ -27,9 +24,10 @@ def as_states(events: DataFrame, *extra_columns: str) -> DataFrame:
     return events.select("device_id", "building_id", "status_normalized", observed_at, *extra_columns)
 
 
-def latest_states(events: DataFrame) -> DataFrame:
-    """The state shown by each device's latest event."""
-    return as_states(first_per_key(events, ["device_id"], {"event_timestamp": GREATEST, **_AMONG_SIMULTANEOUS}))
+def latest_states(events: DataFrame, *within: str) -> DataFrame:
+    """The state shown by each device's latest event, overall or ``within`` each value of some columns."""
+    latest = first_per_key(events, ["device_id", *within], {"event_timestamp": GREATEST, **_AMONG_SIMULTANEOUS})
+    return as_states(latest, *within)
 
 
 def latest_states_of_readings(readings: DataFrame) -> DataFrame:
@@ -37,16 +35,11 @@ def latest_states_of_readings(readings: DataFrame) -> DataFrame:
     return as_states(as_events(first_per_key(readings, ["device_id"], LATEST_READING)))
 
 
-@dataclass(frozen=True)
-class Timelines:
-    """The devices' ``events``, and the ``span`` of time in which even the busiest device has few enough for a task."""
-
-    events: DataFrame
-    span: timedelta
-
+def device_timelines(readings: DataFrame) -> DataFrame:
+    """One event per known device and timestamp: the one loaded last, then that with the smallest id.
 
-def device_timelines(readings: DataFrame) -> Timelines:
-    """One event per known device and timestamp: the one loaded last, then that with the smallest id."""
+    Each has its device's span for the operators of :mod:`wattloom.operators.sequences`.
+    """
     moment = ["device_id", "timestamp"]
     events = as_events(first_per_key(having(readings, *moment), moment, _AMONG_SIMULTANEOUS | WINNING_COPY))
-    return Timelines(events, span_for(readings, ["device_id"], "timestamp"))
+    return with_spans(events, readings, ["device_id"], "timestamp")

@@ -1,13 +1,12 @@
 """Order-dependent work on each key's rows, without ever giving one task a whole key.
 
 A window partitioned by key alone sorts a hot key in a single task. These operators cut every key's
-time line into slices of length ``span``, work inside the slices in parallel, and then settle what
-crosses slice boundaries from at most two rows per slice. Results don't depend on ``span``: a
-shorter one spreads a hot key further, a longer one leaves fewer rows for the second step, and
-:func:`span_for` picks one from the data.
+time line into slices, work inside the slices in parallel, and then settle what crosses slice
+boundaries from at most two rows per slice. Results don't depend on the slices' length ``span``: a
+shorter one spreads a hot key further, and a longer one leaves fewer rows for the second step. It is
+a duration, or a column of whole seconds that may differ between keys, as :func:`with_spans` makes it.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -17,19 +16,32 @@ from pyspark.sql.window import WindowSpec
 
 from wattloom.functions.times import SECOND, period_number
 from wattloom.operators.filters import having
+from wattloom.sources.scratch import materialize
 
 DEFAULT_SPAN = timedelta(hours=6)
+OWN_SPAN = "span_seconds"
 
+Span = timedelta | str
 
-def span_for(rows: DataFrame, keys: Sequence[str], time: str, rows_per_slice: int = 250_000) -> timedelta:
-    """The default span, shortened until the densest key has about ``rows_per_slice`` in a slice, or to one second."""
-    slices = having(rows, *keys, time).groupBy(*keys, period_number(F.col(time), DEFAULT_SPAN)).count()
-    densest = slices.agg(F.max("count")).first()[0] or 1
-    return SECOND * max(DEFAULT_SPAN // SECOND // math.ceil(densest / rows_per_slice), 1)
+
+def with_spans(
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], time: str, rows_per_slice: int = 250_000
+) -> DataFrame:
+    """``rows`` with the column :data:`OWN_SPAN`, in which no slice of their key has many of the ``counted`` rows.
+
+    Only a crowded key's span is shorter than the default, down to one second. There is at most one such key for
+    every ``rows_per_slice`` rows, and their list is stored so that Spark can see that it is small.
+    """
+    slices = having(counted, *keys, time).groupBy(*keys, period_number(F.col(time), DEFAULT_SPAN))
+    crowded = slices.agg(F.count("*").alias("rows"), (F.max(time) - F.min(time)).cast("long").alias("seconds"))
+    span = F.greatest(F.min(F.floor((F.col("seconds") + 1) * rows_per_slice / F.col("rows"))), F.lit(1))
+    spans = materialize(crowded.where(F.col("rows") > rows_per_slice).groupBy(*keys).agg(span.alias(OWN_SPAN)))
+    return rows.join(spans, list(keys), "left").fillna({OWN_SPAN: DEFAULT_SPAN // SECOND})
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> tuple[DataFrame, WindowSpec]:
-    sliced = rows.withColumn("_slice", period_number(F.col(time), span))
+def _sliced(rows: DataFrame, keys: Sequence[str], time: str, span: Span) -> tuple[DataFrame, WindowSpec]:
+    seconds = F.col(span) if isinstance(span, str) else span // SECOND
+    sliced = rows.withColumn("_slice", F.floor(period_number(F.col(time), SECOND) / seconds))
     return sliced, Window.partitionBy("_slice", *keys).orderBy(time)
 
 
@@ -37,23 +49,28 @@ def _changes(value: str, window: WindowSpec) -> Column:
     return ~F.col(value).eqNullSafe(F.lag(value).over(window))
 
 
+def _with_next_in_slice(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], span: Span
+) -> DataFrame:
+    sliced, in_slice = _sliced(rows, keys, time, span)
+    own = F.struct(*columns)
+    return sliced.withColumns({"next": F.lead(own).over(in_slice), "_opening": F.first(own).over(in_slice)})
+
+
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
     columns: Sequence[str],
     keep: Column,
-    span: timedelta = DEFAULT_SPAN,
+    span: Span = DEFAULT_SPAN,
 ) -> DataFrame:
     """The rows for which ``keep`` holds, with ``columns`` of the key's next row in the struct ``next``.
 
     ``next`` is null for a key's last row, and ``keep`` may use it. A key's times must be distinct
     and not null.
     """
-    sliced, in_slice = _sliced(rows, keys, time, span)
-    own = F.struct(*columns)
-    local = sliced.withColumns({"next": F.lead(own).over(in_slice), "_opening": F.first(own).over(in_slice)})
-    ends_slice = F.col("next").isNull()
+    local, ends_slice = _with_next_in_slice(rows, keys, time, columns, span), F.col("next").isNull()
     slice_ends = Window.partitionBy(*keys, F.when(~ends_slice, F.col("_slice"))).orderBy("_slice")
     return (
         local.where(ends_slice | keep)
@@ -69,26 +86,17 @@ def with_next_within(
     time: str,
     columns: Sequence[str],
     reach: timedelta,
-    span: timedelta = DEFAULT_SPAN,
+    span: Span = DEFAULT_SPAN,
 ) -> DataFrame:
     """All rows, with ``next`` as in :func:`with_next`, but null if that row is more than ``reach`` later.
 
-    If ``span`` is at least ``reach`` this takes a single shuffle: rows near the start of a slice
-    are also shown to the slice before. ``columns`` must include ``time``.
+    Only the last row of each slice is shuffled a second time. ``columns`` must include ``time``.
     """
-    if span < reach:
-        near_next = F.when(F.col("next")[time] <= F.col(time) + reach, F.col("next"))
-        return with_next(rows, keys, time, columns, F.lit(True), span).withColumn("next", near_next)
-    home = period_number(F.col(time), span)
-    visible_in = F.sequence(period_number(F.col(time) - reach, span), home)
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(time)
-    is_near = F.lead(time).over(in_slice) <= F.col(time) + reach
-    return (
-        rows.withColumn("_slice", F.explode(visible_in))
-        .withColumn("next", F.when(is_near, F.lead(F.struct(*columns)).over(in_slice)))
-        .where(F.col("_slice") == home)
-        .drop("_slice")
-    )
+    local, ends_slice = _with_next_in_slice(rows, keys, time, columns, span), F.col("next").isNull()
+    next_opening = F.lead("_opening").over(Window.partitionBy(*keys).orderBy("_slice"))
+    linked = local.where(~ends_slice).unionByName(local.where(ends_slice).withColumn("next", next_opening))
+    near_next = F.when(F.col("next")[time] <= F.col(time) + reach, F.col("next"))
+    return linked.withColumn("next", near_next).drop("_slice", "_opening")
 
 
 def equal_value_runs(
@@ -98,7 +106,7 @@ def equal_value_runs(
     value: str,
     opening_columns: Sequence[str] = (),
     min_length: int = 1,
-    span: timedelta = DEFAULT_SPAN,
+    span: Span = DEFAULT_SPAN,
 ) -> DataFrame:
     """One row per longest run of at least ``min_length`` consecutive rows of a key with equal ``value``.
 
@@ -153,7 +161,7 @@ def equal_value_runs(
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], time: str, amount: Column, name: str, span: timedelta = DEFAULT_SPAN
+    rows: DataFrame, keys: Sequence[str], time: str, amount: Column, name: str, span: Span = DEFAULT_SPAN
 ) -> DataFrame:
     """``rows`` with the column ``name``: the sum of ``amount`` over the key's rows up to that time, inclusive.
 
@@ -176,7 +184,7 @@ def with_running_total(
 
 
 def with_trailing_count(
-    rows: DataFrame, keys: Sequence[str], time: str, period: timedelta, name: str, span: timedelta = DEFAULT_SPAN
+    rows: DataFrame, keys: Sequence[str], time: str, period: timedelta, name: str, span: Span = DEFAULT_SPAN
 ) -> DataFrame:
     """``rows`` with the column ``name``: the key's rows in the ``period`` ending with this one, its start excluded.
 
