@@ -4,9 +4,14 @@ import re
 
 import pytest
 
-from wattloom.models.events import clean_events
+from wattloom.analytics.queries import device_availability
+from wattloom.defaults import AS_OF
+from wattloom.models.events import as_events, clean_events
 from wattloom.models.queries import building_quality_rollup, latest_device_status
+from wattloom.operators.merge import stack
 from wattloom.quality.queries import stale_devices
+from wattloom.quality.rules import evaluate
+from wattloom.quality.suite import declared_checks, summaries_for_checks
 from wattloom.sources.dataset import read_readings
 
 
@@ -33,3 +38,24 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(stale_devices(spark, awkward_dir), "formatted")
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(ingested_at", plan)
     assert "ReadSchema: struct<device_id:string,timestamp:timestamp_ntz,ingested_at:timestamp_ntz>" in plan
+
+
+def executed_plan(plan_of, rows) -> str:
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
+def test_the_check_suite_scans_the_readings_once(spark, awkward_dir, plan_of):
+    summaries = summaries_for_checks(clean_events(read_readings(spark, awkward_dir)), declared_checks(AS_OF))
+    assert executed_plan(plan_of, stack(summaries.values())).count("FileScan") == 1
+
+
+def test_the_checks_on_stored_events_scan_them_twice(spark, awkward_dir, plan_of):
+    checks = [check for check in declared_checks(AS_OF) if check.model == "events"]
+    stored = as_events(read_readings(spark, awkward_dir))
+    assert plan_of(evaluate(checks, {"events": stored})).count("FileScan") == 2
+
+
+def test_time_in_each_status_scans_the_readings_once(spark, awkward_dir, plan_of):
+    plan = executed_plan(plan_of, device_availability(spark, awkward_dir))
+    assert len(re.findall("FileScan .*ingested_at", plan)) == 1

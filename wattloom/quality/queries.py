@@ -25,14 +25,14 @@ def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def quality_check_suite(spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The outcome of each declared check. The overall verdict is logged, and kept in the metadata of ``status``."""
-    report = suite.run_suite(_models(spark, data_dir), as_of)
+    report = suite.run_suite_on_events(events_of(spark, data_dir), as_of)
     log.info("data checks %s", "passed" if report.passed else "failed")
     return report.results.withMetadata("status", {"all_passed": report.passed})
 
 
 def check_failures_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event dates on which each declared check fails."""
-    return suite.failures_by_date(_models(spark, data_dir))
+    return suite.failures_by_date(events_of(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

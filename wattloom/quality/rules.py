@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import at
 from wattloom.operators.filters import having
 from wattloom.operators.merge import stack
+from wattloom.schemas import COUNT, TEXT, TIME
 
 PASS, FAIL = "pass", "fail"
 
 CHECK_KEY = ("check_name", "model", "column_name")
 
+_FINDING = {"violations": COUNT, "checked_rows": COUNT, "offending_value": TEXT, "newest_time": TIME}
+
 
 @dataclass(frozen=True, eq=False)
 class Check(ABC):
@@ -35,9 +38,13 @@ class Check(ABC):
     def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
         """What breaks the rule in the model's ``rows``, or in each group of the columns ``parts``."""
 
-    def findings(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
-        """What :meth:`failing_rows` needs to know of each part."""
-        return self.violations(rows, parts).groupBy(*parts).agg(F.count("*").alias("violations"))
+    def tally(self) -> dict[str, Column]:
+        """The findings as aggregates, if they can be had from the one scan that a model's checks share."""
+        return {}
+
+    def tally_keys(self) -> list[Column]:
+        """What that scan must group by for this check."""
+        return []
 
     def failing_rows(self) -> Column:
         """An aggregate over the findings of all checks: how often this one is broken."""
@@ -60,6 +67,9 @@ class RowRule(Check):
     def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
         return rows.where(self.is_broken)
 
+    def tally(self) -> dict[str, Column]:
+        return {"violations": F.count_if(self.is_broken), "checked_rows": F.count("*")}
+
 
 class _Unique(Check):
     def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
@@ -76,8 +86,12 @@ class _AcceptedValues(Check):
         offending = rows.where(~F.col(self.column).isin(*self.values))
         return offending.groupBy(*parts, self.column).agg(F.count("*").alias("occurrences"), *self.figures)
 
-    def findings(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
-        return self.violations(rows, parts).select(*parts, F.col(self.column).cast("string").alias("offending_value"))
+    def tally(self) -> dict[str, Column]:
+        value = F.col(self.column)
+        return {"offending_value": F.when(~value.isin(*self.values), value.cast("string"))}
+
+    def tally_keys(self) -> list[Column]:
+        return list(self.tally().values())
 
     def failing_rows(self) -> Column:
         return F.count_distinct(self._own("offending_value"))
@@ -88,10 +102,11 @@ class _RecentData(Check):
     oldest_allowed: datetime
 
     def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
-        return self.findings(rows, parts).where(F.col("newest_time") < at(self.oldest_allowed))
+        newest = rows.groupBy(*parts).agg(F.max(self.column).alias("newest_time"))
+        return newest.where(F.col("newest_time") < at(self.oldest_allowed))
 
-    def findings(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*parts).agg(F.max(self.column).alias("newest_time"))
+    def tally(self) -> dict[str, Column]:
+        return {"newest_time": F.max(self.column)}
 
     def failing_rows(self) -> Column:
         return F.zeroifnull((F.max(self._own("newest_time")) < at(self.oldest_allowed)).cast("long"))
@@ -141,27 +156,30 @@ def one_row_per_problem(rows: DataFrame, problems: Mapping[str, Column], name: s
     return rows.where(has_problem(problems)).withColumn(name, F.explode(found))
 
 
-def _row_findings(rows: DataFrame, row_rules: Sequence[RowRule], parts: Sequence[str]) -> DataFrame:
-    counts = [
-        F.struct(*rule.labels(), F.count_if(rule.is_broken).alias("violations"), F.count("*").alias("checked_rows"))
-        for rule in row_rules
-    ]
-    return rows.groupBy(*parts).agg(F.array(*counts).alias("counts")).select(*parts, F.inline("counts"))
+def _tallied(rows: DataFrame, checks: Sequence[Check], parts: Sequence[str]) -> DataFrame:
+    def finding(check: Check) -> Column:
+        tally = check.tally()
+        figures = (tally.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in _FINDING.items())
+        return F.struct(*check.labels(), *figures)
+
+    groups = rows.groupBy(*parts, *(key for check in checks for key in check.tally_keys()))
+    return groups.agg(F.array(*map(finding, checks)).alias("found")).select(*parts, F.inline("found"))
 
 
 def findings(checks: Sequence[Check], models: Mapping[str, DataFrame], parts: Sequence[str] = ()) -> DataFrame:
     """What ``checks`` find in each group of the columns ``parts``.
 
-    A model's row rules share one scan, and their findings also give the number of ``checked_rows``.
+    All checks of a model but ``unique`` share one scan. Row rules also give the number of ``checked_rows``.
     """
     found = []
-    row_rules: dict[str, list[RowRule]] = {}
+    sharing: dict[str, list[Check]] = {}
     for check in checks:
-        if isinstance(check, RowRule):
-            row_rules.setdefault(check.model, []).append(check)
+        if check.tally():
+            sharing.setdefault(check.model, []).append(check)
         else:
-            found.append(check.findings(models[check.model], parts).select(*check.labels(), "*"))
-    return stack([*found, *(_row_findings(models[model], own, parts) for model, own in row_rules.items())])
+            violations = check.violations(models[check.model], parts).groupBy(*parts)
+            found.append(violations.agg(*check.labels(), F.count("*").alias("violations")))
+    return stack([*found, *(_tallied(models[model], own, parts) for model, own in sharing.items())])
 
 
 def outcomes(checks: Sequence[Check], found: DataFrame, parts: Sequence[str] = ()) -> DataFrame:

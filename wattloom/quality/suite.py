@@ -1,6 +1,6 @@
 """The checks that are declared on the core models."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.cleaning import STATUSES
+from wattloom.models.rollups import building_kpis, daily_quality, hourly_energy
+from wattloom.operators.merge import stack
 from wattloom.quality import rules
 from wattloom.quality.rules import Check, RowRule
-from wattloom.sources.scratch import materialize
+from wattloom.sources.scratch import materialize, materialize_together
 
 MAX_NULL_RATIO = 0.15
 MAX_EVENT_AGE = timedelta(hours=6)
@@ -21,6 +23,8 @@ REQUIRED_COLUMNS = {
     "kpis": ("building_id", "event_date"),
 }
 
+_BY_DATE = ["event_date"]
+
 
 def not_null_checks() -> list[RowRule]:
     """One check for each required column."""
@@ -51,15 +55,38 @@ class SuiteReport:
     passed: bool
 
 
+def _report(results: DataFrame) -> SuiteReport:
+    results = materialize(results)
+    return SuiteReport(results, rules.all_passed(results))
+
+
 def run_suite(
     models: Mapping[str, DataFrame], as_of: datetime, max_event_age: timedelta = MAX_EVENT_AGE
 ) -> SuiteReport:
-    """Evaluate every declared check, whatever the others find."""
-    results = materialize(rules.evaluate(declared_checks(as_of, max_event_age), models))
-    return SuiteReport(results, rules.all_passed(results))
+    """Evaluate every declared check on stored ``models``, whatever the others find."""
+    return _report(rules.evaluate(declared_checks(as_of, max_event_age), models))
+
+
+def summaries_for_checks(events: DataFrame, checks: Sequence[Check]) -> dict[str, DataFrame]:
+    """All that ``checks`` need of ``events``: their findings by date, and the rollups behind the other models."""
+    own = rules.findings([check for check in checks if check.model == "events"], {"events": events}, _BY_DATE)
+    return {"findings": own, "hourly": hourly_energy(events), "quality": daily_quality(events)}
+
+
+def _findings_from(events: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    models = materialize_together(summaries_for_checks(events, checks))
+    models["kpis"] = building_kpis(models["hourly"], models["quality"])
+    on_rollups = rules.findings([check for check in checks if check.model != "events"], models, _BY_DATE)
+    return stack([models["findings"], on_rollups])
+
+
+def run_suite_on_events(events: DataFrame, as_of: datetime, max_event_age: timedelta = MAX_EVENT_AGE) -> SuiteReport:
+    """:func:`run_suite` on the models of ``events`` that aren't stored, which are read only once and never copied."""
+    checks = declared_checks(as_of, max_event_age)
+    return _report(rules.outcomes(checks, _findings_from(events, checks)))
 
 
-def failures_by_date(models: Mapping[str, DataFrame]) -> DataFrame:
+def failures_by_date(events: DataFrame) -> DataFrame:
     """The dates on which each of the :func:`content_checks` fails, to show where a repair or backfill is due."""
-    results = rules.evaluate(content_checks(), models, ["event_date"])
+    results = rules.outcomes(content_checks(), _findings_from(events, content_checks()), _BY_DATE)
     return results.where(F.col("status") == rules.FAIL).drop("status")

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattloom.operators.merge import stack
 from wattloom.session import is_local
 from wattloom.sources.files import OwnFolder, escape_glob
 
@@ -40,6 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written_to(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_together(results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`materialize` several results in one plan, so that the scans and shuffles they share are done once."""
+    stored = materialize(stack(rows.withColumn("_result", F.lit(name)) for name, rows in results.items()))
+    return {name: stored.where(F.col("_result") == name).select(*rows.columns) for name, rows in results.items()}
+
+
 @contextmanager
 def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the space is given back at the end of the block.
