@@ -83,6 +83,8 @@ def _lines(chance: random.Random) -> list[tuple]:
         *[(_FILES[-2], 3 * number + 2, text) for number, text in enumerate([*good, "{}", " \t"])],
         *[("", 99_998 + number, text) for number, text in enumerate([*good[:5], *bad])],
         ("only blanks.jsonl", 1, ""),
+        *[("電" * 85 + ending, 1, good[1]) for ending in ("", "/" * 5000)],
+        ("# not a header", 1, f"#{'0' * 64} name"),
         *[("far apart.tmp", number, good[0]) for number in (-7, 0, 10**15 + 99_999)],
         (".marked", 1, "﻿{}"),
     ]

@@ -80,4 +80,4 @@ def upload(landing_dir: Path, name: str, *lines: dict | str) -> None:
 
 
 def data_files(table: Table, partition: str = "*") -> set[Path]:
-    return set(Path(table.path).glob(f"{table.partition_by}={partition}/*.parquet"))
+    return set(Path(table.location()).glob(f"{table.partition_by}={partition}/*.parquet"))

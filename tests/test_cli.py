@@ -2,6 +2,7 @@ import pytest
 
 from tests.builders import reading, readings, upload, values
 from wattloom.cli import main
+from wattloom.plans.build import rebuild_events
 from wattloom.sources.warehouse import Warehouse
 
 
@@ -40,3 +41,14 @@ def test_a_lost_warehouse_is_replayed_from_the_files_that_streamed_in(spark, war
 def test_a_query_runs_by_name(spark, awkward_dir, capsys):
     assert main(["query", "latest_device_status", "--data", awkward_dir]) == 0
     assert "observed_at" in capsys.readouterr().out
+
+
+def test_a_night_takes_its_limits_from_the_command_line(spark, warehouse, landing_dir, tmp_path, run, capsys):
+    rebuild_events(warehouse, readings(spark, reading("2026-01-09 15:00", ingested_at="2026-01-10")))
+    feed = [reading(time, ingested_at="2026-01-10") for time in ("2026-01-04 15:00", "2026-01-04 14:45", "2027-01-01")]
+    readings(spark, *feed).write.parquet(str(tmp_path / "feed"))
+    limits = ["--lookback-days", 5, "--max-age-hours", 10, "--skip-future", "--reset-attempts"]
+    night = ["--landing", landing_dir, "--land", tmp_path / "feed", "--run-at", "2026-01-10T01:00"]
+    assert run("nightly", *night, *limits) == run("purge") == run("publish", "--name", "fleet") == 0
+    assert "fleet_mart.building_energy_kpis" in capsys.readouterr().out
+    assert spark.table("fleet_staging.events").count() == 2

@@ -3,10 +3,15 @@ from datetime import date, datetime
 import pytest
 
 from tests.builders import data_files, reading, readings, values
-from wattloom.plans.build import backfill, refresh_hourly, refresh_kpis
+from wattloom.models.events import events_to_store
+from wattloom.models.views import publish_quality_view, publish_table
+from wattloom.plans.build import backfill, build_models, rebuild_events, refresh_hourly, refresh_kpis
+from wattloom.plans.compaction import compact
 from wattloom.plans.drills import Interruption, StopsAfterNewestDate
 from wattloom.plans.incremental import merge_events, merge_with_change_feed
+from wattloom.plans.purge import purge_future
 from wattloom.sources.warehouse import Warehouse
+from wattloom.streaming.models import absorb_readings
 
 LATER = "2026-01-20"
 STORED = [reading("2026-01-01 10:00", 1.0), reading("2026-01-09 10:00", 2.0), reading("2026-01-10 10:00", 3.0)]
@@ -76,3 +81,50 @@ def test_a_repeated_merge_reports_each_change_once(spark, warehouse, merged):
     changes = values(warehouse.event_changes.read(), "change_type", "old_energy_kwh", "new_energy_kwh")
     assert changes == [("insert", None, 8.0), ("update", 2.0, 7.0)]
     assert values(warehouse.events.read(), "energy_consumption_kwh") == [1.0, 3.0, 7.0, 8.0]
+
+
+def test_a_new_column_rewrites_no_old_date_and_a_removed_one_does_not_come_back(spark, warehouse, merged):
+    raw, name = readings(spark, *STORED), publish_table(warehouse, warehouse.events)
+    merge_events(warehouse, raw, model=lambda rows: events_to_store(rows).drop("source_file"))
+    assert "source_file" not in spark.table(name).columns
+    old_files = data_files(warehouse.events, "2026-01-01")
+    merge_events(warehouse, raw)
+    assert data_files(warehouse.events, "2026-01-01") == old_files
+    assert values(spark.table(name), "source_file") == [None, *[STORED[0]["source_file"]] * 2]
+
+
+def test_the_quality_view_is_current_after_every_kind_of_write(spark, tmp_path):
+    root = str(tmp_path / "it's a warehouse")
+    warehouse = Warehouse(spark, root, "live_view")
+    rebuild_events(warehouse, readings(spark, *STORED))
+    publish_quality_view(warehouse)
+
+    def events_received() -> list[int]:
+        return values(spark.table("live_view_intermediate.device_daily_quality"), "events_received")
+
+    assert events_received() == [1, 1, 1]
+    another_job = Warehouse(spark, root)
+    merge_events(another_job, readings(spark, reading("2026-01-10 11:00")))
+    assert events_received() == [1, 1, 2]
+    absorb_readings(another_job.events, readings(spark, reading(None), reading("2026-01-10 11:00", 5.0)))
+    assert events_received() == [1, 1, 1, 2]
+    compact(another_job.events)
+    assert events_received() == [1, 1, 1, 2]
+    build_models(another_job, readings(spark))
+    assert events_received() == []
+
+
+def test_a_purge_takes_in_what_a_future_event_blocked(spark, warehouse):
+    def loaded_next_day(day: int, energy: float) -> dict:
+        return reading(datetime(2026, 1, day), energy, ingested_at=datetime(2026, 1, day + 1))
+
+    wrong_clock = [reading("2027-01-01", 9.0), reading("2026-01-03", 8.0, ingested_at="2026-01-02 23:59:59.999999")]
+    stored = [loaded_next_day(1, 1.0), reading("2026-01-08", 2.0, ingested_at="2026-01-08"), *wrong_clock]
+    raw = readings(spark, *stored, loaded_next_day(9, 3.0), loaded_next_day(5, 7.0))
+    build_models(warehouse, readings(spark, *stored))
+    old_files = [data_files(table, "2026-01-01") for table in (warehouse.events, warehouse.kpis)]
+    for _ in range(2):
+        purge_future(warehouse, raw)
+        assert values(warehouse.kpis.read(), "building_avg_energy_kwh") == [1.0, 2.0, 3.0]
+        assert values(warehouse.future_readings.read(), "energy_consumption") == [8.0, 9.0]
+    assert [data_files(table, "2026-01-01") for table in (warehouse.events, warehouse.kpis)] == old_files

@@ -8,9 +8,10 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.builders import json_line, reading, readings, upload, values
+from tests.comparison import assert_same_rows
 from wattloom.plans.drills import Interruption, StopsAfterSomeFiles
 from wattloom.plans.loading import ingest_feed, load_files
-from wattloom.sources.landing import land_readings, read_landed_readings
+from wattloom.sources.landing import land_readings, list_uploads, read_landed_readings
 from wattloom.sources.warehouse import Warehouse
 
 RUN_AT = datetime(2026, 1, 2, 1)
@@ -108,7 +109,34 @@ def test_landing_a_batch_again_keeps_the_other_batches(spark, landing_dir):
 
 def test_a_reading_lands_by_its_batch_and_is_stored_by_its_time(spark, warehouse, landing_dir):
     ingest_feed(warehouse, readings(spark, reading("2025-12-31 12:00")), str(landing_dir), RUN_AT)
-    assert [path.relative_to(landing_dir).parts for path in landing_dir.glob("*/*")] == [("year=2026", "month=01")]
+    assert list(landing_dir.glob("[!_]*/*")) == [landing_dir / "year=2026/month=01"]
     assert values(warehouse.raw.read(), "event_date", "source_file", "ingested_at") == [
         (date(2025, 12, 31), "iot_energy_20260101000000.jsonl", RUN_AT)
     ]
+
+
+def test_night_after_night_every_feed_row_is_stored_once_and_can_be_replayed(spark, warehouse, landing_dir, tmp_path):
+    feeds = {
+        RUN_AT + timedelta(days=night): [
+            reading(datetime(2026, 1, 1 + night, 12), 10.0 * night),
+            reading(datetime(2026, 1, 1, 20 + night), 10.0 * night + 1),
+        ]
+        for night in range(3)
+    }
+    runs = [*feeds.items(), (NEXT_RUN_AT, feeds[NEXT_RUN_AT]), (NEXT_RUN_AT, [reading("2026-01-02 13:00", 99.0)])]
+    for run_at, feed in runs:
+        ingest_feed(warehouse, readings(spark, *feed), str(landing_dir), run_at)
+    assert values(warehouse.raw.read(), "energy_consumption") == [0.0, 1.0, 10.0, 11.0, 20.0, 21.0, 99.0]
+
+    replayed = Warehouse(spark, str(tmp_path / "replayed"))
+    load_files(replayed, str(landing_dir), RUN_AT, whole_files=False)
+    assert_same_rows(replayed.raw.read(), warehouse.raw.read())
+
+
+def test_tasks_list_every_depth_of_a_folder_whatever_its_name(spark, tmp_path):
+    root = tmp_path / "é + 100% [landing]"
+    names = ["a.jsonl", "year=2020/b.jsonl", "year=2020/month=01/c d.jsonl", "year=2026/month=01/x/y/z.jsonl"]
+    for name in [*names, "_temporary/0/e.jsonl", "year=2026/month=01/x/.hidden/f.jsonl"]:
+        upload(root, name, reading())
+    listed = values(list_uploads(spark, str(root)), "upload", "paths")
+    assert listed == [(name, [f"file://{root / name}"]) for name in names]

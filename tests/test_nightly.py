@@ -1,13 +1,14 @@
+import sys
 from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import data_files, reading, upload, values
+from tests.builders import data_files, reading, readings, upload, values
 from tests.comparison import assert_same_rows
-from wattloom.plans.attempts import DONE, FAILED, Attempts, TaskFailed
+from wattloom.plans.attempts import DONE, FAILED, RESET, STARTED, Attempts, TaskFailed
 from wattloom.plans.build import build_models, published_models
 from wattloom.plans.drills import StopsOnce
-from wattloom.plans.nightly import run_nightly
+from wattloom.plans.nightly import Limits, run_nightly, run_nightly_with_feed, start_warehouse
 from wattloom.quality.suite import run_suite
 from wattloom.sources.warehouse import Warehouse, of_run
 
@@ -63,3 +64,30 @@ def test_the_night_is_given_up_after_two_retries(warehouse, tmp_path):
     with pytest.raises(TaskFailed):
         run_nightly(warehouse, str(tmp_path / "unmounted"), FIRST_NIGHT, attempts)
     assert [attempts.outcomes(task) for task in TASKS] == [[FAILED] * 3, [], [], [], []]
+
+
+def test_attempts_that_died_with_their_process_count_until_a_reset(warehouse):
+    def restarted() -> Attempts:
+        return Attempts(warehouse, FIRST_NIGHT)
+
+    for _ in range(3):
+        with pytest.raises(SystemExit):
+            restarted().finish("load", sys.exit)
+    with pytest.raises(TaskFailed):
+        restarted().finish("load", list)
+    restarted().reset()
+    restarted().finish("load", list)
+    assert restarted().outcomes("load") == [STARTED] * 3 + [RESET, DONE]
+
+
+def test_not_even_the_first_night_reads_dates_before_its_own_lookback(spark, warehouse, landing_dir):
+    start_warehouse(warehouse, readings(spark, reading("2026-01-01", device_id="quiet"), reading("2026-01-09 15:00")))
+    # Made-up damage to the old date's files fails any task that opens them.
+    for path in data_files(warehouse.raw, "2026-01-01") | data_files(warehouse.events, "2026-01-01"):
+        path.write_bytes(bytes(path.stat().st_size))
+
+    feed = readings(spark, reading("2026-01-01 11:00"), reading("2026-01-05 15:00", 2.0))
+    limits = Limits(lookback=timedelta(days=4), max_event_age=timedelta(hours=10))
+    run_nightly_with_feed(warehouse, feed, str(landing_dir), FIRST_NIGHT, limits=limits)
+    figures = "raw_rows", "replayable_rows", "event_rows", "kpi_energy_sum", "history_rows", "checks_failed"
+    assert values(warehouse.night_totals.read(), *figures) == [(4, 2, 3, 4.0, 2, 0)]

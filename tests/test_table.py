@@ -1,4 +1,6 @@
 import shutil
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.builders import data_files, frame, values
 from wattloom.plans.build import rebuild_events
 from wattloom.plans.compaction import compact
-from wattloom.plans.drills import Interruption, StopsAfterNewestDate
+from wattloom.plans.drills import Interruption, StopsAfterNewestDate, StopsAfterSomeRows
 from wattloom.plans.refresh import refresh
+from wattloom.sources import files
 from wattloom.sources.dataset import read_readings
 from wattloom.sources.scratch import materialized, shared_folder
 from wattloom.sources.table import Table
@@ -33,6 +36,10 @@ def rows(spark):
     return build
 
 
+def failing_at_second_row(table: Table):
+    return table.read().withColumn("key", F.when(F.col("key") == 1, 9).otherwise(F.raise_error("task failed")))
+
+
 def test_an_empty_table_keeps_its_columns(table, rows):
     table.replace(rows())
     assert table.read().dtypes == [("event_date", "date"), ("key", "int")]
@@ -53,14 +60,45 @@ def test_a_folder_with_other_files_is_never_overwritten(table, rows):
     assert Path(table.path, "notes.txt").exists()
 
 
-def test_an_append_does_not_publish_what_a_killed_writer_left_behind(table, rows):
+def test_what_a_killed_writer_staged_is_set_aside_and_never_published(table, rows):
     table.append(rows((MONDAY, 1)))
-    # Made up: the output of a finished task whose job was killed before its commit.
-    left_behind = Path(table.path, "_temporary/0/task_202601050100000_0001_m_000000", f"event_date={MONDAY}")
-    left_behind.mkdir(parents=True)
-    shutil.copy(data_files(table).pop(), left_behind / "part-00000-killed.parquet")
+    # Made up: the output of a writer that was killed before it could publish it.
+    shutil.copytree(table.location(), Path(table.path, "staged-killed"))
     table.append(rows((MONDAY, 2)))
     assert values(table.read(), "key") == [1, 2]
+    assert [path.parent.name for path in Path(table.path).rglob("staged-*")] == ["retired"]
+
+
+def test_a_failed_replacement_leaves_the_old_rows_and_no_new_ones(table, rows):
+    table.replace(rows((MONDAY, 1), (TUESDAY, 2)))
+    before = set(Path(table.path).rglob("*"))
+    with pytest.raises(PySparkException):
+        table.replace(failing_at_second_row(table))
+    with pytest.raises(Interruption):
+        StopsAfterSomeRows(**vars(table)).replace(rows((MONDAY, 3), (TUESDAY, 4), (None, 5)))
+    assert values(table.read(), "key") == [1, 2]
+    assert set(Path(table.path).rglob("*")) == before
+
+
+def test_a_reader_that_began_before_a_replacement_finds_the_whole_old_table(table, rows):
+    table.replace(rows((MONDAY, 0)))
+    table.replace(rows((MONDAY, 1), (TUESDAY, 2)))
+    begun = table.read()
+    table.replace(begun.withColumn("key", F.col("key") + 2))
+    assert (values(begun, "key"), values(table.read(), "key")) == ([1, 2], [3, 4])
+    assert len(list(Path(table.path).glob("data-*"))) == 2
+
+
+def test_a_table_whose_state_is_torn_or_lost_is_not_taken_as_absent(table, rows):
+    table.replace(rows((MONDAY, 1)))
+    state = Path(table.path, "notes/state.json")
+    # The damage is made up.
+    for damage in (lambda: state.write_text('{"data": "da'), state.unlink):
+        damage()
+        with pytest.raises(OSError):
+            table.exists()
+        with pytest.raises(OSError):
+            table.replace(rows((TUESDAY, 2)))
 
 
 def test_replaced_partitions_without_new_rows_become_empty(table, rows):
@@ -81,13 +119,33 @@ def test_an_upsert_moves_a_row_to_its_new_partition(table, rows):
 
 def test_a_rewrite_that_fails_in_a_task_changes_nothing(table, rows):
     table.replace(rows((MONDAY, 1), (TUESDAY, 2)))
-    broken = table.read().withColumn("key", F.when(F.col("key") == 1, 9).otherwise(F.raise_error("task failed")))
     with pytest.raises(PySparkException):
-        table.rewrite(broken, [MONDAY, TUESDAY])
+        table.replace_partitions(failing_at_second_row(table), [MONDAY, TUESDAY])
     table.recover()
     assert values(table.read(), "key") == [1, 2]
 
 
+@pytest.mark.parametrize("by_file", [False, True])
+def test_a_swap_can_be_interrupted_after_every_single_rename(table, rows, monkeypatch, by_file):
+    table.append(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    table.append(rows((MONDAY, 4)))
+    new, move, restarts = rows((MONDAY, 2), (MONDAY, 4), ("2026-01-07", 3)), files.move, 0
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise Interruption("stopped after a rename")
+
+    monkeypatch.setattr(files, "move", move_and_die)
+    with pytest.raises(Interruption):
+        table.upsert(new, ["key"]) if by_file else table.replace_partitions(new, [MONDAY, TUESDAY, None])
+    while "swap" in table.note("state"):
+        restarts += 1
+        with suppress(Interruption):
+            table.recover()
+    assert restarts == 5
+    assert values(table.read(), "key") == [1, 2, 3, 4][not by_file :]
+
+
 def test_an_interrupted_compaction_loses_no_row(table, rows):
     for instalment in range(3):
         table.append(rows(*[(day, key) for day in (MONDAY, TUESDAY, None) for key in range(instalment, 90, 3)]))
@@ -102,19 +160,24 @@ def test_an_interrupted_compaction_loses_no_row(table, rows):
 
 def test_compaction_divides_even_a_crowd_of_equal_rows_into_ranges(table, rows):
     table.append(rows(*[(MONDAY, key) for key in [*range(300), *[150] * 300]]))
-    compact(table, rows_per_file=100)
-    files = sorted(pq.read_table(path)["key"].to_pylist() for path in data_files(table))
-    assert max(map(len, files)) < 150
-    assert [key for keys in files for key in keys] == sorted([*range(300), *[150] * 300])
-
-
-def test_a_large_rewrite_is_divided_into_ranges_unasked(table, rows, monkeypatch):
-    monkeypatch.setattr("wattloom.sources.table._LARGE_PARTITION_BYTES", 100)
-    monkeypatch.setattr("wattloom.sources.table.ROWS_PER_FILE", 100)
-    table.upsert(rows(*[(MONDAY, key * 7 % 300) for key in range(300)]), ["key"])
-    files = sorted(pq.read_table(path)["key"].to_pylist() for path in data_files(table))
-    assert len(files) == 4
-    assert [key for keys in files for key in keys] == list(range(300))
+    compact(replace(table, rows_per_file=100))
+    stored = sorted(pq.read_table(path)["key"].to_pylist() for path in data_files(table))
+    assert max(map(len, stored)) < 150
+    assert [key for keys in stored for key in keys] == sorted([*range(300), *[150] * 300])
+
+
+@pytest.mark.parametrize(
+    ("write", "arguments"),
+    [("replace", []), ("append", []), ("replace_partitions", [[MONDAY]]), ("upsert", [["key"]])],
+)
+def test_the_tasks_that_share_a_date_write_separate_ranges(spark, table, write, arguments):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    scattered = session.range(300).selectExpr(f"date'{MONDAY}' AS event_date", "id * 7 % 300 AS key")
+    getattr(replace(table, spark=session), write)(scattered, *arguments)
+    stored = sorted(pq.read_table(path)["key"].to_pylist() for path in data_files(table))
+    assert len(stored) == 4
+    assert [key for keys in stored for key in keys] == list(range(300))
 
 
 def test_event_files_are_ordered_by_building_device_and_status(spark, warehouse, awkward_dir):
@@ -142,7 +205,7 @@ def test_a_derived_table_catches_up_on_exactly_what_changed(spark, table, rows,
     table.replace_partitions(rows(), [None])
     with pytest.raises(Interruption):
         refresh(derived, [table], fail)
-    table.rewrite(table.read([TUESDAY]).withColumn("key", F.lit(4)), [TUESDAY])
+    table.replace_partitions(table.read([TUESDAY]).withColumn("key", F.lit(4)), [TUESDAY])
     refresh(derived, [table], derive)
     assert asked == [None, {None, TUESDAY}]
     assert values(derived.read(), "key") == [1, 4]

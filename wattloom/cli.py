@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.catalog import named_queries
 from wattloom.functions.times import naive_utc
-from wattloom.models.views import publish_views
+from wattloom.models.events import LOOKBACK
+from wattloom.models.views import publish_warehouse
 from wattloom.plans import build, loading, nightly, snapshots
+from wattloom.plans.attempts import Attempts
 from wattloom.plans.compaction import compact
+from wattloom.plans.purge import purge_future
 from wattloom.quality.schedule import freshness_at
 from wattloom.quality.suite import MAX_EVENT_AGE, run_suite
 from wattloom.schemas import READING
@@ -34,7 +37,15 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load, merge, build, snapshot, check and report. Give the same --run-at again to resume."""
-    metrics = nightly.run_nightly(Warehouse(spark, args.warehouse), args.landing, args.run_at, folders=args.folders)
+    warehouse = Warehouse(spark, args.warehouse)
+    limits = nightly.Limits(args.lookback_days, args.max_age_hours, args.skip_future)
+    if args.reset_attempts:
+        Attempts(warehouse, args.run_at).reset()
+    if args.land:
+        feed = spark.read.schema(READING).parquet(args.land)
+        metrics = nightly.run_nightly_with_feed(warehouse, feed, args.landing, args.run_at, limits=limits)
+    else:
+        metrics = nightly.run_nightly(warehouse, args.landing, args.run_at, limits=limits, folders=args.folders)
     metrics.show(vertical=True)
     return 0 if metrics.first().checks_failed == 0 else _CHECK_FAILED
 
@@ -58,7 +69,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.full_refresh:
         build.build_models(warehouse, raw)
     else:
-        nightly.update_models(warehouse, raw)
+        nightly.update_models(warehouse, raw, nightly.Limits(args.lookback_days, skip_future=args.skip_future))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,6 +79,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     build.backfill(warehouse, raw, args.first_date, args.last_date)
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove events dated after their own load, and merge the rows that they blocked."""
+    warehouse = Warehouse(spark, args.warehouse)
+    purge_future(warehouse, spark.read.parquet(args.raw) if args.raw else warehouse.raw.read(), args.lookback_days)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter the tables and the quality view in Spark's catalog, where later jobs keep them current."""
+    print(*publish_warehouse(Warehouse(spark, args.warehouse, args.name)).values(), sep="\n")
+
+
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record each device's current status in the history."""
     snapshots.snapshot_events(Warehouse(spark, args.warehouse), args.run_at)
@@ -106,7 +128,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL on the warehouse, whose tables are named like mart_building_energy_kpis."""
-    publish_views(Warehouse(spark, args.warehouse))
+    for short_name, name in publish_warehouse(Warehouse(spark, args.warehouse)).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {short_name} AS SELECT * FROM {name}")
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -119,6 +142,10 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _moment(text: str) -> datetime:
     return naive_utc(datetime.fromisoformat(text))
 
@@ -136,6 +163,11 @@ def _parser() -> argparse.ArgumentParser:
         "--first-date": {"type": date.fromisoformat, "required": True},
         "--last-date": {"type": date.fromisoformat, "required": True},
         "--max-age-hours": {"type": _hours, "default": MAX_EVENT_AGE, "help": "allowed age of the newest event"},
+        "--lookback-days": {"type": _days, "default": LOOKBACK, "help": "how far before the newest event to merge"},
+        "--skip-future": {"action": "store_true", "help": "don't merge readings dated after their own load"},
+        "--reset-attempts": {"action": "store_true", "help": "give tasks that were given up three attempts again"},
+        "--land": {"help": "Parquet readings to put into the landing folder first, unchanged"},
+        "--name": {"required": True, "help": "the databases are called <name>_staging, <name>_mart and so on"},
         "--table": {"default": "raw_readings", "help": "default %(default)s"},
         "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "default all"},
         "--every-seconds": {"type": float, "help": "keep running at this interval; default stop when caught up"},
@@ -144,12 +176,15 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of the dataset"},
         "--output": {"help": "new folder for the whole result; default print its first rows"},
     }
+    limits = ["--lookback-days", "--max-age-hours", "--skip-future"]
     commands: dict[Callable, Sequence[str]] = {
-        _nightly: ["--warehouse", "--landing", "--folders", "--run-at"],
+        _nightly: ["--warehouse", "--landing", "--folders", "--run-at", "--land", "--reset-attempts", *limits],
         _ingest: ["--warehouse", "--landing", "--run-at", "--feed"],
         _load: ["--warehouse", "--landing", "--folders", "--run-at", "--by-line"],
-        _build: ["--warehouse", "--raw", "--full-refresh"],
+        _build: ["--warehouse", "--raw", "--full-refresh", "--lookback-days", "--skip-future"],
         _backfill: ["--warehouse", "--raw", "--first-date", "--last-date"],
+        _purge: ["--warehouse", "--raw", "--lookback-days"],
+        _publish: ["--warehouse", "--name"],
         _snapshot: ["--warehouse", "--run-at"],
         _check: ["--warehouse", "--run-at", "--max-age-hours"],
         _freshness: ["--warehouse", "--run-at"],

@@ -20,8 +20,12 @@ SLOT_COUNT = 2016
 DRIFT_BASELINE_END = datetime(2025, 12, 22)
 TRAINING_END = datetime(2025, 12, 29)
 
-# From when on silent devices raise alerts.
-WATCH_START = datetime(2025, 12, 15)
+# The pilot fleet: the load time up to which its warehouse is built, and the runs that follow.
+PILOT_BUILT_AT = datetime(2025, 12, 31, 7)
+PILOT_NIGHTS = tuple(datetime(2026, 1, day, 7) for day in range(1, 6))
+# The night that looks further back and tolerates older data, and the one after which merges have stalled.
+PILOT_CATCH_UP_NIGHT = datetime(2026, 1, 3, 7)
+PILOT_STALLED_AT = datetime(2026, 1, 4, 7)
 
 # Date ranges, both ends included.
 BACKFILL_DATES = (date(2025, 12, 18), date(2025, 12, 24))

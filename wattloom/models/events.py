@@ -75,6 +75,16 @@ def events_to_store(readings: DataFrame) -> DataFrame:
     return as_events(winning_copies(readings), *[value.alias(name) for name, value in zip(AS_REPORTED, reported)])
 
 
+def is_future_dated(time: str) -> Column:
+    """Whether the column ``time`` is later than the row's own load. False for a null time."""
+    return F.coalesce(F.col(time) > F.col("ingested_at"), F.lit(False))
+
+
+def past_events_to_store(readings: DataFrame) -> DataFrame:
+    """:func:`events_to_store` of the readings that aren't future-dated."""
+    return events_to_store(readings.where(~is_future_dated("timestamp")))
+
+
 def as_readings(stored_events: DataFrame) -> DataFrame:
     """The raw readings from which :func:`events_to_store` made ``stored_events``."""
     originals = {

@@ -45,9 +45,9 @@ def device_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of daily data quality per device, over a stored event table."""
-    events = Warehouse.temporary(spark).events
-    events.replace(events_to_store(read_readings(spark, data_dir)))
-    return publish_quality_view(events)
+    warehouse = Warehouse.temporary(spark)
+    warehouse.events.replace(events_to_store(read_readings(spark, data_dir)))
+    return publish_quality_view(warehouse)
 
 
 def building_energy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,17 @@ from wattloom.operators.merge import stack
 
 DEVICE = ("building_id", "device_id")
 DEVICE_HOUR = (*DEVICE, "event_hour")
+DEVICE_DAY = (*DEVICE, "event_date")
 BUILDING_DAY = ("building_id", "event_date")
 
+_DAILY_QUALITY = (
+    "count(*) AS events_received",
+    "count_if(had_negative_energy) AS invalid_negative_energy_events",
+    "count_if(had_null_metric) AS null_metric_events",
+    f"count_if(status_normalized = '{OFFLINE}') AS offline_events",
+    "round(try_divide(count_if(had_null_metric), count(*)), 4) AS null_ratio",
+)
+
 
 def hourly_energy(events: DataFrame) -> DataFrame:
     """Mean and peak energy and mean temperature per device and hour, over the events with usable energy."""
@@ -32,17 +41,12 @@ def hourly_energy(events: DataFrame) -> DataFrame:
 
 def daily_quality(events: DataFrame, *extra_figures: Column) -> DataFrame:
     """Counts of events and of their faults per device and day, with or without usable energy."""
-    return (
-        events.groupBy(*DEVICE, "event_date")
-        .agg(
-            F.count("*").alias("events_received"),
-            F.count_if("had_negative_energy").alias("invalid_negative_energy_events"),
-            F.count_if("had_null_metric").alias("null_metric_events"),
-            F.count_if(F.col("status_normalized") == OFFLINE).alias("offline_events"),
-            *extra_figures,
-        )
-        .withColumn("null_ratio", F.round(F.try_divide("null_metric_events", "events_received"), 4))
-    )
+    return events.groupBy(*DEVICE_DAY).agg(*map(F.expr, _DAILY_QUALITY), *extra_figures)
+
+
+def daily_quality_sql(events_table: str) -> str:
+    """:func:`daily_quality` of a catalog table as a statement, from which a view can be made."""
+    return f"SELECT {', '.join(DEVICE_DAY + _DAILY_QUALITY)} FROM {events_table} GROUP BY ALL"
 
 
 def _energy_figures() -> list[Column]:

@@ -1,29 +1,66 @@
-"""Publishing models under names that SQL can use."""
+"""Publishing a warehouse in Spark's catalog, with one database for each layer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattloom.models.rollups import daily_quality
+from wattloom.functions.times import date_of
+from wattloom.models.rollups import daily_quality_sql
+from wattloom.operators.merge import stack
+from wattloom.sources.registration import create_database
 from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
 
-QUALITY_VIEW = "intermediate_device_daily_quality"
+QUALITY_VIEW = "intermediate/device_daily_quality"
 
+# The model behind each of the main relations, and the column that dates its rows.
+_MAIN_RELATIONS = {
+    "events": ("events", "event_date"),
+    "device_hourly_energy": ("hourly", "event_date"),
+    "device_daily_quality": ("quality", "event_date"),
+    "building_energy_kpis": ("kpis", "event_date"),
+    "energy_anomalies": ("anomalies", "event_date"),
+    "device_status": ("history", "valid_from"),
+}
 
-def publish_quality_view(events: Table, name: str = QUALITY_VIEW) -> DataFrame:
-    """Publish daily quality over the event table as a view of the session, and return it.
 
-    The view reads the files that the table has now, so every job that changes them publishes it again.
-    """
-    daily_quality(events.read()).createOrReplaceTempView(name)
-    return events.spark.table(name)
+def publish_table(warehouse: Warehouse, table: Table) -> str:
+    """Enter ``table`` in the catalog, where its writers keep it current, and return its name there."""
+    name = warehouse.catalog_name(warehouse.place_of(table))
+    table.register(name)
+    return name
 
 
-def publish_views(warehouse: Warehouse) -> list[str]:
-    """Give every stored table a view named ``<layer>_<table>``, beside the quality view. Returns all the names."""
-    tables = warehouse.stored_tables()
-    for name, table in tables.items():
-        table.read().createOrReplaceTempView(name)
-    if not warehouse.events.exists():
-        return list(tables)
-    publish_quality_view(warehouse.events)
-    return [*tables, QUALITY_VIEW]
+def publish_quality_view(warehouse: Warehouse) -> DataFrame:
+    """Daily quality as a catalog view. It is defined once, over the event table's name, so it is never out of date."""
+    spark, name = warehouse.spark, warehouse.catalog_name(QUALITY_VIEW)
+    events = publish_table(warehouse, warehouse.events)
+    create_database(spark, name, warehouse.folder(QUALITY_VIEW))
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {daily_quality_sql(events)}")
+    return spark.table(name)
+
+
+def publish_warehouse(warehouse: Warehouse) -> dict[str, str]:
+    """Publish every stored table and the quality view. Returns their catalog names by ``<layer>_<table>``."""
+    names = {short_name: publish_table(warehouse, table) for short_name, table in warehouse.stored_tables().items()}
+    if warehouse.events.exists():
+        publish_quality_view(warehouse)
+        names[QUALITY_VIEW.replace("/", "_")] = warehouse.catalog_name(QUALITY_VIEW)
+    return names
+
+
+def catalog_inventory(spark: SparkSession, warehouse_name: str) -> DataFrame:
+    """The layer, kind, size and newest date of the models and the status history, from the catalog alone."""
+    return stack(
+        spark.table(f"{database.name}.{relation.name}").agg(
+            F.lit(model).alias("model"),
+            F.lit(database.name.rpartition("_")[2]).alias("layer"),
+            F.lit("view" if relation.tableType == "VIEW" else "table").alias("materialized"),
+            F.count("*").alias("row_count"),
+            date_of(F.max(dated_by)).alias("newest_date"),
+        )
+        for database in spark.catalog.listDatabases(f"{warehouse_name}_*")
+        if database.name.rpartition("_")[0] == warehouse_name.lower()
+        for relation in spark.catalog.listTables(database.name)
+        if relation.name in _MAIN_RELATIONS and not relation.isTemporary
+        for model, dated_by in [_MAIN_RELATIONS[relation.name]]
+    )

@@ -1,12 +1,15 @@
 """Upserts and comparisons of keyed rows. Two nulls are equal throughout."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter over keys has at most this many 64-bit words, which bounds what is broadcast.
+_FILTER_WORDS = 1 << 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with nulls where a frame lacks a column."""
@@ -27,6 +30,30 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.alias("kept").join(others.select(*keys).alias("other"), _same(keys, "kept", "other"), "left_semi")
 
 
+def lookup_of(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that finds the rows of a large table that agree with one of ``keys`` in all its columns.
+
+    The range of each text column lets the scan skip files, and a Bloom filter drops most other rows before they are
+    shuffled for the exact join. With many millions of keys the filter lets more through, which only costs time.
+    """
+    texts = [name for name, kind in keys.dtypes if kind == "string"]
+    ranges = keys.select([F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in texts]).first()
+    in_range = F.lit(True)
+    for name, (least, greatest, has_null) in zip(texts, ranges or ()):
+        in_range &= F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(bool(has_null)))
+
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"{digest} & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (46, 52, 58)))
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+    def matching(rows: DataFrame) -> DataFrame:
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return with_keys_of(rows.where(in_range).join(bloom, may_match, "left_semi"), keys, keys.columns)
+
+    return matching
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with each incoming row added, in place of any row with its key.
 

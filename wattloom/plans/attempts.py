@@ -11,7 +11,7 @@ from wattloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STARTED, DONE, FAILED = "started", "done", "failed"
+STARTED, DONE, FAILED, RESET = "started", "done", "failed", "reset"
 
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=5)
@@ -22,7 +22,7 @@ class TaskFailed(RuntimeError):
 
 
 class Attempts:
-    """The attempts at the tasks of the run at ``run_at``, each kept as one small JSON file."""
+    """The attempts at the tasks of the run at ``run_at``, kept in one small JSON file for each task."""
 
     def __init__(self, warehouse: Warehouse, run_at: datetime, retries: int = RETRIES, delay: timedelta = RETRY_DELAY):
         self._spark = warehouse.spark
@@ -31,35 +31,43 @@ class Attempts:
         self._delay = delay
 
     def outcomes(self, task: str) -> list[str]:
-        """How each attempt at ``task`` ended. One that is still ``started`` died with its process."""
-        outcomes = []
-        while record := files.read_note(self._spark, self._path(task, len(outcomes) + 1)):
-            outcomes.append(record["outcome"])
-        return outcomes
+        """How each attempt at ``task`` ended, and each reset. One that is still ``started`` died with its process."""
+        return [record["outcome"] for record in self._records(task)]
 
     def finish(self, task: str, work: Callable[[], object]) -> None:
-        """Do ``work`` unless an earlier attempt completed it, retrying on failure. It must be safe to repeat."""
-        earlier = self.outcomes(task)
-        if DONE in earlier:
-            return
-        for retry in range(self._retries + 1):
-            attempt = len(earlier) + retry + 1
-            self._record(task, attempt, STARTED)
-            try:
-                work()
-            except Exception as error:
-                self._record(task, attempt, FAILED, repr(error))
-                if retry == self._retries:
-                    raise TaskFailed(f"gave up on {task} after {retry} retries") from error
-                log.warning("attempt %d at %s failed and will be retried: %r", attempt, task, error)
+        """Do ``work`` unless an earlier attempt completed it, retrying on failure. It must be safe to repeat.
+
+        The attempts of earlier processes count, so even a task that kills its process is given up in the end.
+        """
+        failure = None
+        while DONE not in (outcomes := self.outcomes(task)):
+            if [*reversed(outcomes), RESET].index(RESET) > self._retries:
+                raise TaskFailed(f"gave up on {task} after {self._retries} retries") from failure
+            if failure:
+                log.warning("%s failed and will be retried: %r", task, failure)
                 time.sleep(self._delay.total_seconds())
-            else:
-                self._record(task, attempt, DONE)
-                return
+            failure = self._attempt(task, work)
+
+    def reset(self) -> None:
+        """Give every unfinished task its full number of attempts again, once the cause of its failures is mended."""
+        for name in files.names_in(self._spark, self._folder, "*.json"):
+            task = name.removesuffix(".json")
+            if DONE not in self.outcomes(task):
+                self._store(task, *self._records(task), {"outcome": RESET})
+
+    def _attempt(self, task: str, work: Callable[[], object]) -> Exception | None:
+        earlier = self._records(task)
+        self._store(task, *earlier, {"outcome": STARTED})
+        try:
+            work()
+        except Exception as error:
+            self._store(task, *earlier, {"outcome": FAILED, "error": repr(error)})
+            return error
+        self._store(task, *earlier, {"outcome": DONE})
+        return None
 
-    def _path(self, task: str, attempt: int) -> str:
-        return f"{self._folder}/{task}-{attempt}.json"
+    def _records(self, task: str) -> list[dict]:
+        return files.read_note(self._spark, f"{self._folder}/{task}.json") or []
 
-    def _record(self, task: str, attempt: int, outcome: str, error: str | None = None) -> None:
-        record = {"task": task, "attempt": attempt, "outcome": outcome, "error": error}
-        files.write_note(self._spark, self._path(task, attempt), record)
+    def _store(self, task: str, *records: dict) -> None:
+        files.write_note(self._spark, f"{self._folder}/{task}.json", records)

@@ -12,7 +12,7 @@ from wattloom.models.rollups import building_kpis, daily_quality, hourly_energy
 from wattloom.models.views import publish_quality_view
 from wattloom.operators.merge import stack
 from wattloom.plans.loading import load_files
-from wattloom.plans.refresh import Dates, changed_dates, refresh
+from wattloom.plans.refresh import Dates, changed_dates, forget_sources, refresh
 from wattloom.session import concurrently
 from wattloom.sources.partitions import in_partitions
 from wattloom.sources.warehouse import Warehouse
@@ -42,18 +42,18 @@ def read_events(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
     return warehouse.events.read(dates).drop(*AS_REPORTED)
 
 
-def refresh_hourly(warehouse: Warehouse) -> None:
-    """Rebuild the dates of the hourly table whose events changed."""
-    refresh(warehouse.hourly, [warehouse.events], lambda dates: hourly_energy(warehouse.events.read(dates)))
+def refresh_hourly(warehouse: Warehouse, only: DataFrame | None = None) -> None:
+    """Rebuild the dates of the hourly table whose events changed, or ``only`` the building-days that did."""
+    refresh(warehouse.hourly, [warehouse.events], lambda dates: hourly_energy(warehouse.events.read(dates)), only)
 
 
-def refresh_kpis(warehouse: Warehouse) -> None:
-    """Rebuild the dates of the KPI table whose events or hourly rows changed."""
+def refresh_kpis(warehouse: Warehouse, only: DataFrame | None = None) -> None:
+    """Rebuild the dates of the KPI table whose events or hours changed, or ``only`` the building-days that did."""
 
     def kpis(dates: Dates) -> DataFrame:
         return building_kpis(warehouse.hourly.read(dates), daily_quality(warehouse.events.read(dates)))
 
-    refresh(warehouse.kpis, [warehouse.events, warehouse.hourly], kpis)
+    refresh(warehouse.kpis, [warehouse.events, warehouse.hourly], kpis, only)
 
 
 def refresh_anomalies(warehouse: Warehouse) -> None:
@@ -65,11 +65,20 @@ def refresh_anomalies(warehouse: Warehouse) -> None:
 
 def refresh_models(warehouse: Warehouse) -> None:
     """Bring the four models that are built on the event table up to date."""
-    publish_quality_view(warehouse.events)
+    publish_quality_view(warehouse)
     refresh_hourly(warehouse)
     concurrently(warehouse.spark, lambda: refresh_kpis(warehouse), lambda: refresh_anomalies(warehouse))
 
 
+def rebuild_models(warehouse: Warehouse) -> None:
+    """Build the hourly, KPI and anomaly tables anew from the event table. Each stays readable meanwhile."""
+    for table in (warehouse.hourly, warehouse.kpis, warehouse.anomalies):
+        forget_sources(table)
+    refresh_hourly(warehouse)
+    refresh_kpis(warehouse)
+    refresh_anomalies(warehouse)
+
+
 def build_models(warehouse: Warehouse, raw: DataFrame) -> None:
     """Fully refresh all five models from ``raw``, leaving nothing of an earlier build."""
     rebuild_events(warehouse, raw)
@@ -81,7 +90,7 @@ def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         "events": read_events(warehouse),
         "hourly": warehouse.hourly.read(),
-        "quality": publish_quality_view(warehouse.events),
+        "quality": publish_quality_view(warehouse),
         "kpis": warehouse.kpis.read(),
         "anomalies": warehouse.anomalies.read(),
     }
@@ -112,7 +121,6 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first_date: date, last_date:
         raise ValueError(f"the range {first_date} to {last_date} is empty")
     dates = [(first_date + timedelta(days)).isoformat() for days in range((last_date - first_date).days + 1)]
     warehouse.events.replace_partitions(events_to_store(raw.where(in_partitions(reading_date(raw), dates))), dates)
-    publish_quality_view(warehouse.events)
     refresh_hourly(warehouse)
     refresh_kpis(warehouse)
 

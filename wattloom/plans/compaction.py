@@ -1,24 +1,40 @@
-"""Rewriting a table that grew by appends into few, ordered files."""
+"""Rewriting stored partitions: into few, ordered files, or without the columns that a table has lost."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from wattloom.sources.partitions import Partition
-from wattloom.sources.table import ROWS_PER_FILE, Table
+from wattloom.sources.table import Table
+
+PARTITIONS_PER_STEP = 31
 
 
 def compact(
-    table: Table,
-    partitions: Iterable[Partition] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
-    partitions_per_step: int = 31,
+    table: Table, partitions: Iterable[Partition] | None = None, partitions_per_step: int = PARTITIONS_PER_STEP
 ) -> None:
     """Rewrite ``partitions``, by default all, so that each file covers its own range of the table's order.
 
-    Reads by building can then skip most files. No row changes. The work goes in steps, which bounds
-    the extra space it needs; a step that is interrupted is completed by the table's next writer.
+    Appends and streams leave many small files whose ranges overlap. No row changes. The work goes in steps, and
+    one that is interrupted is completed by the table's next writer.
     """
     table.recover()
-    waiting = sorted(table.partitions() if partitions is None else partitions, key=str)
-    for start in range(0, len(waiting), partitions_per_step):
-        step = waiting[start : start + partitions_per_step]
-        table.rewrite(table.read(step), step, rows_per_file)
+    for step in _steps(table.partitions() if partitions is None else partitions, partitions_per_step):
+        table.replace_partitions(table.read(step), step)
+
+
+def mark_for_trimming(table: Table, partitions: Iterable[Partition]) -> None:
+    """Note that the files of ``partitions`` have columns that the table is about to lose."""
+    table.set_note("untrimmed", sorted(partitions, key=str))
+
+
+def trim_columns(table: Table) -> None:
+    """Copy the marked partitions with just the table's columns, without a shuffle. It resumes where it stopped."""
+    waiting = set(table.note("untrimmed") or ())
+    for step in _steps(waiting, PARTITIONS_PER_STEP):
+        table.replace_partitions(table.read(step), step, shuffle=False)
+        waiting = waiting.difference(step)
+        mark_for_trimming(table, waiting)
+
+
+def _steps(partitions: Iterable[Partition], size: int) -> Iterator[list[Partition]]:
+    ordered = sorted(partitions, key=str)
+    return (ordered[start : start + size] for start in range(0, len(ordered), size))

@@ -4,16 +4,18 @@ The jobs know nothing of the drills. A failure is put into a table or task from
 restart uses new objects, so it has only the stored state to go on.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import defaults
+from wattloom.operators.merge import stack
 from wattloom.plans.attempts import FAILED, Attempts
-from wattloom.plans.build import read_events
+from wattloom.plans.build import build_models, read_events, rebuild_events, rebuild_models
 from wattloom.plans.incremental import merge_events
 from wattloom.plans.loading import append_readings, load_files
 from wattloom.plans.nightly import run_nightly
@@ -21,7 +23,7 @@ from wattloom.plans.queries import evening_state_of, waiting_files_of
 from wattloom.plans.snapshots import read_history
 from wattloom.session import concurrently
 from wattloom.sources.dataset import loaded_by, read_readings
-from wattloom.sources.partitions import Partition, in_partitions
+from wattloom.sources.scratch import materialize
 from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
 
@@ -33,21 +35,39 @@ class Interruption(RuntimeError):
 class StopsAfterNewestDate(Table):
     """A table whose writer dies when only the newest of the dates it replaces is in place."""
 
-    def _overwrite(self, arranged: DataFrame, partitions: Collection[Partition]) -> None:
-        newest = [max(partitions, key=lambda partition: partition or "")]
-        super()._overwrite(arranged.where(in_partitions(F.col(self.partition_by), newest)), newest)
-        raise Interruption(f"stopped after writing {newest[0]}")
+    def _swap_folder(self, data: str, staged: str, folder: str, arrives: bool, outgoing: Sequence[str]) -> None:
+        super()._swap_folder(data, staged, folder, arrives, outgoing)
+        raise Interruption(f"stopped after writing {folder}")
 
 
 class StopsAfterSomeFiles(Table):
     """A raw table whose writer dies when the rows of about half the files are in place."""
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, counted: bool = False) -> None:
         middle = rows.agg(F.percentile_approx(F.hash("file_name"), 0.5)).scalar()
-        super().append(rows.where(F.hash("file_name") <= middle))
+        super().append(rows.where(F.hash("file_name") <= middle), counted=counted)
         raise Interruption("stopped after appending some files")
 
 
+class StopsAfterSomeRows(Table):
+    """A table whose writer dies when it has written the rows of about half its partitions."""
+
+    def _write(self, arranged: DataFrame, folder: str) -> None:
+        super()._write(arranged.where(F.hash(self.partition_by) < 0), folder)
+        raise Interruption("stopped after writing some rows")
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class PausesAfterWriting(Table):
+    """A table whose writer lets something happen ``meanwhile``, when its rows are written but not yet published."""
+
+    meanwhile: Callable[[], object]
+
+    def _write(self, arranged: DataFrame, folder: str) -> None:
+        super()._write(arranged, folder)
+        self.meanwhile()
+
+
 class StopsOnce(Attempts):
     """Attempts in which each of ``tasks`` first dies after its writes, before it is marked done."""
 
@@ -103,3 +123,44 @@ def load_raw_resume(spark: SparkSession, data_dir: str, *, run_at: datetime = de
     return verdicts.join(stored, "file_name", "left").select(
         "file_name", "outcome", "bad_lines", "rows_added", F.zeroifnull("count").alias("raw_rows")
     )
+
+
+def _daily_totals(warehouse: Warehouse) -> DataFrame:
+    """The rows and energy that a reader finds on each date of the four published tables."""
+    tables = {
+        "events": (warehouse.events, "energy_consumption_kwh"),
+        "hourly": (warehouse.hourly, "avg_energy_kwh"),
+        "kpis": (warehouse.kpis, "building_avg_energy_kwh"),
+        "anomalies": (warehouse.anomalies, "avg_energy_kwh"),
+    }
+    rows = stack(
+        table.read().select(F.lit(model).alias("model"), "event_date", F.col(energy).alias("energy"))
+        for model, (table, energy) in tables.items()
+    )
+    return rows.groupBy("model", "event_date").agg(F.count("*").alias("row_count"), F.sum("energy").alias("energy_sum"))
+
+
+def rebuild_while_readable(
+    spark: SparkSession, data_dir: str, *, cut_offs: tuple[datetime, datetime] = defaults.EARLIER_RUNS
+) -> DataFrame:
+    """What a reader finds in the published tables after a failed refresh, during a rebuild, and after a good one."""
+    warehouse, readings, found = Warehouse.temporary(spark), read_readings(spark, data_dir), []
+
+    def look(phase: str) -> None:
+        totals = _daily_totals(Warehouse(spark, warehouse.root))
+        found.append(materialize(totals.select(F.lit(phase).alias("phase"), "*")))
+
+    build_models(warehouse, loaded_by(readings, cut_offs[0]))
+    warehouse.events = StopsAfterSomeRows(**vars(warehouse.events))
+    with suppress(Interruption):
+        rebuild_events(warehouse, readings)
+    look("refresh_failed")
+
+    restarted = Warehouse(spark, warehouse.root)
+    restarted.anomalies = PausesAfterWriting(**vars(restarted.anomalies), meanwhile=lambda: look("rebuilding"))
+    merge_events(restarted, loaded_by(readings, cut_offs[1]))
+    rebuild_models(restarted)
+
+    build_models(Warehouse(spark, warehouse.root), readings)
+    look("refreshed")
+    return stack(found)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import EPOCH, at
 from wattloom.models.events import AS_REPORTED, EVENT_KEY, LOOKBACK, events_by_id, events_to_store
-from wattloom.operators.merge import differences, upsert
+from wattloom.operators.merge import differences, stack, upsert
 from wattloom.plans.build import reading_date
-from wattloom.sources.partitions import Partition, partition_values
+from wattloom.plans.compaction import mark_for_trimming, trim_columns
+from wattloom.sources.partitions import Partition
 from wattloom.sources.scratch import materialized
 from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse, log_for_run
@@ -24,9 +25,10 @@ EventModel = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class _Merge:
-    """The events that a run stages, and their dates. An event's key includes its time, so it never changes date."""
+    """The events that a run stages, all from ``bound`` on, and the stored dates that they can fall on."""
 
     staged: DataFrame
+    bound: datetime
     dates: set[Partition]
 
 
@@ -43,17 +45,24 @@ def _stage(events: Table, raw: DataFrame | Table, lookback: timedelta, model: Ev
     if isinstance(raw, Table):
         raw = raw.read(raw.partitions_from(bound.date().isoformat()))
     recent = raw.where((F.col("timestamp") >= at(bound)) & (reading_date(raw) >= bound.date()))
-    return _Merge(model(recent), partition_values(recent, reading_date(raw)))
+    return _Merge(model(recent), bound, events.partitions_from(bound.date().isoformat()))
 
 
 def _apply(events: Table, merge: _Merge) -> None:
+    # Values of a column that was removed earlier must be gone before its name can come back.
+    trim_columns(events)
     stored_columns, model_columns = set(events.schema().fieldNames()), set(merge.staged.columns)
-    dates = merge.dates
-    if stored_columns != model_columns:
-        added, removed = sorted(model_columns - stored_columns), sorted(stored_columns - model_columns)
-        log.warning("rewriting all of %s to add %s and remove %s", events.path, added, removed)
-        dates = dates | events.partitions() | {None}
-    events.rewrite(upsert(events.read(dates), merge.staged, EVENT_KEY), dates)
+    added, removed = sorted(model_columns - stored_columns), sorted(stored_columns - model_columns)
+    if added or removed:
+        log.warning("%s gains the columns %s and loses %s", events.path, added, removed)
+    if removed:
+        mark_for_trimming(events, events.partitions() - merge.dates)
+
+    # An event's key includes its time, so the stored events before the bound need no join.
+    stored, is_recent = events.read(merge.dates), F.col("event_timestamp") >= at(merge.bound)
+    merged = stack([upsert(stored.where(is_recent), merge.staged, EVENT_KEY), stored.where(~is_recent)])
+    events.replace_partitions(merged.select(*merge.staged.columns), merge.dates)
+    trim_columns(events)
 
 
 def merge_events(
@@ -63,7 +72,8 @@ def merge_events(
 
     The first run stages all of ``raw``. Later ones rewrite only the dates they stage, so older rows
     and those without a timestamp need a backfill or full refresh. If ``model`` has other columns
-    than the table, the whole table takes them on once, with nulls in new columns of old rows.
+    than the table, the table takes them on: old rows read as null in new columns, and old dates are
+    copied, without a shuffle, only if a column has to go.
 
     A merge that died while replacing its dates is completed first, so half-written output never moves the bound.
     """
@@ -98,7 +108,7 @@ def merge_with_change_feed(
     with materialized(differences(events.read(merge.dates), merge.staged, EVENT_KEY)) as changes:
         feed = _change_feed(changes)
         log_for_run(warehouse.event_changes, feed, run_at, feed.columns)
-        _apply(events, _Merge(changes.select("new.*"), merge.dates))
+        _apply(events, replace(merge, staged=changes.select("new.*")))
 
 
 def merge_by_event_id(warehouse: Warehouse, readings: DataFrame) -> None:

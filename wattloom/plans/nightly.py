@@ -4,73 +4,116 @@ Every task reads only the event dates that the night changed. The anomaly table
 all time, from the much smaller hourly table.
 """
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import at
+from wattloom.functions.times import EPOCH, at
+from wattloom.models.events import LOOKBACK, events_to_store, past_events_to_store
 from wattloom.models.rollups import daily_quality
 from wattloom.operators.merge import stack
 from wattloom.plans.attempts import Attempts
-from wattloom.plans.build import MODELS, read_events, refresh_models
+from wattloom.plans.build import MODELS, build_models, read_events, refresh_models
 from wattloom.plans.incremental import merge_events
-from wattloom.plans.loading import REJECTED, load_files
+from wattloom.plans.loading import REJECTED, append_readings, load_files, replayable_uploads
 from wattloom.plans.refresh import Dates, refresh
-from wattloom.plans.snapshots import snapshot_events
+from wattloom.plans.snapshots import refresh_daily_states, snapshot_events
 from wattloom.quality.rules import CHECK_KEY, FAIL, findings, outcomes
-from wattloom.quality.suite import declared_checks
+from wattloom.quality.suite import MAX_EVENT_AGE, declared_checks
 from wattloom.session import concurrently
 from wattloom.sources.jsonl import LOADED
+from wattloom.sources.landing import land_delivery
 from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse, log_for_run, of_run
 
 
-def run_checks(warehouse: Warehouse, run_at: datetime) -> None:
-    """Log the outcomes of the declared checks on the published models as of ``run_at``.
+@dataclass(frozen=True)
+class Limits:
+    """How far a merge looks back, and how old the newest event may be before its check fails.
 
-    They cover all dates, but only changed ones are read: the findings of the others are stored.
-    After a change to the checks themselves, a full refresh has every date checked anew.
+    With ``skip_future``, readings dated after their own load aren't merged, so they can't move the lookback's bound.
     """
-    checks = declared_checks(run_at)
+
+    lookback: timedelta = LOOKBACK
+    max_event_age: timedelta = MAX_EVENT_AGE
+    skip_future: bool = False
+
+
+def refresh_findings(warehouse: Warehouse) -> None:
+    """Store what the declared checks find on the dates that changed. That doesn't depend on the time of a run."""
 
     def findings_of(dates: Dates) -> DataFrame:
         events, hourly, kpis = read_events(warehouse, dates), warehouse.hourly.read(dates), warehouse.kpis.read(dates)
         models = {"events": events, "hourly": hourly, "quality": daily_quality(events), "kpis": kpis}
-        return findings(checks, models, ["event_date"])
+        return findings(declared_checks(EPOCH), models, ["event_date"])
 
     refresh(warehouse.check_findings, [warehouse.events, warehouse.hourly, warehouse.kpis], findings_of)
-    log_for_run(warehouse.check_results, outcomes(checks, warehouse.check_findings.read()), run_at, CHECK_KEY)
 
 
-def _run_metrics(warehouse: Warehouse, run_at: datetime) -> DataFrame:
-    # The models were counted date by date when they were checked.
-    checked = warehouse.check_findings.read().groupBy("model", "event_date").agg(F.max("checked_rows").alias("rows"))
+def run_checks(warehouse: Warehouse, run_at: datetime, max_event_age: timedelta = MAX_EVENT_AGE) -> None:
+    """Log the outcomes of the declared checks on the published models as of ``run_at``.
+
+    They cover all dates, but only changed ones are read: the findings of the others are stored.
+    After a change to the checks themselves, a full refresh has every date checked anew.
+    """
+    refresh_findings(warehouse)
+    results = outcomes(declared_checks(run_at, max_event_age), warehouse.check_findings.read())
+    log_for_run(warehouse.check_results, results, run_at, CHECK_KEY)
+
+
+def _model_rows(warehouse: Warehouse) -> DataFrame:
+    """The sizes of the checked models, which were counted date by date when they were checked."""
+    checked = warehouse.check_findings.read().groupBy(*CHECK_KEY).agg(F.sum("checked_rows").alias("rows"))
 
     def rows_of(model: str, name: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("model") == model, F.col("rows")))).alias(name)
+        return F.zeroifnull(F.max(F.when(F.col("model") == model, F.col("rows")))).alias(name)
 
     counted = {"events": "event_rows", "hourly": "hourly_rows", "quality": "quality_rows", "kpis": "kpi_rows"}
-    row_counts = [
-        checked.agg(*[rows_of(model, name) for model, name in counted.items()]),
+    return checked.agg(*[rows_of(model, name) for model, name in counted.items()])
+
+
+def _side_by_side(run_at: datetime, *single_rows: DataFrame) -> DataFrame:
+    figures = stack(single_rows)
+    return figures.agg(at(run_at).alias("run_at"), *[F.max(name).alias(name) for name in figures.columns])
+
+
+def _run_metrics(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    figures = _side_by_side(
+        run_at,
+        of_run(warehouse.finished_files, run_at).agg(
+            F.count_if(F.col("outcome") == LOADED).alias("files_loaded"),
+            F.count_if(F.col("outcome") == REJECTED).alias("files_rejected"),
+            F.zeroifnull(F.sum("rows_added")).alias("records_ingested"),
+        ),
+        _model_rows(warehouse),
         warehouse.anomalies.read().agg(F.count("*").alias("anomaly_rows")),
         warehouse.status_history.read().agg(F.count("*").alias("history_rows")),
-    ]
-    load = of_run(warehouse.finished_files, run_at).agg(
-        F.count_if(F.col("outcome") == LOADED).alias("files_loaded"),
-        F.count_if(F.col("outcome") == REJECTED).alias("files_rejected"),
-        F.zeroifnull(F.sum("rows_added")).alias("records_ingested"),
+        of_run(warehouse.check_results, run_at).agg(
+            F.lit(len(MODELS)).cast("long").alias("models_built"),
+            F.count("*").alias("checks_executed"),
+            F.count_if(F.col("status") == FAIL).alias("checks_failed"),
+        ),
     )
-    checks = of_run(warehouse.check_results, run_at).agg(
-        F.lit(len(MODELS)).cast("long").alias("models_built"),
-        F.count("*").alias("checks_executed"),
-        F.count_if(F.col("status") == FAIL).alias("checks_failed"),
-    )
-    figures = stack([load, *row_counts, checks])
-    return figures.agg(
-        at(run_at).alias("run_at"),
-        F.when(F.max("checks_failed") == 0, "success").otherwise("failed").alias("run_status"),
-        *[F.max(name).alias(name) for name in figures.columns],
+    status = F.when(F.col("checks_failed") == 0, "success").otherwise("failed")
+    return figures.select("run_at", status.alias("run_status"), *figures.columns[1:])
+
+
+def _warehouse_totals(warehouse: Warehouse, landing_dir: str, run_at: datetime) -> DataFrame:
+    return _side_by_side(
+        run_at,
+        replayable_uploads(warehouse, landing_dir).agg(
+            F.lit(warehouse.raw.counted_rows()).cast("long").alias("raw_rows"),
+            F.zeroifnull(F.sum("good_lines")).alias("replayable_rows"),
+        ),
+        _model_rows(warehouse),
+        warehouse.kpis.read().agg(F.zeroifnull(F.sum("building_avg_energy_kwh")).alias("kpi_energy_sum")),
+        warehouse.anomalies.read().agg(F.count_if("is_anomaly").alias("flagged_hours")),
+        warehouse.status_history.read().agg(F.count("*").alias("history_rows")),
+        of_run(warehouse.check_results, run_at).agg(
+            F.count_if(F.col("status") == FAIL).alias("checks_failed"), F.sum("failing_rows").alias("failing_rows")
+        ),
     )
 
 
@@ -84,14 +127,28 @@ def report_run(warehouse: Warehouse, run_at: datetime) -> None:
     )
 
 
-def update_models(warehouse: Warehouse, raw: DataFrame | Table) -> None:
+def update_models(warehouse: Warehouse, raw: DataFrame | Table, limits: Limits = Limits()) -> None:
     """Merge the recent rows of ``raw`` into the event table, and refresh the models built on it."""
-    merge_events(warehouse, raw)
+    model = past_events_to_store if limits.skip_future else events_to_store
+    merge_events(warehouse, raw, lookback=limits.lookback, model=model)
     refresh_models(warehouse)
 
 
+def start_warehouse(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Fill a new warehouse from exported ``readings``, so fully that not even its first night reads old dates."""
+    spark = warehouse.spark
+    concurrently(spark, lambda: append_readings(warehouse, readings), lambda: build_models(warehouse, readings))
+    concurrently(spark, lambda: refresh_daily_states(warehouse), lambda: refresh_findings(warehouse))
+
+
 def run_nightly(
-    warehouse: Warehouse, landing_dir: str, run_at: datetime, attempts: Attempts | None = None, *, folders: str = ""
+    warehouse: Warehouse,
+    landing_dir: str,
+    run_at: datetime,
+    attempts: Attempts | None = None,
+    *,
+    limits: Limits = Limits(),
+    folders: str = "",
 ) -> DataFrame:
     """Run the nightly job and return its row of the run log.
 
@@ -100,8 +157,27 @@ def run_nightly(
     """
     attempts = attempts or Attempts(warehouse, run_at)
     attempts.finish("load", lambda: load_files(warehouse, landing_dir, run_at, folders=folders))
-    attempts.finish("models", lambda: update_models(warehouse, warehouse.raw))
+    attempts.finish("models", lambda: update_models(warehouse, warehouse.raw, limits))
     attempts.finish("snapshot", lambda: snapshot_events(warehouse, run_at))
-    attempts.finish("checks", lambda: run_checks(warehouse, run_at))
+    attempts.finish("checks", lambda: run_checks(warehouse, run_at, limits.max_event_age))
     attempts.finish("metrics", lambda: report_run(warehouse, run_at))
     return of_run(warehouse.run_log, run_at).drop("run_date")
+
+
+def run_nightly_with_feed(
+    warehouse: Warehouse, feed: DataFrame, landing_dir: str, run_at: datetime, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Land the night's ``feed`` unchanged, do :func:`run_nightly`, and log the totals of the whole warehouse.
+
+    In that log, raw and replayable rows must grow alike from night to night: if they part, rows were loaded twice or
+    landing files were lost. Repeating a night changes nothing.
+    """
+    attempts = Attempts(warehouse, run_at)
+
+    def log_totals() -> None:
+        log_for_run(warehouse.night_totals, _warehouse_totals(warehouse, landing_dir, run_at), run_at)
+
+    attempts.finish("land", lambda: land_delivery(feed, landing_dir, run_at))
+    metrics = run_nightly(warehouse, landing_dir, run_at, attempts, limits=limits)
+    attempts.finish("totals", log_totals)
+    return metrics

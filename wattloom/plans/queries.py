@@ -1,7 +1,7 @@
 """The batch jobs, each run from start to end on a dataset in a temporary warehouse."""
 
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +11,26 @@ from wattloom.models.events import clean_events
 from wattloom.models.history import replayed_snapshots, status_changes
 from wattloom.models.queries import events_of
 from wattloom.models.status import device_timelines, latest_states_of_readings
+from wattloom.models.views import catalog_inventory, publish_warehouse
 from wattloom.operators.merge import stack
 from wattloom.plans import build, incremental, loading, snapshots
 from wattloom.plans.baselines import refresh_baselines, stored_baselines
 from wattloom.plans.compaction import compact
-from wattloom.plans.nightly import run_nightly
+from wattloom.plans.nightly import Limits, run_nightly, run_nightly_with_feed, start_warehouse
+from wattloom.plans.purge import purge_future
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import READING_COLUMNS
 from wattloom.session import concurrently
 from wattloom.sources import landing
 from wattloom.sources.dataset import instalments, loaded_by, read_readings, read_table
 from wattloom.sources.jsonl import LOADED
-from wattloom.sources.scratch import scratch_folder
+from wattloom.sources.scratch import materialize, scratch_folder
 from wattloom.sources.warehouse import Warehouse, of_run
 
+PILOT_SCHEDULE = dict.fromkeys(defaults.PILOT_NIGHTS, Limits()) | {
+    defaults.PILOT_CATCH_UP_NIGHT: Limits(lookback=timedelta(days=7), max_event_age=timedelta(hours=12))
+}
+
 
 def waiting_files_of(spark: SparkSession, data_dir: str) -> str:
     """A new landing folder that holds the dataset's waiting files."""
@@ -74,6 +80,58 @@ def daily_run_metrics(spark: SparkSession, data_dir: str, *, run_at: datetime =
     return run_nightly(*evening_state_of(spark, data_dir), run_at)
 
 
+def consecutive_nightly_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    built_at: datetime = defaults.PILOT_BUILT_AT,
+    schedule: Mapping[datetime, Limits] = PILOT_SCHEDULE,
+) -> DataFrame:
+    """The totals of the pilot warehouse after each of several nights in a row, of which the second runs twice."""
+    warehouse, landing_dir = Warehouse.temporary(spark), scratch_folder(spark, "landing")
+    history, *feeds = instalments(read_table(spark, data_dir, "pilot_readings"), [built_at, *schedule])
+    start_warehouse(warehouse, history)
+    nights = list(zip(schedule, feeds))
+    for run_at, feed in nights[:2] + nights[1:]:
+        run_nightly_with_feed(Warehouse(spark, warehouse.root), feed, landing_dir, run_at, limits=schedule[run_at])
+    return warehouse.night_totals.read().drop("run_date")
+
+
+def purge_future_events(
+    spark: SparkSession, data_dir: str, *, stalled_at: datetime = defaults.PILOT_STALLED_AT
+) -> DataFrame:
+    """The KPI table of the pilot warehouse after the future-dated events that stalled its merges were purged."""
+    warehouse, raw = Warehouse.temporary(spark), read_table(spark, data_dir, "pilot_readings")
+    build.rebuild_events(warehouse, loaded_by(raw, stalled_at))
+    build.refresh_hourly(warehouse)
+    build.refresh_kpis(warehouse)
+    purge_future(warehouse, raw)
+    return warehouse.kpis.read()
+
+
+def publish_layer_catalog(
+    spark: SparkSession, data_dir: str, *, cut_off: datetime = defaults.PREVIOUS_RUN, run_at: datetime = defaults.AS_OF
+) -> DataFrame:
+    """What the catalog shows of each model once it is published, after a merge, and after a rebuild."""
+    warehouse, readings = Warehouse.temporary(spark), read_readings(spark, data_dir)
+
+    def seen(phase: str) -> DataFrame:
+        return materialize(catalog_inventory(spark, warehouse.name).select(F.lit(phase).alias("phase"), "*"))
+
+    build.build_models(warehouse, loaded_by(readings, cut_off))
+    snapshots.store_history(warehouse.status_history, read_table(spark, data_dir, "status_history"))
+    publish_warehouse(warehouse)
+    published = seen("published")
+
+    incremental.merge_events(warehouse, readings)
+    compact(warehouse.events)
+    merged = seen("merged")
+
+    build.rebuild_models(warehouse)
+    snapshots.snapshot_events(warehouse, run_at)
+    return stack([published, merged, seen("rebuilt")])
+
+
 def ingest_feed_batches(spark: SparkSession, data_dir: str, *, run_at: datetime = defaults.AS_OF) -> DataFrame:
     """The raw table after the readings went through the ingestion job, which stamps their lineage anew."""
     warehouse = Warehouse.temporary(spark)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from wattloom.operators.merge import lookup_of
 from wattloom.sources.partitions import Partition, written_between
 from wattloom.sources.table import Table
 
@@ -22,6 +23,7 @@ def changed_dates(table: Table, sources: Sequence[Table]) -> Iterator[Dates]:
 
     A table that is absent, or was last written in another way, has taken in nothing.
     """
+    table.recover()
     stamps = [source.stamps() for source in sources]
     last_time = table.note("sources")
     if last_time and table.exists() and written_between(last_time["own"], table.stamps()) == set():
@@ -32,10 +34,23 @@ def changed_dates(table: Table, sources: Sequence[Table]) -> Iterator[Dates]:
     table.set_note("sources", {"sources": stamps, "own": table.stamps()})
 
 
-def refresh(table: Table, sources: Sequence[Table], derive: Callable[[Dates], DataFrame]) -> None:
-    """Replace the dates of ``table`` that changed in ``sources`` by the rows that ``derive`` gives for them."""
+def forget_sources(table: Table) -> None:
+    """Have ``table`` take in all dates at its next refresh."""
+    table.set_note("sources", None)
+
+
+def refresh(
+    table: Table, sources: Sequence[Table], derive: Callable[[Dates], DataFrame], only: DataFrame | None = None
+) -> None:
+    """Replace the dates of ``table`` that changed in ``sources`` by the rows that ``derive`` gives for them.
+
+    A caller who knows that all changes since the last refresh lie within the keys ``only``, such as a few
+    building-days, has just those rows derived and just their files rewritten.
+    """
     with changed_dates(table, sources) as dates:
         if dates is None:
             table.replace(derive(None))
-        elif dates:
+        elif dates and only is None:
             table.replace_partitions(derive(dates), dates)
+        elif dates:
+            table.replace_keys(only, lookup_of(only)(derive(dates)), dates)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import date_of, naive_utc
 from wattloom.models.status import latest_states
 from wattloom.operators.history import apply_snapshot
-from wattloom.plans.refresh import Dates, changed_dates
+from wattloom.operators.ranking import GREATEST, first_per_key
+from wattloom.plans.refresh import Dates, changed_dates, refresh
 from wattloom.schemas import DATASET_TABLES
 from wattloom.sources.scratch import materialized
 from wattloom.sources.table import Table
@@ -41,21 +42,29 @@ def take_snapshot(warehouse: Warehouse, states: DataFrame, run_at: datetime) ->
     touched = {None, naive_utc(run_at).date().replace(day=1).isoformat()}
     with materialized(states) as current:
         versions = apply_snapshot(history.read(touched), current, "device_id", ["status_normalized"], run_at)
-        history.rewrite(_by_closing_month(versions), touched)
+        history.replace_partitions(_by_closing_month(versions), touched)
 
 
-def _from_oldest_on(events: Table, dates: Dates) -> Dates:
+def refresh_daily_states(warehouse: Warehouse) -> None:
+    """Store each device's last state of the dates whose events changed, so that no snapshot needs older events."""
+    events = warehouse.events
+    refresh(warehouse.daily_states, [events], lambda dates: latest_states(events.read(dates), "event_date"))
+
+
+def _from_oldest_on(table: Table, dates: Dates) -> Dates:
     if dates is None or None in dates:
         return None
-    return events.partitions_from(min(dates)) if dates else []
+    return table.partitions_from(min(dates)) if dates else []
 
 
 def snapshot_events(warehouse: Warehouse, run_at: datetime) -> None:
     """Take a snapshot of the states that the event table shows.
 
-    Only the dates from the oldest that changed since the last snapshot are read. A device with no
-    event there is in the state that is on record already.
+    Only the daily states from the oldest date that changed since the last snapshot are read. A device
+    with none there is in the state that is on record already.
     """
-    events = warehouse.events
-    with changed_dates(warehouse.status_history, [events]) as dates:
-        take_snapshot(warehouse, latest_states(events.read(_from_oldest_on(events, dates))), run_at)
+    refresh_daily_states(warehouse)
+    daily = warehouse.daily_states
+    with changed_dates(warehouse.status_history, [daily]) as dates:
+        states = first_per_key(daily.read(_from_oldest_on(daily, dates)), ["device_id"], {"observed_at": GREATEST})
+        take_snapshot(warehouse, states.drop("event_date"), run_at)

@@ -39,6 +39,7 @@ READING_COLUMNS = tuple(READING_TYPES)
 
 DATASET_TABLES = {
     "meter_readings": READING,
+    "pilot_readings": READING,
     "landing_lines": schema_of(file_name=TEXT, line_no=COUNT, line_text=TEXT),
     "landing_files": schema_of(file_name=TEXT, uploaded_at=TIME, size_bytes=COUNT),
     "device_registry": schema_of(

@@ -5,11 +5,16 @@ import re
 from typing import Any
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,18 +24,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*", limit: int | None = None) -> list[str]:
-    """The names in ``folder`` that match the glob ``pattern``; none if the folder doesn't exist."""
+def _matching(spark: SparkSession, folder: str, pattern: str, limit: int | None = None) -> list[Any]:
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     entries = file_system.globStatus(location) or ()
     count = len(entries) if limit is None else min(limit, len(entries))
-    return [entries[index].getPath().getName() for index in range(count)]
+    return [entries[index].getPath() for index in range(count)]
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The bytes in all files under ``folder``."""
-    file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def names_in(spark: SparkSession, folder: str, pattern: str = "*", limit: int | None = None) -> list[str]:
+    """The names in ``folder`` that match the glob ``pattern``; none if the folder doesn't exist."""
+    return [path.getName() for path in _matching(spark, folder, pattern, limit)]
+
+
+def uris_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Like :func:`names_in`, as whole URIs. An empty ``pattern`` matches the folder itself."""
+    return [path.toUri().toASCIIString() for path in _matching(spark, folder, pattern)]
 
 
 def escape_glob(path: str) -> str:
@@ -38,6 +46,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, as Spark's readers take it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def absolute_uri_path(spark: SparkSession, path: str) -> str:
     """``path`` as it appears in a URI, without scheme and host."""
     file_system, location = _resolve(spark, path)
@@ -50,26 +64,55 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Store a small JSON value at ``path``, in place of any earlier one."""
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system of ``uri`` and the path within it, for Python tasks, which can't call Hadoop."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to the unused path ``target``, making the folders above that."""
+    file_system, location = _resolve(spark, target)
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_hadoop(spark, "Path")(source), location):
+        raise OSError(f"couldn't move {source} to {target}")
+
+
+def _resolve_note(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Local files get no checksum file beside them here, because two files can't be replaced at once."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    is_checksummed = _hadoop(spark, "ChecksumFileSystem")._java_lang_class.isInstance(file_system)
+    return file_system.getRawFileSystem() if is_checksummed else file_system, location
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a small JSON value at ``path``. It replaces any earlier one by a rename, so whole or not at all."""
+    file_system, location = _resolve_note(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.tmp")
+    stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
+    if not file_system.rename(draft, location):
+        # HDFS and object stores rename onto a taken name only if they are asked to.
+        context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        option = _hadoop(spark, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context.rename(draft, location, options)
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
-    """The value that :func:`write_note` stored, or ``None`` if there is none or its writer died."""
-    file_system, location = _resolve(spark, path)
+    """The value that :func:`write_note` stored, or ``None`` if there is none. A damaged note is an error."""
+    file_system, location = _resolve_note(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
+    except ValueError as error:
+        raise OSError(f"{path} is damaged") from error
     finally:
         stream.close()
 
@@ -78,7 +121,8 @@ class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 

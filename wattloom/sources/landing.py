@@ -1,35 +1,40 @@
 """The landing folder: replayable JSON-lines files under ``year=YYYY/month=MM`` of their batch.
 
 An upload is normally one file, named by its path within the landing folder. It can also come in
-parts, as folders ``upload=<name>@<number of its first line>`` with one file each. That is how Spark
-itself lays a file out, since it can't choose file names and shouldn't write a huge file in one task.
+parts, as folders ``upload=<digest of its name>@<number of the part's first line>`` with one file each,
+whose first line is ``#<digest> <URL-encoded name>``. That is how Spark itself lays out a file of any
+name, since it can't choose file names and shouldn't write a huge file in one task.
 Files named ``*.tmp`` are still being uploaded and are passed over, like those starting with ``.`` or ``_``.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.identifiers import batch_year_and_month
-from wattloom.functions.times import EPOCH, TICK, at, date_of
+from wattloom.functions.times import EPOCH, TICK, at, date_of, naive_utc
 from wattloom.schemas import READING_COLUMNS, READING_TYPES, TEXT, schema_of
 from wattloom.sources import files
 from wattloom.sources.jsonl import WRITE_OPTIONS, is_bad, is_loaded, parse_lines
+from wattloom.sources.listing import list_files
 from wattloom.sources.scratch import materialized
 
-# What identifies an upload: a name can be uploaded again with new content.
-UPLOAD = ("file_name", "uploaded_at")
+# What identifies an upload: its path, or the digest of its name if it is in parts, and its time, because a name can
+# be uploaded again with new content.
+UPLOAD = ("upload", "uploaded_at")
 
-# By default a file stream passes over files that are a week older than the newest one it has seen.
-WATCH_OPTIONS = {"maxFileAge": "36500d"}
+# By default a file stream passes over files that are a week older than the newest one it has seen, and takes a
+# backlog of any size in one batch.
+WATCH_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 64 * 2**30}
 
 # The fields of Spark's file metadata that identify a stretch of a file.
 _BLOCK = ["file_path", "file_modification_time", "file_block_start"]
-_LONGEST_FOLDER_NAME = 200
-_PART_FOLDER = r"/upload=([^/@]*)@(-?[0-9]+)/[^/]+\z"
+_PART_FOLDER = r"/upload=([0-9a-f]{64})@(-?[0-9]+)/[^/]+\z"
+_PART_HEADER = r"\A#([0-9a-f]{64}) (\S*)\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -47,16 +52,34 @@ def _month_folders(file_name: Column) -> dict[str, Column]:
     return {"year": _to_folder_name(year), "month": _to_folder_name(month)}
 
 
-def land_readings(readings: DataFrame, landing_dir: str) -> None:
-    """Write ``readings`` as JSON lines, one folder per batch. Landing a batch again replaces only its files."""
-    batch = _to_folder_name(F.col("ingestion_batch_id"))
-    short_enough = F.when(F.length(batch) <= _LONGEST_FOLDER_NAME, batch).otherwise(F.md5(batch))
-    folders = {**_month_folders(F.col("source_file")), "batch": short_enough}
+def land_readings(readings: DataFrame, landing_dir: str, delivery: str = "") -> None:
+    """Write ``readings`` as JSON lines, one folder per batch and ``delivery``.
+
+    Landing a batch of one delivery again replaces only its files. A folder's name shows the start of the batch id, and
+    a hash tells it apart whatever the id's length.
+    """
+    batch_id = F.col("ingestion_batch_id")
+    batch = F.concat_ws("-", _to_folder_name(F.left(batch_id, F.lit(14))), F.hex(F.xxhash64(batch_id, F.lit(delivery))))
+    folders = {**_month_folders(F.col("source_file")), "batch": batch}
     placed = readings.select(*READING_COLUMNS).withColumns(folders).hint("rebalance", *folders)
     writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
     writer.partitionBy(*folders).json(landing_dir)
 
 
+def land_delivery(readings: DataFrame, landing_dir: str, run_at: datetime) -> None:
+    """Add the ``readings`` of the run at ``run_at`` to the landing folder, beside earlier files of the same batches.
+
+    The same rows at the same run time are landed only once, so their files stay as a load may have seen them.
+    """
+    spark = readings.sparkSession
+    checksum = readings.agg(F.sum(F.xxhash64(*READING_COLUMNS).cast("decimal(38, 0)"))).first()[0]
+    delivery = f"{naive_utc(run_at):%Y%m%dT%H%M%S%f}_{checksum}"
+    receipt = f"{landing_dir}/_deliveries/{delivery}.json"
+    if not files.exists(spark, receipt):
+        land_readings(readings, landing_dir, delivery)
+        files.write_note(spark, receipt, "landed")
+
+
 def read_landed_readings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """What :func:`land_readings` wrote, with each folder's ``batch_year`` and ``batch_month``.
 
@@ -74,67 +97,64 @@ def read_landed_readings(spark: SparkSession, landing_dir: str) -> DataFrame:
 def land_lines(lines: DataFrame, landing_dir: str, lines_per_part: int = 100_000) -> None:
     """Lay rows of ``file_name``, ``line_no`` and ``line_text`` out as uploads in parts.
 
-    Line numbers that don't occur become blank lines, so that every line keeps its number. Each part
-    also starts with one, because readers would strip a byte-order mark from a file's first line.
+    Line numbers that don't occur become blank lines, so that every line keeps its number.
     """
-    line_no = F.col("line_no")
+    line_no, position, digest = F.col("line_no"), F.col("position"), F.sha2("file_name", 256)
+    header = F.concat(F.lit("#"), digest, F.lit(" "), F.url_encode("file_name"))
+    text = F.when(position == line_no, F.col("line_text")).when(position == F.col("first_line"), header).otherwise("")
     in_part = Window.partitionBy("file_name", "part").orderBy(line_no)
     first_line = F.first(line_no).over(in_part) - 1
-    folders = {
-        **_month_folders(F.col("file_name")),
-        "upload": F.concat_ws("@", _to_folder_name(F.col("file_name")), "first_line"),
-    }
+    folders = {**_month_folders(F.col("file_name")), "upload": F.concat_ws("@", digest, "first_line")}
     padded = (
         lines.withColumn("part", line_no - F.pmod(line_no, F.lit(lines_per_part)))
         .withColumns({"first_line": first_line, "gap_start": F.coalesce(F.lag(line_no).over(in_part) + 1, first_line)})
         .withColumns(folders)
         .withColumn("position", F.explode(F.sequence("gap_start", line_no)))
         .sortWithinPartitions(*folders, "position")
-        .select(*folders, F.when(F.col("position") == line_no, F.col("line_text")).otherwise("").alias("value"))
+        .select(*folders, text.alias("value"))
     )
     writer = padded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*folders).text(landing_dir, lineSep="\n")
 
 
-def _file_columns(spark: SparkSession, landing_dir: str) -> list[Column]:
-    """``file_name``, ``first_line`` and ``modified_at`` from the fields of Spark's file metadata."""
-    uri = F.col("file_path")
-    root = files.absolute_uri_path(spark, landing_dir).rstrip("/") + "/"
-    within_root = F.substr(uri, F.instr(uri, root) + len(root))
-    plain_name = F.url_decode(F.replace(within_root, F.lit("+"), F.lit("%2B")))
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _file_columns(spark: SparkSession, landing_dir: str, uri: Column, modified: Column) -> list[Column]:
+    """A file's ``upload``, its ``first_line`` within that, and ``modified_at``."""
+    path, root = _decoded(uri), _decoded(F.lit(files.absolute_uri_path(spark, landing_dir).rstrip("/") + "/"))
+    within_root = F.substr(path, F.instr(path, root) + F.length(root))
     first_line = F.regexp_extract(uri, _PART_FOLDER, 2).try_cast("long")
-    part_name = _from_folder_name(F.regexp_extract(uri, _PART_FOLDER, 1))
-    since_epoch = F.lit(TICK) * F.unix_micros("file_modification_time")
     return [
-        F.when(first_line.isNull(), plain_name).otherwise(part_name).alias("file_name"),
+        F.when(first_line.isNull(), within_root).otherwise(F.regexp_extract(uri, _PART_FOLDER, 1)).alias("upload"),
         F.coalesce(first_line, F.lit(1)).alias("first_line"),
-        (at(EPOCH) + since_epoch).alias("modified_at"),
+        (at(EPOCH) + F.lit(TICK) * F.unix_micros(modified)).alias("modified_at"),
     ]
 
 
-def _is_complete() -> Column:
-    return ~F.col("_metadata.file_name").endswith(".tmp")
+def _is_complete(name: Column) -> Column:
+    return ~name.endswith(".tmp") & ~name.endswith("._COPYING_")
 
 
 def list_uploads(spark: SparkSession, landing_dir: str, folders: str = "") -> DataFrame:
-    """One row per upload: ``file_name``, ``uploaded_at`` and the ``paths`` of its parts. No file is opened.
+    """One row per ``upload``, with ``uploaded_at`` and the ``paths`` of its parts. No file is opened.
 
-    ``folders`` is a glob such as ``year=2026/month={01,02}`` that keeps the listing from growing with the years.
+    Tasks list the months side by side. ``folders`` is a glob such as ``year=2026/month={01,02}`` to list only some.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true")
+    uri = F.col("uri")
     return (
-        reader.load(f"{files.escape_glob(landing_dir)}/{folders}")
-        .where(_is_complete())
-        .select("path", "_metadata.file_path", "_metadata.file_modification_time")
-        .select("path", *_file_columns(spark, landing_dir))
-        .groupBy("file_name")
-        .agg(F.max("modified_at").alias("uploaded_at"), F.collect_list("path").alias("paths"))
+        list_files(spark, landing_dir, folders)
+        .where(_is_complete(uri) & (F.col("size") > 0))
+        .select(uri, *_file_columns(spark, landing_dir, uri, F.timestamp_millis("modified_millis")))
+        .groupBy("upload")
+        .agg(F.max("modified_at").alias("uploaded_at"), F.collect_list(_decoded(uri)).alias("paths"))
     )
 
 
 def _located(text: DataFrame) -> DataFrame:
     block = [f"_metadata.{name}" for name in _BLOCK]
-    return text.where(_is_complete()).select(*block, F.col("value").alias("line_text"))
+    return text.where(_is_complete(F.col("_metadata.file_name"))).select(*block, F.col("value").alias("line_text"))
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -153,7 +173,7 @@ class ParsedUploads:
     """Uploads after parsing. Both frames have ``file_name``, ``uploaded_at`` and the upload's count of ``bad_lines``.
 
     ``lines`` has one row per line, with ``line_no`` and the columns of :func:`~wattloom.sources.jsonl.parse_lines`.
-    ``blocks`` has one row per stretch of a file that was read in one go, with its count of
+    ``blocks`` has one row per stretch of a file that was read in one go, with its ``upload``, its count of
     ``good_lines`` and their ``event_dates``, and answers questions about whole files cheaply.
     """
 
@@ -161,23 +181,34 @@ class ParsedUploads:
     blocks: DataFrame
 
 
+def _without_headers(scanned: DataFrame) -> DataFrame:
+    """The lines with each part's header blanked, and the name that it gives in ``declared_name``."""
+    text = F.col("line_text")
+    folder_digest = F.nullif(F.regexp_extract("file_path", _PART_FOLDER, 1), F.lit(""))
+    is_header = text.startswith("#") & (F.regexp_extract(text, _PART_HEADER, 1) == folder_digest)
+    name = F.when(is_header, F.url_decode(F.regexp_extract(text, _PART_HEADER, 2)))
+    return scanned.withColumns({"declared_name": name, "line_text": F.when(is_header, "").otherwise(text)})
+
+
 def _block_summaries(parsed: DataFrame, landing_dir: str) -> DataFrame:
-    upload = Window.partitionBy("file_name")
-    part_so_far = Window.partitionBy("file_name", "first_line").orderBy("file_block_start")
+    upload = Window.partitionBy("upload")
+    part_so_far = Window.partitionBy("upload", "first_line").orderBy("file_block_start")
     lines_before = F.sum("lines").over(part_so_far) - F.col("lines")
     return (
         parsed.groupBy(*_BLOCK)
         .agg(
             F.min("position").alias("start"),
+            F.max("declared_name").alias("declared_name"),
             F.count("*").alias("lines"),
             F.count_if(is_loaded()).alias("good_lines"),
             F.count_if(is_bad()).alias("bad"),
             F.collect_set(date_of(F.col("timestamp"))).alias("event_dates"),
         )
-        .select("*", *_file_columns(parsed.sparkSession, landing_dir))
+        .select("*", *_file_columns(parsed.sparkSession, landing_dir, *map(F.col, _BLOCK[:2])))
+        .withColumn("file_name", F.coalesce(F.max("declared_name").over(upload), "upload"))
         .withColumns({"uploaded_at": F.max("modified_at").over(upload), "bad_lines": F.sum("bad").over(upload)})
         .withColumn("shift", F.col("first_line") + lines_before - F.col("start"))
-        .drop("start", "lines", "bad")
+        .drop("start", "declared_name", "lines", "bad")
     )
 
 
@@ -188,10 +219,11 @@ def parsed_uploads(scanned: DataFrame, landing_dir: str) -> Iterator[ParsedUploa
     A large file is read in blocks by many tasks; a line's number is its position in its block plus
     the sizes of the blocks before.
     """
+    numbered = _without_headers(scanned).withColumn("position", F.monotonically_increasing_id())
     with (
-        materialized(parse_lines(scanned.withColumn("position", F.monotonically_increasing_id()))) as parsed,
+        materialized(parse_lines(numbered)) as parsed,
         materialized(_block_summaries(parsed, landing_dir)) as blocks,
     ):
         line_no = (F.col("position") + F.col("shift")).alias("line_no")
-        columns = [*UPLOAD, line_no, "bad_lines", "outcome", *READING_COLUMNS, "rejected_text"]
+        columns = ["file_name", "uploaded_at", line_no, "bad_lines", "outcome", *READING_COLUMNS, "rejected_text"]
         yield ParsedUploads(parsed.join(blocks, _BLOCK).select(*columns), blocks)

@@ -1,37 +1,43 @@
-"""Partitioned Parquet tables, with writes that are safe to repeat after a failure.
+"""Partitioned Parquet tables that a failed write never damages.
 
-A table is an ordinary partitioned Parquet folder that any Spark job can read. Beside it, the folder
-``<table>.meta`` holds its schema, so that an empty table can be read too, a stamp of the last write to
-each partition, and the rows of a rewrite that is under way. Each table has one writer at a time.
+Every write puts its rows into a new folder first, once and in their final layout, and then publishes them::
+
+    <table>/data-<id>/<column>=<value>/*.parquet    an ordinary partitioned Parquet folder
+    <table>/notes/state.json                        which of those folders is the table, and its columns
+    <table>/retired/                                files that were replaced; nothing reads them
+
+A whole table is replaced by naming another folder in the state, so readers find it wholly old or wholly new. Single
+partitions and files are swapped by renames, which the next writer repeats if they were interrupted. Each table has
+one writer at a time. Published files are never deleted here: ``retired`` is for the store's retention rule to empty.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.operators.merge import upsert, with_keys_of, without_keys_of
-from wattloom.sources import files
+from wattloom.operators.merge import lookup_of, without_keys_of
+from wattloom.sources import files, registration
 from wattloom.sources.partitions import Partition, Stamps, from_folder_value, partition_values, stamped, to_folder_value
-from wattloom.sources.scratch import materialized, written_to
+from wattloom.sources.scratch import materialized
 
 # A file of this many events takes about 200 MB.
 ROWS_PER_FILE = 4_000_000
 
-# Partitions from this size on are written by several tasks each.
-_LARGE_PARTITION_BYTES = 32 * 2**20
+# The column in which a table names the file of each row.
+FILE = "_file"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table stored in one folder per value of ``partition_by``, its files sorted by ``order_by``.
+    """A table stored in one folder per value of ``partition_by``.
 
-    Partition values are dates, numbers or plain words, which need no escaping in a folder name.
-    ``generated`` columns are computed from the others only as the files are written. A hash key is
-    larger than the compressed rest of its row, and this keeps it out of the shuffles.
+    The files of one write cover separate ranges of ``order_by`` and are sorted by it, so a read by its first column
+    skips most of them. Partition values are dates, numbers or plain words, which need no escaping in a folder name.
+    ``generated`` columns are computed from the others only as the files are written. A hash key is larger than the
+    compressed rest of its row, and this keeps it out of the shuffles.
     """
 
     spark: SparkSession
@@ -39,193 +45,234 @@ class Table:
     partition_by: str = "event_date"
     order_by: tuple[str, ...] = ()
     generated: Mapping[str, Column] = field(default_factory=dict)
+    rows_per_file: int = ROWS_PER_FILE
 
     def exists(self) -> bool:
-        """Whether the table was written. It doesn't exist while a full replacement is unfinished."""
-        return self.note("schema") is not None
+        """Whether a write has ever succeeded."""
+        return "data" in self._state()
 
     def schema(self) -> StructType:
         """The stored columns."""
-        stored = self.note("schema")
-        if stored is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return StructType.fromJson(stored)
+        return StructType.fromJson(self._published_state()["schema"])
+
+    def location(self) -> str:
+        """The Parquet folder that holds the rows now."""
+        return f"{self.path}/{self._published_state()['data']}"
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. Some may hold no rows."""
-        names = files.names_in(self.spark, self.path, f"{self.partition_by}=*")
-        return {from_folder_value(name.split("=", 1)[1]) for name in names}
+        return self._partitions_in(self.location()) if self.exists() else set()
 
     def partitions_from(self, first_date: str) -> set[Partition]:
         """The date partitions from ``first_date`` on."""
         return {day for day in self.partitions() if day is not None and day >= first_date}
 
-    def stamps(self) -> Stamps | None:
-        """The table's present state, to be compared with a later one by ``written_between``."""
-        return self.note("stamps")
-
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
         return partition_values(rows, F.col(self.partition_by))
 
+    def stamps(self) -> Stamps | None:
+        """The table's present state, to be compared with a later one by ``written_between``."""
+        return self._state().get("stamps")
+
+    def counted_rows(self) -> int:
+        """The rows that all counted appends have added, which takes no look at the files."""
+        return self._state().get("counted_rows", 0)
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only ``partitions``, in which case no other folder is even listed."""
-        schema = self.schema()
+        state = self._published_state()
         if partitions is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            folders = sorted(map(self._folder, self.partitions().intersection(partitions)))
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(files.escape_glob, folders)).select(*schema.fieldNames())
+            return self._read(state, [""])
+        stored = self._partitions_in(f"{self.path}/{state['data']}")
+        return self._read(state, map(self._folder_name, stored.intersection(partitions)))
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows in the files that :meth:`files_of` named."""
+        return self._read(self._published_state(), names)
+
+    def read_with_files(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's file for :meth:`files_of`."""
+        return self.read(partitions).withColumn(FILE, F.substring_index("_metadata.file_path", "/", -2))
+
+    @staticmethod
+    def files_of(rows: DataFrame) -> list[str]:
+        """The files that hold some of the rows of :meth:`read_with_files`."""
+        return [name for (name,) in rows.select(FILE).distinct().collect()]
 
     def create_if_absent(self, schema: StructType) -> None:
-        """Make the table exist, without rows, and finish any interrupted rewrite if it does already."""
+        """Make the table exist, without rows, and finish any interrupted swap if it does already."""
         self.recover()
         if not self.exists():
-            self._require_own_folder()
-            self.set_note("schema", schema.toNullable().jsonValue())
+            self._switch_to(self._new_folder("data").name, schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self._require_own_folder()
-        self.set_note("schema", None)
-        self.set_note("rewrite", None)
-        self._write(self._arranged(rows), "overwrite", "static")
-        self._stamp(None)
-        self.set_note("schema", rows.schema.toNullable().jsonValue())
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, creating the table if need be."""
+        """Make ``rows`` the whole content. The old content stays in place for its readers until the next time."""
+        self.recover()
+        self._switch_to(self._stage(self._arranged(rows), "data").name, rows.schema)
+
+    def append(self, rows: DataFrame, *, counted: bool = False) -> None:
+        """Add ``rows``, creating the table if need be. If ``counted``, they add to :meth:`counted_rows`."""
         self.create_if_absent(rows.schema)
-        self._write(self._arranged(rows), "append", "static")
-        self._stamp(None)
+        staged = self._stage(self._arranged(rows), "staged")
+        added = self._read(self._state() | {"data": staged.name}, [""]).count() if counted else 0
+        self._swap_in(staged, counted_rows=self.counted_rows() + added)
 
-    def append_missing(
+    def missing(
         self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[Partition] | None, among: Column
-    ) -> None:
-        """Add the ``rows`` whose key isn't stored yet, so that a repeated or half-done append is harmless.
+    ) -> DataFrame:
+        """The ``rows`` whose key isn't stored yet, so that appending them is harmless when it is repeated.
 
         Such keys are looked for only in ``partitions``, in the stored rows for which ``among`` holds.
-        Unless an earlier attempt failed there are no such rows, and the append needs no join.
+        Unless an earlier attempt failed there are no such rows, and no join is needed.
         """
         self.create_if_absent(rows.schema)
         stored = self.partitions() if partitions is None else self.partitions().intersection(partitions)
         if stored and not (earlier := self.read(stored).where(among)).isEmpty():
-            rows = without_keys_of(rows, earlier, keys)
-        self.append(rows)
+            return without_keys_of(rows, earlier, keys)
+        return rows
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make ``rows`` the content of ``partitions``, leaving those for which it has none empty.
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], *, shuffle: bool = True) -> None:
+        """Put ``rows`` in place of ``partitions``, and give the table their columns.
 
-        For rows that come from other tables, so that a failed call can simply be repeated.
+        ``rows`` may derive from what they replace, provided that they were read after :meth:`recover`. Without
+        ``shuffle`` they are written by the tasks that read them, which suits rows that are in order already.
         """
         self.create_if_absent(rows.schema)
-        self._overwrite(self._arranged(rows), partitions)
+        staged = self._stage(self._arranged(rows, shuffle), "staged")
+        self._swap_in(staged, list(map(self._folder_name, partitions)), schema=rows.schema.toNullable().jsonValue())
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition], rows_per_file: int | None = None) -> None:
-        """Like :meth:`replace_partitions`, for rows that derive from the partitions they replace.
+    def replace_files(self, rows: DataFrame, names: Collection[str]) -> None:
+        """Put ``rows``, of any partitions, in place of the files that :meth:`files_of` named."""
+        self._swap_in(self._stage(self._arranged(rows), "staged"), list(names))
 
-        Spark swaps partition folders one after another, and a failure in between would lose the only
-        copy of such rows. So they are written aside in full first. From then on the rewrite counts as
-        done, and :meth:`recover` can complete it at any time. Call that before reading the rows.
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
+        """Put ``rows`` in place of the rows of ``partitions`` that agree with one of ``keys`` in all its columns.
 
-        If partitions are large, or ``rows_per_file`` is given, their files cover separate ranges of
-        ``order_by``. A device's rows then stay together, and aggregate before they are shuffled.
+        Only the files that hold such a row are rewritten. ``keys`` is read several times, and so should be stored.
         """
-        if not partitions:
-            return
-        aside = files.OwnFolder(self.spark, self._meta, "rows")
-        written = written_to(rows.drop(*self.generated), aside.path)
-        if files.size_of(self.spark, aside.path) > _LARGE_PARTITION_BYTES * len(partitions):
-            rows_per_file = rows_per_file or ROWS_PER_FILE
-        self.set_note(
-            "rewrite",
-            {
-                "folder": aside.path.rsplit("/", 1)[1],
-                "schema": rows.schema.toNullable().jsonValue(),
-                "partitions": list(partitions),
-                "ranges": rows_per_file and max(written.count() // rows_per_file + 1, len(partitions)),
-            },
-        )
-        self.recover()
-        aside.delete()
-
-    def recover(self) -> None:
-        """Complete the rewrite that is under way, if there is one."""
-        pending = self.note("rewrite")
-        if pending is None:
-            return
-        reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
-        rows = reader.parquet(files.escape_glob(f"{self._meta}/{pending['folder']}"))
-        self._overwrite(self._arranged(rows, pending["ranges"]), pending["partitions"])
-        self.set_note("schema", pending["schema"])
-        self.set_note("rewrite", None)
+        self.create_if_absent(rows.schema)
+        names = self.files_of(lookup_of(keys)(self.read_with_files(partitions)))
+        self.replace_files(rows.unionByName(without_keys_of(self.read_files(names), keys, keys.columns)), names)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add each of ``rows`` in place of the stored row with its key, whichever partition that is in.
-
-        Only partitions that gain or lose a row are rewritten.
-        """
-        self.create_if_absent(rows.schema)
+        """Add each of ``rows`` in place of the stored row with its key, whichever partition that is in."""
         with materialized(rows.drop(*self.generated), self.spark) as given:
-            incoming = given.withColumns(dict(self.generated)).select(*rows.columns)
-            touched = self.partitions_of(incoming.unionByName(with_keys_of(self.read(), incoming, keys)))
-            self.rewrite(upsert(self.read(touched), incoming, keys), touched)
+            self.replace_keys(given.select(*keys), given.withColumns(dict(self.generated)).select(*rows.columns))
+
+    def recover(self) -> None:
+        """Complete the swap that is under way, if there is one."""
+        state = self._state()
+        if swap := state.pop("swap", None):
+            for folder in sorted(swap["folders"], reverse=True):
+                self._swap_folder(state["data"], swap["staged"], folder, **swap["folders"][folder])
+            self._publish(state | {"stamps": stamped(state["stamps"], list(map(_partition_of, swap["folders"])))})
+
+    def register(self, name: str) -> None:
+        """Enter the table in the session's catalog. From now on, every write keeps that entry current."""
+        self._publish(self._published_state() | {"name": name})
 
     def note(self, name: str):
         """A small JSON value kept with the table, or ``None``."""
-        return files.read_note(self.spark, f"{self._meta}/{name}.json")
+        return files.read_note(self.spark, f"{self.path}/notes/{name}.json")
 
     def set_note(self, name: str, content) -> None:
         """Keep a small JSON value with the table."""
         if self.note(name) != content:
-            files.write_note(self.spark, f"{self._meta}/{name}.json", content)
-
-    @property
-    def _meta(self) -> str:
-        return f"{self.path}.meta"
-
-    def _folder(self, partition: Partition) -> str:
-        return f"{self.path}/{self.partition_by}={to_folder_value(partition)}"
-
-    def _stamp(self, partitions: Collection[Partition] | None) -> None:
-        self.set_note("stamps", stamped(self.stamps(), partitions))
-
-    def _require_own_folder(self) -> None:
-        if not files.exists(self.spark, self._meta) and files.names_in(self.spark, self.path, limit=1):
-            raise FileExistsError(f"{self.path} holds files that don't belong to a table of this library")
-
-    def _arranged(self, rows: DataFrame, ranges: int | None = None) -> DataFrame:
-        order, given = [self.partition_by, *self.order_by], rows.drop(*self.generated)
-        if ranges is None:
-            # Adaptive execution splits a large partition over many tasks and packs small ones together.
-            placed = given.hint("rebalance", self.partition_by)
-        else:
-            # The row's number comes last so that even a crowd of identical rows can be divided.
-            numbered = given.withColumn("_row", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            placed = numbered.repartitionByRange(ranges, *order, "_row")
+            files.write_note(self.spark, f"{self.path}/notes/{name}.json", content)
+
+    def _state(self) -> dict:
+        state = self.note("state")
+        if state is None and set(files.names_in(self.spark, self.path, limit=2)) - {"notes"}:
+            raise FileExistsError(f"{self.path} holds files, but not the state of a table")
+        return state or {}
+
+    def _published_state(self) -> dict:
+        state = self._state()
+        if "data" not in state:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return state
+
+    def _publish(self, state: dict) -> None:
+        self.set_note("state", state)
+        if "name" in state:
+            registration.create_database(self.spark, state["name"], self.path)
+            registration.point_at(self.spark, state["name"], self.location(), self.schema(), self.partition_by)
+
+    def _folder_name(self, partition: Partition) -> str:
+        return f"{self.partition_by}={to_folder_value(partition)}"
+
+    def _partitions_in(self, folder: str) -> set[Partition]:
+        return set(map(_partition_of, files.names_in(self.spark, folder, f"{self.partition_by}=*")))
+
+    def _read(self, state: dict, names: Iterable[str]) -> DataFrame:
+        schema, location = StructType.fromJson(state["schema"]), f"{self.path}/{state['data']}"
+        paths = [files.escape_glob(f"{location}/{name}") for name in sorted(names)]
+        reader = self.spark.read.schema(schema).options(**{"basePath": location} if paths else {})
+        return reader.parquet(*paths).select(*schema.fieldNames())
+
+    def _arranged(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        order, placed = [self.partition_by, *self.order_by], rows.drop(*self.generated)
+        if shuffle:
+            # The task that a row comes from divides a crowd of equal rows, and unlike a row number survives a retry.
+            placed = placed.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
         return placed.sortWithinPartitions(*order).withColumns(dict(self.generated)).select(*rows.columns)
 
-    def _write(self, arranged: DataFrame, mode: str, overwrite_mode: str) -> None:
-        # A commit publishes all finished tasks with its attempt number, by default also those of a killed writer.
-        options = {"partitionOverwriteMode": overwrite_mode, "mapreduce.job.application.attempt.id": randbelow(2**31)}
-        arranged.write.mode(mode).options(**options).partitionBy(self.partition_by).parquet(self.path)
+    def _new_folder(self, label: str) -> files.OwnFolder:
+        self.set_note("state", self._state())
+        return files.OwnFolder(self.spark, self.path, label)
+
+    def _stage(self, arranged: DataFrame, label: str) -> files.OwnFolder:
+        """Write rows into a new folder that no reader knows."""
+        folder = self._new_folder(label)
+        try:
+            self._write(arranged, folder.path)
+        except BaseException:
+            folder.delete()
+            raise
+        return folder
+
+    def _write(self, arranged: DataFrame, folder: str) -> None:
+        writer = arranged.write.mode("append").option("maxRecordsPerFile", self.rows_per_file)
+        writer.partitionBy(self.partition_by).parquet(folder)
+
+    def _switch_to(self, data: str, schema: StructType) -> None:
+        state = self._state()
+        changes = {"data": data, "previous": state.get("data"), "schema": schema.toNullable().jsonValue()}
+        self._publish(state | changes | {"stamps": stamped(None, None), "counted_rows": 0})
+        self._retire_unused_folders()
+
+    def _swap_in(self, staged: files.OwnFolder, outgoing: Sequence[str] = (), **changes) -> None:
+        """Publish staged rows in place of ``outgoing`` folders and files. It is decided once the state says so."""
+        incoming = map(self._folder_name, self._partitions_in(staged.path))
+        folders = {folder: {"arrives": True, "outgoing": []} for folder in incoming}
+        for name in outgoing:
+            folders.setdefault(name.partition("/")[0], {"arrives": False, "outgoing": []})["outgoing"].append(name)
+        self.set_note("state", self._state() | changes | {"swap": {"staged": staged.name, "folders": folders}})
+        self.recover()
+        staged.delete()
+        self._retire_unused_folders()
 
-    def _overwrite(self, arranged: DataFrame, partitions: Collection[Partition]) -> None:
-        if not partitions:
+    def _swap_folder(self, data: str, staged: str, folder: str, arrives: bool, outgoing: Sequence[str]) -> None:
+        spark, source, target = self.spark, f"{self.path}/{staged}/{folder}", f"{self.path}/{data}/{folder}"
+        if arrives and not files.exists(spark, source):
             return
-        old_files = [
-            (folder, name)
-            for folder in map(self._folder, self.partitions().intersection(partitions))
-            for name in files.names_in(self.spark, folder, "*.parquet", limit=1)
-        ]
-        self._write(arranged, "overwrite", "dynamic")
-
-        # A dynamic overwrite passes over partitions for which it has no rows; their old files are still there.
-        no_rows = arranged.drop(self.partition_by).limit(0)
-        for folder, name in old_files:
-            if files.exists(self.spark, f"{folder}/{name}"):
-                no_rows.write.mode("overwrite").parquet(folder)
-        self._stamp(partitions)
+        for name in outgoing:
+            if files.exists(spark, f"{self.path}/{data}/{name}"):
+                files.move(spark, f"{self.path}/{data}/{name}", f"{self.path}/retired/by-{staged}/{name}")
+        if arrives and not files.exists(spark, target):
+            files.move(spark, source, target)
+        elif arrives:
+            for name in files.names_in(spark, source, "part-*"):
+                files.move(spark, f"{source}/{name}", f"{target}/{name}")
+
+    def _retire_unused_folders(self) -> None:
+        """Set aside the content from before the previous replacement, and what killed writers had staged."""
+        state = self._state()
+        for name in files.names_in(self.spark, self.path, "{data,staged}-*"):
+            if name not in (state["data"], state["previous"]):
+                files.move(self.spark, f"{self.path}/{name}", f"{self.path}/retired/{name}")
+
+
+def _partition_of(folder: str) -> Partition:
+    return from_folder_value(folder.split("=", 1)[1])

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.identifiers import event_key
 from wattloom.functions.times import at, date_of, naive_utc
+from wattloom.sources import files
 from wattloom.sources.partitions import Partition
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.table import Table
@@ -17,14 +19,20 @@ _EVENT_ORDER = (*_DEVICE_ORDER, "status_normalized")
 
 
 class Warehouse:
-    """The tables under ``root``, in one folder per layer."""
+    """The tables under ``root``, in one folder per layer.
 
-    def __init__(self, spark: SparkSession, root: str):
+    In Spark's catalog, the layers are the databases ``<name>_<layer>``. Without a ``name``, the warehouse has the one
+    that it was last given, or else one made from ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.name = self._remembered_name(name) or f"wattloom_{sha256(self.root.encode()).hexdigest()[:12]}"
 
         self.raw = self.table("raw/readings", "event_date", *_DEVICE_ORDER, "status")
         self.quarantine = self.table("raw/quarantine", "upload_date", "file_name", "line_no")
+        self.future_readings = self.table("raw/future_readings", "load_date", *_DEVICE_ORDER)
         self.finished_files = self.table("raw/finished_files", "run_date", "file_name")
 
         key = event_key("event_timestamp")
@@ -34,6 +42,7 @@ class Warehouse:
 
         self.hourly = self.table("intermediate/device_hourly_energy", "event_date", *_DEVICE_ORDER, "event_hour")
         self.daily_moments = self.table("intermediate/device_daily_moments", "event_date", *_DEVICE_ORDER)
+        self.daily_states = self.table("intermediate/device_daily_states", "event_date", "device_id")
         self.daily_sketches = self.table("intermediate/building_daily_sketches", "event_date", "building_id")
 
         self.kpis = self.table("mart/building_energy_kpis", "event_date", "building_id")
@@ -45,6 +54,7 @@ class Warehouse:
         self.check_findings = self.table("operations/check_findings", "event_date")
         self.check_results = self.table("operations/check_results", "run_date")
         self.run_log = self.table("operations/run_log", "run_date")
+        self.night_totals = self.table("operations/night_totals", "run_date")
         self.alerts = self.table("operations/alerts", "run_date")
 
         self.live_status = self.table("live/device_status", "status_normalized", "device_id")
@@ -54,8 +64,8 @@ class Warehouse:
         self.null_counts = self.table("live/null_counts", "period_date", "device_id", "period_start")
         self.null_ratio_alerts = self.table("live/null_ratio_alerts", "period_date", "device_id", "period_start")
         self.sessions = self.table("live/reporting_sessions", "end_week", "device_id", "session_start")
-        self.presence = self.table("live/presence", "end_week", "device_id", "session_start")
-        self.silence_alerts = self.table("live/silence_alerts", "alert_state", "device_id", "silent_since")
+        self.last_reports = self.table("live/last_reports", "report_year", "device_id")
+        self.silence_alerts = self.table("live/silence_alerts", "return_week", "device_id", "silent_since")
         self.late_readings = self.table("live/late_readings", "stream_batch", "device_id", "timestamp")
         self.closed_hours = self.table("live/closed_hours", "event_date", *_DEVICE_ORDER, "event_hour")
 
@@ -75,7 +85,23 @@ class Warehouse:
     def stored_tables(self) -> dict[str, Table]:
         """The tables that have been written, by names like ``mart_energy_anomalies``."""
         tables = [table for table in vars(self).values() if isinstance(table, Table) and table.exists()]
-        return {table.path.removeprefix(f"{self.root}/").replace("/", "_"): table for table in tables}
+        return {self.place_of(table).replace("/", "_"): table for table in tables}
+
+    def place_of(self, table: Table) -> str:
+        """Where ``table`` is in the warehouse, as ``layer/table``."""
+        return table.path.removeprefix(f"{self.root}/")
+
+    def catalog_name(self, place: str) -> str:
+        """The name by which SQL knows the published relation ``layer/table``."""
+        return f"{self.name}_{place.replace('/', '.')}"
+
+    def _remembered_name(self, given: str | None) -> str | None:
+        if given is None:
+            return files.read_note(self.spark, self.folder("name.json"))
+        if not (given.isascii() and given.isidentifier()):
+            raise ValueError(f"{given!r} can't be part of a database's name")
+        files.write_note(self.spark, self.folder("name.json"), given)
+        return given
 
 
 def _run_partition(run_at: datetime) -> list[Partition]:
@@ -85,7 +111,7 @@ def _run_partition(run_at: datetime) -> list[Partition]:
 def log_for_run(table: Table, rows: DataFrame, run_at: datetime, keys: Sequence[str] = ()) -> None:
     """Append ``rows`` to a log table with ``run_at`` and ``run_date``. A run logs each key once, even if retried."""
     stamped = rows.withColumns({"run_at": at(run_at), "run_date": date_of(at(run_at))})
-    table.append_missing(stamped, ["run_at", *keys], _run_partition(run_at), F.col("run_at") == at(run_at))
+    table.append(table.missing(stamped, ["run_at", *keys], _run_partition(run_at), F.col("run_at") == at(run_at)))
 
 
 def of_run(table: Table, run_at: datetime) -> DataFrame:

@@ -80,7 +80,7 @@ def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int, allowance: tim
             warehouse.spark,
             lambda: readings.where(flaw.isNull()).agg(newest).first()[0],
             lambda: warehouse.late_readings.replace_partitions(uncounted, [str(batch_id)]),
-            lambda: closed.append_missing(hours, DEVICE_HOUR, closed.partitions_of(hours), just_closed),
+            lambda: closed.append(closed.missing(hours, DEVICE_HOUR, closed.partitions_of(hours), just_closed)),
         )
     closed.set_note(_newest_time_note(batch_id), newest_now.isoformat())
 

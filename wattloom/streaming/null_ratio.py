@@ -58,7 +58,7 @@ def keep_null_ratio_alerts(
     def revise(batch: DataFrame, batch_id: int) -> None:
         with materialized(_by_date(period_counts(batch)).withColumn("stream_batch", F.lit(batch_id))) as counts:
             dates = counts_table.partitions_of(counts)
-            counts_table.append_missing(counts, _PERIOD_KEY, dates, F.col("stream_batch") == batch_id)
+            counts_table.append(counts_table.missing(counts, _PERIOD_KEY, dates, F.col("stream_batch") == batch_id))
         totals = _added_up(counts_table.read(dates)).withColumn("null_ratio", F.col("null_rows") / F.col("raw_rows"))
         alerts = totals.where((F.col("raw_rows") >= min_rows) & (F.col("null_ratio") > limit))
         warehouse.null_ratio_alerts.replace_partitions(_by_date(alerts), dates)

@@ -25,7 +25,8 @@ from wattloom.streaming import models
 from wattloom.streaming.closed_hours import keep_closing_hours
 from wattloom.streaming.null_ratio import keep_null_ratio_alerts
 from wattloom.streaming.runner import watch_readings
-from wattloom.streaming.sessions import keep_sessions_current, keep_silence_alerts
+from wattloom.streaming.sessions import keep_sessions_current
+from wattloom.streaming.silences import keep_silence_alerts, read_silence_alerts
 from wattloom.streaming.status import keep_status_current
 
 PARTS = 3
@@ -119,11 +120,11 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_readings(Warehouse.temporary(spark), data_dir, keep_closing_hours, in_order=True).closed_hours.read()
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str, *, since: datetime = defaults.WATCH_START) -> DataFrame:
-    """The alerts on silent devices, standing and ended, after the last batch."""
+def stream_silence_alerts(spark: SparkSession, data_dir: str, *, since: datetime | None = None) -> DataFrame:
+    """The alerts on silent devices, standing and ended, from the first load, or ``since``, to the last."""
     registry = read_table(spark, data_dir, "device_registry")
 
     def watch(readings: DataFrame, warehouse: Warehouse) -> StreamingQuery:
-        return keep_silence_alerts(readings, warehouse, registry, since)
+        return keep_silence_alerts(readings, warehouse, registry, since=since)
 
-    return _stream_readings(Warehouse.temporary(spark), data_dir, watch, in_order=True).silence_alerts.read()
+    return read_silence_alerts(_stream_readings(Warehouse.temporary(spark), data_dir, watch, in_order=True))

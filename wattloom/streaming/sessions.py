@@ -1,47 +1,78 @@
-"""Each device's unbroken spells of reporting, and alerts on the silences between them.
+"""Each device's unbroken spells of reporting.
 
 Spark's session windows can't emit updates, and close for good at the watermark. Here a late row
 must still extend a session or unite two, so sessions are kept in a table and merged batch by batch.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.times import HOUR, WEEK, at, date_of, floor_time
 from wattloom.operators.filters import having
 from wattloom.operators.intervals import activity_spans, unite_spans
-from wattloom.operators.merge import stack
-from wattloom.quality.suite import MAX_EVENT_AGE
 from wattloom.sources.scratch import materialized
 from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming.runner import start
 
 
+def week_of(time: str) -> Column:
+    """The Monday of the week that holds the column ``time``."""
+    return date_of(floor_time(F.col(time), WEEK))
+
+
+def reporting_spans(readings: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The sessions within ``readings``, in which a device's consecutive times are at most ``max_gap`` apart."""
+    spans = activity_spans(having(readings, "device_id", "timestamp"), ["device_id"], "timestamp", max_gap)
+    return unite_spans(spans, ["device_id"], max_gap)
+
+
+def files_met(table: Table, start_column: str, end_column: str, spans: DataFrame, margin: timedelta) -> list[str]:
+    """The files with a stretch of time that comes within ``margin`` of one of its device's ``spans``.
+
+    ``table`` is stored by the week in which its stretches end. The scan is told which times the spans cover in each
+    year, so the stray reading of a reset clock doesn't make it read all the years since.
+    """
+    first, last = F.col("session_start") - margin, F.col("session_end") + margin
+    reach = spans.select(F.col("device_id").alias("_device"), first.alias("_first"), last.alias("_last"))
+    covered = spans.groupBy(F.year(first)).agg(F.min(first).alias("first"), F.max(last).alias("last")).collect()
+    if not covered:
+        return []
+
+    def meets(earliest: Column, latest: Column) -> Column:
+        return (F.col(start_column) <= latest) & (F.col(end_column) >= earliest)
+
+    oldest = min(year.first for year in covered).date()
+    weeks = table.partitions_from((oldest - timedelta(oldest.weekday())).isoformat())
+    nearby = table.read_with_files(weeks).where(_any_of([meets(at(year.first), at(year.last)) for year in covered]))
+    is_met = (F.col("device_id") == F.col("_device")) & meets(F.col("_first"), F.col("_last"))
+    return table.files_of(nearby.join(reach, is_met, "left_semi"))
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """The disjunction as a balanced tree, which stays shallow however many conditions there are."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 def extend_sessions(sessions: Table, readings: DataFrame, batch_id: int, max_gap: timedelta) -> None:
-    """Merge a batch into the stored sessions, in which consecutive times are at most ``max_gap`` apart.
+    """Merge a batch into the stored sessions, rewriting only the files with a session that it touches.
 
-    Only weeks in which sessions end late enough to meet the batch are rewritten. Rewritten rows
-    carry ``batch_id``, by which a batch that comes again is recognised before it is counted twice.
+    Rewritten rows carry ``batch_id``, by which a batch that comes again is recognised before it is counted twice.
     """
 
     def for_storage(spans: DataFrame) -> DataFrame:
-        end_week = date_of(floor_time(F.col("session_end"), WEEK))
-        return spans.withColumns({"stream_batch": F.lit(batch_id).cast("long"), "end_week": end_week})
+        return spans.withColumns({"stream_batch": F.lit(batch_id).cast("long"), "end_week": week_of("session_end")})
 
-    new_spans = activity_spans(having(readings, "device_id", "timestamp"), ["device_id"], "timestamp", max_gap)
-    with materialized(for_storage(new_spans)) as spans:
+    with materialized(for_storage(reporting_spans(readings, max_gap)), sessions.spark) as spans:
         sessions.create_if_absent(spans.schema)
-        first_week = spans.agg(date_of(floor_time(F.min("session_start") - max_gap, WEEK)).cast("string")).first()[0]
-        if first_week is None:
-            return
-        weeks = sessions.partitions_from(first_week) | sessions.partitions_of(spans)
-        stored = sessions.read(weeks)
+        touched = files_met(sessions, "session_start", "session_end", spans, max_gap)
+        stored = sessions.read_files(touched)
         if stored.where(F.col("stream_batch") == batch_id).isEmpty():
-            sessions.rewrite(for_storage(unite_spans(stored.unionByName(spans), ["device_id"], max_gap)), weeks)
+            sessions.replace_files(for_storage(unite_spans(stored.unionByName(spans), ["device_id"], max_gap)), touched)
 
 
 def keep_sessions_current(
@@ -53,59 +84,3 @@ def keep_sessions_current(
         extend_sessions(warehouse.sessions, batch, batch_id, max_gap)
 
     return start("sessions", readings, warehouse, extend, every)
-
-
-def silences(presence: DataFrame, registry: DataFrame, watch_start: datetime, max_silence: timedelta) -> DataFrame:
-    """One alert per silence of more than ``max_silence`` in a registered device's time in service.
-
-    ``presence`` holds the devices' sessions. A silence starts with a device's last report, or with
-    its installation or ``watch_start`` if that is later. Time has advanced as far as the newest
-    report of any device. An alert is ``standing``, ``cleared`` by a report, or ended as ``retired``.
-    """
-    now = presence.agg(F.max("session_end")).scalar()
-    watched_from = F.greatest("installed_at", at(watch_start))
-    # A last session that hasn't started yet stands for the device's next report.
-    awaited = registry.select("device_id")
-    in_order = Window.partitionBy("device_id").orderBy(F.asc_nulls_last("session_start"))
-    returned_at, retired_at = F.col("session_start"), F.col("retired_at")
-    gaps = (
-        stack([presence, awaited])
-        .withColumn("last_report", F.lag("session_end").over(in_order))
-        .join(registry, "device_id")
-        .withColumns({"silent_since": F.greatest("last_report", watched_from), "until": F.coalesce(returned_at, now)})
-    )
-    is_retired = retired_at <= F.col("until")
-    raised_at = F.col("silent_since") + max_silence
-    return gaps.where(raised_at < F.when(is_retired, retired_at).otherwise(F.col("until"))).select(
-        "device_id",
-        "building_id",
-        "silent_since",
-        raised_at.alias("raised_at"),
-        F.when(is_retired, retired_at).otherwise(returned_at).alias("cleared_at"),
-        F.when(is_retired, "retired").when(returned_at.isNull(), "standing").otherwise("cleared").alias("alert_state"),
-    )
-
-
-def keep_silence_alerts(
-    readings: DataFrame,
-    warehouse: Warehouse,
-    registry: DataFrame,
-    watch_start: datetime,
-    every: timedelta | None = None,
-    *,
-    max_silence: timedelta = MAX_EVENT_AGE,
-) -> StreamingQuery:
-    """Raise and clear the alerts of :func:`silences` after every batch. Late rows that fill a silence withdraw it.
-
-    Silence is measured in event time, since gateways upload only once a day. A reading dated after
-    its own load counts at its load time, so that one wrong clock can't put the whole fleet on alert.
-    """
-    alerts_table = warehouse.silence_alerts
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        reports = having(batch, "timestamp").withColumn("timestamp", F.least("timestamp", "ingested_at"))
-        extend_sessions(warehouse.presence, reports.where(F.col("timestamp") >= at(watch_start)), batch_id, max_silence)
-        alerts = silences(warehouse.presence.read(), registry, watch_start, max_silence)
-        alerts_table.replace_partitions(alerts, ["standing", "cleared", "retired"])
-
-    return start("silence_alerts", readings, warehouse, revise, every)
