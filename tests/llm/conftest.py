@@ -21,5 +21,6 @@ def corpus_dir(data_root, tmp_path_factory) -> str:
 def empty_corpus_dir(data_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name in TABLES:
-        pq.write_table(pq.read_schema(data_root / "sf0.01" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        schema = pq.read_schema(data_root / "sf0.01" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)

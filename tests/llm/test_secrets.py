@@ -90,9 +90,7 @@ def test_long_ordinary_tokens_are_left_alone(spark, formats):
 def test_redaction_changes_nothing_but_the_secrets(spark, formats):
     digest, long = key(1, "", HEX, 40), prose(1, 200_000)
     rows = [(1, f'🙂 token = "{digest}.x" and {digest}'), (2, None), (3, ""), *[(None, f"{long} {digest}")] * 2]
-    docs = texts(spark, rows)
-    redacted = redact_secrets(docs, formats, placeholder="*")
-    assert redacted.columns == docs.columns
+    redacted = texts(spark, rows).withColumn("text", redact_secrets("text", formats, placeholder="*"))
     assert values(redacted, "doc_id", "text") == [
         *[(None, f"{long} *")] * 2,
         (1, '🙂 token = "*" and *'),

@@ -1,6 +1,7 @@
 """Segments against exhaustive search, and scores on held-out texts. The insults are made-up words."""
 
 import random
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -14,7 +15,8 @@ LABELS = "doc_id long, toxic int"
 
 
 def exhaustive_segments(scores: list[float], start: int, end: int) -> list[tuple]:
-    stretches = [(sum(scores[first : last + 1]), first, last) for first in range(start, end) for last in range(first, end)]
+    bounds = combinations_with_replacement(range(start, end), 2)
+    stretches = [(sum(scores[first : last + 1]), first, last) for first, last in bounds]
     score, first, last = max(stretches, default=(0, 0, 0))
     if score <= 0:
         return []
@@ -41,7 +43,8 @@ def model(spark):
 
 
 def scored(spark, model, *given: str | None) -> list[tuple]:
-    return [row[1:] for row in values(score_toxicity(texts(spark, enumerate(given)), model), "doc_id", "score", "passages")]
+    found = score_toxicity(texts(spark, enumerate(given)), model)
+    return [row[1:] for row in values(found, "doc_id", "score", "passages")]
 
 
 def test_segments_are_those_of_exhaustive_search():

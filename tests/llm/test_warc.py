@@ -56,7 +56,8 @@ def test_every_payload_comes_back_once_and_its_copies_revisit_it(spark, archive)
 
 def test_a_bundle_is_ordinary_zstandard_with_a_seek_table_at_its_end(archive):
     bundles = [path.read_bytes() for path in archive.glob("bundles/*.warc.zst")]
-    contents = [zstandard.ZstdDecompressor().stream_reader(bundle, read_across_frames=True).read() for bundle in bundles]
+    decompressor = zstandard.ZstdDecompressor()
+    contents = [decompressor.stream_reader(bundle, read_across_frames=True).read() for bundle in bundles]
     assert len(bundles) > 3 and all(content.startswith(b"WARC/1.1\r\n") for content in contents)
     assert sum(content.count(b"\r\nWARC-Date: 2026-01-05T00:00:00Z\r\n") for content in contents) == len(PAGES)
     assert all(bundle.endswith(bytes.fromhex("00b1ea928f")) for bundle in bundles)

@@ -77,10 +77,9 @@ def benchmark_overlap(
     scans = materialize(scans.select("key", "scan.*"))
     occurrences = materialize(_occurrences(scans.select("key", "n_words", F.inline("probes")), prefixes))
 
-    spans = occurrences.groupBy("key").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
     items = occurrences.select("key", "window").distinct().join(item_windows.select("window", "item_id"), "window")
     items = items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = scans.select("key", "n_words").join(spans.join(items, "key"), "key", "left")
+    found = scans.select("key", "n_words").join(_hit_spans(occurrences).join(items, "key"), "key", "left")
     found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return found.select(F.col("key.id").alias(id_col), "n_words", n_hit.alias("n_hit"), "spans", "item_ids").withColumn(
@@ -101,7 +100,8 @@ def drop_contaminated(
     Each row is judged by its own text, also if its id is null or shared.
     """
     keyed = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    overlap = benchmark_overlap(keyed.select("key", F.col("row")[text_col].alias("text")), benchmark, rule, id_col="key")
+    texts = keyed.select("key", F.col("row")[text_col].alias("text"))
+    overlap = benchmark_overlap(texts, benchmark, rule, id_col="key")
     return keyed.join(materialize(overlap.where("contaminated").select("key")), "key", "left_anti").select("row.*")
 
 
@@ -215,13 +215,11 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return verified.select("key", "window", start.alias("start"), (start + length).alias("end"))
 
 
-def _merged(spans: Column) -> Column:
-    """The union of ``spans``, as ascending spans that don't touch."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), widened)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start: long, end: long>>"), add)
+def _hit_spans(occurrences: DataFrame) -> DataFrame:
+    """The union of each document's occurrences. It has a gap wherever the n-th end comes before the next start."""
+    distinct = F.collect_set(F.struct("start", "end"))
+    starts, ends = F.sort_array(distinct.start), F.sort_array(distinct.end)
+    bounds = occurrences.groupBy("key").agg(starts.alias("starts"), ends.alias("ends"))
+    opening = F.filter("starts", lambda start, n: F.coalesce(F.get("ends", n - 1) < start, F.lit(True)))
+    closing = F.filter("ends", lambda end, n: F.coalesce(end < F.get("starts", n + 1), F.lit(True)))
+    return bounds.select("key", F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"))

@@ -23,7 +23,6 @@ _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 15
 # Classifiers learn from stretches of a few words, so that their margins are true log-odds for short texts.
 _SNIPPET_CHARS = 40
-_SNIPPETS_PER_TEXT = 6
 _FULL_EVIDENCE = _SNIPPET_CHARS * len(_ORDERS)
 _STEPS, _BATCH, _LEARNING_RATE = 240, 512, 0.08
 
@@ -47,7 +46,7 @@ class LanguageModel:
 
 
 def codewords(count: int) -> np.ndarray:
-    """``count`` rows of a Hadamard code without its constant and repeated columns. Up to five rows, it is exhaustive."""
+    """``count`` rows of a Hadamard code without constant or repeated columns. Up to five rows, it is exhaustive."""
     numbers = np.arange(max(16, 1 << (count - 1).bit_length()))
     rows = numbers[np.argsort(np.bitwise_count(numbers), kind="stable")][:count]
     columns = np.unique(np.bitwise_count(numbers[:, None] & rows) & 1, axis=0)
@@ -55,16 +54,21 @@ def codewords(count: int) -> np.ndarray:
 
 
 def fit_languages(
-    labelled: DataFrame, *, sample_size: int = 10_000, text_col: str = "text", label_col: str = "lang"
+    labelled: DataFrame,
+    *,
+    sample_size: int = 10_000,
+    snippets_per_text: int = 6,
+    text_col: str = "text",
+    label_col: str = "lang",
 ) -> LanguageModel:
     """Learn the languages of ``labelled`` from at most ``sample_size`` rows, shared evenly between the languages.
 
-    The rows are chosen by a hash of their text, and each gives a few short stretches from all over that text, so
-    the model depends neither on row order nor on partitioning. Copies count once. Rows without a label or without a
-    letter are ignored; if none is left, the model knows no language.
+    Each gives ``snippets_per_text`` short stretches, spread evenly over its whole text. The rows are chosen by a hash
+    of their text, so the model depends neither on row order nor on partitioning, and copies count once. Rows without a
+    label or without a letter are ignored; if none is left, the model knows no language.
     """
     rows = labelled.select(F.col(label_col).cast("string").alias("label"), whole_text(text_col).alias("text"))
-    snippets = _snippets(rows.where(F.col("label").isNotNull()), sample_size).toArrow()
+    snippets = _snippets(rows.where(F.col("label").isNotNull()), sample_size, snippets_per_text).toArrow()
     snippets = snippets.sort_by([("label", "ascending"), ("snippet", "ascending")])
     languages, classes = np.unique(np.array(snippets["label"].to_pylist(), object), return_inverse=True)
     code = codewords(len(languages))
@@ -103,16 +107,16 @@ def identify_language(text: Column | str, model: LanguageModel, min_lead: float
     return map_texts(verdicts, text, "struct<language: string, score: double, ambiguous: boolean, rejected: boolean>")
 
 
-def _snippets(rows: DataFrame, sample_size: int) -> DataFrame:
+def _snippets(rows: DataFrame, sample_size: int, per_text: int) -> DataFrame:
     sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(sample_size).collect()
     size_of = F.create_map(*(F.lit(value) for size in sizes for value in size)).cast("map<string, long>")
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     ranked = rows.withColumn("rank", draw * size_of[F.col("label")])
-    chosen = ranked.where(F.col("rank") * len(sizes) < sample_size).distinct()
+    chosen = ranked.where(F.col("rank") * len(sizes) < sample_size)
     last = F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(0))
-    starts = [(last * (step / (_SNIPPETS_PER_TEXT - 1))).cast("int") + 1 for step in range(_SNIPPETS_PER_TEXT)]
+    starts = [(last * ((step + 0.5) / per_text)).cast("int") + 1 for step in range(per_text)]
     cut = F.array(*(F.substring("text", start, _SNIPPET_CHARS) for start in starts))
-    sample = chosen.select("rank", "label", cut.alias("cut")).orderBy("rank", "label").limit(sample_size)
+    sample = chosen.select("rank", "label", cut.alias("cut")).distinct().orderBy("rank", "label").limit(sample_size)
     return sample.select("label", F.explode("cut").alias("snippet")).where(F.col("snippet").rlike(r"\p{L}"))
 
 

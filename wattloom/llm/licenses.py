@@ -5,12 +5,12 @@ bigrams, and shares at least the first number. That rules out nearly every templ
 cut into passages, and most of the rest for each passage. The scan is built-in expressions, without join or shuffle.
 """
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.vectors import constant, let
 from wattloom.llm.license_templates import COMMON_LICENSES
 
 # Templates travel to every task as part of the query plan, so their size is checked.
@@ -42,7 +42,7 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _TOLERANCE
     prepared = _prepared(docs.sparkSession, templates)
-    library = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license: string, bigrams: array<long>>>")
+    library = constant(prepared, "array<struct<license: string, bigrams: array<long>>>")
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
 
     def possible_templates(known: Column) -> Column:
@@ -64,7 +64,7 @@ def scan_licenses(
 
             return F.array_min(F.transform(F.filter(candidates, fits), match))
 
-        return _using(F.array_distinct(_bigrams(passage)), among_candidates)
+        return let(F.array_distinct(_bigrams(passage)), among_candidates)
 
     def all_matches(candidates: Column) -> Column:
         cut = F.concat(F.array(text_col), *(F.split(text_col, pattern) for pattern in _PASSAGE_BREAKS))
@@ -73,7 +73,7 @@ def scan_licenses(
         return F.sort_array(F.filter(matches, lambda match: -match.rank >= threshold - _TOLERANCE))
 
     known = F.array_distinct(F.filter(_bigrams(F.col(text_col)), lambda bigram: bigram.isin(vocabulary)))
-    matches = _using(_using(_using(known, possible_templates), all_matches), _best_of_each_license)
+    matches = let(let(let(known, possible_templates), all_matches), _best_of_each_license)
     best = F.get("matches", 0)
     return docs.select(id_col, matches.alias("matches")).select(
         id_col, best.license.alias("license"), F.coalesce(best.dice, F.lit(0.0)).alias("dice"), "matches"
@@ -84,7 +84,7 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list
     """The templates' bigrams, made by the very expression that the documents go through."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates exceed {MAX_TEMPLATE_CHARS} characters; scan with one part of them at a time")
-    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    listed = constant(list(templates), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
     rows = rows.select(F.col("pair")[0].alias("license"), F.array_distinct(_bigrams(F.col("pair")[1])).alias("bigrams"))
     return [row.asDict() for row in rows.collect() if row.bigrams]
@@ -98,7 +98,7 @@ def _bigrams(text: Column) -> Column:
         followers = F.slice(words, 2, F.size(words))
         return F.transform(followers, lambda word, index: F.xxhash64(words[index], word))
 
-    return _using(F.array_remove(F.split(normal, r"[^\p{L}\p{N}]+"), ""), pairs)
+    return let(F.array_remove(F.split(normal, r"[^\p{L}\p{N}]+"), ""), pairs)
 
 
 def _dice(one: Column, other: Column) -> Column:
@@ -111,8 +111,3 @@ def _best_of_each_license(matches: Column) -> Column:
         return F.struct(name.alias("license"), (-match.rank).alias("dice"), match.passage.alias("passage"))
 
     return F.transform(F.array_distinct(matches.license), best)
-
-
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark shares no subexpressions inside higher-order functions."""
-    return F.transform(F.array(value), body)[0]

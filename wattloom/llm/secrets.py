@@ -13,6 +13,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ RULES = {
 }
 _CANDIDATE = r"([A-Za-z0-9+/_-]{16,})"
 
+# An ordinary token is this many bits likelier under a format than as text at most once in 16 million.
+MIN_BITS = 24.0
+
 # Published layouts of widely used access tokens: prefix, alphabet and length of the random part.
 _BASE62 = string.ascii_letters + string.digits
 TOKEN_LAYOUTS = {
@@ -114,7 +118,7 @@ def infer_formats(
     return SecretFormats(automata, _ordinary_model(pair_counts))
 
 
-def find_secrets(text: Column | str, formats: SecretFormats, min_bits: float = 24.0) -> Column:
+def find_secrets(text: Column | str, formats: SecretFormats, min_bits: float = MIN_BITS) -> Column:
     """The secrets (kind, start, end, bits) in each whole ``text``, by start and then in the order of the rules.
 
     Positions are code points, from 0 and without the end. Every match of a rule is reported, with null ``bits``.
@@ -122,37 +126,41 @@ def find_secrets(text: Column | str, formats: SecretFormats, min_bits: float = 2
     ``min_bits``. Null and empty texts have no secrets, and each row is judged by its text alone.
     """
 
-    def scored(text: str, spans: list[tuple]) -> Iterator[tuple]:
-        for kind, start, end in spans:
-            if kind:
-                yield kind, start, end, None
-            elif (best := formats.best(text[start:end]))[0] >= min_bits:
-                yield f"like_{best[1]}", start, end, best[0]
-
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([list(scored(text, spans)) for text, spans in _matches(texts)], pa.list_(_SPAN))
+        found = [list(_scored(text, spans, formats, min_bits)) for text, spans in _matches(texts)]
+        return pa.array(found, pa.list_(_SPAN))
 
     return map_texts(secrets, text, "array<struct<kind: string, start: long, end: long, bits: double>>")
 
 
 def redact_secrets(
-    docs: DataFrame, formats: SecretFormats, *, placeholder: str = "[REDACTED]", text_col: str = "text"
-) -> DataFrame:
-    """``docs`` with one ``placeholder`` for each secret, or run of overlapping secrets.
+    text: Column | str, formats: SecretFormats, min_bits: float = MIN_BITS, placeholder: str = "[REDACTED]"
+) -> Column:
+    """``text`` with one ``placeholder`` for each secret of :func:`find_secrets`, or each run of overlapping ones.
 
-    Every row and column stays, repeated ones too, and a text without secrets is unchanged, a null one too.
+    A text without secrets is unchanged, a null or empty one too.
     """
-    text = F.col("row")[text_col]
 
-    def cut(done: Column, span: Column) -> Column:
-        passed = F.concat(done.text, F.substring(text, done.end + 1, span.start - done.end), F.lit(placeholder))
-        extended = F.when(span.start < done.end, done.text).otherwise(passed)
-        return F.struct(extended.alias("text"), F.greatest(done.end, span.end).alias("end"))
+    def redacted(text: str, spans: list[tuple]) -> str | None:
+        kept, done = [], 0
+        for _, start, end, _ in _scored(text, spans, formats, min_bits):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
+        return placeholder.join([*kept, text[done:]]) if kept else None
+
+    def changed_texts(texts: pa.Array) -> pa.Array:
+        return pa.array(starmap(redacted, _matches(texts)), pa.string())
+
+    return F.coalesce(map_texts(changed_texts, text, "string"), text)
+
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    redacted = F.aggregate("spans", nothing, cut, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
-    scanned = docs.select(F.struct("*").alias("row"), find_secrets(text_col, formats).alias("spans"))
-    return scanned.select(F.col("row").withField(text_col, redacted).alias("row")).select("row.*")
+def _scored(text: str, spans: list[tuple], formats: SecretFormats, min_bits: float) -> Iterator[tuple]:
+    for kind, start, end in spans:
+        if kind:
+            yield kind, start, end, None
+        elif (best := formats.best(text[start:end]))[0] >= min_bits:
+            yield f"like_{best[1]}", start, end, best[0]
 
 
 def _matches(texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:

@@ -18,13 +18,12 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattloom.llm.seekable import FrameReader, FrameWriter
-from wattloom.sources.files import escape_glob, full_uri
+from wattloom.sources.files import escape_glob, full_uri, open_in_task
 from wattloom.sources.scratch import materialized
 
 _INDEX = pa.schema(
@@ -160,7 +159,7 @@ def _write_bundles(
     uri: str, captured_at: datetime, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's pages and yield their index. A bundle is named by its content, once that is complete."""
-    store, folder = FileSystem.from_uri(uri)
+    store, folder = open_in_task(uri)
     store.create_dir(folder)
     date = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
     records = (_format_record(date, **page) for page in _rows(batches))
@@ -182,7 +181,7 @@ def _write_bundles(
 
 
 def _read_frames(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, folder = FileSystem.from_uri(uri)
+    store, folder = open_in_task(uri)
     for bundle, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
         with store.open_input_file(f"{folder}/{bundle}") as file:
             frames = FrameReader(file)

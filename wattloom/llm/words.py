@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 SPACE = ord(" ")
 _BASE = 0x9E3779B97F4A7C15
+_WORDS_AT_ONCE = 8192
 
 
 def _alphabet(ascii_characters: str) -> bytes:
@@ -26,6 +27,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ascending spans of bytes that start after the first: differences of running polynomial sums."""
+    size = int(ends[-1])
+    powers = np.cumprod(np.full(size, _BASE, np.uint64))
+    sums = np.cumsum(data[:size] * powers)
+    to_origin = powers[size - starts] * pow(_BASE, -size, 1 << 64)
+    return scramble((sums[ends - 1] - sums[starts - 1]) * to_origin)
+
+
 def fold_unicode(texts: pa.Array) -> pa.Array:
     """``texts`` in lower case, with spaces for non-ASCII punctuation and symbols. Code points keep their places."""
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
@@ -50,13 +60,14 @@ class Words:
         self.owners = np.repeat(np.arange(len(encoded)), self.counts)
 
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its ``first_bytes``: a difference of running polynomial sums."""
-        size = len(self.bytes)
-        powers = np.cumprod(np.full(size, _BASE, np.uint64))
-        sums = np.cumsum(self.bytes * powers)
+        """A 64-bit hash of each word, or of its ``first_bytes``."""
         ends = self.ends if first_bytes is None else np.minimum(self.ends, self.starts + first_bytes)
-        to_origin = powers[size - self.starts] * pow(_BASE, -size, 1 << 64)
-        return scramble((sums[ends - 1] - sums[self.starts - 1]) * to_origin)
+        hashes = np.empty(len(ends), np.uint64)
+        for first in range(0, len(ends), _WORDS_AT_ONCE):
+            block = slice(first, first + _WORDS_AT_ONCE)
+            origin = self.starts[first] - 1
+            hashes[block] = _hash_spans(self.bytes[origin:], self.starts[block] - origin, ends[block] - origin)
+        return hashes
 
     def shingles(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``size`` words within one text, given the words' ``hashes``."""
