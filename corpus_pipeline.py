@@ -49,7 +49,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder and count ``n_chars`` anew. All rows stay, and null texts stay null."""
-    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS), infer_formats(label_tokens(docs)))
+    formats = infer_formats(label_tokens(docs))
+    redacted = docs.select(*DOCUMENT_COLUMNS).withColumn("text", redact_secrets("text", formats))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
