@@ -10,6 +10,7 @@ from wattloom.plans.compaction import compact
 from wattloom.plans.drills import Interruption, StopsAfterNewestDate
 from wattloom.plans.incremental import merge_events, merge_with_change_feed
 from wattloom.plans.purge import purge_future
+from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming.models import absorb_readings
 
@@ -128,3 +129,17 @@ def test_a_purge_takes_in_what_a_future_event_blocked(spark, warehouse):
         assert values(warehouse.kpis.read(), "building_avg_energy_kwh") == [1.0, 2.0, 3.0]
         assert values(warehouse.future_readings.read(), "energy_consumption") == [8.0, 9.0]
     assert [data_files(table, "2026-01-01") for table in (warehouse.events, warehouse.kpis)] == old_files
+
+
+def test_a_merge_writes_its_rows_once_and_trims_old_dates_without_a_shuffle(spark, warehouse, merged):
+    writes = []
+
+    class Recording(Table):
+        def _write(self, arranged, folder):
+            is_shuffled = "Exchange" in arranged._jdf.queryExecution().executedPlan().toString()
+            writes.append((values(arranged, "energy_consumption_kwh"), is_shuffled))
+            super()._write(arranged, folder)
+
+    warehouse.events = Recording(**vars(warehouse.events))
+    merge_events(warehouse, readings(spark, *STORED), model=lambda rows: events_to_store(rows).drop("source_file"))
+    assert writes == [([2.0, 3.0], True), ([1.0], False)]

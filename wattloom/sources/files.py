@@ -28,17 +28,18 @@ def _matching(spark: SparkSession, folder: str, pattern: str, limit: int | None
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     entries = file_system.globStatus(location) or ()
     count = len(entries) if limit is None else min(limit, len(entries))
-    return [entries[index].getPath() for index in range(count)]
+    return [entries[index] for index in range(count)]
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*", limit: int | None = None) -> list[str]:
     """The names in ``folder`` that match the glob ``pattern``; none if the folder doesn't exist."""
-    return [path.getName() for path in _matching(spark, folder, pattern, limit)]
+    return [entry.getPath().getName() for entry in _matching(spark, folder, pattern, limit)]
 
 
-def uris_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Like :func:`names_in`, as whole URIs. An empty ``pattern`` matches the folder itself."""
-    return [path.toUri().toASCIIString() for path in _matching(spark, folder, pattern)]
+def folder_uris_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The URIs of the folders in ``folder`` that match the glob ``pattern``, except hidden ones."""
+    paths = [entry.getPath() for entry in _matching(spark, folder, pattern) if entry.isDirectory()]
+    return [path.toUri().toASCIIString() for path in paths if not path.getName().startswith((".", "_"))]
 
 
 def escape_glob(path: str) -> str:
