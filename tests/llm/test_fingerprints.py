@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import frame, values
 from tests.llm.corpora import prose, texts
-from wattloom.llm.fingerprints import likeness, sample_terms, weighted_fingerprint
+from wattloom.llm.fingerprints import likeness, sample_terms, sampling_salts, weighted_fingerprint
 from wattloom.llm.words import scramble
 
 SAMPLES = 4096
@@ -34,7 +34,7 @@ def test_texts_collide_as_often_as_their_word_counts_overlap(spark):
 
 
 def test_weights_may_be_any_positive_numbers():
-    terms, salts = np.split(scramble(np.arange(1, 31 + SAMPLES, dtype=np.uint64)), [30])
+    terms, salts = scramble(np.arange(1, 31, dtype=np.uint64)), sampling_salts(SAMPLES)
     one, other = np.random.default_rng(1).lognormal(-1, 1, (2, 30))
     collisions = sample_terms(terms, one, salts) == sample_terms(terms, other, salts)
     assert collisions.mean() == within_chance_of(np.minimum(one, other).sum() / np.maximum(one, other).sum())

@@ -14,7 +14,7 @@ from wattloom.llm.documents import map_texts
 from wattloom.llm.words import Words, fold_unicode, scramble
 
 _SAMPLE_BYTES = 4
-_TERMS_AT_ONCE = 512
+_TERMS_AT_ONCE = 256
 
 
 def weighted_fingerprint(text: Column | str, samples: int = 64, seed: int = 0) -> Column:
@@ -23,7 +23,7 @@ def weighted_fingerprint(text: Column | str, samples: int = 64, seed: int = 0) -
     It depends only on the text's words, in any order and case, so signatures of different tables and runs can be
     compared. Null and empty texts, and others without a word, have a signature of zeros.
     """
-    salts = scramble(scramble(np.array([seed + 1], np.uint64)) + np.arange(samples, dtype=np.uint64))
+    salts = sampling_salts(samples, seed)
 
     def signatures(texts: pa.Array) -> pa.Array:
         words = Words(fold_unicode(texts))
@@ -40,26 +40,38 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(equal) * _SAMPLE_BYTES / F.length(one)
 
 
+def sampling_salts(samples: int, seed: int = 0) -> np.ndarray:
+    """The odd multipliers from which every term gets its random numbers."""
+    return scramble(scramble(np.array([seed + 1], np.uint64)) + np.arange(samples, dtype=np.uint64)) | 1
+
+
 def sample_terms(terms: np.ndarray, weights: np.ndarray, salts: np.ndarray) -> np.ndarray:
     """For each salt, a hash of the term and level that it picks from the hashed ``terms`` with positive ``weights``."""
     lowest, picks = np.full(len(salts), np.inf), np.zeros(len(salts), np.uint64)
-    log_weights, samples = np.log(weights).astype(np.float32), np.arange(len(salts))
+    log_weights, samples = np.log(weights).astype(np.float32)[:, None], np.arange(len(salts))
     for start in range(0, len(terms), _TERMS_AT_ONCE):
         block = slice(start, start + _TERMS_AT_ONCE)
-        step, scale, offset = _variates(terms[block], salts)
-        levels = np.floor(log_weights[block] / step + offset)
-        keys = np.log(scale) - step * (levels - offset + 1)
-        best = keys.argmin(axis=1)
-        picked = scramble(terms[block][best] + levels[samples, best].astype(np.int64).view(np.uint64))
-        picks = np.where(keys[samples, best] < lowest, picked, picks)
-        lowest = np.minimum(lowest, keys[samples, best])
-    return picks
-
-
-def _variates(terms: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two Gamma(2, 1) variates and a uniform one by salt and term, the same wherever that pair occurs."""
-    bits = scramble(salts[:, None] ^ terms)
-    quarters = bits.view(np.uint16).reshape(*bits.shape, 4)
-    draws = [*np.moveaxis(quarters, 2, 0), (bits * 0x9E3779B97F4A7C15 >> 48).astype(np.uint16)]
-    first, second, third, fourth, offset = ((draw.astype(np.float32) + 0.5) * 2.0**-16 for draw in draws)
-    return -np.log(first * second), -np.log(third * fourth), offset
+        below, above, scale = _variates(terms[block], salts)
+        step = below + above
+        levels = np.floor((log_weights[block] + below) / step)
+        keys = np.log(scale) - (step * levels + above)
+        best = keys.argmin(axis=0)
+        picked = terms[block][best] + levels[best, samples].astype(np.int64).view(np.uint64)
+        picks = np.where(keys[best, samples] < lowest, picked, picks)
+        lowest = np.minimum(lowest, keys[best, samples])
+    return scramble(picks)
+
+
+def _variates(terms: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Two exponential variates and a Gamma(2, 1) one for each term and sample, the same wherever the term occurs.
+
+    The first two are how far the steps of a grid of log-weights lie below and above zero. Their sum is the method's
+    other Gamma(2, 1) variate, and the first one's share of it is its uniform offset.
+    """
+    bits = terms[:, None] * salts
+    bits ^= bits >> 32
+    uniform = bits.view(np.uint16).reshape(len(terms), 4, -1).transpose(1, 0, 2).astype(np.float32, order="C")
+    uniform += 0.5
+    uniform *= 2.0**-16
+    uniform[2] *= uniform[3]
+    return np.negative(np.log(uniform[:3], out=uniform[:3]), out=uniform[:3])
