@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, values
 from tests.llm.corpora import prose, uses_python, with_clashing_columns
-from wattloom.llm.chat import CONTROL_STRINGS, fold_events, masked_texts, parse_turns, render_chats
+from wattloom.llm.chat import CONTROL_STRINGS, format_event_log, masked_texts, parse_turns, render_chats
 
 EVENTS = "conv_id long, seq long, message_id string, kind string, turn long, role string, text string"
 MESSAGES = "conv_id long, turn long, role string, text string"
@@ -14,7 +15,8 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 
 def folded(spark, events: list[tuple], **options) -> list[tuple]:
     log = with_clashing_columns(frame(spark, events, EVENTS))
-    return values(fold_events(log, **options), "conv_id", "turn", "role", "text")
+    turns = format_event_log(log, turns_per_part=1, **options).select("conv_id", "part", F.inline(parse_turns("text")))
+    return values(turns, "conv_id", "part", "role", "text")
 
 
 @pytest.mark.parametrize("block_events", [1, 7, 4096])
@@ -34,16 +36,16 @@ def test_folding_equals_a_replay_whatever_the_order_and_blocks(spark, block_even
 def test_nulls_and_ties_in_a_log(spark):
     events = [
         (1, None, "m", "create", 0, "user", "a"),
-        (1, 5, "m", "delta", None, None, "c"),
-        (1, 5, "m", "delta", None, None, "b"),
-        (1, 6, "m", "delta", None, None, None),
-        (1, 7, "m", None, None, None, "ignored"),
-        (1, 8, "m", "typing", None, None, "ignored"),
+        (1, 5, "m", "delta", 0, None, "c"),
+        (1, 5, "m", "delta", 0, None, "b"),
+        (1, 6, "m", "delta", 0, None, None),
+        (1, 7, "m", None, 0, None, "ignored"),
+        (1, 8, "m", "typing", 0, None, "ignored"),
         (2, 1, "m", "delta", 0, None, "b"),
-        (2, 1, "m", "edit", None, "system", "z"),
+        (2, 1, "m", "edit", 0, "system", "z"),
         (None, None, None, "create", None, None, None),
     ]
-    assert folded(spark, events) == [(None, None, None, ""), (1, 0, "user", "abc"), (2, 0, "system", "zb")]
+    assert folded(spark, events) == [(None, None, "", ""), (1, 0, "user", "abc"), (2, 0, "system", "zb")]
 
 
 def test_the_template_and_its_loss_mask(spark):
@@ -75,5 +77,5 @@ def test_any_turns_survive_rendering_in_parts(spark):
 
 
 def test_an_empty_log_renders_nothing_and_no_python_runs(spark):
-    assert render_chats(fold_events(frame(spark, [], EVENTS))).collect() == []
-    assert not uses_python(render_chats(fold_events(frame(spark, [(1, 1, "m", "create", 0, "user", "")], EVENTS))))
+    assert format_event_log(frame(spark, [], EVENTS)).collect() == []
+    assert not uses_python(format_event_log(frame(spark, [(1, 1, "m", "create", 0, "user", "")], EVENTS)))

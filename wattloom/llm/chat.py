@@ -1,7 +1,7 @@
 """Chat logs to training text: fold each conversation's events into its final messages, then render those.
 
-All of it is built-in expressions. Neither step gathers a whole conversation: events are folded in blocks and then
-by message, and text is rendered in parts of a bounded number of turns, so one endless chat is spread like any other.
+All of it is built-in expressions. Conversations are partitioned in parts of a bounded number of turns, and events are
+first folded in blocks of bounded length, so neither one endless chat nor one busy message lands in a single task.
 """
 
 import re
@@ -18,33 +18,47 @@ CONTROL_STRINGS = (START, SEPARATOR, END, "<|endoftext|>", "<s>", "</s>", "[INST
 # Events that replace what a message said so far, and the one that appends to it.
 _REPLACING_KINDS = ("create", "edit", "regenerate", "delete")
 _DELTA = "delta"
+_MESSAGE = ("conv_id", "part", "turn", "message_id")
 
+TRAINED_ROLES = ("assistant",)
+TURNS_PER_PART = 256
 
-def fold_events(events: DataFrame, block_events: int = 4096) -> DataFrame:
-    """The final messages (conv_id, turn, role, text) of a log (conv_id, seq, message_id, kind, turn, role, text).
 
-    A conversation's events apply in the order of ``seq``. ``create`` and ``edit`` set a message's text, ``regenerate``
-    starts it afresh, ``delta`` appends to it, and ``delete`` removes the message until one of the first three brings
-    it back. A message has the last turn and role that its events gave. Folding is associative, so each
-    ``block_events`` sequence numbers are folded on their own first.
+def format_event_log(
+    events: DataFrame,
+    *,
+    trained_roles: Sequence[str] = TRAINED_ROLES,
+    turns_per_part: int = TURNS_PER_PART,
+    block_events: int = 4096,
+) -> DataFrame:
+    """The final messages of a log (conv_id, seq, turn, message_id, kind, role, text), as :func:`render_chats` has them.
+
+    An event names its message by ``turn`` and ``message_id``, and events apply in the order of ``seq``. ``create`` and
+    ``edit`` set a message's text, ``regenerate`` starts it afresh, ``delta`` appends to it, and ``delete`` removes the
+    message until one of the first three brings it back. A message has the last role that its events gave. Folding is
+    associative, so each ``block_events`` sequence numbers are folded on their own first.
 
     Null text is empty, and events of a null or unknown kind are ignored. An event that was delivered twice applies
     once. Of different events with one ``seq``, deltas come last, and then the text decides; a null ``seq`` comes
-    first. Null ids are ids like any other. Other columns are ignored, and an empty log has no messages.
+    first. Null ids and turns are values like any other. Other columns are ignored, and an empty log gives no rows.
     """
     event = F.struct(
         "seq",
         (F.col("kind") == _DELTA).alias("appends"),
         F.coalesce("text", F.lit("")).alias("text"),
         (F.col("kind") == "delete").alias("deleted"),
-        "turn",
         "role",
     )
-    known = events.where(F.col("kind").isin(_DELTA, *_REPLACING_KINDS))
-    blocks = known.groupBy("conv_id", "message_id", F.floor(F.col("seq") / block_events))
-    by_message = _folded(blocks.agg(F.collect_set(event).alias("log"))).groupBy("conv_id", "message_id")
-    messages = _folded(by_message.agg(F.collect_list("event").alias("log")))
-    return messages.where(~F.col("event.deleted")).select("conv_id", "event.turn", "event.role", "event.text")
+    known = _in_parts(events, turns_per_part).where(F.col("kind").isin(_DELTA, *_REPLACING_KINDS))
+    by_block = known.groupBy(*_MESSAGE, F.floor(F.col("seq") / block_events))
+    # This shuffle serves both the rest of the fold and the rendering.
+    blocks = _folded(by_block.agg(F.collect_set(event).alias("log"))).repartition("conv_id", "part")
+    messages = _folded(blocks.groupBy(*_MESSAGE).agg(F.collect_list("event").alias("log")))
+    return _rendered(messages.select(*_MESSAGE, "event.*").where("NOT deleted"), trained_roles)
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    return rows.withColumn("part", F.floor(F.col("turn") / turns_per_part))
 
 
 def _folded(logs: DataFrame) -> DataFrame:
@@ -57,13 +71,13 @@ def _folded(logs: DataFrame) -> DataFrame:
         F.col("reset").isNull().alias("appends"),
         F.array_join(surviving.text, "").alias("text"),
         surviving[0].deleted.alias("deleted"),
-        *(F.try_element_at(F.array_compact(f"log.{name}"), F.lit(-1)).alias(name) for name in ("turn", "role")),
+        F.try_element_at(F.array_compact("log.role"), F.lit(-1)).alias("role"),
     )
-    return ordered.select("conv_id", "message_id", event.alias("event"))
+    return ordered.select(*_MESSAGE, event.alias("event"))
 
 
 def render_chats(
-    messages: DataFrame, *, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 256
+    messages: DataFrame, *, trained_roles: Sequence[str] = TRAINED_ROLES, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """``messages`` (conv_id, turn, role, text) as rows (conv_id, part, text, loss_spans) of template text.
 
@@ -75,10 +89,12 @@ def render_chats(
     rendered, in the order of role and text. Those without a turn form the null part, which comes first. A null conv_id
     is a conversation of its own. Other columns are ignored, and no messages give no rows.
     """
+    return _rendered(_in_parts(messages, turns_per_part), trained_roles)
+
+
+def _rendered(messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    turns = messages.select("conv_id", part, "turn", role, text).repartition("conv_id", "part")
-    turns = turns.withColumn("body", escape("text"))
+    turns = messages.select("conv_id", "part", "turn", role, text).withColumn("body", escape("text"))
     turns = turns.withColumn("marked", F.concat(F.lit(START), escape("role"), F.lit(SEPARATOR), "body", F.lit(END)))
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     end = F.sum(F.length("marked")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(END)
