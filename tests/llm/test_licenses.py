@@ -9,7 +9,7 @@ import pytest
 from tests.builders import values
 from tests.llm.corpora import prose, texts, uses_python
 from wattloom.llm.license_templates import COMMON_LICENSES
-from wattloom.llm.licenses import MAX_TEMPLATE_CHARS, scan_licenses
+from wattloom.llm.licenses import MAX_TEMPLATE_CHARS, read_templates, scan_licenses
 
 
 def bigrams(text: str) -> set[tuple]:
@@ -61,3 +61,11 @@ def test_odd_rows_and_templates(spark):
     assert values(scan_licenses(docs, []), "matches") == [[]] * 5
     with pytest.raises(ValueError):
         scan_licenses(docs, [("huge", "a " * MAX_TEMPLATE_CHARS)])
+
+
+def test_a_whole_licence_text_matches_its_template_despite_a_filled_in_name(spark, tmp_path):
+    paragraphs = [f"{prose(seed, 80, 'fr')}." for seed in range(12)]
+    (tmp_path / "Own-1.0.txt").write_text("\n\n".join(paragraphs[:10]), "utf-8")
+    (tmp_path / "Own-2.0.txt").write_text("\n\n".join(paragraphs[2:]), "utf-8")
+    docs = texts(spark, [(1, "\n\n".join(["Copyright 2026 Someone", *paragraphs[2:]]))])
+    assert values(scan_licenses(docs, read_templates(tmp_path)), "matches.license") == [["Own-2.0"]]

@@ -31,8 +31,15 @@ _GRANTS = {
     "AGPL-3.0": _GNU_GRANT.format("Affero General", 3),
     "BSD-3-Clause": """Neither the name of the copyright holder nor the names of its contributors may be used to
         endorse or promote products derived from this software without specific prior written permission.""",
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright and related and
+        neighboring rights to this software to the public domain worldwide.""",
+    "GFDL-1.3": """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+        Free Documentation License, Version 1.3 or any later version published by the Free Software Foundation; with no
+        Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.""",
     "GPL-2.0": _GNU_GRANT.format("General", 2),
     "GPL-3.0": _GNU_GRANT.format("General", 3),
+    "LGPL-2.0": _GNU_GRANT.format("Library General", 2),
+    "LGPL-2.1": _GNU_GRANT.format("Lesser General", 2.1),
     "LGPL-3.0": _GNU_GRANT.format("Lesser General", 3),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",

@@ -5,7 +5,8 @@ bigrams, and shares at least the first number. That rules out nearly every templ
 cut into passages, and most of the rest for each passage. The scan is built-in expressions, without join or shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,11 @@ def scan_licenses(
     )
 
 
+def read_templates(folder: Path) -> list[tuple[str, str]]:
+    """Whole licence texts as templates, from a local folder of files that are named like ``Apache-2.0.txt``."""
+    return [(path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in sorted(folder.iterdir())]
+
+
 def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """The templates' bigrams, made by the very expression that the documents go through."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
