@@ -11,6 +11,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.conftest import TABLES
 from wattloom.llm import queries
+from wattloom.llm.__main__ import main
 from wattloom.sqlfiles import sql_text
 
 ALL_QUERIES = [
@@ -82,3 +83,10 @@ def test_secrets_are_listed_where_they_stand(spark, corpus_dir):
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         for start, end in re.findall(r":(\d+):(\d+)", row.spans):
             assert re.fullmatch("[0-9a-f]{32,}|AKIA[0-9A-Z]+", row.text[int(start) : int(end)])
+
+
+def test_a_query_runs_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["near_duplicate_documents", "--data", corpus_dir, "--output", str(tmp_path / "groups")])
+    found = with_table(spark.read.parquet(str(tmp_path / "groups")), corpus_dir, "documents")
+    assert found.fingerprint.str.fullmatch("[0-9a-f]{16}").all()
+    assert (found.component_id <= found.groupby(found.text.fillna("")).doc_id.transform("min")).all()
