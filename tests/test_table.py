@@ -224,3 +224,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_catalog_table_of_someone_else_is_never_taken_over(spark, table, rows, tmp_path):
+    spark.sql(f"CREATE DATABASE others LOCATION '{tmp_path}/others'")
+    spark.range(3).write.saveAsTable("others.numbers")
+    table.replace(rows((MONDAY, 1)))
+    with pytest.raises(FileExistsError):
+        table.register("others.numbers")
+    table.append(rows((MONDAY, 2)))
+    assert values(spark.table("others.numbers"), "id") == [0, 1, 2]

@@ -21,6 +21,8 @@ def point_at(spark: SparkSession, name: str, folder: str, schema: StructType, pa
     schema = StructType(sorted(schema.fields, key=lambda column: column.name == partition_by))
     location = _quoted(absolute_path(spark, folder))
     if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"the catalog's {name} isn't a table of this library")
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         listed = {column.col_name: column.data_type for column in spark.sql(f"DESCRIBE TABLE {name}").collect()}
         if listed != {column.name: column.dataType.simpleString() for column in schema}:

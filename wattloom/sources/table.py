@@ -170,7 +170,8 @@ class Table:
 
     def register(self, name: str) -> None:
         """Enter the table in the session's catalog. From now on, every write keeps that entry current."""
-        self._publish(self._published_state() | {"name": name})
+        self._update_catalog(name)
+        self.set_note("state", self._state() | {"name": name})
 
     def note(self, name: str):
         """A small JSON value kept with the table, or ``None``."""
@@ -196,8 +197,11 @@ class Table:
     def _publish(self, state: dict) -> None:
         self.set_note("state", state)
         if "name" in state:
-            registration.create_database(self.spark, state["name"], self.path)
-            registration.point_at(self.spark, state["name"], self.location(), self.schema(), self.partition_by)
+            self._update_catalog(state["name"])
+
+    def _update_catalog(self, name: str) -> None:
+        registration.create_database(self.spark, name, self.path)
+        registration.point_at(self.spark, name, self.location(), self.schema(), self.partition_by)
 
     def _folder_name(self, partition: Partition) -> str:
         return f"{self.partition_by}={to_folder_value(partition)}"

@@ -34,20 +34,20 @@ def files_met(table: Table, start_column: str, end_column: str, spans: DataFrame
     """The files with a stretch of time that comes within ``margin`` of one of its device's ``spans``.
 
     ``table`` is stored by the week in which its stretches end. The scan is told which times the spans cover in each
-    year, so the stray reading of a reset clock doesn't make it read all the years since.
+    week, so the stray reading of a reset clock doesn't make it read all the years since.
     """
     first, last = F.col("session_start") - margin, F.col("session_end") + margin
     reach = spans.select(F.col("device_id").alias("_device"), first.alias("_first"), last.alias("_last"))
-    covered = spans.groupBy(F.year(first)).agg(F.min(first).alias("first"), F.max(last).alias("last")).collect()
+    covered = spans.groupBy(week_of("session_start")).agg(F.min(first), F.max(last)).collect()
     if not covered:
         return []
 
     def meets(earliest: Column, latest: Column) -> Column:
         return (F.col(start_column) <= latest) & (F.col(end_column) >= earliest)
 
-    oldest = min(year.first for year in covered).date()
+    oldest = min(earliest for _, earliest, _ in covered).date()
     weeks = table.partitions_from((oldest - timedelta(oldest.weekday())).isoformat())
-    nearby = table.read_with_files(weeks).where(_any_of([meets(at(year.first), at(year.last)) for year in covered]))
+    nearby = table.read_with_files(weeks).where(_any_of([meets(*map(at, times)) for _, *times in covered]))
     is_met = (F.col("device_id") == F.col("_device")) & meets(F.col("_first"), F.col("_last"))
     return table.files_of(nearby.join(reach, is_met, "left_semi"))
 
