@@ -28,6 +28,7 @@ _PRIOR_SHARE = 0.01
 # The log-likelihood ratio that a word needs to count as toxic; chance reaches it about once in 100,000 words.
 _MIN_EVIDENCE = 9.0
 _MIN_LOG_ODDS = 2.5
+_BANDS = 6
 _PRIOR_SEGMENTS = 5
 _RIDGE = 0.1
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
@@ -142,7 +143,7 @@ def _evidence(model: ToxicityModel) -> Column:
 
 def _originals(examples: DataFrame) -> DataFrame:
     """The id and label of the examples that share no MinHash band with an earlier one of their label."""
-    salts = scramble(np.arange(1, 13, dtype=np.uint64)) | 1
+    salts = scramble(np.arange(1, 2 * _BANDS + 1, dtype=np.uint64)) | 1
 
     def bands(texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -153,25 +154,22 @@ def _originals(examples: DataFrame) -> DataFrame:
         return pa.array([by_owner.get(owner, []) for owner in range(len(texts))], pa.list_(pa.int64()))
 
     signed = materialize(examples.select("id", "toxic", map_texts(bands, "text", "array<long>").alias("bands")))
-    members = signed.select("id", "toxic", F.explode("bands").alias("band"))
-    shared = members.groupBy("toxic", "band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    later = members.join(shared.where("first < last"), ["toxic", "band"]).where("id > first")
-    return signed.join(later, "id", "left_anti").select("id", "toxic").distinct()
+    firsts = signed.withColumn("band", F.explode("bands")).groupBy("toxic", "band").agg(F.min("id").alias("id"))
+    always_first = firsts.groupBy("id", "toxic").count().where(F.col("count") >= _BANDS).drop("count")
+    return always_first.union(signed.where("size(bands) = 0").select("id", "toxic")).distinct()
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows (text, toxic): how often, and in how many of the texts, each term occurs under each label."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows (text, toxic): each word with its stem, and how often and in how many texts it has each label."""
     for batch in batches:
         for toxic in (False, True):
             for texts in pieces(batch["text"].filter(batch["toxic"].to_numpy(zero_copy_only=False) == toxic)):
                 words = Words(fold_unicode(texts))
-                for terms in _terms(words):
-                    distinct, uses = np.unique(terms, return_counts=True)
-                    by_text = np.split(terms, words.bounds[1:-1])
-                    once_per_text = [np.unique(own, return_counts=True)[0] for own in by_text]
-                    _, spread = np.unique(np.concatenate(once_per_text), return_counts=True)
-                    labels = np.full(len(distinct), toxic)
-                    yield pa.record_batch([distinct, labels, uses, spread], names=["term", "toxic", "uses", "texts"])
+                uses = pa.table([*_terms(words), words.owners], ["stem", "word", "text"])
+                by_word = uses.group_by(["stem", "word"], use_threads=False)
+                counts = by_word.aggregate([("text", "count"), ("text", "count_distinct")])
+                counts = counts.append_column("toxic", pa.repeat(toxic, len(counts)))
+                yield from counts.rename_columns(["stem", "word", "uses", "texts", "toxic"]).to_batches()
 
 
 def _fit_lexicon(examples: DataFrame, max_terms: int) -> ToxicityModel:
@@ -180,8 +178,9 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> ToxicityModel:
         for label in ("toxic", "clean")
         for count in ("uses", "texts")
     }
-    partial = examples.select("text", "toxic").mapInArrow(_count_terms, "term long, toxic boolean, uses long, texts long")
-    with materialized(partial.groupBy("term").agg(*(total.alias(name) for name, total in sums.items()))) as counts:
+    words = examples.mapInArrow(_count_words, "stem long, word long, uses long, texts long, toxic boolean")
+    terms = words.withColumn("term", F.explode(F.array("stem", "word")))
+    with materialized(terms.groupBy("term").agg(*(total.alias(name) for name, total in sums.items()))) as counts:
         totals = counts.where("term % 2 = 0").agg(*(F.sum(name).alias(name) for name in sums)).first()
         if not (totals.toxic_uses and totals.clean_uses):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), drift=-1.0)
@@ -190,7 +189,7 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> ToxicityModel:
         prior_words = _PRIOR_SHARE * (totals.toxic_uses + totals.clean_uses)
         prior = _PRIOR_SHARE * (F.col("toxic_uses") + F.col("clean_uses"))
         toxic_rate, clean_rate = ((F.col(n) + prior) / (totals[n] + prior_words) for n in ("toxic_uses", "clean_uses"))
-        # Significance counts texts, because one text repeats its words.
+        # Significance counts a word once per text, because texts repeat themselves.
         share = (F.col("toxic_texts") + F.col("clean_texts")) / (totals.toxic_texts + totals.clean_texts)
         evidence = sum(
             F.coalesce(F.col(name) * F.log(F.col(name) / (share * totals[name])), F.lit(0.0))
