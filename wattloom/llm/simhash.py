@@ -91,9 +91,13 @@ def drop_near_duplicates(
     keyed = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
     texts = keyed.select("key", F.col("row")[text_col].alias("text"))
     groups = near_duplicate_groups(texts, shingle_words=shingle_words, radius=radius, id_col="key")
-    staying = groups.where(F.col("key") == F.col("component_id")).select("key")
+    verdicts = groups.groupBy("key", (F.col("key") == F.col("component_id")).alias("stays")).count()
+    unusual = materialize(verdicts.where("NOT stays OR count > 1"))
+    unique = keyed.join(unusual, "key", "left_anti").select("row.*")
+    repeated = materialize(unusual.where("stays"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return keyed.withColumn("copy", copy).where("copy = 1").join(staying, "key", "left_semi").select("row.*")
+    firsts = keyed.join(repeated, "key", "left_semi").withColumn("copy", copy).where("copy = 1")
+    return unique.union(firsts.select("row.*"))
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
