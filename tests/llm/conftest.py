@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-TABLES = ("documents", "pages", "benchmark", "labels")
+from tests.llm.corpora import TABLES
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.conftest import TABLES
+from tests.llm.corpora import TABLES
 from wattloom.llm import queries
 from wattloom.llm.__main__ import main
 from wattloom.sqlfiles import sql_text

@@ -15,7 +15,7 @@ from wattloom.functions.vectors import constant, let
 from wattloom.llm.license_templates import COMMON_LICENSES
 
 # Templates travel to every task as part of the query plan, so their size is checked.
-MAX_TEMPLATE_CHARS = 1 << 21
+MAX_TEMPLATE_CHARS = 1 << 23
 # What separates sentences, lines and paragraphs; a line of comment marks alone counts as blank.
 _PASSAGE_BREAKS = (r"(?<=[.!?])\s", r"(?<=[.!?])\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 _TOLERANCE = 1e-9

@@ -77,7 +77,7 @@ def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of those that the fixed rules find."""
+    """Each document's secrets as kind:start:end with their format scores, and a digest of those that rules find."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -92,6 +92,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        F.col("found.bits").alias("format_bits"),
     )
 
 

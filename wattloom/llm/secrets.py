@@ -121,9 +121,9 @@ def infer_formats(
 def find_secrets(text: Column | str, formats: SecretFormats, min_bits: float = MIN_BITS) -> Column:
     """The secrets (kind, start, end, bits) in each whole ``text``, by start and then in the order of the rules.
 
-    Positions are code points, from 0 and without the end. Every match of a rule is reported, with null ``bits``.
-    Any other token of 16 or more characters is reported as ``like_<kind>`` if that format beats ordinary text by
-    ``min_bits``. Null and empty texts have no secrets, and each row is judged by its text alone.
+    Positions are code points, from 0 and without the end. ``bits`` is by how much the best format beats ordinary
+    text. Every match of a rule is reported, and any other token of 16 or more characters as ``like_<kind>`` if it has
+    ``min_bits``. Null and empty texts have no secrets, and each row, a repeated one too, is judged by its text alone.
     """
 
     def secrets(texts: pa.Array) -> pa.Array:
@@ -157,10 +157,9 @@ def redact_secrets(
 
 def _scored(text: str, spans: list[tuple], formats: SecretFormats, min_bits: float) -> Iterator[tuple]:
     for kind, start, end in spans:
-        if kind:
-            yield kind, start, end, None
-        elif (best := formats.best(text[start:end]))[0] >= min_bits:
-            yield f"like_{best[1]}", start, end, best[0]
+        bits, likeliest = formats.best(text[start:end])
+        if kind or bits >= min_bits:
+            yield kind or f"like_{likeliest}", start, end, bits
 
 
 def _matches(texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:

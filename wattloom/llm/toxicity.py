@@ -23,11 +23,6 @@ from wattloom.sources.scratch import materialize, materialized
 
 # A word that the examples say too little about is judged by its first bytes, which its inflections share.
 _STEM_BYTES = 5
-# The weight of the Dirichlet prior, as a share of all the examples' words.
-_PRIOR_SHARE = 0.01
-# The log-likelihood ratio that a word needs to count as toxic; chance reaches it about once in 100,000 words.
-_MIN_EVIDENCE = 9.0
-_MIN_LOG_ODDS = 2.5
 _BANDS = 6
 _PRIOR_SEGMENTS = 5
 _RIDGE = 0.1
@@ -35,6 +30,21 @@ _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.flo
 _SCAN = "struct<n_words: long, segments: array<struct<start: long, end: long, log_odds: double>>>"
 
 
+@dataclass(frozen=True)
+class LexiconRule:
+    """Which words and stems count as toxic.
+
+    The Dirichlet prior weighs ``prior_share`` of all the examples' words. A term needs ``min_log_odds`` under it, and
+    a log-likelihood ratio of ``min_evidence``, which by default chance reaches about once in 100,000 terms. The model
+    goes to every task, and so keeps only the ``max_terms`` with most evidence.
+    """
+
+    prior_share: float = 0.01
+    min_log_odds: float = 2.5
+    min_evidence: float = 9.0
+    max_terms: int = 200_000
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The ascending hashes of toxic words and stems with their log-odds, and the ``drift`` of all other words.
@@ -54,25 +64,25 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
+    rule: LexiconRule = LexiconRule(),
     *,
     max_examples: int = 500_000,
-    max_terms: int = 200_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 1 or 0, or from ``max_examples`` of them, chosen by hash.
 
-    Copies and near copies with one label count once, or their every word would look typical of it. The model keeps
-    the ``max_terms`` most significant words and stems. Labels that are null or lack an id are ignored, and a document
-    labelled both ways is toxic. Without examples of both classes, no word is toxic and all texts score alike.
+    Copies and near copies with one label count once, or their every word would look typical of it. Labels that are
+    null or lack an id are ignored, and a document labelled both ways is toxic. Without examples of both classes, no
+    word is toxic and all texts score alike.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic")).dropna()
     sample = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     with materialized(_originals(texts.join(F.broadcast(sample), "id"))) as originals:
         examples = texts.join(F.broadcast(originals), "id")
-        model = _fit_lexicon(examples, max_terms)
+        model = _fit_lexicon(examples, rule)
         with materialized(examples.select("toxic", _scan("text", model).alias("scan"))) as scans:
             return _fit_scores(scans, _fit_tail(scans.where("NOT toxic"), model))
 
@@ -138,7 +148,8 @@ def _log_p(segment: Column, model: ToxicityModel) -> Column:
 
 
 def _evidence(model: ToxicityModel) -> Column:
-    return F.aggregate("scan.segments", F.lit(0.0), lambda total, segment: total - _log_p(segment, model))
+    """The segments' p-values combined as in Fisher's method, on a log scale so that no single text dominates a fit."""
+    return F.log1p(F.aggregate("scan.segments", F.lit(0.0), lambda total, segment: total - _log_p(segment, model)))
 
 
 def _originals(examples: DataFrame) -> DataFrame:
@@ -172,7 +183,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from counts.rename_columns(["stem", "word", "uses", "texts", "toxic"]).to_batches()
 
 
-def _fit_lexicon(examples: DataFrame, max_terms: int) -> ToxicityModel:
+def _fit_lexicon(examples: DataFrame, rule: LexiconRule) -> ToxicityModel:
     sums = {
         f"{label}_{count}": F.sum(F.when(F.col("toxic") == (label == "toxic"), F.col(count)).otherwise(0))
         for label in ("toxic", "clean")
@@ -186,8 +197,8 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> ToxicityModel:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), drift=-1.0)
 
         # The prior adds the same pseudo-text to both classes, with each word as frequent as it is overall.
-        prior_words = _PRIOR_SHARE * (totals.toxic_uses + totals.clean_uses)
-        prior = _PRIOR_SHARE * (F.col("toxic_uses") + F.col("clean_uses"))
+        prior_words = rule.prior_share * (totals.toxic_uses + totals.clean_uses)
+        prior = rule.prior_share * (F.col("toxic_uses") + F.col("clean_uses"))
         toxic_rate, clean_rate = ((F.col(n) + prior) / (totals[n] + prior_words) for n in ("toxic_uses", "clean_uses"))
         # Significance counts a word once per text, because texts repeat themselves.
         share = (F.col("toxic_texts") + F.col("clean_texts")) / (totals.toxic_texts + totals.clean_texts)
@@ -196,15 +207,16 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> ToxicityModel:
             for name in ("toxic_texts", "clean_texts")
         )
         rated = counts.withColumns({"log_odds": F.log(toxic_rate / clean_rate), "evidence": evidence})
-        leaning = rated.where((F.col("log_odds") >= _MIN_LOG_ODDS) & (F.col("evidence") >= _MIN_EVIDENCE))
-        lexicon = leaning.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow().sort_by("term")
+        leaning = rated.where((F.col("log_odds") >= rule.min_log_odds) & (F.col("evidence") >= rule.min_evidence))
+        lexicon = leaning.orderBy(F.desc("evidence"), "term").limit(rule.max_terms).toArrow().sort_by("term")
 
-    terms = lexicon["term"].to_numpy()
+    # All other words count as one, whose uses are those that neither the toxic words nor the toxic stems cover.
+    hashes = lexicon["term"].to_numpy()
     toxic_rest, clean_rest = (
-        1 - np.bincount(terms & 1, lexicon[name].to_numpy(), 2).max() / (totals[name] + prior_words)
+        1 - np.bincount(hashes & 1, lexicon[name].to_numpy(), 2).max() / (totals[name] + prior_words)
         for name in ("toxic_uses", "clean_uses")
     )
-    return ToxicityModel(terms, lexicon["log_odds"].to_numpy(), drift=math.log(toxic_rest / clean_rest))
+    return ToxicityModel(hashes, lexicon["log_odds"].to_numpy(), drift=math.log(toxic_rest / clean_rest))
 
 
 def _fit_tail(clean_scans: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -218,14 +230,21 @@ def _fit_tail(clean_scans: DataFrame, model: ToxicityModel) -> ToxicityModel:
 
 def _fit_scores(scans: DataFrame, model: ToxicityModel) -> ToxicityModel:
     """Platt scaling of the evidence, by Newton's method on its histogram, with a slight ridge."""
-    histogram = scans.groupBy(F.round(_evidence(model), 1), "toxic").count().collect()
+    histogram = scans.groupBy(F.round(_evidence(model), 2), "toxic").count().collect()
     # One notional clean text without evidence keeps a model without examples below one half.
     evidence, toxic, weights = np.array(sorted([(0.0, False, 1), *histogram]), float).T
     features, coefficients = np.stack([np.ones_like(evidence), evidence]), np.zeros(2)
+
+    def loss(candidate: np.ndarray) -> float:
+        log_odds = candidate @ features
+        return weights @ (np.logaddexp(0, log_odds) - toxic * log_odds) + _RIDGE / 2 * candidate @ candidate
+
     step = np.ones(2)
     while np.abs(step).max() > 1e-6:
         predicted = np.exp(-np.logaddexp(0, -coefficients @ features))
         curvature = features * (weights * predicted * (1 - predicted)) @ features.T + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, features @ (weights * (toxic - predicted)) - _RIDGE * coefficients)
-        coefficients += step / (1 + np.abs(step).max())
+        while loss(coefficients + step) > loss(coefficients):
+            step /= 2
+        coefficients += step
     return replace(model, intercept=float(coefficients[0]), slope=float(coefficients[1]))
