@@ -16,10 +16,10 @@ from pyspark.sql.window import WindowSpec
 
 from wattloom.functions.times import SECOND, period_number
 from wattloom.operators.filters import having
-from wattloom.sources.scratch import materialize
 
 DEFAULT_SPAN = timedelta(hours=6)
 OWN_SPAN = "span_seconds"
+_SPAN_ENTRIES = 1 << 20
 
 Span = timedelta | str
 
@@ -29,14 +29,17 @@ def with_spans(
 ) -> DataFrame:
     """``rows`` with the column :data:`OWN_SPAN`, in which no slice of their key has many of the ``counted`` rows.
 
-    Only a crowded key's span is shorter than the default, down to one second. There is at most one such key for
-    every ``rows_per_slice`` rows, and their list is stored so that Spark can see that it is small.
+    Only a crowded key's span is shorter than the default, down to one second. Those spans must be broadcast,
+    since a shuffle by key would gather the very crowds. They are looked up by a hash of the key, which bounds their
+    number, at the price that a rare other key gets a short span too.
     """
     slices = having(counted, *keys, time).groupBy(*keys, period_number(F.col(time), DEFAULT_SPAN))
     crowded = slices.agg(F.count("*").alias("rows"), (F.max(time) - F.min(time)).cast("long").alias("seconds"))
     span = F.greatest(F.min(F.floor((F.col("seconds") + 1) * rows_per_slice / F.col("rows"))), F.lit(1))
-    spans = materialize(crowded.where(F.col("rows") > rows_per_slice).groupBy(*keys).agg(span.alias(OWN_SPAN)))
-    return rows.join(spans, list(keys), "left").fillna({OWN_SPAN: DEFAULT_SPAN // SECOND})
+    entry = F.pmod(F.xxhash64(*keys), F.lit(_SPAN_ENTRIES)).alias("_entry")
+    spans = F.broadcast(crowded.where(F.col("rows") > rows_per_slice).groupBy(entry).agg(span.alias(OWN_SPAN)))
+    sized = rows.select("*", entry).join(spans, "_entry", "left").drop("_entry")
+    return sized.fillna({OWN_SPAN: DEFAULT_SPAN // SECOND})
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], time: str, span: Span) -> tuple[DataFrame, WindowSpec]:
