@@ -142,10 +142,21 @@ def shifted_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_reading_grid(
-    spark: SparkSession, data_dir: str, *, last_slot: datetime = defaults.LAST_SLOT, slots: int = defaults.SLOT_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_slot: datetime = defaults.LAST_SLOT,
+    slots: int = defaults.SLOT_COUNT,
+    uniform_fleet: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Every reading that the registered devices should have sent, and whether it arrived."""
-    registry = read_table(spark, data_dir, "device_registry")
+    """Every reading that the registered devices should have sent, and whether it arrived.
+
+    A fleet without a registry can be given as ``uniform_fleet``: its numbers of buildings and of devices in each.
+    """
+    if uniform_fleet:
+        registry = completeness.uniform_registry(spark, *uniform_fleet)
+    else:
+        registry = read_table(spark, data_dir, "device_registry")
     return completeness.reading_grid(read_readings(spark, data_dir), registry, last_slot, slots)
 
 

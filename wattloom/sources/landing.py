@@ -184,8 +184,8 @@ class ParsedUploads:
 def _without_headers(scanned: DataFrame) -> DataFrame:
     """The lines with each part's header blanked, and the name that it gives in ``declared_name``."""
     text = F.col("line_text")
-    folder_digest = F.nullif(F.regexp_extract("file_path", _PART_FOLDER, 1), F.lit(""))
-    is_header = text.startswith("#") & (F.regexp_extract(text, _PART_HEADER, 1) == folder_digest)
+    names_its_folder = F.regexp_extract(text, _PART_HEADER, 1) == F.regexp_extract("file_path", _PART_FOLDER, 1)
+    is_header = text.startswith("#") & text.rlike(_PART_HEADER) & names_its_folder
     name = F.when(is_header, F.url_decode(F.regexp_extract(text, _PART_HEADER, 2)))
     return scanned.withColumns({"declared_name": name, "line_text": F.when(is_header, "").otherwise(text)})
 
