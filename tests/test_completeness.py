@@ -2,6 +2,7 @@ from datetime import datetime
 
 from tests.builders import DEVICE_ID, reading, readings, values
 from wattloom.quality.completeness import daily_completeness, reading_grid, uniform_registry
+from wattloom.quality.queries import expected_reading_grid
 
 LAST_SLOT = datetime(2026, 1, 1, 10)
 
@@ -21,3 +22,8 @@ def test_the_grid_goes_by_event_ids_and_completeness_by_timestamps(spark):
     assert values(grid.where("received"), "device_id", "slot_time") == [(DEVICE_ID, LAST_SLOT)]
     days = daily_completeness(shifted, registry, LAST_SLOT, 5)
     assert values(days, "missing_slots", "longest_missing_run") == [(4, 3), (5, 5), (5, 5), (5, 5)]
+
+
+def test_a_fleet_without_a_registry_gets_its_grid_from_its_size(spark, awkward_dir):
+    grid = expected_reading_grid(spark, awkward_dir, slots=4, uniform_fleet=(2, 3))
+    assert (grid.count(), grid.select("device_id").distinct().count()) == (24, 6)

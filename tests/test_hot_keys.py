@@ -1,6 +1,7 @@
 """No task may be sent a crowd of rows whole. Spark's event log tells what each task received."""
 
 import json
+import os
 from collections import Counter
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
@@ -26,6 +27,7 @@ QUERIES = [
     "check_history_integrity",
     "missing_energy_estimates",
     "land_batch_files",
+    "ingest_feed_batches",
     "raw_table_compaction",
 ]
 
@@ -46,6 +48,8 @@ SETTINGS = {
 
 
 def run_logged(data_dir: Path, log_dir: Path) -> None:
+    # As on a cluster, Python tasks can't import the library from their working folder.
+    os.chdir(log_dir)
     spark = local_session(8, settings=SETTINGS | {"spark.eventLog.dir": str(log_dir)})
     for name in QUERIES:
         spark.sparkContext.setLocalProperty("query", name)

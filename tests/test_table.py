@@ -234,3 +234,14 @@ def test_a_catalog_table_of_someone_else_is_never_taken_over(spark, table, rows,
         table.register("others.numbers")
     table.append(rows((MONDAY, 2)))
     assert values(spark.table("others.numbers"), "id") == [0, 1, 2]
+
+
+def test_a_note_is_also_replaced_on_a_store_that_does_not_rename_onto_a_taken_name(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "note.json")
+    files.write_note(spark, path, "old")
+    store, location = files._resolve_note(spark, path)
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "_resolve_note", lambda *_: (Mock(wraps=store, rename=lambda *_: False), location))
+        files.write_note(spark, path, "new")
+    assert files.read_note(spark, path) == "new"
+    assert [each.name for each in tmp_path.iterdir()] == ["note.json"]

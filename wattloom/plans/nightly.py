@@ -101,19 +101,18 @@ def _run_metrics(warehouse: Warehouse, run_at: datetime) -> DataFrame:
 
 
 def _warehouse_totals(warehouse: Warehouse, landing_dir: str, run_at: datetime) -> DataFrame:
+    metrics = of_run(warehouse.run_log, run_at)
     return _side_by_side(
         run_at,
         replayable_uploads(warehouse, landing_dir).agg(
             F.lit(warehouse.raw.counted_rows()).cast("long").alias("raw_rows"),
             F.zeroifnull(F.sum("good_lines")).alias("replayable_rows"),
         ),
-        _model_rows(warehouse),
+        metrics.select("event_rows", "hourly_rows", "quality_rows", "kpi_rows"),
         warehouse.kpis.read().agg(F.zeroifnull(F.sum("building_avg_energy_kwh")).alias("kpi_energy_sum")),
         warehouse.anomalies.read().agg(F.count_if("is_anomaly").alias("flagged_hours")),
-        warehouse.status_history.read().agg(F.count("*").alias("history_rows")),
-        of_run(warehouse.check_results, run_at).agg(
-            F.count_if(F.col("status") == FAIL).alias("checks_failed"), F.sum("failing_rows").alias("failing_rows")
-        ),
+        metrics.select("history_rows", "checks_failed"),
+        of_run(warehouse.check_results, run_at).agg(F.sum("failing_rows").alias("failing_rows")),
     )
 
 

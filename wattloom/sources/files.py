@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -9,8 +10,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm: Any, name: str) -> Any:
+    return getattr(jvm, name)
+
+
 def _hadoop(spark: SparkSession, name: str) -> Any:
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+    return _java_class(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -24,16 +30,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _matching(spark: SparkSession, folder: str, pattern: str, limit: int | None = None) -> list[Any]:
+def _matching(spark: SparkSession, folder: str, pattern: str) -> list[Any]:
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    entries = file_system.globStatus(location) or ()
-    count = len(entries) if limit is None else min(limit, len(entries))
-    return [entries[index] for index in range(count)]
+    return list(file_system.globStatus(location) or ())
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*", limit: int | None = None) -> list[str]:
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in ``folder`` that match the glob ``pattern``; none if the folder doesn't exist."""
-    return [entry.getPath().getName() for entry in _matching(spark, folder, pattern, limit)]
+    return [entry.getPath().getName() for entry in _matching(spark, folder, pattern)]
 
 
 def folder_uris_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:

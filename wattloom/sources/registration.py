@@ -16,7 +16,8 @@ def point_at(spark: SparkSession, name: str, folder: str, schema: StructType, pa
     """Make the table ``name``, and every view over it, show the files that ``folder`` holds now.
 
     Partitions are found from the folder's layout instead of being listed in the catalog. They are pruned all the
-    same, and one change of location then switches the whole table.
+    same, and one change of location then switches the whole table. Setting the location also makes the session forget
+    its list of the files, without listing them anew as a refresh would.
     """
     schema = StructType(sorted(schema.fields, key=lambda column: column.name == partition_by))
     location = _quoted(absolute_path(spark, folder))
@@ -28,7 +29,6 @@ def point_at(spark: SparkSession, name: str, folder: str, schema: StructType, pa
         if listed != {column.name: column.dataType.simpleString() for column in schema}:
             spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
-    spark.catalog.refreshTable(name)
 
 
 def _quoted(text: str) -> str:

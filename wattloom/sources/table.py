@@ -61,7 +61,8 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. Some may hold no rows."""
-        return self._partitions_in(self.location()) if self.exists() else set()
+        data = self._state().get("data")
+        return self._partitions_in(f"{self.path}/{data}") if data else set()
 
     def partitions_from(self, first_date: str) -> set[Partition]:
         """The date partitions from ``first_date`` on."""
@@ -170,8 +171,9 @@ class Table:
 
     def register(self, name: str) -> None:
         """Enter the table in the session's catalog. From now on, every write keeps that entry current."""
-        self._update_catalog(name)
-        self.set_note("state", self._state() | {"name": name})
+        if self._state().get("name") != name or not self.spark.catalog.tableExists(name):
+            self._update_catalog(name)
+            self.set_note("state", self._state() | {"name": name})
 
     def note(self, name: str):
         """A small JSON value kept with the table, or ``None``."""
@@ -184,7 +186,7 @@ class Table:
 
     def _state(self) -> dict:
         state = self.note("state")
-        if state is None and set(files.names_in(self.spark, self.path, limit=2)) - {"notes"}:
+        if state is None and set(files.names_in(self.spark, self.path)) - {"notes"}:
             raise FileExistsError(f"{self.path} holds files, but not the state of a table")
         return state or {}
 
@@ -217,7 +219,9 @@ class Table:
 
     def _arranged(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         order, placed = [self.partition_by, *self.order_by], rows.drop(*self.generated)
-        if shuffle:
+        if shuffle and not self.order_by:
+            placed = placed.hint("rebalance", self.partition_by)
+        elif shuffle:
             # The task that a row comes from divides a crowd of equal rows, and unlike a row number survives a retry.
             placed = placed.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
         return placed.sortWithinPartitions(*order).withColumns(dict(self.generated)).select(*rows.columns)
