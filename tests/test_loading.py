@@ -140,3 +140,9 @@ def test_tasks_list_every_depth_of_a_folder_whatever_its_name(spark, tmp_path):
         upload(root, name, reading())
     listed = values(list_uploads(spark, str(root)), "upload", "paths")
     assert listed == [(name, [f"file://{root / name}"]) for name in names]
+
+
+def test_a_file_with_the_longest_possible_name_loads(warehouse, landing_dir):
+    name = "電" * 83 + ".jsonl"
+    upload(landing_dir, name, reading())
+    assert verdicts_of(warehouse, str(landing_dir), RUN_AT) == [(name, "loaded", 0, 1)]

@@ -89,11 +89,17 @@ def test_a_reader_that_began_before_a_replacement_finds_the_whole_old_table(tabl
     assert len(list(Path(table.path).glob("data-*"))) == 2
 
 
-def test_a_table_whose_state_is_torn_or_lost_is_not_taken_as_absent(table, rows):
+def test_a_table_outlives_a_torn_state_and_is_never_taken_as_absent(table, rows):
     table.replace(rows((MONDAY, 1)))
-    state = Path(table.path, "notes/state.json")
+    state, copy = (Path(table.path, "notes", name) for name in ("state.json", "state_copy.json"))
     # The damage is made up.
-    for damage in (lambda: state.write_text('{"data": "da'), state.unlink):
+    state.write_text('{"data": "da')
+    assert values(table.read(), "key") == [1]
+    table.upsert(rows((TUESDAY, 2)), ["key"])
+    assert values(table.read(), "key") == [1, 2]
+
+    state.write_text("")
+    for damage in (lambda: copy.write_text(""), copy.unlink):
         damage()
         with pytest.raises(OSError):
             table.exists()

@@ -10,6 +10,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+class DamagedNote(OSError):
+    """A note that exists but can't be understood."""
+
+
 @cache
 def _java_class(jvm: Any, name: str) -> Any:
     return getattr(jvm, name)
@@ -117,7 +121,7 @@ def read_note(spark: SparkSession, path: str) -> Any:
     try:
         return json.loads(bytes(stream.readAllBytes()))
     except ValueError as error:
-        raise OSError(f"{path} is damaged") from error
+        raise DamagedNote(path) from error
     finally:
         stream.close()
 

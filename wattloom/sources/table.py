@@ -173,23 +173,36 @@ class Table:
         """Enter the table in the session's catalog. From now on, every write keeps that entry current."""
         if self._state().get("name") != name or not self.spark.catalog.tableExists(name):
             self._update_catalog(name)
-            self.set_note("state", self._state() | {"name": name})
+            self._set_state(self._state() | {"name": name})
 
     def note(self, name: str):
         """A small JSON value kept with the table, or ``None``."""
-        return files.read_note(self.spark, f"{self.path}/notes/{name}.json")
+        return files.read_note(self.spark, self._note_path(name))
 
     def set_note(self, name: str, content) -> None:
         """Keep a small JSON value with the table."""
         if self.note(name) != content:
-            files.write_note(self.spark, f"{self.path}/notes/{name}.json", content)
+            files.write_note(self.spark, self._note_path(name), content)
+
+    def _note_path(self, name: str) -> str:
+        return f"{self.path}/notes/{name}.json"
 
     def _state(self) -> dict:
-        state = self.note("state")
+        try:
+            state = self.note("state")
+        except files.DamagedNote:
+            state = None
+        if state is None:
+            state = self.note("state_copy")
         if state is None and set(files.names_in(self.spark, self.path)) - {"notes"}:
             raise FileExistsError(f"{self.path} holds files, but not the state of a table")
         return state or {}
 
+    def _set_state(self, state: dict) -> None:
+        """The rows can't be read without the state, so it is kept twice."""
+        for name in ("state", "state_copy"):
+            files.write_note(self.spark, self._note_path(name), state)
+
     def _published_state(self) -> dict:
         state = self._state()
         if "data" not in state:
@@ -197,7 +210,7 @@ class Table:
         return state
 
     def _publish(self, state: dict) -> None:
-        self.set_note("state", state)
+        self._set_state(state)
         if "name" in state:
             self._update_catalog(state["name"])
 
@@ -227,7 +240,9 @@ class Table:
         return placed.sortWithinPartitions(*order).withColumns(dict(self.generated)).select(*rows.columns)
 
     def _new_folder(self, label: str) -> files.OwnFolder:
-        self.set_note("state", self._state())
+        if not self.exists():
+            # An empty state tells what an unfinished first write leaves behind from a table that has lost its state.
+            self._set_state({})
         return files.OwnFolder(self.spark, self.path, label)
 
     def _stage(self, arranged: DataFrame, label: str) -> files.OwnFolder:
@@ -256,7 +271,7 @@ class Table:
         folders = {folder: {"arrives": True, "outgoing": []} for folder in incoming}
         for name in outgoing:
             folders.setdefault(name.partition("/")[0], {"arrives": False, "outgoing": []})["outgoing"].append(name)
-        self.set_note("state", self._state() | changes | {"swap": {"staged": staged.name, "folders": folders}})
+        self._set_state(self._state() | changes | {"swap": {"staged": staged.name, "folders": folders}})
         self.recover()
         staged.delete()
         self._retire_unused_folders()
