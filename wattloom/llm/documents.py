@@ -14,6 +14,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 _PIECE_BYTES = 1 << 19
 _ROW_OVERHEAD = 64
 
+# A task holds several copies of a batch outside the JVM's heap, which for texts is too much at Spark's default size.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a corpus folder."""
@@ -47,7 +50,13 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
-    """The column of type ``returns`` that ``compute`` makes from arrays of whole texts, null texts being empty."""
+    """The column of type ``returns`` that ``compute`` makes from arrays of whole texts, null texts being empty.
+
+    If the session has no limit of its own on the bytes of an Arrow batch, it is given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def over_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(piece) for piece in pieces(texts)])
