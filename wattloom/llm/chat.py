@@ -1,7 +1,8 @@
 """Chat logs to training text: fold each conversation's events into its final messages, then render those.
 
-All of it is built-in expressions. Conversations are partitioned in parts of a bounded number of turns, and events are
-first folded in blocks of bounded length, so neither one endless chat nor one busy message lands in a single task.
+All of it is built-in expressions. Conversations are partitioned in parts of a bounded number of turns, and one shuffle
+serves both folding and rendering. Only the events of a crowded part are folded in blocks before that, so neither one
+endless chat nor one busy message lands in a single task.
 """
 
 import re
@@ -10,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.operators.merge import with_keys_of, without_keys_of
+from wattloom.sources.scratch import materialize
+
 # A turn is rendered as START role SEPARATOR text END.
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Escaped inside roles and texts: this template's markers, and those that other common tokenizers treat as special.
@@ -18,7 +22,8 @@ CONTROL_STRINGS = (START, SEPARATOR, END, "<|endoftext|>", "<s>", "</s>", "[INST
 # Events that replace what a message said so far, and the one that appends to it.
 _REPLACING_KINDS = ("create", "edit", "regenerate", "delete")
 _DELTA = "delta"
-_MESSAGE = ("conv_id", "part", "turn", "message_id")
+_PART = ("conv_id", "part")
+_MESSAGE = (*_PART, "turn", "message_id")
 
 TRAINED_ROLES = ("assistant",)
 TURNS_PER_PART = 256
@@ -36,7 +41,8 @@ def format_event_log(
     An event names its message by ``turn`` and ``message_id``, and events apply in the order of ``seq``. ``create`` and
     ``edit`` set a message's text, ``regenerate`` starts it afresh, ``delta`` appends to it, and ``delete`` removes the
     message until one of the first three brings it back. A message has the last role that its events gave. Folding is
-    associative, so each ``block_events`` sequence numbers are folded on their own first.
+    associative, so in a part with over ``block_events`` events, each run of that many sequence numbers is folded on
+    its own first. That has no effect on the result.
 
     Null text is empty, and events of a null or unknown kind are ignored. An event that was delivered twice applies
     once. Of different events with one ``seq``, deltas come last, and then the text decides; a null ``seq`` comes
@@ -50,10 +56,10 @@ def format_event_log(
         "role",
     )
     known = _in_parts(events, turns_per_part).where(F.col("kind").isin(_DELTA, *_REPLACING_KINDS))
-    by_block = known.groupBy(*_MESSAGE, F.floor(F.col("seq") / block_events))
-    # This shuffle serves both the rest of the fold and the rendering.
-    blocks = _folded(by_block.agg(F.collect_set(event).alias("log"))).repartition("conv_id", "part")
-    messages = _folded(blocks.groupBy(*_MESSAGE).agg(F.collect_list("event").alias("log")))
+    known = known.select(*_MESSAGE, event.alias("event"))
+    crowded = materialize(known.groupBy(*_PART).count().where(F.col("count") > block_events))
+    blocks = _folded(with_keys_of(known, crowded, _PART), F.floor(F.col("event.seq") / block_events))
+    messages = _folded(without_keys_of(known, crowded, _PART).union(blocks).repartition(*_PART))
     return _rendered(messages.select(*_MESSAGE, "event.*").where("NOT deleted"), trained_roles)
 
 
@@ -61,8 +67,9 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     return rows.withColumn("part", F.floor(F.col("turn") / turns_per_part))
 
 
-def _folded(logs: DataFrame) -> DataFrame:
-    """Each ``log`` of one message's events as a single event with the same effect."""
+def _folded(events: DataFrame, *within: Column) -> DataFrame:
+    """The events of each message, or those that agree in ``within``, as a single event with the same effect."""
+    logs = events.groupBy(*_MESSAGE, *within).agg(F.collect_set("event").alias("log"))
     last_replacement = F.array_max(F.transform("log", lambda event, index: F.when(~event.appends, index)))
     ordered = logs.withColumn("log", F.sort_array("log")).withColumn("reset", last_replacement)
     surviving = F.slice("log", F.coalesce("reset", F.lit(0)) + 1, F.size("log"))
@@ -94,16 +101,15 @@ def render_chats(
 
 def _rendered(messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    turns = messages.select("conv_id", "part", "turn", role, text).withColumn("body", escape("text"))
+    turns = messages.select(*_PART, "turn", role, text).withColumn("body", escape("text"))
     turns = turns.withColumn("marked", F.concat(F.lit(START), escape("role"), F.lit(SEPARATOR), "body", F.lit(END)))
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy(*_PART).orderBy("turn", "role", "text")
     end = F.sum(F.length("marked")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(END)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     placed = F.struct("end", "marked", F.when(F.col("role").isin(*trained_roles), span).alias("span"))
-    parts = turns.withColumn("end", end).groupBy("conv_id", "part")
+    parts = turns.withColumn("end", end).groupBy(*_PART)
     return parts.agg(F.sort_array(F.collect_list(placed)).alias("turns")).select(
-        "conv_id",
-        "part",
+        *_PART,
         F.array_join("turns.marked", "").alias("text"),
         F.array_compact("turns.span").alias("loss_spans"),
     )
