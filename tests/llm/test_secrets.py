@@ -80,6 +80,12 @@ def test_unseen_keys_are_found_by_format_alone(spark, formats):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_a_key_in_a_path_is_found_once_and_without_the_path(spark, formats):
+    token, digest = key(100, *TOKEN_LAYOUTS["github"]), key(100, "", HEX, 40)
+    urls = [f"https://example.org/hooks/{secret}/deliveries" for secret in (token, digest, long_word(100))]
+    assert secrets_in(spark, formats, *urls) == [[("like_github", 26, 66)], [("hex", 26, 66)], []]
+
+
 def test_long_ordinary_tokens_are_left_alone(spark, formats):
     numbers = [key(seed, "", string.digits, 16 + seed % 10) for seed in range(200)]
     ordinary = [case(long_word(seed)) for seed in range(100, 200) for case in (str.lower, str.upper, str.title)]

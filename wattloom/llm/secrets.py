@@ -32,6 +32,8 @@ RULES = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 _CANDIDATE = r"([A-Za-z0-9+/_-]{16,})"
+# Slashes and plus signs belong to a key in Base64, but in a URL they surround it.
+_CANDIDATE_PART = re.compile(r"[A-Za-z0-9_-]{16,}")
 
 # An ordinary token is this many bits likelier under a format than as text at most once in 16 million.
 MIN_BITS = 24.0
@@ -122,8 +124,9 @@ def find_secrets(text: Column | str, formats: SecretFormats, min_bits: float = M
     """The secrets (kind, start, end, bits) in each whole ``text``, by start and then in the order of the rules.
 
     Positions are code points, from 0 and without the end. ``bits`` is by how much the best format beats ordinary
-    text. Every match of a rule is reported, and any other token of 16 or more characters as ``like_<kind>`` if it has
-    ``min_bits``. Null and empty texts have no secrets, and each row, a repeated one too, is judged by its text alone.
+    text. Every match of a rule is reported. Any other token of 16 or more characters, or failing that such a segment
+    of a path, is reported as ``like_<kind>`` if it has ``min_bits``. Null and empty texts have no secrets, and each
+    row, a repeated one too, is judged by its text alone.
     """
 
     def secrets(texts: pa.Array) -> pa.Array:
@@ -156,14 +159,16 @@ def redact_secrets(
 
 
 def _scored(text: str, spans: list[tuple], formats: SecretFormats, min_bits: float) -> Iterator[tuple]:
+    covered = 0
     for kind, start, end in spans:
         bits, likeliest = formats.best(text[start:end])
-        if kind or bits >= min_bits:
+        if kind or (bits >= min_bits and end > covered):
+            covered = max(covered, end)
             yield kind or f"like_{likeliest}", start, end, bits
 
 
 def _matches(texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
-    """Each text with its spans (kind, start, end): rule matches, and without a kind the long tokens not inside one."""
+    """Each text with its spans (kind, start, end): rule matches, and without a kind the candidates not inside one."""
     spans = [[] for _ in texts]
     strings = texts.to_pylist()
     for kind, (pattern, least) in (RULES | {None: (_CANDIDATE, 0)}).items():
@@ -172,10 +177,13 @@ def _matches(texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
             found = (match.span(1) for match in re.finditer(pattern, strings[row], re.ASCII))
             spans[row] += [(kind, start, end) for start, end in found if end - start >= least]
     for text, found in zip(strings, spans):
+        tokens = [(start, end) for kind, start, end in found if not kind]
+        found += [(None, *part.span()) for token in tokens for part in _CANDIDATE_PART.finditer(text, *token)]
         kept, covered = [], 0
-        for kind, start, end in sorted(found, key=lambda span: span[1]):
+        for kind, start, end in sorted(dict.fromkeys(found), key=lambda span: span[1]):
             if kind or end > covered:
                 kept.append((kind, start, end))
+            if kind:
                 covered = max(covered, end)
         yield text, kept
 
