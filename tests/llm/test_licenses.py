@@ -69,3 +69,14 @@ def test_a_whole_licence_text_matches_its_template_despite_a_filled_in_name(spar
     (tmp_path / "Own-2.0.txt").write_text("\n\n".join(paragraphs[2:]), "utf-8")
     docs = texts(spark, [(1, "\n\n".join(["Copyright 2026 Someone", *paragraphs[2:]]))])
     assert values(scan_licenses(docs, read_templates(tmp_path)), "matches.license") == [["Own-2.0"]]
+
+
+def test_licences_of_many_paragraphs_are_found_inside_a_longer_text(spark):
+    one, other = ("\n\n".join(f"{prose(seed, 60, lang)}." for seed in range(8)) for lang in ("fr", "de"))
+    around = "\n\n".join(prose(seed, 100) for seed in range(40))
+    given = [f"{around}\n\n{one}\n\n{around}\n\n{other}", f"{around}\n\n{one[: len(one) // 2]}"]
+    found = scan_licenses(texts(spark, enumerate(given)), [("One", one), ("Other", other)])
+    assert values(found, "doc_id", "matches.license", "matches.passage") == [
+        (0, ["One", "Other"], [one, other]),
+        (1, [], []),
+    ]

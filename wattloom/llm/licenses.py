@@ -6,6 +6,7 @@ cut into passages, and most of the rest for each passage. The scan is built-in e
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,9 @@ from wattloom.llm.license_templates import COMMON_LICENSES
 
 # Templates travel to every task as part of the query plan, so their size is checked.
 MAX_TEMPLATE_CHARS = 1 << 23
-# What separates sentences, lines and paragraphs; a line of comment marks alone counts as blank.
-_PASSAGE_BREAKS = (r"(?<=[.!?])\s", r"(?<=[.!?])\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
+# What separates paragraphs, sentences and lines; a line of comment marks alone counts as blank.
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_PASSAGE_BREAKS = (_PARAGRAPH_BREAK, r"(?<=[.!?])\s", r"(?<=[.!?])\s|\n", r"\n")
 _TOLERANCE = 1e-9
 
 
@@ -31,10 +33,11 @@ def scan_licenses(
 ) -> DataFrame:
     """One row (id, license, dice, matches) for each row of ``docs``, given ``templates`` as pairs of licence and text.
 
-    The passages of a document are its sentences, lines and paragraphs, and all of it. Each matches the template with
-    the highest Dice coefficient, if that reaches ``threshold``. ``matches`` has each licence's best (license, dice,
-    passage), the highest first; ``license`` and ``dice`` are those of the first, or null and 0. Ties go to the first
-    licence in the alphabet.
+    The passages of a document are its sentences, lines and paragraphs, and all of it. A template of several paragraphs
+    adds one more: the paragraphs that mostly repeat it, joined. Each passage matches the template with the highest
+    Dice coefficient, if that reaches ``threshold``. ``matches`` has each licence's best (license, dice, passage), the
+    highest first, unless all its paragraphs belong to higher ones. ``license`` and ``dice`` are those of the first,
+    or null and 0. Ties go to the first licence in the alphabet.
 
     Null and empty texts, like texts and templates of one word, match nothing. Long texts are scanned whole. Repeated
     rows and null ids get a row each. Other columns are ignored, and an empty table gives no rows.
@@ -43,7 +46,7 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _TOLERANCE
     prepared = _prepared(docs.sparkSession, templates)
-    library = constant(prepared, "array<struct<license: string, bigrams: array<long>>>")
+    library = constant(prepared, "array<struct<license: string, bigrams: array<long>, divided: boolean>>")
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
 
     def possible_templates(known: Column) -> Column:
@@ -68,13 +71,14 @@ def scan_licenses(
         return let(F.array_distinct(_bigrams(passage)), among_candidates)
 
     def all_matches(candidates: Column) -> Column:
-        cut = F.concat(F.array(text_col), *(F.split(text_col, pattern) for pattern in _PASSAGE_BREAKS))
+        excerpts = _excerpts(F.col(text_col), F.filter(candidates, lambda template: template.divided))
+        cut = F.concat(F.array(text_col), excerpts, *(F.split(text_col, pattern) for pattern in _PASSAGE_BREAKS))
         passages = F.when(F.size(candidates) > 0, F.array_distinct(cut)).otherwise(F.array())
         matches = F.transform(passages, lambda passage: best_match(passage, candidates))
         return F.sort_array(F.filter(matches, lambda match: -match.rank >= threshold - _TOLERANCE))
 
     known = F.array_distinct(F.filter(_bigrams(F.col(text_col)), lambda bigram: bigram.isin(vocabulary)))
-    matches = let(let(let(known, possible_templates), all_matches), _best_of_each_license)
+    matches = reduce(let, (possible_templates, all_matches, _best_of_each_license, _without_fragments), known)
     best = F.get("matches", 0)
     return docs.select(id_col, matches.alias("matches")).select(
         id_col, best.license.alias("license"), F.coalesce(best.dice, F.lit(0.0)).alias("dice"), "matches"
@@ -91,11 +95,29 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates exceed {MAX_TEMPLATE_CHARS} characters; scan with one part of them at a time")
     listed = constant(list(templates), "array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
-    rows = rows.select(F.col("pair")[0].alias("license"), F.array_distinct(_bigrams(F.col("pair")[1])).alias("bigrams"))
+    name, text = F.col("pair")[0], F.col("pair")[1]
+    fields = {"license": name, "bigrams": F.array_distinct(_bigrams(text)), "divided": text.rlike(_PARAGRAPH_BREAK)}
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("pair")).withColumns(fields).select(*fields)
     return [row.asDict() for row in rows.collect() if row.bigrams]
 
 
+def _excerpts(text: Column, templates: Column) -> Column:
+    """For each of the ``templates``, the paragraphs of ``text`` that have over half their bigrams in it."""
+
+    def with_bigrams(paragraph: Column) -> Column:
+        return F.struct(paragraph.alias("text"), F.array_distinct(_bigrams(paragraph)).alias("bigrams"))
+
+    def excerpt(paragraphs: Column, template: Column) -> Column:
+        def repeats(paragraph: Column) -> Column:
+            return 2 * F.size(F.array_intersect(template.bigrams, paragraph.bigrams)) > F.size(paragraph.bigrams)
+
+        return F.array_join(F.filter(paragraphs, repeats).text, "\n\n")
+
+    cut = F.transform(F.split(text, _PARAGRAPH_BREAK), with_bigrams)
+    excerpts = let(cut, lambda paragraphs: F.transform(templates, lambda template: excerpt(paragraphs, template)))
+    return F.when(F.size(templates) > 0, excerpts).otherwise(F.array())
+
+
 def _bigrams(text: Column) -> Column:
     """Hashes of the word pairs of ``text``, without regard to case, punctuation and the British spelling of licence."""
     normal = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licence"), F.lit("license"))
@@ -117,3 +139,16 @@ def _best_of_each_license(matches: Column) -> Column:
         return F.struct(name.alias("license"), (-match.rank).alias("dice"), match.passage.alias("passage"))
 
     return F.transform(F.array_distinct(matches.license), best)
+
+
+def _without_fragments(matches: Column) -> Column:
+    """Versions of a licence share most of their paragraphs, so that a piece of one would pass for the other."""
+
+    def paragraphs(match: Column) -> Column:
+        return F.split(match.passage, _PARAGRAPH_BREAK)
+
+    def stands_alone(match: Column, index: Column) -> Column:
+        explained = F.flatten(F.transform(F.slice(matches, 1, index), paragraphs))
+        return F.size(F.array_except(paragraphs(match), explained)) > 0
+
+    return F.filter(matches, stands_alone)
