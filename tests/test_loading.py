@@ -6,6 +6,7 @@ import os
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import json_line, reading, readings, upload, values
 from tests.comparison import assert_same_rows
@@ -107,6 +108,24 @@ def test_landing_a_batch_again_keeps_the_other_batches(spark, landing_dir):
     assert values(read_landed_readings(spark, str(landing_dir)), "energy_consumption") == [1.0, 2.0]
 
 
+def test_a_replaced_batch_is_kept_but_not_loaded(spark, warehouse, landing_dir):
+    for energy in (1.0, 2.0, 3.0):
+        land_readings(readings(spark, reading(energy=energy)), str(landing_dir))
+    kept = [json.loads(path.read_text()) for path in landing_dir.glob("_replaced/*/year=2026/month=01/*/*.json")]
+    assert sorted(row["energy_consumption"] for row in kept) == [1.0, 2.0]
+    load_files(warehouse, str(landing_dir), RUN_AT)
+    assert values(warehouse.raw.read(), "energy_consumption") == [3.0]
+
+
+def test_a_failed_landing_leaves_the_folder_as_it_was(spark, landing_dir):
+    batch = readings(spark, reading())
+    land_readings(batch, str(landing_dir))
+    before = set(landing_dir.rglob("*"))
+    with pytest.raises(Exception, match="feed broke"):
+        land_readings(batch.repartition(1).withColumn("status", F.raise_error("feed broke")), str(landing_dir))
+    assert set(landing_dir.rglob("*")) == before
+
+
 def test_a_reading_lands_by_its_batch_and_is_stored_by_its_time(spark, warehouse, landing_dir):
     ingest_feed(warehouse, readings(spark, reading("2025-12-31 12:00")), str(landing_dir), RUN_AT)
     assert list(landing_dir.glob("[!_]*/*")) == [landing_dir / "year=2026/month=01"]

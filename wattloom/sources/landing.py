@@ -52,18 +52,43 @@ def _month_folders(file_name: Column) -> dict[str, Column]:
     return {"year": _to_folder_name(year), "month": _to_folder_name(month)}
 
 
+@contextmanager
+def _arriving(spark: SparkSession, landing_dir: str, depth: int) -> Iterator[str]:
+    """A hidden folder to write to, whose folders at ``depth`` land when the block succeeds.
+
+    Landed files may be the only copy of their readings, so those that have to give way are kept under ``_replaced``.
+    """
+    staged = files.OwnFolder(spark, landing_dir, "_arriving")
+
+    def land(parent: str, levels: int) -> None:
+        for name in files.names_in(spark, staged.path + parent, "*=*"):
+            folder = f"{parent}/{name}"
+            if files.exists(spark, landing_dir + folder):
+                if levels > 1:
+                    land(folder, levels - 1)
+                    continue
+                files.move(spark, landing_dir + folder, f"{landing_dir}/_replaced/by{staged.name}{folder}")
+            files.move(spark, staged.path + folder, landing_dir + folder)
+
+    try:
+        yield staged.path
+        land("", depth)
+    finally:
+        staged.delete()
+
+
 def land_readings(readings: DataFrame, landing_dir: str, delivery: str = "") -> None:
     """Write ``readings`` as JSON lines, one folder per batch and ``delivery``.
 
-    Landing a batch of one delivery again replaces only its files. A folder's name shows the start of the batch id, and
-    a hash tells it apart whatever the id's length.
+    Landing a batch of one delivery again replaces only its files, which are kept under ``_replaced``. A folder's name
+    shows the start of the batch id, and a hash tells it apart whatever the id's length.
     """
     batch_id = F.col("ingestion_batch_id")
     batch = F.concat_ws("-", _to_folder_name(F.left(batch_id, F.lit(14))), F.hex(F.xxhash64(batch_id, F.lit(delivery))))
     folders = {**_month_folders(F.col("source_file")), "batch": batch}
     placed = readings.select(*READING_COLUMNS).withColumns(folders).hint("rebalance", *folders)
-    writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
-    writer.partitionBy(*folders).json(landing_dir)
+    with _arriving(readings.sparkSession, landing_dir, len(folders)) as staged:
+        placed.write.mode("append").options(**WRITE_OPTIONS).partitionBy(*folders).json(staged)
 
 
 def land_delivery(readings: DataFrame, landing_dir: str, run_at: datetime) -> None:
@@ -113,8 +138,8 @@ def land_lines(lines: DataFrame, landing_dir: str, lines_per_part: int = 100_000
         .sortWithinPartitions(*folders, "position")
         .select(*folders, text.alias("value"))
     )
-    writer = padded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*folders).text(landing_dir, lineSep="\n")
+    with _arriving(lines.sparkSession, landing_dir, len(folders)) as staged:
+        padded.write.mode("append").partitionBy(*folders).text(staged, lineSep="\n")
 
 
 def _decoded(uri: Column) -> Column:
