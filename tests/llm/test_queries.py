@@ -81,8 +81,18 @@ def test_secrets_are_listed_where_they_stand(spark, corpus_dir):
     assert found.n_assign.sum() == found.text.str.count('token = "').sum() > 0
     for row in found.itertuples():
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
-        for start, end in re.findall(r":(\d+):(\d+)", row.spans):
-            assert re.fullmatch("[0-9a-f]{32,}|AKIA[0-9A-Z]+", row.text[int(start) : int(end)])
+        for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans):
+            name = 'token = "' if kind == "assign" else ""
+            assert re.fullmatch(name + "(?:[0-9a-f]{32,}|AKIA[0-9A-Z]+)", row.text[int(start) : int(end)])
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for this test.
+    text = f"🙂 Token = '{'0f' * 16}' passwd:short api_key=AKIA{'X' * 12}"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.document_secrets(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:43,hex:11:43,assign:58:82,access:66:82"
+    assert row[:5] == (1, 2, 1, 1, hashlib.sha256(row.spans.encode()).hexdigest())
 
 
 def test_a_query_runs_from_the_command_line(spark, corpus_dir, tmp_path):

@@ -77,7 +77,14 @@ def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end with their format scores, and a digest of those that rules find."""
+    """Each document's secrets as kind:start:end with their format scores, and a digest of those that rules find.
+
+    A rule's span is its whole match, so that of an assignment begins at the name.
+    """
+
+    def as_match(span: Column, place: Column) -> Column:
+        fields = (span[name].alias(name) for name in ("kind", "end", "bits"))
+        return F.struct(span.match_start.alias("start"), place.alias("place"), *fields)
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -87,7 +94,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read_corpus_table(spark, data_dir, "documents")
     scanned = docs.select("doc_id", find_secrets("text", infer_formats(label_tokens(docs))).alias("found"))
-    return scanned.select(
+    return scanned.withColumn("found", F.sort_array(F.transform("found", as_match))).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),

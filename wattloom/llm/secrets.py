@@ -51,7 +51,9 @@ TOKEN_LAYOUTS = {
 
 _CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_- ")
 _PRIOR_COUNT = 100
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64(), "match_start": pa.int64()}
+)
 _TOKEN = pa.struct({"kind": pa.string(), "value": pa.string()})
 
 
@@ -83,7 +85,7 @@ def label_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows (kind, value) for every secret that the rules find, and with a null kind for every other long token."""
 
     def tokens(texts: pa.Array) -> pa.Array:
-        found = ({(kind, text[start:end]) for kind, start, end in spans} for text, spans in _matches(texts))
+        found = ({(kind, text[start:end]) for kind, start, end, _ in spans} for text, spans in _matches(texts))
         return pa.array(map(list, found), pa.list_(_TOKEN))
 
     found = map_texts(tokens, text_col, "array<struct<kind: string, value: string>>")
@@ -121,9 +123,10 @@ def infer_formats(
 
 
 def find_secrets(text: Column | str, formats: SecretFormats, min_bits: float = MIN_BITS) -> Column:
-    """The secrets (kind, start, end, bits) in each whole ``text``, by start and then in the order of the rules.
+    """The secrets (kind, start, end, bits, match_start) in each whole ``text``, by start and then by rule.
 
-    Positions are code points, from 0 and without the end. ``bits`` is by how much the best format beats ordinary
+    Positions are code points, from 0 and without the end. ``match_start`` is where the whole match begins, which for
+    an assignment is at the name before the secret. ``bits`` is by how much the best format beats ordinary
     text. Every match of a rule is reported. Any other token of 16 or more characters, or failing that such a segment
     of a path, is reported as ``like_<kind>`` if it has ``min_bits``. Null and empty texts have no secrets, and each
     row, a repeated one too, is judged by its text alone.
@@ -133,7 +136,7 @@ def find_secrets(text: Column | str, formats: SecretFormats, min_bits: float = M
         found = [list(_scored(text, spans, formats, min_bits)) for text, spans in _matches(texts)]
         return pa.array(found, pa.list_(_SPAN))
 
-    return map_texts(secrets, text, "array<struct<kind: string, start: long, end: long, bits: double>>")
+    return map_texts(secrets, text, "array<struct<kind: string, start: long, end: long, bits: double, match_start: long>>")
 
 
 def redact_secrets(
@@ -146,7 +149,7 @@ def redact_secrets(
 
     def redacted(text: str, spans: list[tuple]) -> str | None:
         kept, done = [], 0
-        for _, start, end, _ in _scored(text, spans, formats, min_bits):
+        for _, start, end, *_ in _scored(text, spans, formats, min_bits):
             if start >= done:
                 kept.append(text[done:start])
             done = max(done, end)
@@ -160,29 +163,30 @@ def redact_secrets(
 
 def _scored(text: str, spans: list[tuple], formats: SecretFormats, min_bits: float) -> Iterator[tuple]:
     covered = 0
-    for kind, start, end in spans:
+    for kind, start, end, match_start in spans:
         bits, likeliest = formats.best(text[start:end])
         if kind or (bits >= min_bits and end > covered):
             covered = max(covered, end)
-            yield kind or f"like_{likeliest}", start, end, bits
+            yield kind or f"like_{likeliest}", start, end, bits, match_start
 
 
 def _matches(texts: pa.Array) -> Iterator[tuple[str, list[tuple]]]:
-    """Each text with its spans (kind, start, end): rule matches, and without a kind the candidates not inside one."""
+    """Each text with its spans (kind, start, end, match_start): rule matches, and candidates outside them."""
     spans = [[] for _ in texts]
     strings = texts.to_pylist()
     for kind, (pattern, least) in (RULES | {None: (_CANDIDATE, 0)}).items():
         # Arrow rules out most texts at a fraction of the cost of Python's matcher.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            found = (match.span(1) for match in re.finditer(pattern, strings[row], re.ASCII))
-            spans[row] += [(kind, start, end) for start, end in found if end - start >= least]
+            found = re.finditer(pattern, strings[row], re.ASCII)
+            spans[row] += [(kind, *match.span(1), match.start()) for match in found if len(match[1]) >= least]
     for text, found in zip(strings, spans):
-        tokens = [(start, end) for kind, start, end in found if not kind]
-        found += [(None, *part.span()) for token in tokens for part in _CANDIDATE_PART.finditer(text, *token)]
+        tokens = [(start, end) for kind, start, end, _ in found if not kind]
+        parts = (part for token in tokens for part in _CANDIDATE_PART.finditer(text, *token))
+        found += [(None, *part.span(), part.start()) for part in parts]
         kept, covered = [], 0
-        for kind, start, end in sorted(dict.fromkeys(found), key=lambda span: span[1]):
+        for kind, start, end, match_start in sorted(dict.fromkeys(found), key=lambda span: span[1]):
             if kind or end > covered:
-                kept.append((kind, start, end))
+                kept.append((kind, start, end, match_start))
             if kind:
                 covered = max(covered, end)
         yield text, kept
