@@ -96,9 +96,9 @@ def test_files_without_lines_do_not_hold_up_later_ones(warehouse, landing_dir):
 def test_landed_lines_have_all_fields(spark, landing_dir):
     row = reading("2025-03-09 02:30:00.000120", None, status=None)
     land_readings(readings(spark, row), str(landing_dir))
-    (path,) = landing_dir.glob("year=2026/month=01/*/*.json")
+    (path,) = landing_dir.glob("year=2026/month=01/*/*.json.gz")
     times = {"timestamp": "2025-03-09T02:30:00.000120", "ingested_at": "2026-01-02T00:30:00.000000"}
-    assert json.loads(path.read_text()) == row | times
+    assert json.loads(gzip.decompress(path.read_bytes())) == row | times
 
 
 def test_landing_a_batch_again_keeps_the_other_batches(spark, landing_dir):
@@ -111,7 +111,8 @@ def test_landing_a_batch_again_keeps_the_other_batches(spark, landing_dir):
 def test_a_replaced_batch_is_kept_but_not_loaded(spark, warehouse, landing_dir):
     for energy in (1.0, 2.0, 3.0):
         land_readings(readings(spark, reading(energy=energy)), str(landing_dir))
-    kept = [json.loads(path.read_text()) for path in landing_dir.glob("_replaced/*/year=2026/month=01/*/*.json")]
+    replaced = landing_dir.glob("_replaced/*/year=2026/month=01/*/*.json.gz")
+    kept = [json.loads(gzip.decompress(path.read_bytes())) for path in replaced]
     assert sorted(row["energy_consumption"] for row in kept) == [1.0, 2.0]
     load_files(warehouse, str(landing_dir), RUN_AT)
     assert values(warehouse.raw.read(), "energy_consumption") == [3.0]
@@ -165,3 +166,10 @@ def test_a_file_with_the_longest_possible_name_loads(warehouse, landing_dir):
     name = "電" * 83 + ".jsonl"
     upload(landing_dir, name, reading())
     assert verdicts_of(warehouse, str(landing_dir), RUN_AT) == [(name, "loaded", 0, 1)]
+
+
+def test_an_ingested_feed_takes_a_fraction_of_the_space_of_its_lines(spark, warehouse, landing_dir):
+    feed = [reading(datetime(2026, 1, 1, 1) + timedelta(minutes=number), number) for number in range(1000)]
+    ingest_feed(warehouse, readings(spark, *feed), str(landing_dir), RUN_AT)
+    assert values(warehouse.raw.read(), "energy_consumption") == list(range(1000))
+    assert 0 < sum(path.stat().st_size for path in landing_dir.rglob("part-*")) < len("".join(map(json_line, feed))) / 8
