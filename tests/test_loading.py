@@ -173,3 +173,12 @@ def test_an_ingested_feed_takes_a_fraction_of_the_space_of_its_lines(spark, ware
     ingest_feed(warehouse, readings(spark, *feed), str(landing_dir), RUN_AT)
     assert values(warehouse.raw.read(), "energy_consumption") == list(range(1000))
     assert 0 < sum(path.stat().st_size for path in landing_dir.rglob("part-*")) < len("".join(map(json_line, feed))) / 8
+
+
+def test_a_large_batch_lands_as_compressed_files_that_many_tasks_can_share(spark, landing_dir, monkeypatch):
+    monkeypatch.setattr("wattloom.sources.landing.LINES_PER_FILE", 40)
+    batch = readings(spark, *[reading(energy=number) for number in range(100)])
+    land_readings(batch, str(landing_dir))
+    lines = [gzip.decompress(path.read_bytes()).count(b"\n") for path in landing_dir.rglob("part-*")]
+    assert sorted(lines) == [20, 40, 40]
+    assert_same_rows(read_landed_readings(spark, str(landing_dir)), batch, ignore=["batch_year", "batch_month"])
