@@ -8,11 +8,19 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import json_line, reading, readings, upload, values
+from tests.builders import frame, json_line, reading, readings, upload, values
 from tests.comparison import assert_same_rows
 from wattloom.plans.drills import Interruption, StopsAfterSomeFiles
 from wattloom.plans.loading import ingest_feed, load_files
-from wattloom.sources.landing import land_readings, list_uploads, read_landed_readings
+from wattloom.schemas import DATASET_TABLES
+from wattloom.sources.landing import (
+    land_lines,
+    land_readings,
+    list_uploads,
+    parsed_uploads,
+    read_landed_readings,
+    scan_lines,
+)
 from wattloom.sources.warehouse import Warehouse
 
 RUN_AT = datetime(2026, 1, 2, 1)
@@ -182,3 +190,15 @@ def test_a_large_batch_lands_as_compressed_files_that_many_tasks_can_share(spark
     lines = [gzip.decompress(path.read_bytes()).count(b"\n") for path in landing_dir.rglob("part-*")]
     assert sorted(lines) == [20, 40, 40]
     assert_same_rows(read_landed_readings(spark, str(landing_dir)), batch, ignore=["batch_year", "batch_month"])
+
+
+def test_uploads_in_parts_are_compressed_and_numbered_without_a_shuffle(spark, landing_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = [("a.jsonl", number, json_line(reading(energy=number))) for number in (1, 3)]
+    land_lines(frame(session, lines, DATASET_TABLES["landing_lines"]), str(landing_dir))
+    (path,) = landing_dir.rglob("part-*.gz")
+    with parsed_uploads(scan_lines(session, [str(path)]), str(landing_dir)) as uploads:
+        assert values(uploads.lines.where("outcome = 'loaded'"), "line_no", "energy_consumption") == [(1, 1), (3, 3)]
+        uploads.lines.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
