@@ -9,6 +9,7 @@ from wattloom.functions.cleaning import any_null, is_negative, normalize_status,
 from wattloom.functions.identifiers import event_key
 from wattloom.functions.times import date_of
 from wattloom.operators.filters import having
+from wattloom.operators.placement import rivals_together
 from wattloom.operators.ranking import GREATEST, SMALLEST, first_per_key
 from wattloom.schemas import READING_COLUMNS
 
@@ -36,9 +37,21 @@ WINNING_COPY = {
 AS_REPORTED = ("reported_negative_energy", "reported_status")
 
 
+def _key_by_date() -> list[Column | str]:
+    """:data:`READING_KEY` in an order whose ranges suit a table that is stored by date."""
+    return [date_of(F.col("timestamp")), "device_id", "timestamp", "event_id"]
+
+
+def copies_together(readings: DataFrame) -> DataFrame:
+    """Stored ``readings`` in ranges of date and device, where they can be cleaned and written with no other shuffle."""
+    return rivals_together(readings, _key_by_date(), WINNING_COPY)
+
+
 def winning_copies(readings: DataFrame) -> DataFrame:
     """One raw reading per event."""
-    return first_per_key(readings, READING_KEY, WINNING_COPY)
+    day, *key = _key_by_date()
+    # The date divides no event. It lets Spark see that rows in ranges of date and key are where they have to be.
+    return first_per_key(readings, [*key, day], WINNING_COPY)
 
 
 def as_events(readings: DataFrame, *extra_columns: Column) -> DataFrame:

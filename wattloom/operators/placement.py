@@ -8,10 +8,16 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wattloom.operators.ranking import Precedence, first_per_key
 
 # Sorting this many readings takes about 150 MB.
 ROWS_PER_TASK = 500_000
 
+# How often the smallest crowd is expected in the sample that looks for crowds. Half as often counts as one.
+_SIGHTINGS = 50
+
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     """``rows``, of which there are about ``size``, in ranges of ``order``. For few rows Spark chooses how many."""
@@ -19,3 +25,19 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str], size: int) -> Data
         return rows.repartitionByRange(*order)
     tasks = max(ceil(size / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartitionByRange(tasks, *order)
+
+
+def rivals_together(rows: DataFrame, keys: Sequence[Column | str], precedence: Precedence) -> DataFrame:
+    """``rows`` in ranges of ``keys``, so that choosing each key's best row by ``precedence`` needs no other shuffle.
+
+    A key with a hundredth of all rows, or a tenth of a task's, is first reduced to its best row. A sample finds those
+    keys, which decides only where their rows are ranked. ``rows`` is read several times, and so should be stored.
+    """
+    size, digest = rows.count(), F.xxhash64(*keys)
+    crowd = min(size // 100, ROWS_PER_TASK // 10)
+    if crowd > _SIGHTINGS:
+        seen = rows.sample(_SIGHTINGS / crowd, seed=0).groupBy(digest).count()
+        if crowded := [key for key, _ in seen.where(F.col("count") >= _SIGHTINGS // 2).collect()]:
+            is_crowded = digest.isin(crowded)
+            rows = rows.where(~is_crowded).unionByName(first_per_key(rows.where(is_crowded), keys, precedence))
+    return in_ranges(rows, keys, size)

@@ -37,12 +37,14 @@ def least_for_best(rows: DataFrame, precedence: Precedence) -> Column:
     return F.struct(*[F.struct(F.isnull(name), ascending(name)).alias(name) for name in precedence])
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], precedence: Precedence, count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[Column | str], precedence: Precedence, count: int, rank: str
+) -> DataFrame:
     """The best ``count`` rows of each group, numbered from 1 in the column ``rank``."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first(precedence))))
     return ranked.where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], precedence: Precedence) -> DataFrame:
     """The best row of each group. Null keys form groups of their own."""
     return top_per_key(rows, keys, precedence, 1, "_rank").drop("_rank")

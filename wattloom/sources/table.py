@@ -134,14 +134,17 @@ class Table:
             return without_keys_of(rows, earlier, keys)
         return rows
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], *, shuffle: bool = True) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], *, shuffle: bool = True, size: int = 0
+    ) -> None:
         """Put ``rows`` in place of ``partitions``, and give the table their columns.
 
         ``rows`` may derive from what they replace, provided that they were read after :meth:`recover`. Without
         ``shuffle`` they are written by the tasks that read them, which suits rows that are in order already.
+        ``size`` is about how many there are, if that is known, and bounds the rows that the shuffle gives one task.
         """
         self.create_if_absent(rows.schema)
-        staged = self._stage(self._arranged(rows, shuffle), "staged")
+        staged = self._stage(self._arranged(rows, shuffle, size), "staged")
         self._swap_in(staged, list(map(self._folder_name, partitions)), schema=rows.schema.toNullable().jsonValue())
 
     def replace_files(self, rows: DataFrame, names: Collection[str]) -> None:

@@ -67,6 +67,7 @@ class Warehouse:
         self.last_reports = self.table("live/last_reports", "report_year", "device_id")
         self.silence_alerts = self.table("live/silence_alerts", "return_week", "device_id", "silent_since")
         self.late_readings = self.table("live/late_readings", "stream_batch", "device_id", "timestamp")
+        self.open_readings = self.table("live/open_readings", "event_date", "device_id", "timestamp")
         self.closed_hours = self.table("live/closed_hours", "event_date", *_DEVICE_ORDER, "event_hour")
 
     @classmethod

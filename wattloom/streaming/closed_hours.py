@@ -1,9 +1,9 @@
 """Final device-hours for readers that can't take revisions.
 
-Spark's state holds the winning copy of each event. When the watermark, which trails the newest
-reading by the lateness allowance, passes the end of an hour, all its events are released at once and
-rolled up. Spark drops later rows without a trace, so the readings also travel to the sink as they
-arrive, and those that don't count are set aside there.
+Spark's state holds one row per open hour, whatever the size of the fleet, and the readings of those
+hours wait in a table. When the watermark, which trails the newest reading by the lateness allowance,
+passes the end of an hour, Spark releases it, and the sink picks its winning copies and rolls them up.
+Readings that don't count are set aside, and dates whose hours have all closed leave the waiting table.
 
 A reading that was loaded after its hour's allowance is late even if the watermark lags behind. So
 as long as loads arrive in order, the result doesn't depend on how they are cut into batches.
@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.times import EPOCH, HOUR, SLOT, as_instant, at, floor_time
-from wattloom.models.events import LOOKBACK, READING_KEY, WINNING_COPY, as_events
+from wattloom.functions.times import EPOCH, HOUR, SLOT, as_instant, at, date_of, floor_time
+from wattloom.models.events import LOOKBACK, clean_events, copies_together
 from wattloom.models.rollups import DEVICE_HOUR, hourly_energy
 from wattloom.operators.filters import having
-from wattloom.operators.ranking import least_for_best
+from wattloom.operators.merge import stack
 from wattloom.schemas import READING_COLUMNS
 from wattloom.session import concurrently
 from wattloom.sources.scratch import materialized
+from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming.runner import start
 
@@ -40,16 +41,15 @@ def _time_flaw(allowance: timedelta) -> Column:
     )
 
 
-def final_copies(readings: DataFrame, allowance: timedelta = LOOKBACK) -> DataFrame:
-    """The winning copy of each event of a stream, for append mode: once, ``allowance`` after its hour has ended."""
-    winner = F.min_by(F.struct(*WINNING_COPY), least_for_best(readings, WINNING_COPY))
+def closing_hours(readings: DataFrame, allowance: timedelta = LOOKBACK) -> DataFrame:
+    """Each ``closed_hour`` that a stream has readings for, for append mode: once, ``allowance`` after it has ended."""
     return (
         readings.where(_time_flaw(allowance).isNull())
         .withColumn("instant", as_instant(F.col("timestamp")))
         .withWatermark("instant", f"{(allowance + MAX_CLOCK_LEAD).total_seconds()} seconds")
-        .groupBy(F.window("instant", "1 hour"), *READING_KEY)
-        .agg(winner.alias("winner"))
-        .select(*READING_KEY, "winner.*")
+        .groupBy(F.window("instant", "1 hour"))
+        .agg(floor_time(F.min("timestamp"), HOUR).alias("closed_hour"))
+        .select("closed_hour")
     )
 
 
@@ -58,29 +58,47 @@ def _newest_time_note(batch_id: int) -> str:
     return f"newest_time_{batch_id % 3}"
 
 
+def _close(warehouse: Warehouse, arrived: DataFrame, batch_id: int, since: datetime, until: datetime) -> None:
+    """Publish the hours from ``since`` to before ``until``, from the readings that waited and those that arrived."""
+    closed, waiting, time = warehouse.closed_hours, warehouse.open_readings, F.col("timestamp")
+    waited = waiting.read(waiting.partitions_from(since.date().isoformat())).where(F.col("stream_batch") < batch_id)
+    due = stack([waited, arrived]).where((time >= at(since)) & (time < at(until))).select(*READING_COLUMNS)
+    with materialized(hourly_energy(clean_events(copies_together(due)))) as hours:
+        closed.append(closed.missing(hours, DEVICE_HOUR, closed.partitions_of(hours), F.col("event_hour") >= at(since)))
+
+
+def _keep_waiting(waiting: Table, still_open: DataFrame, batch_id: int, open_from: datetime) -> None:
+    """Add a batch's readings once, and let go of the dates before ``open_from``, which not even its repeat needs."""
+    if waiting.read().where(F.col("stream_batch") == batch_id).isEmpty():
+        expired = waiting.partitions() - waiting.partitions_from(open_from.date().isoformat())
+        waiting.replace_partitions(still_open, expired, size=still_open.count())
+
+
 def _store(warehouse: Warehouse, batch: DataFrame, batch_id: int, allowance: timedelta) -> None:
-    closed, flaw = warehouse.closed_hours, _time_flaw(allowance)
+    closed, waiting = warehouse.closed_hours, warehouse.open_readings
+    time, flaw = F.col("timestamp"), _time_flaw(allowance)
 
-    def newest_up_to(earlier_batch: int) -> Column:
+    def newest_up_to(earlier_batch: int) -> datetime:
         noted = closed.note(_newest_time_note(earlier_batch))
-        return at(datetime.fromisoformat(noted) if noted else EPOCH)
+        return datetime.fromisoformat(noted) if noted else EPOCH
 
     # What one batch sees moves the watermark of the next, which closes hours. From the batch after
-    # that, Spark drops their readings.
-    open_from = floor_time(newest_up_to(batch_id - 2) - (allowance + MAX_CLOCK_LEAD), HOUR)
-    newest = F.greatest(F.max("timestamp"), newest_up_to(batch_id - 1))
-    reason = F.coalesce(flaw, F.when(F.col("timestamp") < open_from, "late"))
-    labels = {"reason": reason, "stream_batch": F.lit(batch_id)}
+    # that, their readings are late.
+    open_from = (newest_up_to(batch_id - 2) - allowance - MAX_CLOCK_LEAD).replace(minute=0, second=0, microsecond=0)
+    newest = F.greatest(F.max(F.when(flaw.isNull(), time)), at(newest_up_to(batch_id - 1)))
+    labels = {"reason": F.coalesce(flaw, F.when(time < at(open_from), "late")), "stream_batch": F.lit(batch_id)}
 
     with materialized(batch, warehouse.spark) as rows:
-        hours = hourly_energy(as_events(rows.where("is_final")))
-        readings = rows.where(~F.col("is_final")).drop("is_final")
-        uncounted, just_closed = having(readings.withColumns(labels), "reason"), F.col("event_hour") >= open_from
-        newest_now, *_ = concurrently(
+        newest_now, closed_until = rows.agg(newest, F.greatest(F.max("closed_hour") + HOUR, at(open_from))).first()
+        readings = rows.where(F.isnull("closed_hour")).drop("closed_hour").withColumns(labels)
+        counted = readings.where(F.isnull("reason")).drop("reason").withColumn("event_date", date_of(time))
+        waiting.create_if_absent(counted.schema)
+        if closed_until > open_from or not closed.exists():
+            _close(warehouse, counted, batch_id, open_from, closed_until)
+        concurrently(
             warehouse.spark,
-            lambda: readings.where(flaw.isNull()).agg(newest).first()[0],
-            lambda: warehouse.late_readings.replace_partitions(uncounted, [str(batch_id)]),
-            lambda: closed.append(closed.missing(hours, DEVICE_HOUR, closed.partitions_of(hours), just_closed)),
+            lambda: warehouse.late_readings.replace_partitions(having(readings, "reason"), [str(batch_id)]),
+            lambda: _keep_waiting(waiting, counted.where(time >= at(closed_until)), batch_id, open_from),
         )
     closed.set_note(_newest_time_note(batch_id), newest_now.isoformat())
 
@@ -89,8 +107,7 @@ def keep_closing_hours(
     readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None, *, allowance: timedelta = LOOKBACK
 ) -> StreamingQuery:
     """Append each device-hour of a stream to the table of closed hours, once, and keep uncounted readings aside."""
-    final = final_copies(readings, allowance).withColumn("is_final", F.lit(True))
-    both = readings.select(*READING_COLUMNS).withColumn("is_final", F.lit(False)).unionByName(final)
+    both = stack([readings.select(*READING_COLUMNS), closing_hours(readings, allowance)])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _store(warehouse, batch, batch_id, allowance)
