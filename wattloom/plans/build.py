@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import date_of
 from wattloom.models.anomalies import hourly_anomalies
-from wattloom.models.events import AS_REPORTED, events_to_store
+from wattloom.models.events import AS_REPORTED, copies_together, events_to_store
 from wattloom.models.rollups import building_kpis, daily_quality, hourly_energy
 from wattloom.models.views import publish_quality_view
 from wattloom.operators.merge import stack
@@ -34,7 +34,7 @@ def reading_date(raw: DataFrame) -> Column:
 
 def rebuild_events(warehouse: Warehouse, raw: DataFrame) -> None:
     """Fully refresh the event table from ``raw``."""
-    warehouse.events.replace(events_to_store(raw))
+    warehouse.events.replace(events_to_store(copies_together(raw)), shuffle=False)
 
 
 def read_events(warehouse: Warehouse, dates: Dates = None) -> DataFrame:

@@ -22,9 +22,9 @@ from wattloom.operators.merge import lookup_of, without_keys_of
 from wattloom.operators.placement import in_ranges
 from wattloom.sources import files, registration
 from wattloom.sources.partitions import Partition, Stamps, from_folder_value, partition_values, stamped, to_folder_value
-from wattloom.sources.scratch import materialized
+from wattloom.sources.scratch import COMPRESSION, materialized
 
-# A file of this many events takes about 200 MB.
+# A file of this many events takes about 100 MB.
 ROWS_PER_FILE = 4_000_000
 
 # The column in which a table names the file of each row.
@@ -38,7 +38,8 @@ class Table:
     The files of one write cover separate ranges of ``order_by`` and are sorted by it, so a read by its first column
     skips most of them. Partition values are dates, numbers or plain words, which need no escaping in a folder name.
     ``generated`` columns are computed from the others only as the files are written. A hash key is larger than the
-    compressed rest of its row, and this keeps it out of the shuffles.
+    compressed rest of its row, and this keeps it out of the shuffles. A write without ``shuffle`` sorts its files
+    too, but keeps the ranges that its rows come in.
     """
 
     spark: SparkSession
@@ -108,10 +109,10 @@ class Table:
         if not self.exists():
             self._switch_to(self._new_folder("data").name, schema)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Make ``rows`` the whole content. The old content stays in place for its readers until the next time."""
         self.recover()
-        self._switch_to(self._stage(self._arranged(rows), "data").name, rows.schema)
+        self._switch_to(self._stage(self._arranged(rows, shuffle), "data").name, rows.schema)
 
     def append(self, rows: DataFrame, *, counted: bool = False) -> None:
         """Add ``rows``, creating the table if need be. If ``counted``, they add to :meth:`counted_rows`."""
@@ -261,7 +262,7 @@ class Table:
 
     def _write(self, arranged: DataFrame, folder: str) -> None:
         writer = arranged.write.mode("append").option("maxRecordsPerFile", self.rows_per_file)
-        writer.partitionBy(self.partition_by).parquet(folder)
+        writer.partitionBy(self.partition_by).parquet(folder, compression=COMPRESSION)
 
     def _switch_to(self, data: str, schema: StructType) -> None:
         state = self._state()
