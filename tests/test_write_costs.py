@@ -1,6 +1,6 @@
 """What keeps large writes cheap: few shuffles, tasks of bounded size and small files."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +8,7 @@ import pytest
 from tests.builders import data_files, reading, readings
 from tests.comparison import assert_same_rows
 from wattloom.models.events import events_to_store
-from wattloom.plans import build
+from wattloom.plans import build, incremental
 from wattloom.sources.table import Table
 
 ROWS_PER_TASK = 40
@@ -52,3 +52,13 @@ def test_a_build_shuffles_the_readings_once_into_small_tasks(warehouse, raw, eve
     assert_same_rows(warehouse.events.read(), events_to_store(raw))
     codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(warehouse.events)}
     assert codecs == {"ZSTD"}
+
+
+def test_merges_and_backfills_write_from_small_tasks(warehouse, raw, event_shuffles):
+    incremental.merge_events(warehouse, raw.where("timestamp < '2026-01-03 12:00' AND device_id != 'a'"))
+    incremental.merge_events(warehouse, raw)
+    build.backfill(warehouse, raw, date(2026, 1, 1), date(2026, 1, 1))
+    first_run, _, backfill = event_shuffles
+    assert first_run == backfill == 1
+    assert_written_by_small_tasks(warehouse.events)
+    assert_same_rows(warehouse.events.read(), events_to_store(raw))

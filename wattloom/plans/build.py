@@ -120,7 +120,8 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first_date: date, last_date:
     if first_date > last_date:
         raise ValueError(f"the range {first_date} to {last_date} is empty")
     dates = [(first_date + timedelta(days)).isoformat() for days in range((last_date - first_date).days + 1)]
-    warehouse.events.replace_partitions(events_to_store(raw.where(in_partitions(reading_date(raw), dates))), dates)
+    events = events_to_store(copies_together(raw.where(in_partitions(reading_date(raw), dates))))
+    warehouse.events.replace_partitions(events, dates, shuffle=False)
     refresh_hourly(warehouse)
     refresh_kpis(warehouse)
 

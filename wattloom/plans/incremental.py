@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import EPOCH, at
-from wattloom.models.events import AS_REPORTED, EVENT_KEY, LOOKBACK, events_by_id, events_to_store
+from wattloom.models.events import AS_REPORTED, EVENT_KEY, LOOKBACK, copies_together, events_by_id, events_to_store
 from wattloom.operators.merge import differences, stack, upsert
 from wattloom.plans.build import reading_date
 from wattloom.plans.compaction import mark_for_trimming, trim_columns
@@ -25,10 +25,15 @@ EventModel = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class _Merge:
-    """The events that a run stages, all from ``bound`` on, and the stored dates that they can fall on."""
+    """The events that a run stages, all from ``bound`` on, and the stored dates that they can fall on.
 
-    staged: DataFrame
+    The ``fresh`` ones lie after the newest stored date. They can't meet a stored event, and are written as they are.
+    """
+
+    overlapping: DataFrame
+    fresh: DataFrame
     bound: datetime
+    overlapping_readings: int
     dates: set[Partition]
 
 
@@ -41,17 +46,21 @@ def newest_event_time(events: Table) -> datetime:
 
 
 def _stage(events: Table, raw: DataFrame | Table, lookback: timedelta, model: EventModel) -> _Merge:
-    bound = newest_event_time(events) - lookback
+    newest = newest_event_time(events)
+    bound = newest - lookback
     if isinstance(raw, Table):
         raw = raw.read(raw.partitions_from(bound.date().isoformat()))
     recent = raw.where((F.col("timestamp") >= at(bound)) & (reading_date(raw) >= bound.date()))
-    return _Merge(model(recent), bound, events.partitions_from(bound.date().isoformat()))
+    is_fresh = reading_date(raw) > newest.date()
+    overlapping, fresh = (model(copies_together(recent.where(part))) for part in (~is_fresh, is_fresh))
+    dates = events.partitions_from(bound.date().isoformat())
+    return _Merge(overlapping, fresh, bound, recent.where(~is_fresh).count(), dates)
 
 
 def _apply(events: Table, merge: _Merge) -> None:
     # Values of a column that was removed earlier must be gone before its name can come back.
     trim_columns(events)
-    stored_columns, model_columns = set(events.schema().fieldNames()), set(merge.staged.columns)
+    stored_columns, model_columns = set(events.schema().fieldNames()), set(merge.fresh.columns)
     added, removed = sorted(model_columns - stored_columns), sorted(stored_columns - model_columns)
     if added or removed:
         log.warning("%s gains the columns %s and loses %s", events.path, added, removed)
@@ -60,8 +69,9 @@ def _apply(events: Table, merge: _Merge) -> None:
 
     # An event's key includes its time, so the stored events before the bound need no join.
     stored, is_recent = events.read(merge.dates), F.col("event_timestamp") >= at(merge.bound)
-    merged = stack([upsert(stored.where(is_recent), merge.staged, EVENT_KEY), stored.where(~is_recent)])
-    events.replace_partitions(merged.select(*merge.staged.columns), merge.dates)
+    merged = stack([upsert(stored.where(is_recent), merge.overlapping, EVENT_KEY), stored.where(~is_recent)])
+    revised = events.clustered(merged, max(stored.count(), merge.overlapping_readings))
+    events.replace_partitions(stack([merge.fresh, revised]).select(*merge.fresh.columns), merge.dates, shuffle=False)
     trim_columns(events)
 
 
@@ -82,7 +92,7 @@ def merge_events(
     if events.exists():
         _apply(events, _stage(events, raw, lookback, model))
     else:
-        events.replace(model(raw.read() if isinstance(raw, Table) else raw))
+        events.replace(model(copies_together(raw.read() if isinstance(raw, Table) else raw)), shuffle=False)
 
 
 def _change_feed(changes: DataFrame) -> DataFrame:
@@ -105,10 +115,10 @@ def merge_with_change_feed(
     events = warehouse.events
     events.recover()
     merge = _stage(events, raw, lookback, events_to_store)
-    with materialized(differences(events.read(merge.dates), merge.staged, EVENT_KEY)) as changes:
-        feed = _change_feed(changes)
+    with materialized(differences(events.read(merge.dates), merge.overlapping, EVENT_KEY)) as changes:
+        feed = _change_feed(stack([changes, merge.fresh.select(F.struct("*").alias("new"))]))
         log_for_run(warehouse.event_changes, feed, run_at, feed.columns)
-        _apply(events, replace(merge, staged=changes.select("new.*")))
+        _apply(events, replace(merge, overlapping=changes.select("new.*")))
 
 
 def merge_by_event_id(warehouse: Warehouse, readings: DataFrame) -> None:

@@ -103,6 +103,15 @@ class Table:
         """The files that hold some of the rows of :meth:`read_with_files`."""
         return [name for (name,) in rows.select(FILE).distinct().collect()]
 
+    def clustered(self, rows: DataFrame, size: int = 0) -> DataFrame:
+        """About ``size`` ``rows`` as a write's shuffle deals them out, without the generated columns."""
+        rows = rows.drop(*self.generated)
+        if not self.order_by:
+            return rows.hint("rebalance", self.partition_by)
+        # The task that a row comes from divides a crowd of equal rows, and unlike a row number survives a retry.
+        order = [self.partition_by, *self.order_by, "_task"]
+        return in_ranges(rows.withColumn("_task", F.spark_partition_id()), order, size).drop("_task")
+
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table exist, without rows, and finish any interrupted swap if it does already."""
         self.recover()
@@ -236,12 +245,8 @@ class Table:
         return reader.parquet(*paths).select(*schema.fieldNames())
 
     def _arranged(self, rows: DataFrame, shuffle: bool = True, size: int = 0) -> DataFrame:
-        order, placed = [self.partition_by, *self.order_by], rows.drop(*self.generated)
-        if shuffle and not self.order_by:
-            placed = placed.hint("rebalance", self.partition_by)
-        elif shuffle:
-            # The task that a row comes from divides a crowd of equal rows, and unlike a row number survives a retry.
-            placed = in_ranges(placed.withColumn("_task", F.spark_partition_id()), [*order, "_task"], size)
+        order = [self.partition_by, *self.order_by]
+        placed = self.clustered(rows, size) if shuffle else rows.drop(*self.generated)
         return placed.sortWithinPartitions(*order).withColumns(dict(self.generated)).select(*rows.columns)
 
     def _new_folder(self, label: str) -> files.OwnFolder:
