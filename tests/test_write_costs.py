@@ -5,10 +5,11 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import data_files, reading, readings
+from tests.builders import data_files, reading, readings, values
 from tests.comparison import assert_same_rows
-from wattloom.models.events import events_to_store
+from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.plans import build, incremental
+from wattloom.quality.restatements import event_drift
 from wattloom.sources.table import Table
 
 ROWS_PER_TASK = 40
@@ -62,3 +63,12 @@ def test_merges_and_backfills_write_from_small_tasks(warehouse, raw, event_shuff
     assert first_run == backfill == 1
     assert_written_by_small_tasks(warehouse.events)
     assert_same_rows(warehouse.events.read(), events_to_store(raw))
+
+
+def test_drift_is_found_in_small_ranges_without_a_join(warehouse, raw, capsys):
+    build.rebuild_events(warehouse, raw.where("timestamp > '2026-01-01' OR energy_consumption = 1 AND device_id < 'e'"))
+    drift = event_drift(build.read_events(warehouse), clean_events(copies_together(raw)))
+    assert values(drift, "device_id", "drift") == [("a", "outdated"), ("e", "missing")]
+    assert drift.rdd.getNumPartitions() == 2 * 600 // ROWS_PER_TASK
+    drift.explain()
+    assert "Join" not in capsys.readouterr().out

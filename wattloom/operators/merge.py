@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.operators.placement import in_ranges
+
 # A Bloom filter over keys has at most this many 64-bit words, which bounds what is broadcast.
 _FILTER_WORDS = 1 << 20
 
@@ -64,11 +66,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return stack([incoming, kept]).select(*incoming.columns)
 
 
-def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
     """The rows of ``new`` that ``old`` lacks or holds with other values.
 
     Returns the whole rows side by side in the structs ``old`` (null if there is none) and ``new``.
+    Both sides meet in ranges of the key, which are bounded if ``size`` tells about how many rows they have in all.
     """
-    before = old.select(F.struct(*new.columns).alias("old"))
-    after = new.select(F.struct(*new.columns).alias("new"))
-    return after.join(before, _same(keys, "new", "old"), "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    both = stack([old.select(*new.columns).withColumn("_is_old", F.lit(True)), new.withColumn("_is_old", F.lit(False))])
+    row, is_old = F.struct(*new.columns), F.col("_is_old")
+    return (
+        in_ranges(both, keys, size)
+        .withColumn("_old", F.collect_list(F.when(is_old, row)).over(Window.partitionBy(*keys)))
+        .where(~is_old)
+        .select(row.alias("new"), F.explode_outer("_old").alias("old"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+    )

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import defaults
-from wattloom.models.events import clean_events
+from wattloom.models.events import clean_events, copies_together
 from wattloom.models.history import replayed_snapshots, status_changes
-from wattloom.models.queries import events_of
 from wattloom.models.status import device_timelines, latest_states_of_readings
 from wattloom.models.views import catalog_inventory, publish_warehouse
 from wattloom.operators.merge import stack
@@ -211,7 +210,8 @@ def incremental_drift(
     spark: SparkSession, data_dir: str, *, cut_offs: Sequence[datetime] = defaults.EARLIER_RUNS
 ) -> DataFrame:
     """The events that incremental runs missed or left outdated, compared with a full refresh."""
-    return event_drift(stage_events_incremental(spark, data_dir, cut_offs=cut_offs), events_of(spark, data_dir))
+    refreshed = clean_events(copies_together(read_readings(spark, data_dir)))
+    return event_drift(stage_events_incremental(spark, data_dir, cut_offs=cut_offs), refreshed)
 
 
 def hourly_energy_incremental(

@@ -18,7 +18,7 @@ from wattloom.sources.partitions import in_partitions, partition_values
 def event_drift(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
     """The events of a full refresh that an incrementally ``stored`` table misses or holds outdated."""
     # The surrogate key follows from the columns that are matched, and would double the shuffle.
-    return differences(stored, refreshed.drop("event_sk"), EVENT_KEY).select(
+    return differences(stored, refreshed.drop("event_sk"), EVENT_KEY, 2 * stored.count()).select(
         *[F.col("new")[name].alias(name) for name in EVENT_KEY],
         F.when(F.col("old").isNull(), "missing").otherwise("outdated").alias("drift"),
         "new.building_id",
