@@ -5,15 +5,22 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import data_files, reading, readings, values
-from tests.comparison import assert_same_rows
+from tests.builders import arrow_table, data_files, json_line, reading, readings, values
+from tests.comparison import assert_same_rows, run_sql
+from wattloom.catalog import named_queries
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.plans import build, incremental
 from wattloom.quality.restatements import event_drift
+from wattloom.schemas import DATASET_TABLES
 from wattloom.sources.table import Table
+from wattloom.sqlfiles import sql_text
 
 ROWS_PER_TASK = 40
 
+JOBS_THAT_STAGE_EVENTS = [
+    "rebuild_while_readable",
+]
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
@@ -28,6 +35,18 @@ def raw(spark):
     return readings(spark, *sent, *[row | {"energy_consumption": 2.0, "building_id": "BLD-002"} for row in sent[::7]])
 
 
+@pytest.fixture
+def data_dir(tmp_path) -> str:
+    """A dataset of a few days around the default runs, with a waiting correction. All readings are made up."""
+    times = [datetime(2025, 12, 23), datetime(2025, 12, 30), datetime(2025, 12, 30, 18), datetime(2026, 1, 4)]
+    sent = [reading(time, time.day, device_id=str(device), ingested_at=time) for time in times for device in range(45)]
+    correction = sent[-1] | {"energy_consumption": 9.0}
+    tables = {"meter_readings": sent + sent[::9], "landing_lines": [("waiting.jsonl", 1, json_line(correction))]}
+    for name, schema in DATASET_TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
 @pytest.fixture
 def event_shuffles(monkeypatch) -> list[int]:
     """The number of shuffles in each write to the event table."""
@@ -72,3 +91,9 @@ def test_drift_is_found_in_small_ranges_without_a_join(warehouse, raw, capsys):
     assert drift.rdd.getNumPartitions() == 2 * 600 // ROWS_PER_TASK
     drift.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_STAGE_EVENTS)
+def test_a_job_fills_its_event_table_after_one_shuffle(spark, data_dir, event_shuffles, name):
+    assert_same_rows(named_queries()[name](spark, data_dir), run_sql(sql_text(name), data_dir))
+    assert event_shuffles[0] == 1
