@@ -97,3 +97,10 @@ def test_drift_is_found_in_small_ranges_without_a_join(warehouse, raw, capsys):
 def test_a_job_fills_its_event_table_after_one_shuffle(spark, data_dir, event_shuffles, name):
     assert_same_rows(named_queries()[name](spark, data_dir), run_sql(sql_text(name), data_dir))
     assert event_shuffles[0] == 1
+
+
+def test_upserts_write_from_small_tasks(warehouse, raw):
+    for energy in (1, 2):
+        incremental.merge_by_event_id(warehouse, raw.where(f"energy_consumption = {energy}"))
+        assert_written_by_small_tasks(warehouse.events_by_id)
+    assert_same_rows(warehouse.events_by_id.read(), clean_events(raw))

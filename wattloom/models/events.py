@@ -112,7 +112,8 @@ def as_readings(stored_events: DataFrame) -> DataFrame:
 def events_by_id(readings: DataFrame) -> DataFrame:
     """One event per non-null ``event_id``: the one loaded last, then the latest, then of the smallest device."""
     precedence = {"ingested_at": GREATEST, "timestamp": GREATEST, "device_id": SMALLEST, **WINNING_COPY}
-    return as_events(first_per_key(having(readings, "event_id"), ["event_id"], precedence))
+    rivals = rivals_together(having(readings, "event_id"), ["event_id"], precedence)
+    return as_events(first_per_key(rivals, ["event_id"], precedence))
 
 
 def event_keys(readings: DataFrame) -> DataFrame:

@@ -157,9 +157,9 @@ class Table:
         staged = self._stage(self._arranged(rows, shuffle, size), "staged")
         self._swap_in(staged, list(map(self._folder_name, partitions)), schema=rows.schema.toNullable().jsonValue())
 
-    def replace_files(self, rows: DataFrame, names: Collection[str]) -> None:
+    def replace_files(self, rows: DataFrame, names: Collection[str], *, shuffle: bool = True, size: int = 0) -> None:
         """Put ``rows``, of any partitions, in place of the files that :meth:`files_of` named."""
-        self._swap_in(self._stage(self._arranged(rows), "staged"), list(names))
+        self._swap_in(self._stage(self._arranged(rows, shuffle, size), "staged"), list(names))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
         """Put ``rows`` in place of the rows of ``partitions`` that agree with one of ``keys`` in all its columns.
@@ -167,8 +167,14 @@ class Table:
         Only the files that hold such a row are rewritten. ``keys`` is read several times, and so should be stored.
         """
         self.create_if_absent(rows.schema)
-        names = self.files_of(lookup_of(keys)(self.read_with_files(partitions)))
-        self.replace_files(rows.unionByName(without_keys_of(self.read_files(names), keys, keys.columns)), names)
+        if not self.partitions():
+            self.replace_files(rows, [], size=keys.count())
+            return
+        with materialized(lookup_of(keys)(self.read_with_files(partitions)).select(*keys.columns, FILE)) as outgoing:
+            names = self.files_of(outgoing)
+            stored = self.read_files(names)
+            kept = without_keys_of(stored, outgoing, keys.columns)
+            self.replace_files(rows.unionByName(kept), names, size=keys.count() + stored.count())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add each of ``rows`` in place of the stored row with its key, whichever partition that is in."""
