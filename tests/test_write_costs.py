@@ -20,6 +20,7 @@ ROWS_PER_TASK = 40
 JOBS_THAT_STAGE_EVENTS = [
     "rebuild_while_readable",
     "daily_run",
+    "daily_run_retry",
 ]
 
 
