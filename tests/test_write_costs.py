@@ -21,6 +21,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "rebuild_while_readable",
     "daily_run",
     "daily_run_retry",
+    "daily_run_metrics",
 ]
 
 
