@@ -13,6 +13,7 @@ from wattloom.plans import build, incremental
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import DATASET_TABLES
 from wattloom.sources.table import Table
+from wattloom.streaming.models import absorb_into_kpis
 from wattloom.sqlfiles import sql_text
 
 ROWS_PER_TASK = 40
@@ -107,3 +108,11 @@ def test_upserts_write_from_small_tasks(warehouse, raw):
         incremental.merge_by_event_id(warehouse, raw.where(f"energy_consumption = {energy}"))
         assert_written_by_small_tasks(warehouse.events_by_id)
     assert_same_rows(warehouse.events_by_id.read(), clean_events(raw))
+
+
+def test_a_stream_batch_is_written_after_one_shuffle(warehouse, raw, event_shuffles):
+    for energy in (2, 1):
+        absorb_into_kpis(warehouse, raw.where(f"energy_consumption = {energy}"))
+    assert event_shuffles == [1, 1]
+    assert_written_by_small_tasks(warehouse.events)
+    assert_same_rows(warehouse.events.read(), events_to_store(raw))
