@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows, run_sql
 from wattloom.catalog import named_queries
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.plans import build, incremental
+from wattloom.plans.compaction import compact
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import DATASET_TABLES
 from wattloom.sources.table import Table
@@ -116,3 +117,10 @@ def test_a_stream_batch_is_written_after_one_shuffle(warehouse, raw, event_shuff
     assert event_shuffles == [1, 1]
     assert_written_by_small_tasks(warehouse.events)
     assert_same_rows(warehouse.events.read(), events_to_store(raw))
+
+
+def test_compaction_writes_from_small_tasks(warehouse, raw):
+    warehouse.events.replace(events_to_store(raw))
+    compact(warehouse.events)
+    assert_written_by_small_tasks(warehouse.events)
+    assert_same_rows(warehouse.events.read(), events_to_store(raw))

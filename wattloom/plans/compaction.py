@@ -18,7 +18,8 @@ def compact(
     """
     table.recover()
     for step in _steps(table.partitions() if partitions is None else partitions, partitions_per_step):
-        table.replace_partitions(table.read(step), step)
+        rows = table.read(step)
+        table.replace_partitions(rows, step, size=rows.count())
 
 
 def mark_for_trimming(table: Table, partitions: Iterable[Partition]) -> None:
