@@ -24,6 +24,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "daily_run",
     "daily_run_retry",
     "daily_run_metrics",
+    "stream_stage_events",
 ]
 
 
