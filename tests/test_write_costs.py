@@ -25,6 +25,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "daily_run_retry",
     "daily_run_metrics",
     "stream_stage_events",
+    "stream_hourly_energy",
 ]
 
 
