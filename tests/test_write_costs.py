@@ -26,6 +26,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "daily_run_metrics",
     "stream_stage_events",
     "stream_hourly_energy",
+    "stage_change_feed",
 ]
 
 

@@ -115,10 +115,14 @@ def merge_with_change_feed(
     events = warehouse.events
     events.recover()
     merge = _stage(events, raw, lookback, events_to_store)
-    with materialized(differences(events.read(merge.dates), merge.overlapping, EVENT_KEY)) as changes:
-        feed = _change_feed(stack([changes, merge.fresh.select(F.struct("*").alias("new"))]))
+    # Generated columns follow from the others, so they needn't be shuffled, compared or stored.
+    overlapping, fresh = (staged.drop(*events.generated) for staged in (merge.overlapping, merge.fresh))
+    stored = events.read(merge.dates)
+    size = stored.count() + merge.overlapping_readings
+    with materialized(differences(stored, overlapping, EVENT_KEY, size)) as changes:
+        feed = _change_feed(stack([changes, fresh.select(F.struct("*").alias("new"))]))
         log_for_run(warehouse.event_changes, feed, run_at, feed.columns)
-        _apply(events, replace(merge, overlapping=changes.select("new.*")))
+        _apply(events, replace(merge, overlapping=changes.select("new.*").withColumns(dict(events.generated))))
 
 
 def merge_by_event_id(warehouse: Warehouse, readings: DataFrame) -> None:
