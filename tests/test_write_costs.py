@@ -28,6 +28,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "stream_hourly_energy",
     "stage_change_feed",
     "stage_events_incremental",
+    "stage_merge_restart",
 ]
 
 
