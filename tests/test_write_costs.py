@@ -29,6 +29,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "stage_change_feed",
     "stage_events_incremental",
     "stage_merge_restart",
+    "stage_schema_sync",
 ]
 
 
