@@ -30,6 +30,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "stage_events_incremental",
     "stage_merge_restart",
     "stage_schema_sync",
+    "hourly_energy_incremental",
 ]
 
 
