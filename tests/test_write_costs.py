@@ -31,6 +31,7 @@ JOBS_THAT_STAGE_EVENTS = [
     "stage_merge_restart",
     "stage_schema_sync",
     "hourly_energy_incremental",
+    "energy_baselines_incremental",
 ]
 
 
