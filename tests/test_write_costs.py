@@ -9,6 +9,7 @@ from tests.builders import arrow_table, data_files, json_line, reading, readings
 from tests.comparison import assert_same_rows, run_sql
 from wattloom.catalog import named_queries
 from wattloom.models.events import clean_events, copies_together, events_to_store
+from wattloom.models.queries import stage_events
 from wattloom.plans import build, incremental
 from wattloom.plans.compaction import compact
 from wattloom.quality.restatements import event_drift
@@ -132,3 +133,9 @@ def test_compaction_writes_from_small_tasks(warehouse, raw):
     compact(warehouse.events)
     assert_written_by_small_tasks(warehouse.events)
     assert_same_rows(warehouse.events.read(), events_to_store(raw))
+
+
+def test_staging_a_dataset_shuffles_its_readings_once(spark, raw, tmp_path, event_shuffles):
+    raw.write.parquet(str(tmp_path / "meter_readings.parquet"))
+    assert_same_rows(stage_events(spark, str(tmp_path)), clean_events(raw))
+    assert event_shuffles == [1]

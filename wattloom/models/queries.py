@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.models.anomalies import device_baselines, hourly_anomalies
-from wattloom.models.events import AS_REPORTED, clean_events, event_keys, events_to_store
+from wattloom.models.events import AS_REPORTED, clean_events, copies_together, event_keys, events_to_store
 from wattloom.models.rollups import building_energy, building_kpis, building_quality, daily_quality, hourly_energy
 from wattloom.models.status import latest_states_of_readings
 from wattloom.models.views import publish_quality_view
@@ -27,10 +27,15 @@ def _published(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _with_stored_events(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    warehouse.events.replace(events_to_store(copies_together(read_readings(spark, data_dir))), shuffle=False)
+    return warehouse
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully refreshed event table."""
-    events = events_to_store(read_readings(spark, data_dir))
-    return _published(Warehouse.temporary(spark).events, events).drop(*AS_REPORTED)
+    return _with_stored_events(spark, data_dir).events.read().drop(*AS_REPORTED)
 
 
 def event_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +50,7 @@ def device_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of daily data quality per device, over a stored event table."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.events.replace(events_to_store(read_readings(spark, data_dir)))
-    return publish_quality_view(warehouse)
+    return publish_quality_view(_with_stored_events(spark, data_dir))
 
 
 def building_energy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
