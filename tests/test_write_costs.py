@@ -1,13 +1,15 @@
 """What keeps large writes cheap: few shuffles, tasks of bounded size and small files."""
 
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, data_files, json_line, reading, readings, values
+from tests.builders import arrow_table, data_files, frame, json_line, reading, readings, values
 from tests.comparison import assert_same_rows, run_sql
 from wattloom.catalog import named_queries
+from wattloom.models import history
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.models.queries import stage_events
 from wattloom.plans import build, incremental
@@ -139,3 +141,14 @@ def test_staging_a_dataset_shuffles_its_readings_once(spark, raw, tmp_path, even
     raw.write.parquet(str(tmp_path / "meter_readings.parquet"))
     assert_same_rows(stage_events(spark, str(tmp_path)), clean_events(raw))
     assert event_shuffles == [1]
+
+
+def test_a_replay_of_snapshots_ranks_only_the_latest_readings_of_each_run(spark, raw, monkeypatch):
+    ranking = Mock(wraps=history.first_per_key)
+    monkeypatch.setattr(history, "first_per_key", ranking)
+    first, second = datetime(2026, 1, 2), datetime(2026, 1, 4)
+    runs = frame(spark, [(first,), (second,)], "started_at timestamp_ntz")
+    timeless = readings(spark, reading(None, device_id="f"))
+    versions = history.replayed_snapshots(raw.where("energy_consumption = 1").union(timeless), runs)
+    assert values(versions, "device_id", "observed_at") == [*((device, first) for device in "abcde"), ("f", None)]
+    assert ranking.call_args.args[0].count() == 11

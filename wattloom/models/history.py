@@ -7,8 +7,10 @@ from wattloom.models.events import as_events
 from wattloom.models.runs import numbered_runs, run_count, with_first_run
 from wattloom.models.status import LATEST_READING, as_states
 from wattloom.operators.filters import having
+from wattloom.operators.merge import lookup_of
 from wattloom.operators.ranking import best_first, first_per_key
 from wattloom.operators.sequences import OWN_SPAN, equal_value_runs
+from wattloom.sources.scratch import materialize
 
 
 def recorded_changes(readings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -18,7 +20,9 @@ def recorded_changes(readings: DataFrame, runs: DataFrame) -> DataFrame:
     run. Such a reading becomes the device's state only if it beats those of all earlier runs.
     """
     arrivals = with_first_run(having(readings, "device_id"), runs).where(F.col("run_no") <= run_count(runs))
-    best_new = first_per_key(arrivals, ["device_id", "run_no"], LATEST_READING)
+    # Ranking sorts all that a task reads, so an aggregate first narrows the field to the readings of the latest time.
+    latest = materialize(arrivals.groupBy("device_id", "run_no").agg(F.max("timestamp").alias("timestamp")))
+    best_new = first_per_key(lookup_of(latest)(arrivals), ["device_id", "run_no"], LATEST_READING)
     no_worse = Window.partitionBy("device_id").orderBy(*best_first(LATEST_READING))
     leading = best_new.withColumn("is_state", F.col("run_no") == F.min("run_no").over(no_worse)).where("is_state")
     states, status = as_states(as_events(leading, F.col("run_no")), "run_no"), F.col("status_normalized")

@@ -39,7 +39,7 @@ def with_marks_passed(rows: DataFrame, time: str, marks: DataFrame, name: str, *
     ahead = F.filter("_marks", lambda each: each > F.col(time) if inclusive else each >= F.col(time))
     return (
         rows.withColumn("_date", F.when(own_date > last_date, last_date).otherwise(own_date))
-        .join(calendar, "_date", "left")
+        .join(F.broadcast(calendar), "_date", "left")
         .select(*rows.columns, F.coalesce(F.col("_marks_so_far") - F.size(ahead), F.lit(0)).alias(name))
     )
 
