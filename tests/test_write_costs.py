@@ -1,10 +1,12 @@
 """What keeps large writes cheap: few shuffles, tasks of bounded size and small files."""
 
+import gzip
 from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, data_files, frame, json_line, reading, readings, values
 from tests.comparison import assert_same_rows, run_sql
@@ -16,6 +18,9 @@ from wattloom.plans import build, incremental
 from wattloom.plans.compaction import compact
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import DATASET_TABLES
+from wattloom.session import session_like
+from wattloom.sources import landing
+from wattloom.sources.dataset import read_readings_to_copy
 from wattloom.sources.table import Table
 from wattloom.streaming.models import absorb_into_kpis
 from wattloom.sqlfiles import sql_text
@@ -77,6 +82,10 @@ def event_shuffles(monkeypatch) -> list[int]:
     return shuffles
 
 
+def largest_task(rows) -> int:
+    return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+
 def assert_written_by_small_tasks(table: Table) -> None:
     assert max(pq.read_metadata(path).num_rows for path in data_files(table)) < 2 * ROWS_PER_TASK
 
@@ -152,3 +161,26 @@ def test_a_replay_of_snapshots_ranks_only_the_latest_readings_of_each_run(spark,
     versions = history.replayed_snapshots(raw.where("energy_consumption = 1").union(timeless), runs)
     assert values(versions, "device_id", "observed_at") == [*((device, first) for device in "abcde"), ("f", None)]
     assert ranking.call_args.args[0].count() == 11
+
+
+@pytest.mark.parametrize(("tasks", "is_shuffled"), [(1, True), (20, False)])
+def test_readings_are_shuffled_for_landing_only_from_large_tasks(
+    spark, raw, landing_dir, monkeypatch, tasks, is_shuffled
+):
+    shuffle = Mock(wraps=landing.in_even_ranges)
+    monkeypatch.setattr(landing, "in_even_ranges", shuffle)
+    landing.land_readings(raw.repartition(tasks), str(landing_dir))
+    assert shuffle.called == is_shuffled
+    lines = [gzip.decompress(path.read_bytes()).count(b"\n") for path in landing_dir.rglob("*.json.gz")]
+    assert max(lines) < 2 * ROWS_PER_TASK
+    assert_same_rows(landing.read_landed_readings(spark, str(landing_dir)).select(*raw.columns), raw)
+
+
+def test_readings_to_copy_are_split_by_rows_without_a_change_to_the_session(spark, raw, tmp_path):
+    pq.write_table(raw.toArrow(), tmp_path / "meter_readings.parquet", row_group_size=10)
+    session = session_like(spark, {"spark.sql.files.openCostInBytes": "1"})
+    settings = session.conf.getAll
+    copied = read_readings_to_copy(session, str(tmp_path))
+    assert largest_task(copied) <= 2 * ROWS_PER_TASK
+    assert session.conf.getAll == settings
+    assert_same_rows(copied, raw)
