@@ -1,6 +1,7 @@
 """What keeps large writes cheap: few shuffles, tasks of bounded size and small files."""
 
 import gzip
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
@@ -12,6 +13,7 @@ from tests.builders import arrow_table, data_files, frame, json_line, reading, r
 from tests.comparison import assert_same_rows, run_sql
 from wattloom.catalog import named_queries
 from wattloom.models import history
+from wattloom.models.anomalies import hourly_anomalies
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.models.queries import stage_events
 from wattloom.plans import build, incremental
@@ -82,6 +84,23 @@ def event_shuffles(monkeypatch) -> list[int]:
     return shuffles
 
 
+@pytest.fixture
+def writes(monkeypatch) -> dict[str, list]:
+    """The rows of each write, by the name of their table."""
+    written, write = defaultdict(list), Table._write
+
+    def recording(table, arranged, folder):
+        written[table.path.rpartition("/")[2]].append(arranged)
+        write(table, arranged, folder)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    return written
+
+
+def shuffles_of(rows) -> list[str]:
+    return [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in line]
+
+
 def largest_task(rows) -> int:
     return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
@@ -184,3 +203,13 @@ def test_readings_to_copy_are_split_by_rows_without_a_change_to_the_session(spar
     assert largest_task(copied) <= 2 * ROWS_PER_TASK
     assert session.conf.getAll == settings
     assert_same_rows(copied, raw)
+
+
+@pytest.mark.parametrize(("files_per_task", "shuffles"), [(5, 1), (4, 2)])
+def test_anomalies_of_few_dates_are_written_where_they_are_scored(
+    warehouse, raw, writes, monkeypatch, files_per_task, shuffles
+):
+    monkeypatch.setattr(build, "FILES_PER_TASK", files_per_task)
+    build.build_models(warehouse, raw)
+    assert [len(shuffles_of(rows)) for rows in writes["energy_anomalies"]] == [shuffles]
+    assert_same_rows(warehouse.anomalies.read(), hourly_anomalies(warehouse.hourly.read()))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import date_of
 from wattloom.models.anomalies import hourly_anomalies
 from wattloom.models.events import AS_REPORTED, copies_together, events_to_store
-from wattloom.models.rollups import building_kpis, daily_quality, hourly_energy
+from wattloom.models.rollups import DEVICE, building_kpis, daily_quality, hourly_energy
 from wattloom.models.views import publish_quality_view
 from wattloom.operators.merge import stack
+from wattloom.operators.placement import FILES_PER_TASK, in_ranges
 from wattloom.plans.loading import load_files
 from wattloom.plans.refresh import Dates, changed_dates, forget_sources, refresh
 from wattloom.session import concurrently
@@ -60,7 +61,10 @@ def refresh_anomalies(warehouse: Warehouse) -> None:
     """Rebuild the whole anomaly table if any hourly row changed: one new hour moves a device's all-time baseline."""
     with changed_dates(warehouse.anomalies, [warehouse.hourly]) as dates:
         if dates is None or dates:
-            warehouse.anomalies.replace(hourly_anomalies(warehouse.hourly.read()))
+            hourly = warehouse.hourly.read()
+            scored = hourly_anomalies(in_ranges(hourly, DEVICE, hourly.count()))
+            # Ranges of devices suit both the scoring and the table, until each has too many dates to write files for.
+            warehouse.anomalies.replace(scored, shuffle=len(warehouse.hourly.partitions()) > FILES_PER_TASK)
 
 
 def refresh_models(warehouse: Warehouse) -> None:
