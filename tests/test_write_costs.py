@@ -16,7 +16,7 @@ from wattloom.models import history
 from wattloom.models.anomalies import hourly_anomalies
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.models.queries import stage_events
-from wattloom.plans import build, incremental
+from wattloom.plans import build, incremental, loading
 from wattloom.plans.compaction import compact
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import DATASET_TABLES
@@ -213,3 +213,18 @@ def test_anomalies_of_few_dates_are_written_where_they_are_scored(
     build.build_models(warehouse, raw)
     assert [len(shuffles_of(rows)) for rows in writes["energy_anomalies"]] == [shuffles]
     assert_same_rows(warehouse.anomalies.read(), hourly_anomalies(warehouse.hourly.read()))
+
+
+@pytest.mark.parametrize(("files", "shuffles"), [(1, 1), (18, 0)])
+def test_an_export_is_shuffled_only_if_it_cannot_be_read_in_small_tasks(
+    spark, warehouse, raw, tmp_path, writes, files, shuffles
+):
+    raw.repartition(files).write.parquet(str(tmp_path / "meter_readings.parquet"))
+    loading.append_readings(warehouse, read_readings_to_copy(spark, str(tmp_path)))
+    assert [len(shuffles_of(rows)) for rows in writes["readings"]] == [shuffles]
+    assert_written_by_small_tasks(warehouse.raw)
+    for path in data_files(warehouse.raw):
+        keys = [tuple(row.values()) for row in pq.ParquetFile(path).read(warehouse.raw.order_by).to_pylist()]
+        assert keys == sorted(keys)
+    assert warehouse.raw.counted_rows() == raw.count()
+    assert_same_rows(warehouse.raw.read().select(*raw.columns), raw)

@@ -22,7 +22,7 @@ from wattloom.plans.nightly import run_nightly
 from wattloom.plans.queries import evening_state_of, waiting_files_of
 from wattloom.plans.snapshots import read_history
 from wattloom.session import concurrently
-from wattloom.sources.dataset import loaded_by, read_readings
+from wattloom.sources.dataset import loaded_by, read_readings, read_readings_to_copy
 from wattloom.sources.scratch import materialize
 from wattloom.sources.table import Table
 from wattloom.sources.warehouse import Warehouse
@@ -43,9 +43,9 @@ class StopsAfterNewestDate(Table):
 class StopsAfterSomeFiles(Table):
     """A raw table whose writer dies when the rows of about half the files are in place."""
 
-    def append(self, rows: DataFrame, *, counted: bool = False) -> None:
+    def append(self, rows: DataFrame, *, counted: bool = False, shuffle: bool = True) -> None:
         middle = rows.agg(F.percentile_approx(F.hash("file_name"), 0.5)).scalar()
-        super().append(rows.where(F.hash("file_name") <= middle), counted=counted)
+        super().append(rows.where(F.hash("file_name") <= middle), counted=counted, shuffle=shuffle)
         raise Interruption("stopped after appending some files")
 
 
@@ -110,7 +110,7 @@ def load_raw_resume(spark: SparkSession, data_dir: str, *, run_at: datetime = de
     landing_dir, _ = concurrently(
         spark,
         lambda: waiting_files_of(spark, data_dir),
-        lambda: append_readings(failing, read_readings(spark, data_dir)),
+        lambda: append_readings(failing, read_readings_to_copy(spark, data_dir)),
     )
     failing.raw = StopsAfterSomeFiles(**vars(failing.raw))
     with suppress(Interruption):
