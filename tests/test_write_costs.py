@@ -16,7 +16,7 @@ from wattloom.models import history
 from wattloom.models.anomalies import hourly_anomalies
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.models.queries import stage_events
-from wattloom.plans import build, incremental, loading
+from wattloom.plans import build, incremental, loading, snapshots
 from wattloom.plans.compaction import compact
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import DATASET_TABLES
@@ -228,3 +228,15 @@ def test_an_export_is_shuffled_only_if_it_cannot_be_read_in_small_tasks(
         assert keys == sorted(keys)
     assert warehouse.raw.counted_rows() == raw.count()
     assert_same_rows(warehouse.raw.read().select(*raw.columns), raw)
+
+
+def test_a_snapshot_ranks_the_events_in_small_tasks(warehouse, raw, monkeypatch):
+    ranking = Mock(wraps=snapshots.latest_states)
+    monkeypatch.setattr(snapshots, "latest_states", ranking)
+    twins = raw.withColumn("device_id", F.upper("device_id"))
+    build.rebuild_events(warehouse, raw.union(twins))
+    snapshots.snapshot_events(warehouse, datetime(2026, 1, 6, 1))
+    assert largest_task(ranking.call_args.args[0]) < 3 * ROWS_PER_TASK
+    last_hour = datetime(2026, 1, 5, 23)
+    versions = values(warehouse.status_history.read(), "device_id", "observed_at")
+    assert versions == [(device, last_hour) for device in "ABCDEabcde"]

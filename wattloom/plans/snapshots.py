@@ -48,7 +48,7 @@ def take_snapshot(warehouse: Warehouse, states: DataFrame, run_at: datetime) ->
 def refresh_daily_states(warehouse: Warehouse) -> None:
     """Store each device's last state of the dates whose events changed, so that no snapshot needs older events."""
     events = warehouse.events
-    refresh(warehouse.daily_states, [events], lambda dates: latest_states(events.read(dates), "event_date"))
+    refresh(warehouse.daily_states, [events], lambda dates: latest_states(events.read_to_sort(dates), "event_date"))
 
 
 def _from_oldest_on(table: Table, dates: Dates) -> Dates:

@@ -12,14 +12,14 @@ one writer at a time. Published files are never deleted here: ``retired`` is for
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.operators.merge import lookup_of, without_keys_of
-from wattloom.operators.placement import in_even_ranges
+from wattloom.operators.placement import in_even_ranges, in_small_splits
 from wattloom.sources import files, registration
 from wattloom.sources.partitions import Partition, Stamps, from_folder_value, partition_values, stamped, to_folder_value
 from wattloom.sources.scratch import COMPRESSION, materialized
@@ -90,6 +90,10 @@ class Table:
         stored = self._partitions_in(f"{self.path}/{state['data']}")
         return self._read(state, map(self._folder_name, stored.intersection(partitions)))
 
+    def read_to_sort(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like :meth:`read`, in tasks that are small enough to sort what they read."""
+        return in_small_splits(self.spark, lambda session: replace(self, spark=session).read(partitions))
+
     def read_files(self, names: Iterable[str]) -> DataFrame:
         """The rows in the files that :meth:`files_of` named."""
         return self._read(self._published_state(), names)
