@@ -16,8 +16,9 @@ from wattloom.models import history
 from wattloom.models.anomalies import hourly_anomalies
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.models.queries import stage_events
-from wattloom.plans import build, incremental, loading, snapshots
+from wattloom.plans import build, incremental, loading, nightly, snapshots
 from wattloom.plans.compaction import compact
+from wattloom.quality import rules
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import DATASET_TABLES
 from wattloom.session import session_like
@@ -240,3 +241,18 @@ def test_a_snapshot_ranks_the_events_in_small_tasks(warehouse, raw, monkeypatch)
     last_hour = datetime(2026, 1, 5, 23)
     versions = values(warehouse.status_history.read(), "device_id", "observed_at")
     assert versions == [(device, last_hour) for device in "ABCDEabcde"]
+
+
+def test_the_nightly_checks_count_only_the_keys_that_may_repeat(warehouse, raw, monkeypatch):
+    counted, violations = [], rules._Unique.violations
+
+    def recording(check, rows, parts):
+        counted.append(rows.count())
+        return violations(check, rows, parts)
+
+    monkeypatch.setattr(rules._Unique, "violations", recording)
+    build.build_models(warehouse, raw)
+    warehouse.events.append(warehouse.events.read().where("event_timestamp = '2026-01-02 03:00'"))
+    nightly.run_checks(warehouse, datetime(2026, 1, 6, 1))
+    assert counted == [10]
+    assert values(warehouse.check_results.read().where("check_name = 'unique'"), "failing_rows") == [5]

@@ -47,7 +47,7 @@ def refresh_findings(warehouse: Warehouse) -> None:
     def findings_of(dates: Dates) -> DataFrame:
         events, hourly, kpis = read_events(warehouse, dates), warehouse.hourly.read(dates), warehouse.kpis.read(dates)
         models = {"events": events, "hourly": hourly, "quality": daily_quality(events), "kpis": kpis}
-        return findings(declared_checks(EPOCH), models, ["event_date"])
+        return findings(declared_checks(EPOCH), models, ["event_date"], stored=True)
 
     refresh(warehouse.check_findings, [warehouse.events, warehouse.hourly, warehouse.kpis], findings_of)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import at
 from wattloom.operators.filters import having
 from wattloom.operators.merge import stack
+from wattloom.operators.repeats import possibly_repeated
 from wattloom.schemas import COUNT, TEXT, TIME
 
 PASS, FAIL = "pass", "fail"
@@ -38,6 +39,10 @@ class Check(ABC):
     def violations(self, rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
         """What breaks the rule in the model's ``rows``, or in each group of the columns ``parts``."""
 
+    def suspects(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows without those that a cheap first look clears, which leaves the same violations."""
+        return stored
+
     def tally(self) -> dict[str, Column]:
         """The findings as aggregates, if they can be had from the one scan that a model's checks share."""
         return {}
@@ -76,6 +81,9 @@ class _Unique(Check):
         counted = having(rows, self.column).groupBy(*parts, self.column).agg(F.count("*").alias("occurrences"))
         return counted.where(F.col("occurrences") > 1)
 
+    def suspects(self, stored: DataFrame) -> DataFrame:
+        return possibly_repeated(having(stored, self.column), [self.column])
+
 
 @dataclass(frozen=True, eq=False)
 class _AcceptedValues(Check):
@@ -166,10 +174,13 @@ def _tallied(rows: DataFrame, checks: Sequence[Check], parts: Sequence[str]) ->
     return groups.agg(F.array(*map(finding, checks)).alias("found")).select(*parts, F.inline("found"))
 
 
-def findings(checks: Sequence[Check], models: Mapping[str, DataFrame], parts: Sequence[str] = ()) -> DataFrame:
+def findings(
+    checks: Sequence[Check], models: Mapping[str, DataFrame], parts: Sequence[str] = (), *, stored: bool = False
+) -> DataFrame:
     """What ``checks`` find in each group of the columns ``parts``.
 
     All checks of a model but ``unique`` share one scan. Row rules also give the number of ``checked_rows``.
+    Models that are ``stored`` are cheap to read again, so only their :meth:`Check.suspects` are shuffled.
     """
     found = []
     sharing: dict[str, list[Check]] = {}
@@ -177,7 +188,8 @@ def findings(checks: Sequence[Check], models: Mapping[str, DataFrame], parts: Se
         if check.tally():
             sharing.setdefault(check.model, []).append(check)
         else:
-            violations = check.violations(models[check.model], parts).groupBy(*parts)
+            rows = models[check.model]
+            violations = check.violations(check.suspects(rows) if stored else rows, parts).groupBy(*parts)
             found.append(violations.agg(*check.labels(), F.count("*").alias("violations")))
     return stack([*found, *(_tallied(models[model], own, parts) for model, own in sharing.items())])
 
