@@ -256,3 +256,12 @@ def test_the_nightly_checks_count_only_the_keys_that_may_repeat(warehouse, raw,
     nightly.run_checks(warehouse, datetime(2026, 1, 6, 1))
     assert counted == [10]
     assert values(warehouse.check_results.read().where("check_name = 'unique'"), "failing_rows") == [5]
+
+
+def test_streamed_events_store_their_ids_by_difference(warehouse, raw):
+    for energy in (2, 1):
+        absorb_into_kpis(warehouse, raw.where(f"energy_consumption = {energy}"))
+    for path in data_files(warehouse.events):
+        stored = pq.read_metadata(path)
+        assert "DELTA_BYTE_ARRAY" in stored.row_group(0).column(stored.schema.names.index("event_id")).encodings
+    assert_same_rows(warehouse.events.read(), events_to_store(raw))

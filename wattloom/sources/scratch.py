@@ -14,6 +14,9 @@ from wattloom.sources.files import OwnFolder, escape_glob
 # Unlike Spark's default, it also shrinks text without repeats, such as hexadecimal keys.
 COMPRESSION = "zstd"
 
+# The second version of Parquet's pages stores texts and times by how they differ from the one before.
+ENCODING = {"parquet.writer.version": "v2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``. Only a local session without one falls back on a temporary folder."""
@@ -36,7 +39,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def written_to(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     """``rows`` as read back, by their own session or by ``reader``, after writing them into the empty ``folder``."""
-    rows.write.mode("append").parquet(folder, compression=COMPRESSION)
+    rows.write.mode("append").options(**ENCODING).parquet(folder, compression=COMPRESSION)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(folder))
 
 

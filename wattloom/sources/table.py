@@ -22,7 +22,7 @@ from wattloom.operators.merge import lookup_of, without_keys_of
 from wattloom.operators.placement import in_even_ranges, in_small_splits
 from wattloom.sources import files, registration
 from wattloom.sources.partitions import Partition, Stamps, from_folder_value, partition_values, stamped, to_folder_value
-from wattloom.sources.scratch import COMPRESSION, materialized
+from wattloom.sources.scratch import COMPRESSION, ENCODING, materialized
 
 # A file of this many events takes about 100 MB.
 ROWS_PER_FILE = 4_000_000
@@ -274,7 +274,7 @@ class Table:
         return folder
 
     def _write(self, arranged: DataFrame, folder: str) -> None:
-        writer = arranged.write.mode("append").option("maxRecordsPerFile", self.rows_per_file)
+        writer = arranged.write.mode("append").options(**ENCODING, maxRecordsPerFile=self.rows_per_file)
         writer.partitionBy(self.partition_by).parquet(folder, compression=COMPRESSION)
 
     def _switch_to(self, data: str, schema: StructType) -> None:

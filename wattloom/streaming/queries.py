@@ -19,7 +19,7 @@ from wattloom.operators.merge import stack
 from wattloom.plans.build import read_events
 from wattloom.sources.dataset import instalments, read_readings, read_table
 from wattloom.sources.landing import land_lines
-from wattloom.sources.scratch import COMPRESSION, scratch_folder
+from wattloom.sources.scratch import COMPRESSION, ENCODING, scratch_folder
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming import models
 from wattloom.streaming.closed_hours import keep_closing_hours
@@ -41,7 +41,7 @@ def _stream_readings(
     cut_offs = readings.agg(F.percentile_approx("ingested_at", [n / PARTS for n in range(1, PARTS)], 100)).first()[0]
     parts = instalments(readings, cut_offs or [])
     for part in parts if in_order else [*parts[1:], parts[0]]:
-        part.write.mode("append").parquet(folder, compression=COMPRESSION)
+        part.write.mode("append").options(**ENCODING).parquet(folder, compression=COMPRESSION)
         job(watch_readings(spark, folder), warehouse).awaitTermination()
     return warehouse
 
