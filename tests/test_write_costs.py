@@ -265,3 +265,12 @@ def test_streamed_events_store_their_ids_by_difference(warehouse, raw):
         stored = pq.read_metadata(path)
         assert "DELTA_BYTE_ARRAY" in stored.row_group(0).column(stored.schema.names.index("event_id")).encodings
     assert_same_rows(warehouse.events.read(), events_to_store(raw))
+
+
+def test_a_merge_meets_stored_events_in_small_ranges_and_keeps_those_it_does_not_stage(warehouse, raw, writes):
+    raw = raw.replace("a", None, "device_id")
+    incremental.merge_events(warehouse, raw.where("timestamp <= '2026-01-04 02:00'"))
+    incremental.merge_events(warehouse, raw.where("timestamp != '2026-01-03 10:00'"))
+    assert all("rangepartitioning" in shuffle for shuffle in shuffles_of(writes["events"][-1]))
+    assert_written_by_small_tasks(warehouse.events)
+    assert_same_rows(warehouse.events.read(), events_to_store(raw))

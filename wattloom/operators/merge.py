@@ -56,13 +56,16 @@ def lookup_of(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return matching
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
     """``stored`` with each incoming row added, in place of any row with its key.
 
     The result has the columns of ``incoming``: stored rows lose those it lacks and get nulls for new ones.
+    Incoming rows stay in their tasks. Only their keys meet the stored rows, in ranges that are bounded if ``size``
+    tells about how many rows both sides have in all. The stored rows that remain come out in those ranges.
     """
-    # Spark sizes a join's sides by their files, in which readings are thirty times smaller than in memory.
-    kept = without_keys_of(stored, incoming.hint("merge"), keys)
+    both = stack([stored.withColumn("_is_new", F.lit(False)), incoming.select(*keys, F.lit(True).alias("_is_new"))])
+    is_replaced = F.bool_or("_is_new").over(Window.partitionBy(*keys))
+    kept = in_ranges(both, keys, size).withColumn("_is_replaced", is_replaced).where(~F.col("_is_replaced"))
     return stack([incoming, kept]).select(*incoming.columns)
 
 

@@ -22,17 +22,19 @@ log = logging.getLogger(__name__)
 
 EventModel = Callable[[DataFrame], DataFrame]
 
+# An event's key in an order whose ranges suit a table that is stored by date. The date divides no event.
+_KEY_BY_DATE = ("event_date", "device_id", "event_timestamp", "event_id")
+
 
 @dataclass(frozen=True)
 class _Merge:
-    """The events that a run stages, all from ``bound`` on, and the stored dates that they can fall on.
+    """The events that a run stages, in ranges that are ready to be written, and the stored dates that they can fall on.
 
     The ``fresh`` ones lie after the newest stored date. They can't meet a stored event, and are written as they are.
     """
 
     overlapping: DataFrame
     fresh: DataFrame
-    bound: datetime
     overlapping_readings: int
     dates: set[Partition]
 
@@ -54,7 +56,7 @@ def _stage(events: Table, raw: DataFrame | Table, lookback: timedelta, model: Ev
     is_fresh = reading_date(raw) > newest.date()
     overlapping, fresh = (model(copies_together(recent.where(part))) for part in (~is_fresh, is_fresh))
     dates = events.partitions_from(bound.date().isoformat())
-    return _Merge(overlapping, fresh, bound, recent.where(~is_fresh).count(), dates)
+    return _Merge(overlapping, fresh, recent.where(~is_fresh).count(), dates)
 
 
 def _apply(events: Table, merge: _Merge) -> None:
@@ -67,10 +69,8 @@ def _apply(events: Table, merge: _Merge) -> None:
     if removed:
         mark_for_trimming(events, events.partitions() - merge.dates)
 
-    # An event's key includes its time, so the stored events before the bound need no join.
-    stored, is_recent = events.read(merge.dates), F.col("event_timestamp") >= at(merge.bound)
-    merged = stack([upsert(stored.where(is_recent), merge.overlapping, EVENT_KEY), stored.where(~is_recent)])
-    revised = events.clustered(merged, max(stored.count(), merge.overlapping_readings))
+    stored = events.read(merge.dates)
+    revised = upsert(stored, merge.overlapping, _KEY_BY_DATE, stored.count() + merge.overlapping_readings)
     events.replace_partitions(stack([merge.fresh, revised]).select(*merge.fresh.columns), merge.dates, shuffle=False)
     trim_columns(events)
 
@@ -122,7 +122,8 @@ def merge_with_change_feed(
     with materialized(differences(stored, overlapping, EVENT_KEY, size)) as changes:
         feed = _change_feed(stack([changes, fresh.select(F.struct("*").alias("new"))]))
         log_for_run(warehouse.event_changes, feed, run_at, feed.columns)
-        _apply(events, replace(merge, overlapping=changes.select("new.*").withColumns(dict(events.generated))))
+        changed = events.clustered(changes.select("new.*"), changes.count())
+        _apply(events, replace(merge, overlapping=changed.withColumns(dict(events.generated))))
 
 
 def merge_by_event_id(warehouse: Warehouse, readings: DataFrame) -> None:
