@@ -18,6 +18,7 @@ from wattloom.models.events import clean_events, copies_together, events_to_stor
 from wattloom.models.queries import stage_events
 from wattloom.plans import build, incremental, loading, nightly, snapshots
 from wattloom.plans.compaction import compact
+from wattloom.plans.drills import Interruption, StopsAfterNewestDate
 from wattloom.quality import rules
 from wattloom.quality.restatements import event_drift
 from wattloom.schemas import DATASET_TABLES
@@ -25,6 +26,7 @@ from wattloom.session import session_like
 from wattloom.sources import landing
 from wattloom.sources.dataset import read_readings_to_copy
 from wattloom.sources.table import Table
+from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming.models import absorb_into_kpis
 from wattloom.sqlfiles import sql_text
 
@@ -274,3 +276,16 @@ def test_a_merge_meets_stored_events_in_small_ranges_and_keeps_those_it_does_not
     assert all("rangepartitioning" in shuffle for shuffle in shuffles_of(writes["events"][-1]))
     assert_written_by_small_tasks(warehouse.events)
     assert_same_rows(warehouse.events.read(), events_to_store(raw))
+
+
+def test_a_merge_joins_no_event_after_the_newest_stored_one_and_can_be_restarted(spark, warehouse, raw, monkeypatch):
+    joining = Mock(wraps=incremental.upsert)
+    monkeypatch.setattr(incremental, "upsert", joining)
+    incremental.merge_events(warehouse, raw.where("timestamp <= '2026-01-04 02:00'"))
+    warehouse.events = StopsAfterNewestDate(**vars(warehouse.events))
+    with pytest.raises(Interruption):
+        incremental.merge_events(warehouse, raw)
+    assert max(values(joining.call_args.args[1], "event_timestamp")) == datetime(2026, 1, 4, 2)
+
+    incremental.merge_events(Warehouse(spark, warehouse.root), raw)
+    assert_same_rows(warehouse.events.read(), events_to_store(raw))

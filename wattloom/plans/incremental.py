@@ -30,7 +30,7 @@ _KEY_BY_DATE = ("event_date", "device_id", "event_timestamp", "event_id")
 class _Merge:
     """The events that a run stages, in ranges that are ready to be written, and the stored dates that they can fall on.
 
-    The ``fresh`` ones lie after the newest stored date. They can't meet a stored event, and are written as they are.
+    The ``fresh`` ones lie after the newest stored event. They can't meet a stored one, and are written as they are.
     """
 
     overlapping: DataFrame
@@ -53,10 +53,11 @@ def _stage(events: Table, raw: DataFrame | Table, lookback: timedelta, model: Ev
     if isinstance(raw, Table):
         raw = raw.read(raw.partitions_from(bound.date().isoformat()))
     recent = raw.where((F.col("timestamp") >= at(bound)) & (reading_date(raw) >= bound.date()))
-    is_fresh = reading_date(raw) > newest.date()
-    overlapping, fresh = (model(copies_together(recent.where(part))) for part in (~is_fresh, is_fresh))
+    is_fresh = (F.col("timestamp") > at(newest)) & (reading_date(raw) >= newest.date())
+    overlaps = (F.col("timestamp") <= at(newest)) & (reading_date(raw) <= newest.date())
+    overlapping, fresh = (model(copies_together(recent.where(part))) for part in (overlaps, is_fresh))
     dates = events.partitions_from(bound.date().isoformat())
-    return _Merge(overlapping, fresh, recent.where(~is_fresh).count(), dates)
+    return _Merge(overlapping, fresh, recent.where(overlaps).count(), dates)
 
 
 def _apply(events: Table, merge: _Merge) -> None:
