@@ -289,3 +289,21 @@ def test_a_merge_joins_no_event_after_the_newest_stored_one_and_can_be_restarted
 
     incremental.merge_events(Warehouse(spark, warehouse.root), raw)
     assert_same_rows(warehouse.events.read(), events_to_store(raw))
+
+
+def test_a_removed_column_is_trimmed_in_small_tasks(warehouse, raw):
+    largest = []
+
+    class Recording(Table):
+        def _write(self, arranged, folder):
+            largest.append(largest_task(arranged))
+            super()._write(arranged, folder)
+
+    fleet = raw.union(raw.withColumn("device_id", F.upper("device_id")))
+    fleet = fleet.union(readings(raw.sparkSession, reading("2026-01-20 10:00")))
+    incremental.merge_events(warehouse, fleet)
+    warehouse.events = Recording(**vars(warehouse.events))
+    incremental.merge_events(warehouse, fleet, model=lambda rows: events_to_store(rows).drop("source_file"))
+    assert max(largest) < 3 * ROWS_PER_TASK
+    assert not any("source_file" in pq.read_schema(path).names for path in data_files(warehouse.events))
+    assert_same_rows(warehouse.events.read(), events_to_store(fleet).drop("source_file"))

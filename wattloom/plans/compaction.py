@@ -31,7 +31,7 @@ def trim_columns(table: Table) -> None:
     """Copy the marked partitions with just the table's columns, without a shuffle. It resumes where it stopped."""
     waiting = set(table.note("untrimmed") or ())
     for step in _steps(waiting, PARTITIONS_PER_STEP):
-        table.replace_partitions(table.read(step), step, shuffle=False)
+        table.replace_partitions(table.read_to_sort(step), step, shuffle=False)
         waiting = waiting.difference(step)
         mark_for_trimming(table, waiting)
 
