@@ -16,6 +16,7 @@ from wattloom.models import history
 from wattloom.models.anomalies import hourly_anomalies
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.models.queries import stage_events
+from wattloom.models.rollups import hourly_energy
 from wattloom.plans import build, incremental, loading, nightly, snapshots
 from wattloom.plans.compaction import compact
 from wattloom.plans.drills import Interruption, StopsAfterNewestDate
@@ -100,6 +101,12 @@ def writes(monkeypatch) -> dict[str, list]:
     return written
 
 
+@pytest.fixture
+def narrow_warehouse(spark, tmp_path) -> Warehouse:
+    """A warehouse whose session sends every shuffle to one task."""
+    return Warehouse(session_like(spark, {"spark.sql.shuffle.partitions": "1"}), str(tmp_path / "narrow"))
+
+
 def shuffles_of(rows) -> list[str]:
     return [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in line]
 
@@ -307,3 +314,11 @@ def test_a_removed_column_is_trimmed_in_small_tasks(warehouse, raw):
     assert max(largest) < 3 * ROWS_PER_TASK
     assert not any("source_file" in pq.read_schema(path).names for path in data_files(warehouse.events))
     assert_same_rows(warehouse.events.read(), events_to_store(fleet).drop("source_file"))
+
+
+def test_hours_are_aggregated_by_more_tasks_as_events_grow(narrow_warehouse, raw, writes):
+    for seen, tasks in [(raw.where("timestamp < '2026-01-03'"), 2), (raw, 4)]:
+        incremental.merge_events(narrow_warehouse, seen)
+        build.refresh_hourly(narrow_warehouse)
+        assert [f", {tasks}), " in shuffle for shuffle in shuffles_of(writes["device_hourly_energy"][-1])] == [True] * 2
+    assert_same_rows(narrow_warehouse.hourly.read(), hourly_energy(clean_events(raw)))

@@ -16,6 +16,9 @@ from wattloom.session import session_like
 # Sorting this many readings takes about 150 MB.
 ROWS_PER_TASK = 500_000
 
+# Aggregating takes less memory than sorting, so a task that only aggregates can be given this many times the rows.
+_AGGREGATED_PER_SORTED = 4
+
 # A task's rows make files that are worth opening if they go to no more than this many.
 FILES_PER_TASK = 50
 
@@ -49,6 +52,15 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     return read(session_like(spark, {"spark.sql.files.minPartitionNum": str(tasks)}))
 
 
+def with_small_aggregations(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that ``read`` opens, in a session with enough shuffle partitions to aggregate their rows in memory."""
+    rows, setting = read(spark), "spark.sql.shuffle.partitions"
+    tasks = ceil(rows.count() / (_AGGREGATED_PER_SORTED * ROWS_PER_TASK))
+    if tasks <= int(spark.conf.get(setting)):
+        return rows
+    return read(session_like(spark, {setting: str(tasks)}))
+
+
 def writable_as_read(rows: DataFrame, folders: Sequence[Column | str]) -> bool:
     """Whether the tasks that read ``rows`` can sort them in memory, and would write sizeable files to ``folders``.
 

@@ -45,7 +45,8 @@ def read_events(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
 
 def refresh_hourly(warehouse: Warehouse, only: DataFrame | None = None) -> None:
     """Rebuild the dates of the hourly table whose events changed, or ``only`` the building-days that did."""
-    refresh(warehouse.hourly, [warehouse.events], lambda dates: hourly_energy(warehouse.events.read(dates)), only)
+    events = warehouse.events
+    refresh(warehouse.hourly, [events], lambda dates: hourly_energy(events.read_to_aggregate(dates)), only)
 
 
 def refresh_kpis(warehouse: Warehouse, only: DataFrame | None = None) -> None:

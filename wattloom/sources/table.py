@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.operators.merge import lookup_of, without_keys_of
-from wattloom.operators.placement import in_even_ranges, in_small_splits
+from wattloom.operators.placement import in_even_ranges, in_small_splits, with_small_aggregations
 from wattloom.sources import files, registration
 from wattloom.sources.partitions import Partition, Stamps, from_folder_value, partition_values, stamped, to_folder_value
 from wattloom.sources.scratch import COMPRESSION, ENCODING, materialized
@@ -94,6 +94,10 @@ class Table:
         """Like :meth:`read`, in tasks that are small enough to sort what they read."""
         return in_small_splits(self.spark, lambda session: replace(self, spark=session).read(partitions))
 
+    def read_to_aggregate(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like :meth:`read`, for an aggregation with many groups, which gets as many tasks as the rows call for."""
+        return with_small_aggregations(self.spark, lambda session: replace(self, spark=session).read(partitions))
+
     def read_files(self, names: Iterable[str]) -> DataFrame:
         """The rows in the files that :meth:`files_of` named."""
         return self._read(self._published_state(), names)
