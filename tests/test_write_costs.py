@@ -13,11 +13,12 @@ from tests.builders import arrow_table, data_files, frame, json_line, reading, r
 from tests.comparison import assert_same_rows, run_sql
 from wattloom.catalog import named_queries
 from wattloom.models import history
-from wattloom.models.anomalies import hourly_anomalies
+from wattloom.models.anomalies import device_baselines, hourly_anomalies
 from wattloom.models.events import clean_events, copies_together, events_to_store
 from wattloom.models.queries import stage_events
 from wattloom.models.rollups import hourly_energy
 from wattloom.plans import build, incremental, loading, nightly, snapshots
+from wattloom.plans.baselines import refresh_baselines, stored_baselines
 from wattloom.plans.compaction import compact
 from wattloom.plans.drills import Interruption, StopsAfterNewestDate
 from wattloom.quality import rules
@@ -322,3 +323,11 @@ def test_hours_are_aggregated_by_more_tasks_as_events_grow(narrow_warehouse, raw
         build.refresh_hourly(narrow_warehouse)
         assert [f", {tasks}), " in shuffle for shuffle in shuffles_of(writes["device_hourly_energy"][-1])] == [True] * 2
     assert_same_rows(narrow_warehouse.hourly.read(), hourly_energy(clean_events(raw)))
+
+
+def test_baselines_are_summarised_by_more_tasks_as_events_grow(narrow_warehouse, raw, writes):
+    for seen, tasks in [(raw.where("timestamp < '2026-01-03'"), 2), (raw, 4)]:
+        incremental.merge_events(narrow_warehouse, seen)
+        refresh_baselines(narrow_warehouse)
+        assert [f", {tasks}), " in shuffle for shuffle in shuffles_of(writes["device_daily_moments"][-1])] == [True] * 3
+    assert_same_rows(stored_baselines(narrow_warehouse), device_baselines(hourly_energy(clean_events(raw))))

@@ -17,7 +17,7 @@ def refresh_baselines(warehouse: Warehouse) -> None:
     """Summarise anew the dates whose events changed, reading no other events."""
 
     def summaries(dates: Dates) -> DataFrame:
-        hourly = having(hourly_energy(warehouse.events.read(dates)), *DEVICE)
+        hourly = having(hourly_energy(warehouse.events.read_to_aggregate(dates)), *DEVICE)
         return hourly.groupBy(*DEVICE, "event_date").agg(
             F.count("*").alias("hours"),
             F.avg("avg_energy_kwh").alias("mean"),
